@@ -7,7 +7,18 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.features import cleaning, labels, statistics
+from offerlens.features import cleaning, statistics
+from offerlens.features.labels import (
+    TRAINING_QUANTILE,
+    as_known_at_cutoff,
+    customer_cutoffs,
+    holdback_rows,
+    label_receipts,
+    logged_receipts,
+    split_receipts,
+    split_summary,
+    training_rows,
+)
 from offerlens.features.model_table import Dimensions, FeatureMode, Preparation
 from offerlens.operators import checks
 from offerlens.operators.joins import stack
@@ -42,7 +53,7 @@ class Campaign:
     events: DataFrame
     warehouse: Warehouse
     mode: FeatureMode = FeatureMode.NOTEBOOK
-    quantile: float = labels.TRAINING_QUANTILE
+    quantile: float = TRAINING_QUANTILE
 
     @classmethod
     def from_tables(
@@ -64,23 +75,23 @@ class Campaign:
     @cached_property
     def labels(self) -> DataFrame:
         """Every distinct receipt with its label and view delay."""
-        return self.warehouse.save(labels.label_receipts(self.events), LABELS_TABLE)
+        return self.warehouse.save(label_receipts(self.events), LABELS_TABLE)
 
     @cached_property
     def cutoffs(self) -> DataFrame:
         """The end of each person's training period."""
-        cutoffs = labels.customer_cutoffs(self.labels, self.quantile)
+        cutoffs = customer_cutoffs(self.labels, self.quantile)
         return self.warehouse.save(cutoffs, CUTOFFS_TABLE)
 
     @cached_property
     def receipts(self) -> DataFrame:
         """The labelled receipts, marked as training or test rows."""
-        return self.warehouse.save(labels.split_receipts(self.labels, self.cutoffs), RECEIPTS_TABLE)
+        return self.warehouse.save(split_receipts(self.labels, self.cutoffs), RECEIPTS_TABLE)
 
     @property
     def training(self) -> DataFrame:
         """The training receipts."""
-        return labels.training_rows(self.receipts)
+        return training_rows(self.receipts)
 
     @cached_property
     def offer_features(self) -> DataFrame:
@@ -119,7 +130,7 @@ class Campaign:
     def save_sides(self) -> None:
         """Save the training and the test receipts as tables of their own."""
         self.warehouse.save(self.training, TRAINING_TABLE)
-        self.warehouse.save(labels.holdback_rows(self.receipts), TEST_TABLE)
+        self.warehouse.save(holdback_rows(self.receipts), TEST_TABLE)
 
     def save_feature_tables(self) -> tuple[DataFrame, DataFrame]:
         """Save every table up to the offer and customer features, and return these two."""
@@ -128,12 +139,12 @@ class Campaign:
 
     def label_check(self) -> DataFrame:
         """Check that there is one labelled row per distinct receipt."""
-        distinct = labels.logged_receipts(self.events).distinct()
+        distinct = logged_receipts(self.events).distinct()
         return checks.check_row_count("labels", self.labels, distinct)
 
     def repeat_check(self) -> DataFrame:
         """Check that the log holds no receipt twice."""
-        logged = labels.logged_receipts(self.events)
+        logged = logged_receipts(self.events)
         return checks.check_row_count("no_repeated_receipts", self.labels, logged)
 
     def cutoff_check(self) -> DataFrame:
@@ -160,7 +171,7 @@ class Campaign:
 
     def split_checks(self) -> DataFrame:
         """Check that the time split leaves enough rows and customers for training."""
-        return checks.check_split(labels.split_summary(self.receipts))
+        return checks.check_split(split_summary(self.receipts))
 
     def enforce_checks(self, strict: bool = False) -> DataFrame:
         """Run and log the row-count, coverage and split checks. With `strict`, failures raise."""
@@ -169,5 +180,5 @@ class Campaign:
 
     def _observed_training(self) -> DataFrame:
         if self.mode == FeatureMode.SAFE:
-            return labels.as_known_at_cutoff(self.training)
+            return as_known_at_cutoff(self.training)
         return self.training

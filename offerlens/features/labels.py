@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.numeric import flag
 from offerlens.operators.joins import asof_forward, flag_by_cutoff, match_following
 from offerlens.operators.quantiles import group_quantiles
-from offerlens.schemas import RECEIVED, VIEWED
+from offerlens.schemas import RECEIPT_KEY, RECEIVED, VIEWED
 
 # The quantile of a customer's receipt times at which their training period ends.
 TRAINING_QUANTILE = 0.75
@@ -56,6 +56,14 @@ def receipt_view_pairs(events: DataFrame) -> DataFrame:
     )
 
 
+def labels_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Reduce receipt-view pairs to the rows of `label_receipts`, by keeping each first view."""
+    return pairs.groupBy(*RECEIPT_KEY).agg(
+        (F.min("viewed_time") - F.col("received_time")).alias("duration_view"),
+        F.max("label").alias("label"),
+    )
+
+
 def customer_cutoffs(labels: DataFrame, quantile: float = TRAINING_QUANTILE) -> DataFrame:
     """Per person, their timed `receipts` and the `cutoff` that ends their training period."""
     known = labels.where(F.col("person").isNotNull())

@@ -43,7 +43,7 @@ def customer_features(
     customer = F.col("person").alias("id")
     amounts = events.where(F.col("amount").isNotNull()).select("person", "time", "amount")
     spend = (
-        history_until(amounts, cutoffs, "person", "time")
+        history_until(amounts, cutoffs, "person", "time", probe=events)
         .groupBy(customer)
         .agg(*entity_stats("amount", ("min", "max", "avg")))
     )

@@ -26,13 +26,15 @@ class Dataset:
         cls, table: DataFrame, stratify: bool = True, validation_share: float = 0.3, seed: int = 0
     ) -> Self:
         """Hold out part of the training rows. All columns but keys and labels are features."""
+        features = tuple(feature_names(table, NON_FEATURES))
+        # Only a feature without any values is still null here, and no learner takes nulls.
+        table = table.fillna(0, features)
         training = training_rows(table)
         if stratify:
             training = stratified_split(training, RECEIPT_KEY, "label", validation_share, seed)
         else:
             training = holdout_split(training, RECEIPT_KEY, validation_share, seed)
         test = holdback_rows(table).withColumn("split", F.lit(TEST))
-        features = tuple(feature_names(table, NON_FEATURES))
         return cls(materialize(training.unionByName(test)), features)
 
     @property

@@ -3,6 +3,8 @@
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
+from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,10 +53,58 @@ def normalized_entropy(
     return measures.withColumn("ne", F.try_divide("log_loss", entropy(F.col("view_rate"))))
 
 
+def classification_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, the confusion counts of the 0/1 `prediction`, with precision, recall and F1."""
+    outcomes = {
+        "true_positives": (1, 1),
+        "false_positives": (1, 0),
+        "false_negatives": (0, 1),
+        "true_negatives": (0, 0),
+    }
+    counts = scored.groupBy(*by).agg(
+        *[
+            F.count_if((F.col("prediction") == predicted) & (F.col("label") == actual)).alias(name)
+            for name, (predicted, actual) in outcomes.items()
+        ]
+    )
+    hits = F.col("true_positives")
+    predicted, actual = hits + F.col("false_positives"), hits + F.col("false_negatives")
+    return counts.withColumns(
+        {
+            "precision": F.try_divide(hits, predicted),
+            "recall": F.try_divide(hits, actual),
+            "f1": F.try_divide(2 * hits, predicted + actual),
+        }
+    )
+
+
+def calibration(scored: DataFrame, by: Sequence[str] = (), bins: int = 10) -> DataFrame:
+    """Per group and occupied `bin` of probability, the expected views over the observed ones."""
+    place = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    measures = normalized_entropy(scored.withColumn("bin", place), [*by, "bin"])
+    ratio = F.try_divide("mean_probability", "view_rate").alias("calibration")
+    return measures.select(*by, "bin", "row_count", "mean_probability", "view_rate", ratio)
+
+
+class NormalizedEntropyEvaluator(Evaluator):
+    """Normalized entropy of any MLlib classifier, for use with MLlib's `CrossValidator`."""
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        scored = dataset.withColumn("probability", vector_to_array(F.col("probability"))[1])
+        return normalized_entropy(scored).first().ne
+
+    def isLargerBetter(self) -> bool:
+        return False
+
+
+def score_models(models: Mapping[str, ViewModel], rows: DataFrame) -> DataFrame:
+    """The rows once per named `model`, with that model's scores."""
+    return stack_named({name: model.score(rows) for name, model in models.items()}, "model")
+
+
 def evaluate_models(models: Mapping[str, ViewModel], data: Dataset) -> DataFrame:
     """The measures of `normalized_entropy` per named `model` and `split`."""
-    scored = {name: model.score(data.rows) for name, model in models.items()}
-    return normalized_entropy(stack_named(scored, "model"), ["model", "split"])
+    return normalized_entropy(score_models(models, data.rows), ["model", "split"])
 
 
 def export_predictions(model: ViewModel, data: Dataset, path: str) -> None:

@@ -18,9 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A model is done when a further step promises less than this share of its objective.
-TOLERANCE = 1e-10
+TOLERANCE = 1e-8
 MAX_PASSES = 100
 
+# Rows are summed in chunks that fit a processor's cache.
+CHUNK_ROWS = 2_000
+
 logger = logging.getLogger(__name__)
 
 
@@ -95,25 +98,28 @@ def _sum_over_rows(design: DataFrame, coefficients: np.ndarray, held_out: np.nda
     # A closure is shipped to the executors by value, so they need no copy of this package.
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((models, length))
-        for batch in batches:
-            rows = batch.num_rows
-            values = batch["values"].flatten().to_numpy().reshape(rows, -1)
-            active = batch["active"].flatten().to_numpy().reshape(rows, -1)
-            x = np.zeros((rows, size))
-            x[:, 0], x[:, 1 : 1 + values.shape[1]] = 1, values
+        for chunk in (b.slice(at, CHUNK_ROWS) for b in batches for at in range(0, len(b), CHUNK_ROWS)):
+            values = chunk["values"].flatten().to_numpy().reshape(len(chunk), -1)
+            active = chunk["active"].flatten().to_numpy().reshape(len(chunk), -1)
+            dense = 1 + values.shape[1]
+            x = np.zeros((len(chunk), size))
+            x[:, 0], x[:, 1:dense] = 1, values
             np.put_along_axis(x, active + 1, 1, axis=1)
 
-            sign = 2.0 * batch["label"].to_numpy()[:, None] - 1
-            trains = batch["fold"].to_numpy()[:, None] != held_out
-            loss = np.logaddexp(0, -sign * (x @ coefficients.T))
-            miss = -np.expm1(-loss) * trains
+            # From here on, arrays have a line per row and a column per model.
+            sign = 2.0 * chunk["label"].to_numpy()[:, None] - 1
+            trains = chunk["fold"].to_numpy()[:, None] != held_out
+            margin_against = -sign * (x @ coefficients.T)
+            odds_against = np.exp(np.minimum(margin_against, 700))
+            loss = np.maximum(np.log1p(odds_against), margin_against)
+            miss = odds_against / (1 + odds_against) * trains
             weight = miss * (1 - miss)
             sums[:, 0] += (loss * trains).sum(axis=0)
             sums[:, 1] += (loss * ~trains).sum(axis=0)
             sums[:, 2 : 2 + size] -= (sign * miss).T @ x
             for column in range(size):
                 # Most rows are zero in a leaf's column and add nothing to its line of the triangle.
-                used = np.flatnonzero(x[:, column])
+                used = slice(None) if column < dense else np.flatnonzero(x[:, column])
                 products = x[used, : column + 1] * x[used, column, None]
                 start = 2 + size + column * (column + 1) // 2
                 sums[:, start : start + column + 1] += weight[used].T @ products

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.numeric import flag
-from offerlens.operators.skew import block_of, has_few_values, lookup, running_min
+from offerlens.operators.skew import block_of, has_few_values, is_small, lookup, running_min
 from offerlens.session import shuffle_partitions
 from offerlens.sources.scratch import materialize
 
@@ -29,6 +29,10 @@ def asof_forward(
     latest_first = [F.desc_nulls_first(time), F.desc("_is_end")]
     end_time = F.when(F.col("_is_end"), F.col(time))
     if has_few_values(log, time):
+        if not is_small(log):
+            # Ranges keep the rows of one leading key together. Later aggregates by that key then
+            # finish before their shuffle, and saved results take half the space.
+            moments = moments.repartitionByRange(*keys)
         so_far = (
             Window.partitionBy(*keys)
             .orderBy(*latest_first)
@@ -95,9 +99,11 @@ def flag_by_cutoff(
     return joined.select(*rows.columns, "cutoff", flag(F.col(time) <= F.col("cutoff")).alias(name))
 
 
-def history_until(rows: DataFrame, cutoffs: DataFrame, key: str, time: str) -> DataFrame:
+def history_until(
+    rows: DataFrame, cutoffs: DataFrame, key: str, time: str, probe: DataFrame | None = None
+) -> DataFrame:
     """Keep each key's rows up to and including its `cutoff`. Keys without one drop out."""
-    joined = lookup(rows, cutoffs.select(key, "cutoff"), [key])
+    joined = lookup(rows, cutoffs.select(key, "cutoff"), [key], probe=probe)
     return joined.where(F.col(time) <= F.col("cutoff")).select(*rows.columns)
 
 
@@ -108,9 +114,10 @@ def attach_features(entities: DataFrame, blocks: Sequence[DataFrame], key: str)
 
 def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
     """Join facts to one dimension after another, each on the key under which it is listed."""
+    joined = facts
     for key, dimension in dimensions.items():
-        facts = lookup(facts, dimension, [key], how)
-    return facts
+        joined = lookup(joined, dimension, [key], how, probe=facts)
+    return joined
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:

@@ -48,11 +48,18 @@ def block_of(column: str) -> Column:
     return F.floor(F.col(column) / BLOCK_WIDTH)
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    probe: DataFrame | None = None,
+) -> DataFrame:
     """Join `facts`, whose keys may be skewed, to a `table` with few rows per key.
 
     The table is broadcast if its size allows. Otherwise the facts of each hot key are dealt
-    out to several tasks, and only the table's rows for those keys are repeated.
+    out to several tasks, and only the table's rows for those keys are repeated. Hot keys are
+    looked for in the facts, or in `probe` if that has like keys and is cheaper to scan.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
@@ -60,7 +67,7 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     if is_small(table):
         return facts.join(F.broadcast(table), keys, how)
     fingerprint = F.xxhash64(*keys)
-    hot = _hot_keys(facts, fingerprint)
+    hot = _hot_keys(facts if probe is None else probe, fingerprint)
     if not hot:
         return facts.join(table, keys, how)
     if facts.select(*keys).dtypes != table.select(*keys).dtypes:
@@ -69,7 +76,8 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     slices_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     slices = F.when(fingerprint.isin(list(hot)), slices_by_key[fingerprint]).otherwise(1)
     # The input partition separates even identical rows, and is the same when a task is retried.
-    dealt = facts.withColumn("_slice", F.spark_partition_id() % slices)
+    numbers = [field.name for field in facts.schema if isinstance(field.dataType, IntegralType)]
+    dealt = facts.withColumn("_slice", F.pmod(F.hash(F.spark_partition_id(), *numbers), slices))
     repeated = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice")
 

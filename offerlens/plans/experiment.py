@@ -77,6 +77,7 @@ def run_experiment(
     mode: FeatureMode = FeatureMode.SAFE,
     budget: Budget = FULL_BUDGET,
     encoding: LeafEncoding = LeafEncoding.ONE_HOT,
+    stratify: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Clean, label, build features, tune, fit and compare. Return the entropy per model and split.
@@ -93,7 +94,7 @@ def run_experiment(
     campaign.enforce_checks(strict)
 
     table = warehouse.save(campaign.model_table, MODEL_TABLE)
-    data = Dataset.from_model_table(table, stratify=mode != FeatureMode.SCRIPT)
+    data = Dataset.from_model_table(table, stratify)
     trials = tune_trees(data.fit, data.features, budget.search)
     warehouse.save(trials.to_frame(spark), "trials")
     logger.info("Winning tree settings: %s", trials.winning_settings)

@@ -1,13 +1,12 @@
 """Cleaning the raw tables, and accounting for what it changes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from offerlens.features import cleaning
 from offerlens.operators.joins import stack_named
 from offerlens.schemas import CLEAN_EVENTS
 from offerlens.sources.csv_files import read_csv, write_csv
-from offerlens.sources.json_lines import parse_lines
+from offerlens.sources.json_lines import rejected_lines
 from offerlens.sources.scratch import output_folder
 from offerlens.sources.tables import CUSTOMERS, EVENTS, LINE_RECORDS, OFFERS, read_table
 from offerlens.sources.warehouse import Warehouse
@@ -48,14 +47,12 @@ def quarantine_raw_lines(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Every unparsed line that cannot be loaded, with the reason, saved as `quarantine`."""
-    rejected = {
-        name: parse_lines(read_table(spark, data_dir, name), schema)
-        .where(F.col("reason").isNotNull())
-        .select("line_id", "reason", "line")
+    by_source = {
+        name: rejected_lines(read_table(spark, data_dir, name), schema)
         for name, schema in LINE_RECORDS.items()
     }
-    warehouse = Warehouse(spark, output_folder(spark, output))
-    return warehouse.save(stack_named(rejected, "source"), "quarantine")
+    rejected = stack_named(by_source, "source").select("source", "line_id", "reason", "line")
+    return Warehouse(spark, output_folder(spark, output)).save(rejected, "quarantine")
 
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from offerlens.operators.joins import stack_named
 from offerlens.plans import feature_build
 from offerlens.plans.incremental import CustomerFeatureTable
 from offerlens.schemas import RECEIPT_KEY
-from offerlens.sources.scratch import output_folder
+from offerlens.sources.scratch import materialize, output_folder
 from offerlens.sources.tables import DELIVERIES, read_table
 
 
@@ -132,4 +132,4 @@ def featurize_new_receipts(
     path = f"{output_folder(spark, output)}/preparation"
     Campaign.from_tables(spark, data_dir, FeatureMode.SAFE).preparation.save(path)
     delivered = logged_receipts(clean_events(read_table(spark, data_dir, DELIVERIES)))
-    return Preparation.load(spark, path).featurize(delivered.distinct())
+    return Preparation.load(spark, path).featurize(materialize(delivered.distinct()))

@@ -28,6 +28,11 @@ def receipt_view_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.receipt_view_pairs(clean_events(read_table(spark, data_dir, EVENTS)))
 
 
+def first_view_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels as the pair table implies them: a second, independent way to the same rows."""
+    return labels.labels_from_pairs(receipt_view_pairs(spark, data_dir))
+
+
 def customer_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time at which each person's training period ends."""
     return Campaign.from_tables(spark, data_dir).cutoffs

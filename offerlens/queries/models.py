@@ -22,11 +22,14 @@ from offerlens.models import baselines
 from offerlens.models.dataset import Dataset
 from offerlens.models.evaluation import (
     ViewModel,
+    calibration,
+    classification_report,
     evaluate_models,
     export_predictions,
     normalized_entropy,
+    score_models,
 )
-from offerlens.models.hybrid import HybridModel, encode_leaves, fit_hybrid
+from offerlens.models.hybrid import HybridModel, LeafEncoding, encode_leaves, fit_hybrid
 from offerlens.models.logistic import Design, PenaltySearch, cross_validate, fit_logistic_cv
 from offerlens.models.trees import TreeFolds, fit_trees
 from offerlens.models.tuning import tune_trees
@@ -153,6 +156,37 @@ def compare_models(spark: SparkSession, data_dir: str, budget: Budget = QUICK_BU
     return experiment.compare_models(campaign.warehouse, budget)
 
 
+def compare_leaf_encodings(
+    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
+) -> DataFrame:
+    """The hybrid on the same trees, reading their leaves as indicators and as plain numbers."""
+    data = _dataset(spark, data_dir)
+    trees = fit_trees(data.fit, data.features, budget.trees)
+    encodings = [encoding.value for encoding in LeafEncoding]
+    models = run_together(
+        spark, lambda encoding: fit_hybrid(data.fit, trees, budget.penalty, encoding), LeafEncoding
+    )
+    scores = evaluate_models(dict(zip(encodings, models)), data)
+    return scores.select(F.col("model").alias("encoding"), "split", "row_count", "viewed", "ne")
+
+
+def precision_recall(
+    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
+) -> DataFrame:
+    """How good the three models' 0/1 predictions are on each split."""
+    data = _dataset(spark, data_dir)
+    models = experiment.fit_models(data, budget.trees, budget.penalty)
+    return classification_report(score_models(models, data.rows), ["model", "split"])
+
+
+def hybrid_calibration(
+    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
+) -> DataFrame:
+    """Whether the hybrid's probabilities match the observed view rates, split by split."""
+    data = _dataset(spark, data_dir)
+    return calibration(_hybrid(data, budget).score(data.rows), ["split"])
+
+
 def label_leak_audit(
     spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
 ) -> DataFrame:

@@ -5,20 +5,24 @@ from pyspark.sql import DataFrame, SparkSession
 from offerlens.features import reports
 from offerlens.features.campaign import Campaign
 from offerlens.features.cleaning import clean_events
+from offerlens.features.labels import split_receipts
 from offerlens.operators.checks import enforce
 from offerlens.sources.scratch import output_folder
 from offerlens.sources.tables import EVENTS, OFFERS, read_table
+from offerlens.sources.warehouse import Warehouse
 
+# Receipts are summed per person first, so a busy account brings few rows to the customer join.
 VIEW_RATES_BY_SEGMENT = """
-SELECT offer.offer_type, customer.gender, receipt.training_label,
-       count(*) AS receipts,
-       count(DISTINCT receipt.person) AS customers,
-       avg(receipt.label) AS view_rate,
-       avg(receipt.duration_view) AS avg_duration_view
-FROM transcript_final AS receipt
-JOIN portfolio_clean AS offer ON offer.id = receipt.offer_id
-JOIN profile_clean AS customer ON customer.id = receipt.person
-GROUP BY offer.offer_type, customer.gender, receipt.training_label
+WITH per_person AS (
+  SELECT person, offer_type, training_label,
+         count(*) AS receipts, sum(label) AS viewed, sum(double(duration_view)) AS hours
+  FROM split_receipts JOIN clean_offers ON id = offer_id
+  GROUP BY person, offer_type, training_label)
+SELECT offer_type, gender, training_label, sum(receipts) AS receipts, count(*) AS customers,
+       sum(viewed) / sum(receipts) AS view_rate,
+       try_divide(sum(hours), sum(viewed)) AS avg_duration_view
+FROM per_person JOIN clean_customers ON id = person
+GROUP BY offer_type, gender, training_label
 """
 
 
@@ -69,8 +73,9 @@ def query_saved_tables(
     spark: SparkSession, data_dir: str, output: str | None = None, sql: str = VIEW_RATES_BY_SEGMENT
 ) -> DataFrame:
     """Save cleaned offers, cleaned customers and split receipts, and answer SQL over them."""
-    campaign = Campaign.from_tables(spark, data_dir, output=output_folder(spark, output))
-    campaign.warehouse.save(campaign.offers, "portfolio_clean")
-    campaign.warehouse.save(campaign.customers, "profile_clean")
-    enforce(campaign.cutoff_check())
-    return campaign.warehouse.sql(sql)
+    campaign = Campaign.from_tables(spark, data_dir)
+    warehouse = Warehouse(spark, output_folder(spark, output))
+    warehouse.save(campaign.offers, "clean_offers")
+    warehouse.save(campaign.customers, "clean_customers")
+    warehouse.save(split_receipts(campaign.labels, campaign.cutoffs), "split_receipts")
+    return warehouse.sql(sql)

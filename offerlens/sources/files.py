@@ -2,7 +2,7 @@
 
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -25,6 +25,19 @@ def finished_folders(spark: SparkSession, root: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def replace_output(rows: DataFrame, path: str, file_format: str = "parquet", **options) -> None:
+    """Write a dataset in place of an earlier one, but never in place of anything else."""
+    filesystem, location = locate(rows.sparkSession, path)
+
+    def entries(pattern: str) -> int:
+        return len(filesystem.globStatus(location.suffix(f"/{pattern}")))
+
+    if filesystem.exists(location):
+        if filesystem.isFile(location) or entries("[^_.]*") > entries("part-*"):
+            raise FileExistsError(f"{path} holds something other than earlier Spark output")
+    rows.write.save(path, file_format, mode="overwrite", **options)
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write a small document, such as a model's settings, replacing an earlier one."""
     filesystem, location = locate(spark, path)

@@ -1,8 +1,12 @@
 """JSON Lines input with declared schemas, in which a bad line is set aside and never guessed at.
 
-Spark's JSON reader is lenient: it ignores text after an object and reads any value into a text
-field. Each line therefore goes through `from_json` twice, once for the text of its fields and
-once for their JSON types, and the two readings decide whether it is accepted.
+A line is `malformed` unless it is exactly one JSON object. It has the `wrong_type` if a declared
+field is neither missing, null nor of its type; text also takes an integer. Unknown fields are
+ignored, the last of repeated fields counts, and blank lines are skipped.
+
+Spark's JSON reader is more lenient: it ignores text after an object and reads any value into a
+text field. So every line is screened with one parse, which settles nearly all of them, and only
+the doubtful rest is examined field by field.
 """
 
 import logging
@@ -23,12 +27,14 @@ from pyspark.sql.types import (
 )
 
 from offerlens.errors import DataQualityError
+from offerlens.sources.files import replace_output
 from offerlens.sources.scratch import materialize
 
 MALFORMED = "malformed"
 WRONG_TYPE = "wrong_type"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_LOOKS_LIKE_OTHER_JSON = r'\A(?:[\[{"]|(?:true|false|-?[0-9]++[.eE][0-9eE+-]*+)\z)'
 
 logger = logging.getLogger(__name__)
 
@@ -48,53 +54,85 @@ def read_jsonl(
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
     )
-    is_rejected = F.col("reason").isNotNull()
-    parsed = materialize(
-        parse_lines(lines, schema).withColumn("line", F.when(is_rejected, F.col("line")))
-    )
-    rejected = parsed.where(is_rejected).select("file", "reason", "line")
+    screened = materialize(_screen(lines, schema))
+    examined = _examine(screened, schema)
+    rejected = examined.where(F.col("reason").isNotNull()).drop("record")
     if quarantine:
-        rejected.write.parquet(quarantine, mode="overwrite")
+        replace_output(rejected, quarantine)
     if count := rejected.count():
         if strict:
             raise DataQualityError(f"Rejected {count} lines of {path}")
         logger.warning("Rejected %d lines of %s", count, path)
-    return parsed.where(~is_rejected).select("record.*")
+    records = screened.select("record").union(examined.select("record"))
+    return records.where(F.col("record").isNotNull()).select("record.*")
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Parse the column `line`, adding the typed `record` or else the `reason` for rejecting it.
+def rejected_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The rows whose column `line` cannot be loaded, with the `reason` added."""
+    examined = _examine(_screen(lines, schema), schema)
+    return examined.where(F.col("reason").isNotNull()).drop("record")
 
-    A line is `malformed` unless it is exactly one JSON object. It has the `wrong_type` if a
-    declared field is neither missing, null nor of its type. Unknown fields are ignored, the
-    last of repeated fields counts, and blank lines give no row.
-    """
-    # The line is read as the first of two array elements. The second is only reached, in its
-    # place, if the line is one complete value with nothing after it.
-    end = f"end_{uuid.uuid4().hex}"
-    framed = F.concat(F.lit("["), "line", F.lit(f',{{"{end}":1}}]'))
-    text_schema = StructType([StructField(name, StringType()) for name in [*schema.names, end]])
+
+def _screen(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Replace each `line` that is plainly fine by its `record`. Doubtful lines stay."""
+    read = _read_alone(lines.where(F.col("line").rlike(r"[^ \t\r\n]")), schema)
+    is_plain = F.col("_read").isNotNull()
+    for field in schema:
+        is_plain &= ~_is_doubtful(F.col("_read")[field.name], field.dataType).eqNullSafe(True)
+    settled = _evaluate_once(read, "record", F.when(is_plain, F.col("_read"))).drop("_read")
+    return settled.withColumn("line", F.when(F.col("record").isNull(), F.col("line")))
+
+
+def _examine(screened: DataFrame, schema: StructType) -> DataFrame:
+    """Give each doubtful line a `record` or a `reason`, from its fields' text and JSON types."""
+    lines = screened.where(F.col("line").isNotNull()).drop("record")
+    text_schema = StructType([StructField(name, StringType()) for name in schema.names])
     node_schema = StructType([StructField(f.name, _node_type(f.dataType)) for f in schema])
-    readings = F.struct(
-        F.from_json(framed, ArrayType(text_schema), _STANDARD_JSON).alias("_texts"),
-        F.from_json("line", node_schema, _STANDARD_JSON).alias("_nodes"),
-    )
-    # Filters are not pushed below a generator, where each would parse the line again.
-    read = lines.where(F.col("line").rlike(r"[^ \t\r\n]")).select("*", F.inline(F.array(readings)))
+    nodes = F.from_json("line", node_schema, _STANDARD_JSON)
+    read = _evaluate_once(_read_alone(lines, text_schema), "_nodes", nodes)
 
-    texts = F.get("_texts", 0)
-    well_formed = (F.size("_texts") == 2) & texts.isNotNull() & F.get("_texts", 1)[end].isNotNull()
+    well_formed = F.col("_read").isNotNull()
     accepted, values = well_formed, []
     for field in schema:
-        text, node = texts[field.name], F.col("_nodes")[field.name]
+        text, node = F.col("_read")[field.name], F.col("_nodes")[field.name]
         accepted &= _has_type(text, node, field.dataType)
         values.append(_typed_value(text, node, field.dataType).alias(field.name))
     reason = F.when(accepted, None).when(well_formed, WRONG_TYPE).otherwise(MALFORMED)
-    return read.withColumn("reason", reason).select(
-        *lines.columns,
-        "reason",
-        F.when(F.col("reason").isNull(), F.struct(*values)).alias("record"),
-    )
+    record = F.when(accepted, F.struct(*values))
+    return read.select(*lines.columns, reason.alias("reason"), record.alias("record"))
+
+
+def _read_alone(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add `_read`, which is null unless the line is one object that parses without an error."""
+    # The line is read as the first of two array elements. The second is only reached, in its
+    # place, if the line is one complete value with nothing after it.
+    end = f"_{uuid.uuid4().hex[:10]}"
+    framed = F.concat(F.lit('{"pair":['), "line", F.lit(f',{{"{end}":1}}]}}'))
+    element = StructType([*schema, StructField(end, LongType())])
+    frame_schema = StructType().add("pair", ArrayType(element)).add("error", StringType())
+    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "error"}
+    parsed = _evaluate_once(lines, "_frame", F.from_json(framed, frame_schema, options))
+    is_alone = F.col("_frame.error").isNull() & F.get("_frame.pair", 1)[end].isNotNull()
+    record = F.struct(*[F.get("_frame.pair", 0)[name].alias(name) for name in schema.names])
+    return _evaluate_once(parsed, "_read", F.when(is_alone, record)).drop("_frame")
+
+
+def _evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, which keeps filters from copying its expression."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def _is_doubtful(value: Column, declared: DataType) -> Column:
+    """Whether a leniently read value might hide a wrong type or a repeated key."""
+    match declared:
+        case StringType():
+            return value.rlike(_LOOKS_LIKE_OTHER_JSON)
+        case ArrayType():
+            return F.exists(value, lambda element: _is_doubtful(element, declared.elementType))
+        case MapType():
+            return (F.size(value) > 1) & (F.size(F.array_distinct(F.map_keys(value))) < F.size(value))
+        case _:
+            return F.lit(False)
 
 
 def _node_type(declared: DataType) -> DataType:
@@ -143,5 +181,4 @@ def _last_entry_wins(parsed: Column) -> Column:
         F.reverse(F.map_entries(parsed)),
         lambda entry, place: F.array_position(keys, entry["key"]) == place + 1,
     )
-    has_repeats = (F.size(parsed) > 1) & (F.size(F.array_distinct(keys)) < F.size(parsed))
-    return F.when(has_repeats, F.map_from_entries(F.reverse(last_entries))).otherwise(parsed)
+    return F.map_from_entries(F.reverse(last_entries))

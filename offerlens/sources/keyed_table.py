@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlens.session import report_frame
-from offerlens.sources.files import finished_folders
+from offerlens.sources.files import finished_folders, replace_output
 
 _BASE = "base"
 _NUMBERED_PART = re.compile(r"(?:changes|snapshot)_(-?\d+)")
@@ -70,7 +70,7 @@ class KeyedTable:
         return self._scan(self._live_parts()).select(*self.columns)
 
     def _write(self, rows: DataFrame, part: str) -> None:
-        rows.select(*self.columns).write.parquet(f"{self.path}/{part}", mode="overwrite")
+        replace_output(rows.select(*self.columns), f"{self.path}/{part}")
 
     def _scan(self, parts: list[str]) -> DataFrame:
         if not parts:

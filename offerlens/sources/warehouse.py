@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.sources.files import finished_folders
+from offerlens.sources.files import finished_folders, replace_output
 from offerlens.sources.scratch import materialize
 
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
@@ -34,7 +34,7 @@ class Warehouse:
         if name in self._opened:
             # The new rows may be derived from the very files that they replace.
             rows = materialize(rows)
-        rows.write.parquet(path, mode="overwrite")
+        replace_output(rows, path)
         self._opened.add(name)
         return self.spark.read.schema(rows.schema).parquet(path)
 
