@@ -32,6 +32,9 @@ STRENGTHS = tuple(10 ** (-4 + 8 * step / 9) for step in range(10))
 # Curvature grows with the square of the width. Wider designs are fitted by MLlib's L-BFGS.
 MAX_NEWTON_WIDTH = 400
 
+# Fits that only rank the strengths may stop this close to their optimum, relatively.
+RANKING_TOLERANCE = 1e-8
+
 
 @dataclass(frozen=True)
 class PenaltySearch:
@@ -186,8 +189,9 @@ def _compare_strengths(
     sizes = {fold: size for fold, size, _ in folds}
     view_rate = sum(viewed for _, _, viewed in folds) / sum(sizes.values())
 
+    start = np.zeros(design.width + 1)
     grid = [
-        [newton.Fit(strength, np.zeros(design.width + 1), fold) for fold in range(search.folds)]
+        [newton.Fit(strength, start, fold, RANKING_TOLERANCE) for fold in range(search.folds)]
         for strength in search.strengths
     ]
     fits = [fit for per_fold in grid for fit in per_fold]

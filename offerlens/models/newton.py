@@ -17,8 +17,6 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A model is done when a further step promises less than this share of its objective.
-TOLERANCE = 1e-8
 MAX_PASSES = 100
 
 # Rows are summed in chunks that fit a processor's cache.
@@ -31,13 +29,15 @@ logger = logging.getLogger(__name__)
 class Fit:
     """One model to be fitted, and in the end its result.
 
-    It learns from all rows outside `held_out_fold`. `coefficients` has the intercept first.
-    Both losses are sums over rows, at exactly those coefficients.
+    It learns from all rows outside `held_out_fold`, until a further step promises less than
+    `tolerance` times its objective. `coefficients` has the intercept first. Both losses are sums
+    over rows, at exactly those coefficients.
     """
 
     strength: float
     coefficients: np.ndarray
     held_out_fold: int = -1
+    tolerance: float = 1e-11
     training_loss: float = np.inf
     held_out_loss: float = np.inf
     step: np.ndarray | float = field(default=0.0, repr=False)
@@ -72,7 +72,7 @@ def _advance(fit: Fit, candidate: np.ndarray, sums: np.ndarray) -> bool:
     """Accept the candidate and plan a step, or halve a step that overshot. True if unfinished."""
     size = len(candidate)
     (training_loss, held_out_loss), gradient, triangle = np.split(sums, [2, 2 + size])
-    negligible = TOLERANCE * max(fit.objective, 1)
+    negligible = fit.tolerance * max(fit.objective, 1)
     if not _objective(fit.strength, training_loss, candidate) <= fit.objective + negligible:
         fit.step = fit.step / 2
         return True
@@ -87,7 +87,7 @@ def _advance(fit: Fit, candidate: np.ndarray, sums: np.ndarray) -> bool:
     scale = 1 / np.sqrt(np.maximum(np.diag(curvature), 1e-300))
     scaled = curvature * np.outer(scale, scale) + 1e-13 * np.eye(size)
     fit.step = -scale * np.linalg.solve(scaled, scale * gradient)
-    return -(gradient @ fit.step) / 2 > TOLERANCE * max(fit.objective, 1)
+    return -(gradient @ fit.step) / 2 > fit.tolerance * max(fit.objective, 1)
 
 
 def _sum_over_rows(design: DataFrame, coefficients: np.ndarray, held_out: np.ndarray) -> np.ndarray:

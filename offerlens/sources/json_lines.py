@@ -112,8 +112,9 @@ def _read_alone(lines: DataFrame, schema: StructType) -> DataFrame:
     frame_schema = StructType().add("pair", ArrayType(element)).add("error", StringType())
     options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "error"}
     parsed = _evaluate_once(lines, "_frame", F.from_json(framed, frame_schema, options))
-    is_alone = F.col("_frame.error").isNull() & F.get("_frame.pair", 1)[end].isNotNull()
-    record = F.struct(*[F.get("_frame.pair", 0)[name].alias(name) for name in schema.names])
+    first, second = F.get("_frame.pair", 0), F.get("_frame.pair", 1)
+    is_alone = F.col("_frame.error").isNull() & first.isNotNull() & second[end].isNotNull()
+    record = F.struct(*[first[name].alias(name) for name in schema.names])
     return _evaluate_once(parsed, "_read", F.when(is_alone, record)).drop("_frame")
 
 
