@@ -87,8 +87,8 @@ def _distinct_moments(
 ) -> DataFrame:
     """Distinct starts and ends. Copies merge before the shuffle, which also spreads by time."""
     can_match = reduce(operator.and_, [F.col(name).isNotNull() for name in [*keys, time]])
-    moments = log.where(start | (end & can_match))
-    return moments.select(*keys, time, end.eqNullSafe(True).alias("_is_end")).distinct()
+    moments = log.where(start | end).select(*keys, time, end.eqNullSafe(True).alias("_is_end"))
+    return moments.where(~F.col("_is_end") | can_match).distinct()
 
 
 def flag_by_cutoff(
