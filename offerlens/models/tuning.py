@@ -38,15 +38,17 @@ class TreeSearch:
     seed: int = 0
     space: Mapping[str, tuple[float, float]] = field(default_factory=SEARCH_SPACE.copy)
 
-    def draw(self, generator: np.random.Generator) -> TreeSettings:
-        """Uniformly random settings from the space."""
-        values = {
-            name: int(generator.integers(low, high, endpoint=True))
-            if isinstance(low, int)
-            else float(generator.uniform(low, high))
-            for name, (low, high) in self.space.items()
-        }
-        return TreeSettings(seed=self.seed, **values)
+    def draw(self, count: int, generator: np.random.Generator) -> list[TreeSettings]:
+        """Distinct random settings as a Latin hypercube, so that even a few span every range."""
+        columns = []
+        for low, high in self.space.values():
+            shares = (generator.permutation(count) + generator.random(count)) / count
+            if isinstance(low, int):
+                columns.append((low + shares * (high - low + 1)).astype(int).tolist())
+            else:
+                columns.append((low + shares * (high - low)).tolist())
+        drawn = (TreeSettings(seed=self.seed, **dict(zip(self.space, row))) for row in zip(*columns))
+        return list(dict.fromkeys(drawn))
 
     def position(self, settings: TreeSettings) -> list[float]:
         """Where settings lie when every range is scaled to run from 0 to 1."""
@@ -123,12 +125,11 @@ def tune_trees(
             raise ValueError("No fold holds both viewed and unviewed receipts")
         return Trial(phase, settings, cv_ne, best_round)
 
-    opening = dict.fromkeys(search.draw(generator) for _ in range(search.random_trials))
+    opening = search.draw(search.random_trials, generator)
     trials = run_together(rows.sparkSession, lambda s: run("random", s), opening, parallelism=3)
     for _ in range(search.guided_trials):
         tried = [trial.settings for trial in trials]
-        drawn = (search.draw(generator) for _ in range(CANDIDATES))
-        candidates = [settings for settings in drawn if settings not in tried]
+        candidates = [drawn for drawn in search.draw(CANDIDATES, generator) if drawn not in tried]
         if not candidates:
             break
         gains = expected_improvement(
