@@ -1,5 +1,7 @@
 """A campaign's cleaned inputs, with every derived table built once, when it is first needed."""
 
+import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -22,6 +24,7 @@ from offerlens.features.labels import (
 from offerlens.features.model_table import Dimensions, FeatureMode, Preparation
 from offerlens.operators import checks
 from offerlens.operators.joins import stack
+from offerlens.session import run_together
 from offerlens.sources import tables
 from offerlens.sources.scratch import materialize, scratch_folder
 from offerlens.sources.warehouse import Warehouse
@@ -110,7 +113,8 @@ class Campaign:
     @cached_property
     def dimensions(self) -> Dimensions:
         """The offer and customer columns that the models use."""
-        return Dimensions.from_features(self.offer_features, self.customer_features, self.mode)
+        features = self._branches(lambda: self.offer_features, lambda: self.customer_features)
+        return Dimensions.from_features(*features, self.mode)
 
     @cached_property
     def joined(self) -> DataFrame:
@@ -129,13 +133,14 @@ class Campaign:
 
     def save_sides(self) -> None:
         """Save the training and the test receipts as tables of their own."""
-        self.warehouse.save(self.training, TRAINING_TABLE)
-        self.warehouse.save(holdback_rows(self.receipts), TEST_TABLE)
+        self._branches(
+            lambda: self.warehouse.save(self.training, TRAINING_TABLE),
+            lambda: self.warehouse.save(holdback_rows(self.receipts), TEST_TABLE),
+        )
 
-    def save_feature_tables(self) -> tuple[DataFrame, DataFrame]:
-        """Save every table up to the offer and customer features, and return these two."""
-        self.save_sides()
-        return self.offer_features, self.customer_features
+    def save_feature_tables(self) -> None:
+        """Save every table up to the offer and customer features."""
+        self._branches(self.save_sides, lambda: self.dimensions)
 
     def label_check(self) -> DataFrame:
         """Check that there is one labelled row per distinct receipt."""
@@ -178,6 +183,10 @@ class Campaign:
         groups = [self.row_count_checks(), self.coverage_checks(), self.split_checks()]
         return checks.enforce(stack(groups), strict)
 
+    def _branches(self, *stages: Callable[[], DataFrame | Dimensions | None]) -> list:
+        """Run stages side by side, once the receipts that they all read have been saved."""
+        return run_together(self.receipts.sparkSession, operator.call, stages)
+
     def _observed_training(self) -> DataFrame:
         if self.mode == FeatureMode.SAFE:
             return as_known_at_cutoff(self.training)

@@ -137,7 +137,7 @@ class Preparation:
         filled = fill_missing(joined, self.fill_values).withColumn("became_member_on", days)
         encoded = one_hot(filled, DUMMY_LEVELS)
         if self.mode == FeatureMode.SAFE:
-            return encoded.fillna(0, [name for name in self.fill_values if name not in DUMMY_LEVELS])
+            return encoded.fillna(0, list(self.fill_values.keys() - DUMMY_LEVELS.keys()))
         return encoded
 
     def model_table(self, joined: DataFrame) -> DataFrame:
@@ -155,8 +155,11 @@ class Preparation:
         tables = Warehouse(spark, path)
         tables.save(self.dimensions.offers, "offers")
         tables.save(self.dimensions.customers, "customers")
-        learned = {"mode": self.mode, "fill_values": self.fill_values, "origin_day": self.origin_day}
-        write_json(spark, f"{path}/learned.json", learned)
+        write_json(
+            spark,
+            f"{path}/learned.json",
+            {"mode": self.mode, "fill_values": self.fill_values, "origin_day": self.origin_day},
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.aggregates import entity_stats, event_rate
+from offerlens.functions.cleaning import once
 from offerlens.operators.joins import attach_features, history_until
 
 OFFER_STATISTICS = (
@@ -41,7 +42,7 @@ def customer_features(
     `avg_trx_cnt` is the number of training receipts per 100 hours.
     """
     customer = F.col("person").alias("id")
-    amounts = events.where(F.col("amount").isNotNull()).select("person", "time", "amount")
+    amounts = events.select("person", "time", once(F.col("amount")).alias("amount")).dropna()
     spend = (
         history_until(amounts, cutoffs, "person", "time", probe=events)
         .groupBy(customer)

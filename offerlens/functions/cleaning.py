@@ -39,3 +39,8 @@ def parse_compact_date(text: Column) -> Column:
 def payload_entry(payload: Column, key: str) -> Column:
     """The entry of a map under exactly `key`, or null."""
     return F.try_element_at(payload, F.lit(key))
+
+
+def once(value: Column) -> Column:
+    """Pass a costly value through a generator, so that later filters cannot copy its expression."""
+    return F.explode(F.array(value))

@@ -1,4 +1,4 @@
-"""The rows that models are fitted on and judged by, with one split for all of them."""
+"""The rows that models are fitted and measured on, with one split for all of them."""
 
 from dataclasses import dataclass, replace
 from typing import Self

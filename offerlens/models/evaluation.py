@@ -1,4 +1,4 @@
-"""Judging predictions by normalized entropy (He et al., ADKDD 2014), and exporting them."""
+"""Measuring predictions by normalized entropy (He et al., ADKDD 2014), and exporting them."""
 
 from collections.abc import Mapping, Sequence
 from typing import Protocol

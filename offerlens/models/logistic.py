@@ -4,6 +4,7 @@ A model's strength C weighs its summed log loss against half its squared weights
 strength means a weaker penalty. Features are not rescaled and the intercept is not penalized.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -35,6 +36,9 @@ MAX_NEWTON_WIDTH = 400
 # Fits that only rank the strengths may stop this close to their optimum, relatively.
 RANKING_TOLERANCE = 1e-8
 
+# Every pass starts all tasks again, which is not worth it for fewer rows than this.
+MIN_ROWS_PER_TASK = 5_000
+
 
 @dataclass(frozen=True)
 class PenaltySearch:
@@ -92,7 +96,8 @@ class LogisticModel:
         for feature, weight in zip(self.design.features, self.weights):
             margin += F.col(feature) * weight
         if self.design.indicators:
-            weights = F.lit(np.array(self.weights))
+            # As one text, thousands of weights reach the JVM in one call. Spark folds the cast.
+            weights = F.split(F.lit(",".join(map(repr, self.weights))), ",").cast("array<double>")
             margin += F.aggregate("active", F.lit(0.0), lambda total, at: total + weights[at])
         return with_prediction(rows, sigmoid(margin))
 
@@ -138,7 +143,7 @@ class PenaltyScores:
 
 def fit_logistic(rows: DataFrame, design: Design, strength: float = 1.0) -> LogisticModel:
     """Fit `label` to convergence with a given strength."""
-    with _training_set(rows.withColumn("fold", F.lit(0)), design) as training:
+    with _training_set(rows, design) as training:
         return _fit_all_folds(training, design, strength, np.zeros(design.width + 1))
 
 
@@ -146,7 +151,7 @@ def cross_validate(
     rows: DataFrame, design: Design, search: PenaltySearch = PenaltySearch()
 ) -> PenaltyScores:
     """Score every strength on every fold, without fitting a final model."""
-    with _training_set(_with_folds(rows, search), design) as training:
+    with _training_set(rows, design, search) as training:
         return _compare_strengths(training, design, search)[0]
 
 
@@ -154,26 +159,32 @@ def fit_logistic_cv(
     rows: DataFrame, design: Design, search: PenaltySearch = PenaltySearch()
 ) -> LogisticModel:
     """Choose the strength by cross-validation, then refit on all rows."""
-    with _training_set(_with_folds(rows, search), design) as training:
+    with _training_set(rows, design, search) as training:
         scores, fits = _compare_strengths(training, design, search)
         winners = [fit.coefficients for fit in fits if fit.strength == scores.best_strength]
         return _fit_all_folds(training, design, scores.best_strength, np.mean(winners, axis=0))
 
 
-def _with_folds(rows: DataFrame, search: PenaltySearch) -> DataFrame:
-    return assign_folds(rows, RECEIPT_KEY, search.folds, "label", search.seed)
-
-
 @contextmanager
-def _training_set(rows: DataFrame, design: Design) -> Iterator[DataFrame]:
+def _training_set(
+    rows: DataFrame, design: Design, search: PenaltySearch | None = None
+) -> Iterator[DataFrame]:
     """Keep just what the solver reads in memory for as long as it iterates."""
+    row_count = rows.count()
+    if not row_count:
+        raise ValueError("There are no rows to fit a logistic model on")
+    if search:
+        rows = assign_folds(rows, RECEIPT_KEY, search.folds, "label", search.seed)
+    else:
+        rows = rows.withColumn("fold", F.lit(0))
+
     if design.width > MAX_NEWTON_WIDTH:
         training = design.with_vector(rows).select("label", "fold", "vector")
     else:
         active = F.col("active") if design.indicators else F.array().cast("array<int>")
         values = F.array(*design.features).cast("array<double>")
         training = rows.select("label", "fold", values.alias("values"), active.alias("active"))
-    training.persist()
+    training = training.coalesce(math.ceil(row_count / MIN_ROWS_PER_TASK)).persist()
     try:
         yield training
     finally:
@@ -184,8 +195,6 @@ def _compare_strengths(
     training: DataFrame, design: Design, search: PenaltySearch
 ) -> tuple[PenaltyScores, list[newton.Fit]]:
     folds = training.groupBy("fold").agg(F.count("*"), F.sum("label")).collect()
-    if not folds:
-        raise ValueError("There are no rows to fit a logistic model on")
     sizes = {fold: size for fold, size, _ in folds}
     view_rate = sum(viewed for _, _, viewed in folds) / sum(sizes.values())
 
@@ -227,10 +236,10 @@ def _solve_with_mllib(training: DataFrame, fit: newton.Fit) -> None:
     # MLlib penalizes the mean loss, so the strength is spread over the rows.
     model = LogisticRegression(
         featuresCol="vector",
-        regParam=1 / (fit.strength * rows.count()),
+        regParam=1 / (fit.strength * max(rows.count(), 1)),
         standardization=False,
-        maxIter=300,
-        tol=1e-8,
+        maxIter=100 if fit.held_out_fold >= 0 else 500,
+        tol=fit.tolerance,
     ).fit(rows)
     loss = log_loss(vector_to_array(F.col("probability"))[1], F.col("label"))
     sums = [F.zeroifnull(F.sum(F.when(side, loss))) for side in (trains, ~trains)]

@@ -9,6 +9,7 @@ reach the optimum, whatever the scales of the features.
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +59,7 @@ def solve(design: DataFrame, fits: Sequence[Fit]) -> None:
     for _ in range(MAX_PASSES):
         candidates = np.array([fit.coefficients + fit.step for fit in open_fits])
         sums = _sum_over_rows(design, candidates, np.array([f.held_out_fold for f in open_fits]))
-        open_fits = [fit for fit, *found in zip(open_fits, candidates, sums) if _advance(fit, *found)]
+        open_fits = list(compress(open_fits, map(_advance, open_fits, candidates, sums)))
         if not open_fits:
             return
     logger.warning("%d logistic fits did not converge in %d passes", len(open_fits), MAX_PASSES)
@@ -98,7 +99,8 @@ def _sum_over_rows(design: DataFrame, coefficients: np.ndarray, held_out: np.nda
     # A closure is shipped to the executors by value, so they need no copy of this package.
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((models, length))
-        for chunk in (b.slice(at, CHUNK_ROWS) for b in batches for at in range(0, len(b), CHUNK_ROWS)):
+        chunks = (b[at : at + CHUNK_ROWS] for b in batches for at in range(0, len(b), CHUNK_ROWS))
+        for chunk in chunks:
             values = chunk["values"].flatten().to_numpy().reshape(len(chunk), -1)
             active = chunk["active"].flatten().to_numpy().reshape(len(chunk), -1)
             dense = 1 + values.shape[1]

@@ -43,7 +43,8 @@ class ViewPredictor:
         Every customer is scored against the whole catalogue, page by page. The scores are cut
         to the best `count` in the task that makes them, so they are never shuffled or stored.
         """
-        offers, customers = self.preparation.dimensions.offers, self.preparation.dimensions.customers
+        offers = self.preparation.dimensions.offers
+        customers = self.preparation.dimensions.customers
         pages = max(math.ceil(offers.count() / OFFERS_PER_PAGE), 1)
         catalogue = offers.withColumn("_page", F.pmod(F.hash("offer_id"), F.lit(pages)))
         readers = customers.repartition(shuffle_partitions(offers.sparkSession), "person")

@@ -47,8 +47,8 @@ class TreeSearch:
                 columns.append((low + shares * (high - low + 1)).astype(int).tolist())
             else:
                 columns.append((low + shares * (high - low)).tolist())
-        drawn = (TreeSettings(seed=self.seed, **dict(zip(self.space, row))) for row in zip(*columns))
-        return list(dict.fromkeys(drawn))
+        drawn = [dict(zip(self.space, row)) for row in zip(*columns)]
+        return list(dict.fromkeys(TreeSettings(seed=self.seed, **values) for values in drawn))
 
     def position(self, settings: TreeSettings) -> list[float]:
         """Where settings lie when every range is scaled to run from 0 to 1."""
@@ -141,7 +141,9 @@ def tune_trees(
     return TrialLog(trials)
 
 
-def expected_improvement(tried: np.ndarray, scores: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+def expected_improvement(
+    tried: np.ndarray, scores: np.ndarray, candidates: np.ndarray
+) -> np.ndarray:
     """How far each candidate is expected to undercut the lowest score, in standard deviations."""
     scores = (scores - scores.mean()) / (scores.std() or 1)
     noise = 1e-3 * np.eye(len(tried))

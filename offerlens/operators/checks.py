@@ -15,8 +15,8 @@ def enforce(checks: DataFrame, strict: bool = False) -> DataFrame:
     """Run checks, log each outcome and return them. With `strict`, a failure stops the job."""
     outcomes = checks.collect()
     for name, observed, expected, passed in outcomes:
-        level, verdict = (logging.INFO, "passed") if passed else (logging.WARNING, "failed")
-        logger.log(level, "Check %s %s: observed %s, expected %s", name, verdict, observed, expected)
+        log, verdict = (logger.info, "passed") if passed else (logger.warning, "failed")
+        log("Check %s %s: observed %s, expected %s", name, verdict, observed, expected)
     failed = [outcome.check_name for outcome in outcomes if not outcome.passed]
     if strict and failed:
         raise DataQualityError(f"Failed checks: {', '.join(failed)}")

@@ -112,7 +112,9 @@ def attach_features(entities: DataFrame, blocks: Sequence[DataFrame], key: str)
     return reduce(lambda wide, block: wide.join(block, key, "left"), blocks, entities)
 
 
-def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+def star_join(
+    facts: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner"
+) -> DataFrame:
     """Join facts to one dimension after another, each on the key under which it is listed."""
     joined = facts
     for key, dimension in dimensions.items():

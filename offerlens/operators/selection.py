@@ -85,16 +85,14 @@ def drop_correlated(
 ) -> Selection:
     """Drop each numeric column that correlates above `threshold` with a kept, preferred one.
 
-    Preference follows `prefer`, then the names. For a dropped column, the report names the most
-    preferred column that replaces it.
+    The columns in `prefer` come first, then the others by name. For a dropped column, the report
+    names the most preferred column that replaces it.
     """
     names = sorted(choose_columns(rows, NumericType, columns))
     if unknown := [name for name in prefer if name not in names]:
         raise ValueError(f"Preferred columns are not among those compared: {unknown}")
-    strong = {
-        frozenset((pair.column_a, pair.column_b)): pair.correlation
-        for pair in correlation_matrix(rows, names).where(F.abs("correlation") > threshold).collect()
-    }
+    pairs = correlation_matrix(rows, names).where(F.abs("correlation") > threshold).collect()
+    strong = {frozenset((pair.column_a, pair.column_b)): pair.correlation for pair in pairs}
 
     kept, decisions = [], []
     for name in dict.fromkeys([*prefer, *names]):

@@ -73,7 +73,8 @@ def clean_raw_files(
     spark: SparkSession, files: RawFiles, output: str, strict: bool = False
 ) -> DataFrame:
     """Publish the cleaned datasets in `output`, and return a manifest of the written files."""
-    cleaned = dict(zip(CLEANED_DATASETS, load_raw_files(spark, files, f"{output}/quarantine", strict)))
+    tables = load_raw_files(spark, files, f"{output}/quarantine", strict)
+    cleaned = dict(zip(CLEANED_DATASETS, tables))
     run_together(spark, lambda name: write_csv(cleaned[name], f"{output}/{name}"), cleaned)
     written = zip(CLEANED_DATASETS, read_cleaned_files(spark, output))
     return stack_named({name: distinct_counts(rows) for name, rows in written}, "dataset")

@@ -1,6 +1,7 @@
 """The modelling stage, and the whole experiment from raw files to predictions."""
 
 import logging
+import operator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,7 @@ def fit_models(
     def stacked() -> HybridModel:
         return fit_hybrid(data.fit, fit_trees(data.fit, data.features, trees), penalty, encoding)
 
-    lr, hybrid = run_together(data.rows.sparkSession, lambda fit: fit(), [linear, stacked])
+    lr, hybrid = run_together(data.rows.sparkSession, operator.call, [linear, stacked])
     return {"lr": lr, "gbdt": hybrid.trees, "hybrid": hybrid}
 
 

@@ -57,8 +57,8 @@ class LabelTable:
         stored = materialize(self._stored_beside(arrived))
         relabelled = labels.label_receipts(stack([stored.select(*arrived.columns), arrived]))
         # Delays only shrink, so a state that was ever stored is not a new one.
-        known_states = stored.where(labels.is_receipt()).select(*_VIEW_KEY, "duration_view", "label")
-        changes = relabelled.subtract(known_states).withColumn("changed_in", F.lit(batch))
+        known = stored.where(labels.is_receipt()).select(*_VIEW_KEY, "duration_view", "label")
+        changes = relabelled.subtract(known).withColumn("changed_in", F.lit(batch))
 
         # The labels go last: finishing them is what marks the batch as done.
         self._views.upsert(_distinct_views(events), batch)
@@ -122,7 +122,8 @@ class CustomerFeatureTable:
         earlier = lookup(history, touched, ["person"], "left_semi")
         events = materialize(stack([earlier, arrived.select(*history.columns)]))
         affected = customers.join(touched, F.col("id") == F.col("person"), "left_semi")
-        self._table.upsert(_features_of(affected, events).withColumn("refreshed", F.lit(True)), batch)
+        refreshed = _features_of(affected, events).withColumn("refreshed", F.lit(True))
+        self._table.upsert(refreshed, batch)
 
 
 def _features_of(customers: DataFrame, events: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Offer and customer features, and the tables that the models read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerlens.features.campaign import Campaign
 from offerlens.features.cleaning import clean_events
@@ -14,7 +15,7 @@ from offerlens.features.model_table import (
     fill_from_all_rows,
     log_customer_features,
 )
-from offerlens.operators.checks import enforce
+from offerlens.operators.checks import check_row_count, enforce
 from offerlens.operators.encoding import feature_vector, sparse_dummies
 from offerlens.operators.imputation import fill_statistics
 from offerlens.operators.joins import stack_named
@@ -28,10 +29,15 @@ from offerlens.sources.tables import DELIVERIES, read_table
 def offer_features(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """For each offer, what share of its training receipts were viewed, and how quickly."""
+    """For each offer, what share of its training receipts were viewed, and how quickly.
+
+    Offers without training receipts fail a check and are listed in `offers_without_history`.
+    """
     campaign = Campaign.from_tables(spark, data_dir, output=output_folder(spark, output))
-    enforce(campaign.coverage_checks(), strict)
-    return campaign.offer_features
+    offers, has_history = campaign.offer_features, F.col("view_rate_portfolio").isNotNull()
+    campaign.warehouse.save(offers.where(~has_history).select("id"), "offers_without_history")
+    enforce(check_row_count("offers_with_history", offers.where(has_history), offers), strict)
+    return offers
 
 
 def customer_features(

@@ -92,7 +92,8 @@ FROM ({_filled(source)})
 
 def _safe(receipts: str) -> str:
     known = f"""
-SELECT * REPLACE (CASE WHEN is_known THEN duration_view END AS duration_view, is_known::INT AS label)
+SELECT * REPLACE (CASE WHEN is_known THEN duration_view END AS duration_view,
+                  is_known::INT AS label)
 FROM (SELECT *, coalesce(received_time + duration_view <= cutoff, false) AS is_known
       FROM ({TRAINING_RECEIPTS_SQL}))
 """
@@ -145,9 +146,10 @@ BUILD_COMBINED_TABLE_SQL = f"WITH basis AS MATERIALIZED ({JOINED_RECEIPTS_SQL})
 
 CATEGORY_DUMMIES_SQL = f"""
 SELECT person, offer_id, received_time,
-       list_filter([CASE WHEN offer_type > min(offer_type) OVER () THEN 'offer_type_' || offer_type END,
-                    CASE WHEN gender > min(gender) OVER () THEN 'gender_' || gender END],
-                   lambda name: name IS NOT NULL) AS active,
+       list_filter(
+           [CASE WHEN offer_type > min(offer_type) OVER () THEN 'offer_type_' || offer_type END,
+            CASE WHEN gender > min(gender) OVER () THEN 'gender_' || gender END],
+           lambda name: name IS NOT NULL) AS active,
        (greatest(count(DISTINCT offer_type) OVER () - 1, 0)
         + greatest(count(DISTINCT gender) OVER () - 1, 0))::INT AS width
 FROM ({BUILD_COMBINED_TABLE_SQL})

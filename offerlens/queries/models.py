@@ -1,4 +1,4 @@
-"""Training, judging and using the view models, all on the leak-free model table.
+"""Training, measuring and using the view models, all on the leak-free model table.
 
 The queries take a `budget` and default to the quick one. Pass `FULL_BUDGET` for hundreds of trees
 and the complete searches.

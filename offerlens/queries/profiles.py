@@ -80,7 +80,7 @@ def amount_threshold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of the raw amounts, to judge where the outlier limit falls."""
+    """Estimated quantiles of the raw amounts, to see where the outlier limit falls."""
     events = cleaning.flatten_events(read_table(spark, data_dir, EVENTS))
     return approx_quantiles(events, "amount", [250, 500, 750, 900, 990, 999])
 

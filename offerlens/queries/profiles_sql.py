@@ -47,7 +47,8 @@ GROUP BY ALL)"""
 def _correlations(columns: str, source: str) -> str:
     return f"""
 WITH numbers AS MATERIALIZED (
-  SELECT row_number() OVER () AS row_no, COLUMNS(*)::DOUBLE FROM (SELECT {columns} FROM ({source}))),
+  SELECT row_number() OVER () AS row_no, COLUMNS(*)::DOUBLE
+  FROM (SELECT {columns} FROM ({source}))),
 cells AS (
   FROM (FROM numbers UNION ALL BY NAME SELECT 0 AS row_no)
   UNPIVOT INCLUDE NULLS (x FOR name IN (COLUMNS(* EXCLUDE (row_no))))),

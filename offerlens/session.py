@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python line of every column expression takes longer than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Solver passes and stream batches repeat their stages, so compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state grows with the customers, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

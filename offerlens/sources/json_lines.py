@@ -27,6 +27,7 @@ from pyspark.sql.types import (
 )
 
 from offerlens.errors import DataQualityError
+from offerlens.functions.cleaning import once
 from offerlens.sources.files import replace_output
 from offerlens.sources.scratch import materialize
 
@@ -79,7 +80,7 @@ def _screen(lines: DataFrame, schema: StructType) -> DataFrame:
     is_plain = F.col("_read").isNotNull()
     for field in schema:
         is_plain &= ~_is_doubtful(F.col("_read")[field.name], field.dataType).eqNullSafe(True)
-    settled = _evaluate_once(read, "record", F.when(is_plain, F.col("_read"))).drop("_read")
+    settled = read.withColumn("record", once(F.when(is_plain, F.col("_read")))).drop("_read")
     return settled.withColumn("line", F.when(F.col("record").isNull(), F.col("line")))
 
 
@@ -89,7 +90,7 @@ def _examine(screened: DataFrame, schema: StructType) -> DataFrame:
     text_schema = StructType([StructField(name, StringType()) for name in schema.names])
     node_schema = StructType([StructField(f.name, _node_type(f.dataType)) for f in schema])
     nodes = F.from_json("line", node_schema, _STANDARD_JSON)
-    read = _evaluate_once(_read_alone(lines, text_schema), "_nodes", nodes)
+    read = _read_alone(lines, text_schema).withColumn("_nodes", once(nodes))
 
     well_formed = F.col("_read").isNotNull()
     accepted, values = well_formed, []
@@ -111,16 +112,11 @@ def _read_alone(lines: DataFrame, schema: StructType) -> DataFrame:
     element = StructType([*schema, StructField(end, LongType())])
     frame_schema = StructType().add("pair", ArrayType(element)).add("error", StringType())
     options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "error"}
-    parsed = _evaluate_once(lines, "_frame", F.from_json(framed, frame_schema, options))
+    parsed = lines.withColumn("_frame", once(F.from_json(framed, frame_schema, options)))
     first, second = F.get("_frame.pair", 0), F.get("_frame.pair", 1)
     is_alone = F.col("_frame.error").isNull() & first.isNotNull() & second[end].isNotNull()
     record = F.struct(*[first[name].alias(name) for name in schema.names])
-    return _evaluate_once(parsed, "_read", F.when(is_alone, record)).drop("_frame")
-
-
-def _evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, which keeps filters from copying its expression."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return parsed.withColumn("_read", once(F.when(is_alone, record))).drop("_frame")
 
 
 def _is_doubtful(value: Column, declared: DataType) -> Column:
@@ -131,7 +127,8 @@ def _is_doubtful(value: Column, declared: DataType) -> Column:
         case ArrayType():
             return F.exists(value, lambda element: _is_doubtful(element, declared.elementType))
         case MapType():
-            return (F.size(value) > 1) & (F.size(F.array_distinct(F.map_keys(value))) < F.size(value))
+            entries = F.size(value)
+            return (entries > 1) & (F.size(F.array_distinct(F.map_keys(value))) < entries)
         case _:
             return F.lit(False)
 

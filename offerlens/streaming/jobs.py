@@ -6,7 +6,9 @@ watermark. State is bounded by the campaign instead: start a new folder for each
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -33,6 +35,21 @@ def read_event_stream(
     return reader.parquet(inbox)
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Pass each distinct row of a stream on once.
+
+    A stream's `dropDuplicates` shuffles every copy to the task that holds its state. Copies are
+    therefore merged where they are read, so that a flood of equal rows cannot swamp that task.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(merge_copies, rows.schema).dropDuplicates()
+
+
 class StreamJob(ABC):
     """A table in `folder` that follows a stream of raw events."""
 
@@ -119,8 +136,7 @@ class OfferActivityStream(_KeyedStream):
         contacts = events.where(is_receipt() | is_view()).dropna(subset=["offer_id", "time"])
         day = floor_divide(F.col("time"), HOURS_PER_DAY).alias("campaign_day")
         return (
-            contacts.select("person", "event", "offer_id", "time")
-            .dropDuplicates()
+            first_sightings(contacts.select("person", "event", "offer_id", "time"))
             .groupBy("offer_id", day)
             .agg(F.count_if(is_receipt()).alias("receipts"), F.count_if(is_view()).alias("views"))
         )
@@ -155,7 +171,7 @@ class ScoreStream(_KeyedStream):
         return self._table.written_rows()
 
     def _updates(self, events: DataFrame) -> DataFrame:
-        return logged_receipts(events).dropDuplicates()
+        return first_sightings(logged_receipts(events))
 
     def _publish(self, batch: DataFrame, number: int) -> None:
         super()._publish(self.predictor.score(materialize(batch)), number)

@@ -43,8 +43,8 @@ def write(folder: Path, rows: Mapping[str, Sequence[tuple]]) -> str:
 def awkward_events(count: int, seed: int) -> list[tuple]:
     """Events with ties, copies, nulls, a few very distant times and one account with a third."""
     draw = random.Random(seed)
-    persons = ["guest"] * 8 + ["a", "A", "b", "c", "d", "e", "f", "g", "007", "", "é", "é"]
-    persons += ["no profile", 'x,"y"\n', None]
+    persons = ["guest"] * 8 + ["a", "A", "b", "c", "d", "e", "f", "g", "007", ""]
+    persons += ["é", "e\u0301", "no profile", 'x,"y"\n', None]
     offers = ["o1", "o1", "o2", "o3", "o4", "", "O1", "retired", None]
     times = [*range(0, 240, 6), -30, -1, 65_535, 65_536, 400_000, None]
     events = []

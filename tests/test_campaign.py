@@ -27,8 +27,8 @@ EVENTS = [
     *[received("a", "o2", 24), received("a", "o2", 48), viewed("a", "o2", 60)],
     *[bought("a", "50", 10), bought("a", "50.01", 20), bought("a", "10", 60), bought("a", "5", 61)],
     *[received("b", "o1", 0), viewed("b", "o1", 0)],
-    *[viewed("c", "o2", 0), received("c", "o2", 10), received("c", "o1", 20), viewed("c", "o1", 500)],
-    bought("d", "3", 5),
+    *[viewed("c", "o2", 0), received("c", "o2", 10), received("c", "o1", 20)],
+    *[viewed("c", "o1", 500), bought("d", "3", 5)],
 ]
 
 

@@ -49,14 +49,16 @@ def test_the_stages_hand_over_through_files_and_tables(spark, awkward_dir, tmp_p
     assert main(["combine", "--tables", saved, "--strict"]) == 1
     assert "combined" not in warehouse.names()
     assert main(["combine", "--tables", saved]) == 0
-    assert_matches_sql(warehouse.table("combined"), features_sql.BUILD_COMBINED_TABLE_SQL, awkward_dir)
+    combined = warehouse.table("combined")
+    assert_matches_sql(combined, features_sql.BUILD_COMBINED_TABLE_SQL, awkward_dir)
     assert main(["sql", "--tables", saved, "SELECT 'offers: ' || count(*) FROM portfolio"]) == 0
     assert "offers: 6" in capsys.readouterr().out
 
 
 def test_unreadable_dates_stop_strict_cleaning(spark, awkward_dir, tmp_path):
     output = tmp_path / "cleaned"
-    assert main(["clean", *raw_file_options(awkward_dir, tmp_path), f"--output={output}", "--strict"])
+    files = raw_file_options(awkward_dir, tmp_path)
+    assert main(["clean", *files, f"--output={output}", "--strict"]) == 1
     assert not (output / "profile_clean").exists()
 
 

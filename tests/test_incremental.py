@@ -18,8 +18,8 @@ def test_only_new_receipts_and_earlier_views_are_written(spark, tmp_path):
     table.create(events(received("a", "o", 10), viewed("a", "o", 50), received(None, "o", None)))
     table.merge(events(viewed("a", "o", 20), received("a", "o", 30)), 1)
     table.merge(events(viewed("a", "o", 25), received(None, "o", None), viewed("a", "o", 20)), 2)
-    expected = [("a", "o", 10, 10, 1, 1), ("a", "o", 30, 20, 1, 1), (None, "o", None, None, 0, None)]
-    assert bag(table.read()) == bag(expected)
+    changed = [("a", "o", 10, 10, 1, 1), ("a", "o", 30, 20, 1, 1)]
+    assert bag(table.read()) == bag([*changed, (None, "o", None, None, 0, None)])
     assert spark.read.parquet(str(tmp_path / "labels" / "changes_2")).isEmpty()
 
 
@@ -42,7 +42,7 @@ def test_a_stopped_merge_goes_on_with_the_unfinished_delivery(spark, awkward_dir
     assert_matches_sql(result, labels_sql.UPSERT_RECEIPT_LABELS_SQL, awkward_dir)
 
 
-def test_a_repeated_refresh_changes_nothing_and_writes_only_touched_rows(spark, small_dir, tmp_path):
+def test_a_repeated_refresh_rewrites_just_the_touched_rows(spark, small_dir, tmp_path):
     features.refresh_customer_features(spark, small_dir, str(tmp_path))
     result = features.refresh_customer_features(spark, small_dir, str(tmp_path))
     assert_matches_sql(result, features_sql.REFRESH_CUSTOMER_FEATURES_SQL, small_dir)

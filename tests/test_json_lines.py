@@ -61,8 +61,9 @@ def test_ingested_events_keep_outliers_and_count_distinct_payload_keys(spark, tm
     payloads = ['{"amount": 1, "amount": 6e2}', '{"offer id": 12, "amount": " 3 "}', "{}", "null"]
     path = tmp_path / "events.json"
     path.write_text("\n".join(f'{{"value": {payload}}}' for payload in payloads))
-    events = ingest_events(spark, str(path), strict=True).select("offer_id", "amount", "payload_size")
-    assert bag(events) == bag([(None, 600.0, 1), ("12", 3.0, 2), (None, None, 0), (None, None, None)])
+    events = ingest_events(spark, str(path), strict=True)
+    expected = [(None, 600.0, 1), ("12", 3.0, 2), (None, None, 0), (None, None, None)]
+    assert bag(events.select("offer_id", "amount", "payload_size")) == bag(expected)
 
 
 def test_the_quarantine_holds_exactly_the_rejected_lines(spark, medium_dir):

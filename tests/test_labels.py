@@ -45,10 +45,11 @@ def test_quantiles_equal_those_of_sorted_lists(spark, either_size, rows):
     groups = defaultdict(list, untimed=[])
     for key, time in rows:
         groups[key] += [] if time is None else [time]
-    expected = [
-        (key, len(times), *(np.quantile(times, [*shares.values()]).tolist() if times else [None] * 4))
-        for key, times in groups.items()
-    ]
+
+    def quantiles_of(times):
+        return [float(np.quantile(times, share)) if times else None for share in shares.values()]
+
+    expected = [(key, len(times), *quantiles_of(times)) for key, times in groups.items()]
     frame = report_frame(spark, [*rows, ("untimed", None)], "key string, time bigint")
     assert_same_rows(group_quantiles(frame, ["key"], "time", shares, "count"), expected)
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from offerlens.models.logistic import STRENGTHS
 from offerlens.models.serving import ViewPredictor
+from offerlens.operators.splits import FIT, TEST, VALIDATION
 from offerlens.queries import models
 from offerlens.queries.features_sql import FEATURE_VECTORS_SQL, FEATURIZE_NEW_RECEIPTS_SQL
 from offerlens.queries.labels_sql import UPSERT_RECEIPT_LABELS_SQL
@@ -30,17 +31,19 @@ def vectors(medium_dir):
         ("hybrid", models.hybrid_predictions),
     ],
 )
-def test_predictions_cover_all_receipts_and_hold_up(spark, medium_dir, tmp_path, vectors, name, query):
+def test_all_receipts_get_useful_scores(spark, medium_dir, tmp_path, vectors, name, query):
     rows = query(spark, medium_dir, str(tmp_path)).collect()
     assert bag((*row[:4], int(row.split != "test")) for row in rows) == bag(v[:5] for v in vectors)
     assert all(row.prediction == (row.probability > 0.5) for row in rows)
 
-    fit, validation, test = ([r for r in rows if r.split == s] for s in ("fit", "validation", "test"))
+    fit, validation, test = ([r for r in rows if r.split == s] for s in (FIT, VALIDATION, TEST))
     assert fmean(row.probability - row.label for row in fit) == pytest.approx(0, abs=0.03)
     assert entropy_ratio(validation) < 0.87
     assert 0.66 < roc_auc([row.label for row in test], [row.probability for row in test]) < 0.9
 
-    columns = StructType.fromDDL("person string, received_time bigint, probability double, age double")
+    columns = StructType.fromDDL(
+        "person string, received_time bigint, probability double, age double"
+    )
     exported = read_csv(spark, str(tmp_path / "predictions" / name), columns).drop("age")
     assert bag(exported) == bag((row.person, row.received_time, row.probability) for row in test)
 
@@ -147,7 +150,7 @@ def test_a_saved_hybrid_predicts_the_views_of_later_receipts(spark, medium_dir,
     delivered = run_sql(FEATURIZE_NEW_RECEIPTS_SQL, medium_dir)[1]
     assert bag(row[:3] for row in rows) == bag(row[:3] for row in delivered)
     labels = {row[:3]: row[4] for row in run_sql(UPSERT_RECEIPT_LABELS_SQL, medium_dir)[1]}
-    assert 0.63 < roc_auc([labels[row[:3]] for row in rows], [row.probability for row in rows]) < 0.9
+    assert 0.63 < roc_auc([labels[r[:3]] for r in rows], [r.probability for r in rows]) < 0.9
     assert ViewPredictor.load(spark, str(tmp_path / "predictor")).model.linear.design.indicators
 
 

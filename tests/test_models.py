@@ -71,9 +71,9 @@ def test_precision_recall_and_calibration_by_hand(scored):
 
 
 def test_the_evaluator_scores_mllib_models(data):
-    predictions = LogisticRegression(featuresCol="vector", maxIter=0).fit(
-        vectors := Design(("x1",)).with_vector(data.fit)
-    ).transform(vectors)
+    vectors = Design(("x1",)).with_vector(data.fit)
+    constant = LogisticRegression(featuresCol="vector", maxIter=0).fit(vectors)
+    predictions = constant.transform(vectors)
     assert NormalizedEntropyEvaluator().evaluate(predictions) == pytest.approx(1, abs=0.05)
     assert not NormalizedEntropyEvaluator().isLargerBetter()
 
@@ -138,7 +138,8 @@ def test_each_tree_has_exactly_one_active_leaf(data, models):
         assert vector[:leading].tolist() == [row[name] for name in data.features]
         assert (leading + np.flatnonzero(vector[leading:])).tolist() == row.active
         assert len(row.active) == TREES.trees
-    assert {position for row in rows for position in row.active} == set(range(leading, design.width))
+    reached = {position for row in rows for position in row.active}
+    assert reached == set(range(leading, design.width))
 
 
 def test_leaf_numbers_can_stand_in_for_indicators(data, models):

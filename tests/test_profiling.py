@@ -2,7 +2,6 @@ import math
 from bisect import bisect_left, bisect_right
 from datetime import date
 
-import pytest
 from pyspark.sql import functions as F
 
 from offerlens.operators import encoding, imputation, profiling, selection
@@ -26,7 +25,8 @@ def test_a_histogram_lists_empty_bins_and_closes_the_last(spark):
 
 def test_a_value_on_an_inexact_edge_falls_in_the_upper_bin(spark):
     rows = report_frame(spark, [(tenths / 10,) for tenths in range(11)], "x double")
-    assert [b.row_count for b in profiling.histogram(rows).orderBy("bin").collect()] == [1] * 9 + [2]
+    bins = profiling.histogram(rows).orderBy("bin").collect()
+    assert [b.row_count for b in bins] == [1] * 9 + [2]
 
 
 def test_an_include_list_overrides_an_exclude_list(spark):
@@ -122,6 +122,6 @@ def test_reach_is_exact_for_small_audiences(spark, awkward_dir):
     def audience(offer, event):
         return len({p for o, kind, p in contacts if (o, kind) == (offer, event)} - {None})
 
-    offers = [offer for offer, _, _ in contacts if offer is not None]
-    expected = [(o, offers.count(o), audience(o, RECEIVED), audience(o, VIEWED)) for o in set(offers)]
+    offers = Counter(offer for offer, _, _ in contacts if offer is not None)
+    expected = [(o, rows, audience(o, RECEIVED), audience(o, VIEWED)) for o, rows in offers.items()]
     assert bag(reports.approx_offer_reach(spark, awkward_dir)) == bag(expected)

@@ -27,7 +27,8 @@ def test_a_stopped_build_is_finished_without_redoing_stages(spark, awkward_dir,
 
 
 def test_other_inputs_or_settings_rebuild_just_what_depends_on_them(spark, tmp_path):
-    data_dir, output = made_up_tables.write(tmp_path / "raw", made_up_tables.awkward()), tmp_path / "out"
+    data_dir = made_up_tables.write(tmp_path / "raw", made_up_tables.awkward())
+    output = tmp_path / "out"
     assert len(rebuilt(spark, data_dir, output, feature_stages()[:6])) == 6
 
     halved = feature_stages(quantile=0.5)[:6]

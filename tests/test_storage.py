@@ -15,7 +15,7 @@ from tests.support import bag
 # Made up to trip CSV writers and readers.
 TEXTS = [
     *[None, "", " ", " x\t", "a,b", '"', '""', ' "a" ', "\\", 'a\\"', "\\N", "null", "007"],
-    *["\n", "\r", "a\r\nb", "x\na,b\n", "#c", "﻿x", "\x00", "é🎁", "a", "b"],
+    *["\n", "\r", "a\r\nb", "x\na,b\n", "#c", "\ufeffx", "\x00", "é🎁", "a", "b"],
 ]
 
 
