@@ -8,6 +8,7 @@ from offerlens.models.evaluation import normalized_entropy, with_prediction
 from offerlens.operators.joins import stack_named
 from offerlens.operators.skew import lookup
 from offerlens.schemas import RECEIPT_KEY
+from offerlens.sources.scratch import materialize
 
 # Each baseline predicts the training view rate of the receipts that share this column.
 BASELINE_KEYS = {"overall": None, "offer": "offer_id", "customer": "person"}
@@ -15,7 +16,7 @@ BASELINE_KEYS = {"overall": None, "offer": "offer_id", "customer": "person"}
 
 def predict_view_rate(receipts: DataFrame, key: str = "offer_id") -> DataFrame:
     """Score the test receipts with their key's training view rate, or else the overall one."""
-    rates = training_rows(receipts).groupBy(key).agg(F.avg("label").alias("rate"))
+    rates = materialize(training_rows(receipts).groupBy(key).agg(F.avg("label").alias("rate")))
     test = lookup(holdback_rows(receipts), rates, [key], "left")
     scored = with_prediction(test, F.coalesce("rate", _overall_rate(receipts)))
     return scored.select(*RECEIPT_KEY, "label", "probability", "prediction")

@@ -107,6 +107,11 @@ def history_until(
     return joined.where(F.col(time) <= F.col("cutoff")).select(*rows.columns)
 
 
+def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Make a table safe to join to. Of differing rows the greatest stays, with nulls least."""
+    return rows.groupBy(key).agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*")
+
+
 def attach_features(entities: DataFrame, blocks: Sequence[DataFrame], key: str) -> DataFrame:
     """Put blocks with one row per key beside the entities. Those without a row get nulls."""
     return reduce(lambda wide, block: wide.join(block, key, "left"), blocks, entities)

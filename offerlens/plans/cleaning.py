@@ -1,13 +1,14 @@
 """The cleaning stage: from three raw JSON Lines files to three cleaned CSV datasets."""
 
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens import schemas
 from offerlens.features import cleaning
-from offerlens.operators.joins import stack_named
+from offerlens.operators.checks import check_row_count, enforce
+from offerlens.operators.joins import one_row_per_key, stack, stack_named
 from offerlens.operators.profiling import distinct_counts
 from offerlens.session import run_together
 from offerlens.sources.csv_files import read_csv, write_csv
@@ -42,6 +43,17 @@ class CleanedTables(NamedTuple):
     customers: DataFrame
     events: DataFrame
 
+    def with_unique_ids(self, strict: bool = False) -> Self:
+        """Keep one row per offer and customer, as a repeated id would multiply its receipts."""
+        offers = one_row_per_key(self.offers, "id")
+        customers = one_row_per_key(self.customers, "id")
+        checks = [
+            check_row_count("unique_offer_ids", offers, self.offers),
+            check_row_count("unique_customer_ids", customers, self.customers),
+        ]
+        enforce(stack(checks), strict)
+        return self._replace(offers=offers, customers=customers)
+
 
 def ingest_events(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Read raw events into flat, uncleaned rows, with the number of keys in each payload."""

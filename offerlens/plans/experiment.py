@@ -88,9 +88,9 @@ def run_experiment(
     mode it also receives `predictor`, the hybrid ready for scoring. A rerun rebuilds them all.
     """
     warehouse = Warehouse(spark, f"{output}/tables")
-    cleaned = zip(load_raw_files(spark, files, f"{output}/quarantine", strict), CLEANED_DATASETS)
-    offers, customers, events = (warehouse.save(rows, name) for rows, name in cleaned)
-    campaign = Campaign(offers, customers, events, warehouse, mode)
+    cleaned = load_raw_files(spark, files, f"{output}/quarantine", strict).with_unique_ids(strict)
+    saved = run_together(spark, lambda pair: warehouse.save(*pair), zip(cleaned, CLEANED_DATASETS))
+    campaign = Campaign(*saved, warehouse, mode)
     campaign.save_feature_tables()
     campaign.enforce_checks(strict)
 

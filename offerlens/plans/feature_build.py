@@ -27,7 +27,8 @@ FEATURE_TABLES = (
 
 def build_feature_tables(cleaned_dir: str, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Save the label, cutoff, split, offer and customer tables, and return their control totals."""
-    offers, customers, events = read_cleaned_files(warehouse.spark, cleaned_dir)
+    cleaned = read_cleaned_files(warehouse.spark, cleaned_dir)
+    offers, customers, events = cleaned.with_unique_ids(strict)
     events = warehouse.save(events, names.EVENTS_TABLE)
     warehouse.save(receipt_view_pairs(events), names.PAIRS_TABLE)
     campaign = Campaign(offers, customers, events, warehouse)

@@ -17,6 +17,9 @@ from tests.support import assert_matches_sql, bag, entropy_ratio, run_sql
 
 def export_json_lines(data_dir: str, table: str, folder: Path) -> str:
     columns, rows = run_sql(f"FROM {table}", data_dir)
+    if table in (tables.OFFERS, tables.CUSTOMERS):
+        # Exports sometimes repeat a record, which must not repeat the receipts that name it.
+        rows.append(rows[0])
     path = folder / f"{table}.json"
     with path.open("w") as file:
         for row in rows:
@@ -36,7 +39,7 @@ def test_the_stages_hand_over_through_files_and_tables(spark, awkward_dir, tmp_p
     assert main(["clean", *files, "--output", cleaned, "--save", report]) == 0
     manifest = {row[:2]: row[2:] for row in spark.read.parquet(report).collect()}
     assert len(manifest) == 18
-    assert manifest["profile_clean", "gender"] == (14, 2, 6)
+    assert manifest["profile_clean", "gender"] == (15, 3, 6)
 
     warehouse = Warehouse(spark, saved)
     warehouse.save(spark.range(1), "transcript_quantile")
