@@ -117,7 +117,12 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query over the raw tables."""
-    return QUERIES[args.name](spark, args.data)
+    return QUERIES[args.name](spark, args.data, **_query_options(args))
+
+
+def _query_options(args: Arguments) -> dict:
+    options = {"output": args.output, "budget": BUDGETS.get(args.budget), "strict": args.strict}
+    return {name: value for name, value in options.items() if value}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -152,8 +157,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help="keep running, with a batch at this interval: '1 minute'")
     command(_sql, "tables").add_argument("text")
-    names = ", ".join(sorted(QUERIES))
-    command(_query, "data").add_argument("name", choices=QUERIES, metavar="name", help=names)
+    query = command(_query, "data", checked=True)
+    query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(sorted(QUERIES)))
+    query.add_argument("--output", help="folder for the tables and files that the query saves")
+    query.add_argument("--budget", choices=BUDGETS)
     return parser
 
 
@@ -163,6 +170,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.job is _stream and (args.table == "scores") != bool(args.predictor):
         parser.error("--predictor goes with the scores stream, and with no other")
+    if args.job is _query:
+        accepted = inspect.signature(QUERIES[args.name]).parameters
+        for option in _query_options(args).keys() - accepted:
+            parser.error(f"{args.name} does not take --{option}")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logger = logging.getLogger("offerlens")
     logger.setLevel(logging.INFO)

@@ -4,7 +4,7 @@ A model's strength C weighs its summed log loss against half its squared weights
 strength means a weaker penalty. Features are not rescaled and the intercept is not penalized.
 """
 
-import math
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -39,6 +39,8 @@ RANKING_TOLERANCE = 1e-8
 # Every pass starts all tasks again, which is not worth it for fewer rows than this.
 MIN_ROWS_PER_TASK = 5_000
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class PenaltySearch:
@@ -124,7 +126,8 @@ class PenaltyScores:
     @cached_property
     def best_strength(self) -> float:
         """The strength with the lowest mean over the folds, the smaller one on a tie."""
-        means = [fmean(loss for loss in folds if loss is not None) for folds in self.log_losses]
+        known = [[loss for loss in folds if loss is not None] for folds in self.log_losses]
+        means = [fmean(losses) if losses else 0.0 for losses in known]
         return min(zip(means, self.strengths))[1]
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
@@ -172,7 +175,7 @@ def _training_set(
     """Keep just what the solver reads in memory for as long as it iterates."""
     row_count = rows.count()
     if not row_count:
-        raise ValueError("There are no rows to fit a logistic model on")
+        logger.warning("There are no rows to fit a logistic model on, so it will predict even odds")
     if search:
         rows = assign_folds(rows, RECEIPT_KEY, search.folds, "label", search.seed)
     else:
@@ -184,7 +187,7 @@ def _training_set(
         active = F.col("active") if design.indicators else F.array().cast("array<int>")
         values = F.array(*design.features).cast("array<double>")
         training = rows.select("label", "fold", values.alias("values"), active.alias("active"))
-    training = training.coalesce(math.ceil(row_count / MIN_ROWS_PER_TASK)).persist()
+    training = training.coalesce(max(row_count // MIN_ROWS_PER_TASK, 1)).persist()
     try:
         yield training
     finally:
@@ -196,7 +199,7 @@ def _compare_strengths(
 ) -> tuple[PenaltyScores, list[newton.Fit]]:
     folds = training.groupBy("fold").agg(F.count("*"), F.sum("label")).collect()
     sizes = {fold: size for fold, size, _ in folds}
-    view_rate = sum(viewed for _, _, viewed in folds) / sum(sizes.values())
+    view_rate = sum(viewed for _, _, viewed in folds) / max(sum(sizes.values()), 1)
 
     start = np.zeros(design.width + 1)
     grid = [

@@ -1,10 +1,11 @@
 """Gradient-boosted trees on MLlib: fitting, cross-validating, and reading their leaves."""
 
+import logging
 import math
 import re
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from itertools import accumulate
 from statistics import fmean
@@ -26,6 +27,8 @@ from offerlens.sources.scratch import shared_folder
 # The largest second derivative that the log loss of one row can have.
 MAX_ROW_CURVATURE = 0.25
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -141,7 +144,11 @@ def fit_trees(
     """Boost trees for the log loss of `label`."""
     row_count = rows.count()
     if not row_count:
-        raise ValueError("There are no rows to fit trees on")
+        logger.warning("There are no rows to fit trees on, so they will predict even odds")
+        # MLlib cannot fit nothing. A blank row of each label gives trees of one neutral leaf.
+        blanks = dict.fromkeys(features, F.lit(0))
+        rows = rows.sparkSession.range(2).toDF("label").withColumns(blanks)
+        settings = replace(settings, row_fraction=1.0)
     # With the shared folder registered, MLlib checkpoints its margins there every ten trees.
     shared_folder(rows.sparkSession)
     ensemble = settings.estimator(row_count).fit(_with_vector(rows, features))

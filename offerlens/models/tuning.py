@@ -64,8 +64,13 @@ class Trial:
 
     phase: str
     settings: TreeSettings
-    cv_ne: float
-    best_round: int
+    cv_ne: float | None
+    best_round: int | None
+
+    @property
+    def score(self) -> float:
+        """The entropy. If no fold held both labels, it counts as that of a constant prediction."""
+        return 1.0 if self.cv_ne is None else self.cv_ne
 
 
 @dataclass(frozen=True)
@@ -77,12 +82,12 @@ class TrialLog:
     @property
     def best(self) -> Trial:
         """The trial with the lowest score, the earliest on a tie."""
-        return min(self.trials, key=lambda trial: trial.cv_ne)
+        return min(self.trials, key=lambda trial: trial.score)
 
     @property
     def winning_settings(self) -> TreeSettings:
         """The best trial's settings, with only as many trees as earned its score."""
-        return replace(self.best.settings, trees=self.best.best_round)
+        return replace(self.best.settings, trees=self.best.best_round or self.best.settings.trees)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per trial. `num_leaves` is null because depth alone caps MLlib's trees."""
@@ -120,10 +125,7 @@ def tune_trees(
     generator = np.random.default_rng(search.seed)
 
     def run(phase: str, settings: TreeSettings) -> Trial:
-        cv_ne, best_round = folds.curve(settings).best
-        if cv_ne is None:
-            raise ValueError("No fold holds both viewed and unviewed receipts")
-        return Trial(phase, settings, cv_ne, best_round)
+        return Trial(phase, settings, *folds.curve(settings).best)
 
     opening = search.draw(search.random_trials, generator)
     trials = run_together(rows.sparkSession, lambda s: run("random", s), opening, parallelism=3)
@@ -134,7 +136,7 @@ def tune_trees(
             break
         gains = expected_improvement(
             np.array([search.position(settings) for settings in tried]),
-            np.array([trial.cv_ne for trial in trials]),
+            np.array([trial.score for trial in trials]),
             np.array([search.position(settings) for settings in candidates]),
         )
         trials.append(run("guided", candidates[int(gains.argmax())]))

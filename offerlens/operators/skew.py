@@ -75,9 +75,11 @@ def lookup(
 
     slices_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     slices = F.when(fingerprint.isin(list(hot)), slices_by_key[fingerprint]).otherwise(1)
-    # The input partition separates even identical rows, and is the same when a task is retried.
+    # Rows are told apart by their whole numbers, and identical ones by their input partition.
+    # Neither depends on the order of rows, so a retried task deals them out the same way.
     numbers = [field.name for field in facts.schema if isinstance(field.dataType, IntegralType)]
-    dealt = facts.withColumn("_slice", F.pmod(F.hash(F.spark_partition_id(), *numbers), slices))
+    turn = F.hash(F.lit(0), *numbers).cast("bigint") + F.spark_partition_id()
+    dealt = facts.withColumn("_slice", F.pmod(turn, slices).cast("int"))
     repeated = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice")
 

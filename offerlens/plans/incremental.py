@@ -12,7 +12,7 @@ from offerlens.operators.joins import stack
 from offerlens.operators.skew import lookup
 from offerlens.schemas import CLEAN_CUSTOMERS, RECEIPT_KEY, RECEIVED, VIEWED
 from offerlens.sources.keyed_table import KeyedTable
-from offerlens.sources.scratch import materialize
+from offerlens.sources.scratch import materialize, scratch_scope
 
 _VIEW_KEY = (*labels.MATCH_KEYS, "time")
 
@@ -43,12 +43,14 @@ class LabelTable:
         """The current labels. `changed_in` is the last batch that inserted or changed a row."""
         return self._labels.read()
 
+    @scratch_scope()
     def create(self, events: DataFrame) -> None:
         """Start the table from a cleaned history."""
         self._views.create(_distinct_views(events))
         never_changed = F.lit(None).cast("int")
         self._labels.create(labels.label_receipts(events).withColumn("changed_in", never_changed))
 
+    @scratch_scope()
     def merge(self, events: DataFrame, batch: int) -> None:
         """Take in one batch of cleaned events. A batch that was finished before is skipped."""
         if batch in self._labels.batches():
@@ -107,10 +109,12 @@ class CustomerFeatureTable:
         """The current features. `refreshed` marks the rows that a refresh has replaced."""
         return self._table.read()
 
+    @scratch_scope()
     def create(self, customers: DataFrame, events: DataFrame) -> None:
         """Start the table from cleaned customers and their cleaned history."""
         self._table.create(_features_of(customers, events).withColumn("refreshed", F.lit(False)))
 
+    @scratch_scope()
     def refresh(
         self, customers: DataFrame, history: DataFrame, arrived: DataFrame, batch: int = 1
     ) -> None:

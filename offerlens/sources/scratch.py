@@ -1,7 +1,11 @@
 """Working space in the cluster's shared checkpoint folder."""
 
+import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +13,10 @@ from offerlens.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which also receives MLlib's checkpoints.
@@ -28,18 +36,34 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """The `chosen` path, or else an unused one in the shared folder. Results there are kept."""
-    return chosen or f"{shared_folder(spark)}/offerlens-output-{uuid.uuid4().hex}"
+    folder = chosen or f"{shared_folder(spark)}/offerlens-output-{uuid.uuid4().hex}"
+    logger.info("Saving results in %s", folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder in the shared folder that goes away when the application ends."""
+    """Make a new folder in the shared folder. It goes away with its scope or the application."""
     folder = f"{shared_folder(spark)}/offerlens-scratch-{uuid.uuid4().hex}"
     filesystem, location = locate(spark, folder)
     filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
+    if scope := _scope.get():
+        scope.callback(filesystem.delete, location, True)
+    else:
+        filesystem.deleteOnExit(location)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes, so that a long stream does not pile them up.
+
+    Whatever the block computes from them must be saved before it ends.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and continue from a Parquet copy in scratch space.
 

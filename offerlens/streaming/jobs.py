@@ -22,7 +22,7 @@ from offerlens.models.serving import ViewPredictor
 from offerlens.plans.incremental import LabelTable
 from offerlens.schemas import CLEAN_EVENTS, RAW_EVENTS, RECEIPT_KEY
 from offerlens.sources.keyed_table import KeyedTable
-from offerlens.sources.scratch import materialize
+from offerlens.sources.scratch import materialize, scratch_scope
 
 
 def read_event_stream(
@@ -173,5 +173,6 @@ class ScoreStream(_KeyedStream):
     def _updates(self, events: DataFrame) -> DataFrame:
         return first_sightings(logged_receipts(events))
 
+    @scratch_scope()
     def _publish(self, batch: DataFrame, number: int) -> None:
         super()._publish(self.predictor.score(materialize(batch)), number)

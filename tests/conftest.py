@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from offerlens.session import build_session
 from tests import made_up_tables
-from tests.support import session_settings
+from tests.support import NOTHING_IS_SMALL, session_settings
 
 settings.register_profile(
     "spark",
@@ -62,7 +62,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Let no table count as small, so that operators take the plans meant for a cluster."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, NOTHING_IS_SMALL):
         yield
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from offerlens.schemas import RECEIVED, VIEWED
 from offerlens.sources import tables
 
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:

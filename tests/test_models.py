@@ -199,8 +199,8 @@ def test_expected_improvement_homes_in_on_a_minimum():
     assert bowl(tried).min() < 0.005 < bowl(tried[:5]).min()
 
 
-@pytest.mark.parametrize("condition", ["label = 1", "received_time = 1"])
-def test_one_label_or_one_row_still_gives_probabilities(data, condition):
+@pytest.mark.parametrize("condition", ["label = 1", "received_time = 1", "false"])
+def test_one_label_one_row_or_none_still_give_probabilities(data, condition):
     few = replace(data, rows=data.rows.where(condition).withColumn("split", F.lit("fit")))
     for model in fit_models(few, replace(TREES, trees=2), PENALTY).values():
-        assert all(0 <= row.probability <= 1 for row in model.score(few.rows).collect())
+        assert all(0 <= row.probability <= 1 for row in model.score(data.test).collect())

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns the rows of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from offerlens.queries import (
@@ -16,7 +18,7 @@ from offerlens.queries import (
     reports,
     reports_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import NOTHING_IS_SMALL, assert_matches_sql, session_settings
 
 STATED = {
     cleaning.clean_offers: cleaning_sql.CLEAN_OFFERS_SQL,
@@ -69,17 +71,28 @@ STATED = {
     models.baseline_normalized_entropy: models_sql.BASELINE_NORMALIZED_ENTROPY_SQL,
 }
 
+# The fixture that provides the tables, and the session settings to run with.
+SETUPS = {
+    "typical": ("small_dir", {}),
+    "awkward": ("awkward_dir", {}),
+    "awkward and as if large": ("awkward_dir", NOTHING_IS_SMALL),
+    "empty": ("empty_dir", {}),
+}
 
-@pytest.mark.parametrize("query", STATED)
-def test_on_awkward_tables(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), STATED[query], awkward_dir)
 
+@pytest.fixture(scope="module", params=SETUPS)
+def comparisons(request, spark):
+    """Run the comparisons side by side, as each leaves most cores idle on tables this small."""
+    folder, settings = SETUPS[request.param]
+    data_dir = request.getfixturevalue(folder)
 
-@pytest.mark.parametrize("query", STATED)
-def test_with_the_plans_for_large_tables(spark, awkward_dir, as_if_large, query):
-    assert_matches_sql(query(spark, awkward_dir), STATED[query], awkward_dir)
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), STATED[query], data_dir)
+
+    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(compare, query) for query in STATED}
 
 
 @pytest.mark.parametrize("query", STATED)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), STATED[query], empty_dir)
+def test_a_query_returns_the_rows_of_its_sql(comparisons, query):
+    comparisons[query].result()

@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 
 from offerlens.session import report_frame
 from offerlens.sources.csv_files import read_csv, write_csv
+from offerlens.sources.files import exists
 from offerlens.sources.keyed_table import KeyedTable
-from offerlens.sources.scratch import materialize, shared_folder
+from offerlens.sources.scratch import materialize, scratch_scope, shared_folder
 from offerlens.sources.warehouse import Warehouse
 from tests.support import bag
 
@@ -76,6 +77,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_removes_only_the_scratch_that_it_made(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope():
+        (inside,) = materialize(spark.range(0, 3, 1, 1)).inputFiles()
+        assert exists(spark, inside)
+    assert not exists(spark, inside)
+    assert earlier.count() == materialize(earlier).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
