@@ -1,6 +1,5 @@
 """A campaign's cleaned inputs, with every derived table built once, when it is first needed."""
 
-import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,7 +13,9 @@ from offerlens.features.labels import (
     TRAINING_QUANTILE,
     as_known_at_cutoff,
     customer_cutoffs,
+    cutoffs_of,
     holdback_rows,
+    label_and_split,
     label_receipts,
     logged_receipts,
     split_receipts,
@@ -24,7 +25,7 @@ from offerlens.features.labels import (
 from offerlens.features.model_table import Dimensions, FeatureMode, Preparation
 from offerlens.operators import checks
 from offerlens.operators.joins import stack
-from offerlens.session import run_together
+from offerlens.session import run_each
 from offerlens.sources import tables
 from offerlens.sources.scratch import materialize, scratch_folder
 from offerlens.sources.warehouse import Warehouse
@@ -48,7 +49,10 @@ class Campaign:
     """The stages from cleaned offers, customers and events to the model table.
 
     A stage that several others read is saved in the warehouse, and they continue from the saved
-    table. Nothing is computed twice, and losing executors costs at most the running stage.
+    table, so losing executors costs at most the running stage.
+
+    Receipts are labelled and split in one go. A job that publishes or checks the steps between
+    sets `stepwise`: the labels and the cutoffs are then saved first, and the split reads them.
     """
 
     offers: DataFrame
@@ -57,6 +61,7 @@ class Campaign:
     warehouse: Warehouse
     mode: FeatureMode = FeatureMode.NOTEBOOK
     quantile: float = TRAINING_QUANTILE
+    stepwise: bool = False
 
     @classmethod
     def from_tables(
@@ -65,6 +70,7 @@ class Campaign:
         data_dir: str,
         mode: FeatureMode = FeatureMode.NOTEBOOK,
         output: str | None = None,
+        stepwise: bool = False,
     ) -> Self:
         """Clean a data folder's raw tables. Stages go to `output`, or else to scratch space."""
         return cls(
@@ -73,6 +79,7 @@ class Campaign:
             cleaning.clean_events(tables.read_table(spark, data_dir, tables.EVENTS)),
             Warehouse(spark, output or scratch_folder(spark)),
             mode,
+            stepwise=stepwise,
         )
 
     @cached_property
@@ -83,13 +90,20 @@ class Campaign:
     @cached_property
     def cutoffs(self) -> DataFrame:
         """The end of each person's training period."""
-        cutoffs = customer_cutoffs(self.labels, self.quantile)
+        if self.stepwise:
+            cutoffs = customer_cutoffs(self.labels, self.quantile)
+        else:
+            cutoffs = cutoffs_of(self.receipts)
         return self.warehouse.save(cutoffs, CUTOFFS_TABLE)
 
     @cached_property
     def receipts(self) -> DataFrame:
         """The labelled receipts, marked as training or test rows."""
-        return self.warehouse.save(split_receipts(self.labels, self.cutoffs), RECEIPTS_TABLE)
+        if self.stepwise:
+            receipts = split_receipts(self.labels, self.cutoffs)
+        else:
+            receipts = label_and_split(self.events, self.quantile)
+        return self.warehouse.save(receipts, RECEIPTS_TABLE)
 
     @property
     def training(self) -> DataFrame:
@@ -105,16 +119,19 @@ class Campaign:
     @cached_property
     def customer_features(self) -> DataFrame:
         """Every customer with their training statistics."""
-        features = statistics.customer_features(
-            self.customers, self._observed_training(), self.events, self.cutoffs
-        )
+        training = self._observed_training()
+        features = statistics.customer_features(self.customers, training, self.events)
         return self.warehouse.save(features, CUSTOMER_FEATURES_TABLE)
 
+    @cached_property
+    def feature_tables(self) -> list[DataFrame]:
+        """The offer features and the customer features, built side by side."""
+        return self._branches(lambda: self.offer_features, lambda: self.customer_features)
+
     @cached_property
     def dimensions(self) -> Dimensions:
         """The offer and customer columns that the models use."""
-        features = self._branches(lambda: self.offer_features, lambda: self.customer_features)
-        return Dimensions.from_features(*features, self.mode)
+        return Dimensions.from_features(*self.feature_tables, self.mode)
 
     @cached_property
     def joined(self) -> DataFrame:
@@ -133,14 +150,12 @@ class Campaign:
 
     def save_sides(self) -> None:
         """Save the training and the test receipts as tables of their own."""
-        self._branches(
-            lambda: self.warehouse.save(self.training, TRAINING_TABLE),
-            lambda: self.warehouse.save(holdback_rows(self.receipts), TEST_TABLE),
-        )
+        sides = {TRAINING_TABLE: self.training, TEST_TABLE: holdback_rows(self.receipts)}
+        self.warehouse.save_all(sides)
 
     def save_feature_tables(self) -> None:
         """Save every table up to the offer and customer features."""
-        self._branches(self.save_sides, lambda: self.dimensions)
+        self._branches(self.save_sides, lambda: self.feature_tables)
 
     def label_check(self) -> DataFrame:
         """Check that there is one labelled row per distinct receipt."""
@@ -183,9 +198,9 @@ class Campaign:
         groups = [self.row_count_checks(), self.coverage_checks(), self.split_checks()]
         return checks.enforce(stack(groups), strict)
 
-    def _branches(self, *stages: Callable[[], DataFrame | Dimensions | None]) -> list:
+    def _branches(self, *stages: Callable[[], object]) -> list:
         """Run stages side by side, once the receipts that they all read have been saved."""
-        return run_together(self.receipts.sparkSession, operator.call, stages)
+        return run_each(self.receipts.sparkSession, *stages)
 
     def _observed_training(self) -> DataFrame:
         if self.mode == FeatureMode.SAFE:

@@ -1,11 +1,12 @@
 """Labelling receipts with their first view, and splitting each customer's history in time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.numeric import flag
 from offerlens.operators.joins import asof_forward, flag_by_cutoff, match_following
 from offerlens.operators.quantiles import group_quantiles
+from offerlens.operators.skew import KeyGroups, materialize_if_large
 from offerlens.schemas import RECEIPT_KEY, RECEIVED, VIEWED
 
 # The quantile of a customer's receipt times at which their training period ends.
@@ -36,13 +37,17 @@ def label_receipts(events: DataFrame) -> DataFrame:
     The earliest view at or after the receipt counts, however late. One view can serve several
     receipts.
     """
-    matched = asof_forward(events, MATCH_KEYS, "time", is_receipt(), is_view())
-    return matched.select(
-        *MATCH_KEYS,
+    return _labels_by_person(events).rows()
+
+
+def _labels_by_person(events: DataFrame) -> KeyGroups:
+    columns = [
         F.col("time").alias("received_time"),
         (F.col("matched_time") - F.col("time")).alias("duration_view"),
-        flag(F.col("matched_time").isNotNull()).alias("label"),
-    )
+        flag(F.isnotnull("matched_time")).alias("label"),
+    ]
+    matched = asof_forward(events, MATCH_KEYS, "time", is_receipt(), is_view())
+    return matched.apply(lambda rows: rows.select(*MATCH_KEYS, *columns))
 
 
 def receipt_view_pairs(events: DataFrame) -> DataFrame:
@@ -75,6 +80,34 @@ def split_receipts(labels: DataFrame, cutoffs: DataFrame) -> DataFrame:
     return flag_by_cutoff(labels, cutoffs, "person", "received_time")
 
 
+def label_and_split(events: DataFrame, quantile: float = TRAINING_QUANTILE) -> DataFrame:
+    """The rows of `split_receipts`, straight from the cleaned log.
+
+    An ordinary customer is labelled and split in one task, after a single shuffle. Only the
+    accounts that are too busy for that have their cutoffs aggregated and joined back.
+    """
+
+    def split_in_place(labels: DataFrame) -> DataFrame:
+        of_person = F.percentile("received_time", quantile).over(Window.partitionBy("person"))
+        is_training = F.col("received_time") <= F.col("cutoff")
+        with_cutoff = labels.withColumn("cutoff", F.when(F.isnotnull("person"), of_person))
+        return with_cutoff.withColumn("training_label", flag(is_training))
+
+    def split_by_join(labels: DataFrame) -> DataFrame:
+        labels = materialize_if_large(labels)
+        return split_receipts(labels, materialize_if_large(customer_cutoffs(labels, quantile)))
+
+    return _labels_by_person(events).apply(split_in_place, if_hot=split_by_join).rows()
+
+
+def cutoffs_of(receipts: DataFrame) -> DataFrame:
+    """The rows of `customer_cutoffs`, read off receipts that have been split already."""
+    per_person = receipts.where(F.isnotnull("person")).groupBy("person")
+    return per_person.agg(
+        F.count("received_time").alias("receipts"), F.max("cutoff").alias("cutoff")
+    )
+
+
 def training_rows(receipts: DataFrame) -> DataFrame:
     """The rows of the training period."""
     return receipts.where(F.col("training_label") == 1)

@@ -14,6 +14,7 @@ from offerlens.operators.encoding import log1p_columns, one_hot
 from offerlens.operators.imputation import FillValues, fill_missing, learn_fill_values
 from offerlens.operators.joins import star_join
 from offerlens.schemas import RECEIPT_KEY
+from offerlens.session import run_each
 from offerlens.sources.files import read_json, write_json
 from offerlens.sources.warehouse import Warehouse
 
@@ -122,13 +123,16 @@ class Preparation:
         if mode == FeatureMode.SAFE:
             basis = training_rows(joined)
             columns.remove(LEAKING_FEATURE)
-        fill_values = dict(learn_fill_values(basis, columns))
 
         day = F.unix_date("became_member_on")
         mean_date = F.date_from_unix_date(F.floor(F.avg(day)).cast("int")).cast("string")
-        origin_day, mean_date_text = basis.agg(F.min(day), mean_date).first()
+        fill_values, (origin_day, mean_date_text) = run_each(
+            joined.sparkSession,
+            lambda: learn_fill_values(basis, columns),
+            lambda: basis.agg(F.min(day), mean_date).first(),
+        )
         if mode == FeatureMode.SCRIPT:
-            fill_values["became_member_on"] = mean_date_text
+            fill_values = {**fill_values, "became_member_on": mean_date_text}
         return cls(dimensions, mode, fill_values, origin_day)
 
     def encode(self, joined: DataFrame) -> DataFrame:
@@ -152,9 +156,8 @@ class Preparation:
     def save(self, path: str) -> None:
         """Write the preparation to a folder, replacing an earlier one."""
         spark = self.dimensions.offers.sparkSession
-        tables = Warehouse(spark, path)
-        tables.save(self.dimensions.offers, "offers")
-        tables.save(self.dimensions.customers, "customers")
+        tables = {"offers": self.dimensions.offers, "customers": self.dimensions.customers}
+        Warehouse(spark, path).save_all(tables)
         write_json(
             spark,
             f"{path}/learned.json",

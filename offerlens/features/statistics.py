@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.aggregates import entity_stats, event_rate
 from offerlens.functions.cleaning import once
 from offerlens.operators.joins import attach_features, history_until
+from offerlens.operators.skew import materialize_if_large
 
 OFFER_STATISTICS = (
     "view_rate_portfolio",
@@ -34,23 +35,24 @@ def offer_features(offers: DataFrame, training: DataFrame) -> DataFrame:
     return attach_features(offers, [responses], "id")
 
 
-def customer_features(
-    customers: DataFrame, training: DataFrame, events: DataFrame, cutoffs: DataFrame
-) -> DataFrame:
+def customer_features(customers: DataFrame, training: DataFrame, events: DataFrame) -> DataFrame:
     """Every cleaned customer with their spend and their response to offers up to their cutoff.
 
     `avg_trx_cnt` is the number of training receipts per 100 hours.
     """
-    customer = F.col("person").alias("id")
+    responses = materialize_if_large(
+        training.groupBy("person").agg(
+            F.max("cutoff").alias("cutoff"),
+            F.avg("label").alias("view_rate_profile"),
+            *entity_stats("duration_view", suffix="_profile"),
+            event_rate("received_time").alias("avg_trx_cnt"),
+        )
+    )
     amounts = events.select("person", "time", once(F.col("amount")).alias("amount")).dropna()
     spend = (
-        history_until(amounts, cutoffs, "person", "time", probe=events)
-        .groupBy(customer)
+        history_until(amounts, responses, "person", "time", probe=events)
+        .groupBy("person")
         .agg(*entity_stats("amount", ("min", "max", "avg")))
     )
-    responses = training.groupBy(customer).agg(
-        F.avg("label").alias("view_rate_profile"),
-        *entity_stats("duration_view", suffix="_profile"),
-        event_rate("received_time").alias("avg_trx_cnt"),
-    )
-    return attach_features(customers, [spend, responses], "id")
+    blocks = [block.withColumnRenamed("person", "id") for block in (spend, responses)]
+    return attach_features(customers, blocks, "id").drop("cutoff")

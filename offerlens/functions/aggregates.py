@@ -22,13 +22,13 @@ def event_rate(time: str, scale: float = 100.0) -> Column:
     return safe_ratio(F.count("*") * scale, F.max(time) - F.min(time), default=1.0)
 
 
-def bounded_mean(value: Column) -> Column:
+def bounded_mean(value: Column | str) -> Column:
     """The mean, kept between minimum and maximum.
 
     Summing can push the mean of equal values off by one bit, and a constant column that is
     filled with it would no longer be constant.
     """
-    return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+    return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value)).cast("double")
 
 
 def approx_distinct(value: Column, precision: int = 14) -> Column:

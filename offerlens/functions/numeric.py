@@ -50,11 +50,16 @@ def entropy(rate: Column) -> Column:
     return -(rate * F.log(rate) + (1 - rate) * F.log(1 - rate))
 
 
-def uniform_draw(keys: Sequence[str], seed: int, purpose: str) -> Column:
-    """A pseudo-random number in [0, 1) that depends only on the row's keys, seed and purpose.
+def random_bits(keys: Sequence[str], seed: int, purpose: str) -> Column:
+    """A pseudo-random bigint that depends only on the row's keys, seed and purpose.
 
     Unlike `rand`, it comes out the same under any partitioning and when a task is retried.
     Draws for different purposes are independent of each other.
     """
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys), 11)
-    return bits / float(2**53)
+    # The hash skips nulls, so it is told where they are.
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys, *map(F.isnull, keys))
+
+
+def uniform_draw(keys: Sequence[str], seed: int, purpose: str) -> Column:
+    """The row's `random_bits` as a number in [0, 1)."""
+    return F.shiftrightunsigned(random_bits(keys, seed, purpose), 11) / float(2**53)

@@ -6,12 +6,11 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.features.labels import holdback_rows, training_rows
+from offerlens.features.labels import training_rows
 from offerlens.features.model_table import NON_FEATURES
 from offerlens.operators.encoding import feature_names
-from offerlens.operators.splits import FIT, TEST, holdout_split, stratified_split
+from offerlens.operators.splits import FIT, TEST, holdout_side, stratified_side
 from offerlens.schemas import RECEIPT_KEY
-from offerlens.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -25,17 +24,20 @@ class Dataset:
     def from_model_table(
         cls, table: DataFrame, stratify: bool = True, validation_share: float = 0.3, seed: int = 0
     ) -> Self:
-        """Hold out part of the training rows. All columns but keys and labels are features."""
+        """Hold out part of the training rows. All columns but keys and labels are features.
+
+        The table is not copied. Every fit scans it, so it should rest on saved rows.
+        """
         features = tuple(feature_names(table, NON_FEATURES))
         # Only a feature without any values is still null here, and no learner takes nulls.
         table = table.fillna(0, features)
-        training = training_rows(table)
         if stratify:
-            training = stratified_split(training, RECEIPT_KEY, "label", validation_share, seed)
+            training = training_rows(table)
+            side = stratified_side(training, RECEIPT_KEY, "label", validation_share, seed)
         else:
-            training = holdout_split(training, RECEIPT_KEY, validation_share, seed)
-        test = holdback_rows(table).withColumn("split", F.lit(TEST))
-        return cls(materialize(training.unionByName(test)), features)
+            side = holdout_side(RECEIPT_KEY, validation_share, seed)
+        split = F.when(F.col("training_label") == 1, side).otherwise(TEST)
+        return cls(table.withColumn("split", split), features)
 
     @property
     def fit(self) -> DataFrame:

@@ -7,6 +7,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens.functions.numeric import sigmoid
+from offerlens.models.evaluation import with_prediction
 from offerlens.models.logistic import Design, LogisticModel, PenaltySearch, fit_logistic_cv
 from offerlens.models.trees import BoostedTrees
 
@@ -39,6 +41,9 @@ class HybridModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the `probability` of a view and the 0/1 `prediction`."""
         encoding = LeafEncoding.ONE_HOT if self.linear.design.indicators else LeafEncoding.INDEX
+        if encoding == LeafEncoding.ONE_HOT and self.trees.is_compact:
+            of_leaves = self.trees.leaf_sum(self.linear.indicator_weights)
+            return with_prediction(rows, sigmoid(self.linear.feature_margin() + of_leaves))
         encoded, _ = encode_leaves(rows, self.trees, encoding)
         return self.linear.score(encoded).select(*rows.columns, "probability", "prediction")
 

@@ -10,13 +10,13 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from statistics import fmean
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.functions.numeric import entropy, log_loss, sigmoid
@@ -92,11 +92,19 @@ class LogisticModel:
     weights: tuple[float, ...]
     objective: float
 
+    @property
+    def indicator_weights(self) -> tuple[float, ...]:
+        """The weights that follow those of the numeric features."""
+        return self.weights[len(self.design.features) :]
+
+    def feature_margin(self) -> Column:
+        """The intercept plus the weighted numeric features."""
+        terms = map("`{}` * {!r}D".format, self.design.features, self.weights)
+        return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the `probability` of a view and the 0/1 `prediction`."""
-        margin = F.lit(self.intercept)
-        for feature, weight in zip(self.design.features, self.weights):
-            margin += F.col(feature) * weight
+        margin = self.feature_margin()
         if self.design.indicators:
             # As one text, thousands of weights reach the JVM in one call. Spark folds the cast.
             weights = F.split(F.lit(",".join(map(repr, self.weights))), ",").cast("array<double>")
@@ -168,60 +176,66 @@ def fit_logistic_cv(
         return _fit_all_folds(training, design, scores.best_strength, np.mean(winners, axis=0))
 
 
+class _TrainingSet(NamedTuple):
+    """The rows in the form that their solver reads, with their number per fold."""
+
+    rows: DataFrame
+    fold_sizes: dict[int, int]
+    view_rate: float
+
+
 @contextmanager
 def _training_set(
     rows: DataFrame, design: Design, search: PenaltySearch | None = None
-) -> Iterator[DataFrame]:
+) -> Iterator[_TrainingSet]:
     """Keep just what the solver reads in memory for as long as it iterates."""
-    row_count = rows.count()
-    if not row_count:
-        logger.warning("There are no rows to fit a logistic model on, so it will predict even odds")
     if search:
         rows = assign_folds(rows, RECEIPT_KEY, search.folds, "label", search.seed)
     else:
         rows = rows.withColumn("fold", F.lit(0))
+    folds = rows.groupBy("fold").agg(F.count("*"), F.sum("label")).collect()
+    sizes = {fold: size for fold, size, _ in folds}
+    row_count, viewed = sum(sizes.values()), sum(viewed for _, _, viewed in folds)
+    if not row_count:
+        logger.warning("There are no rows to fit a logistic model on, so it will predict even odds")
 
+    rows = rows.coalesce(max(row_count // MIN_ROWS_PER_TASK, 1))
     if design.width > MAX_NEWTON_WIDTH:
-        training = design.with_vector(rows).select("label", "fold", "vector")
+        prepared = design.with_vector(rows).select("label", "fold", "vector")
     else:
         active = F.col("active") if design.indicators else F.array().cast("array<int>")
-        values = F.array(*design.features).cast("array<double>")
-        training = rows.select("label", "fold", values.alias("values"), active.alias("active"))
-    training = training.coalesce(max(row_count // MIN_ROWS_PER_TASK, 1)).persist()
+        values = F.array(*design.features).cast("array<double>").alias("values")
+        prepared = newton.pack(rows.select("label", "fold", values, active.alias("active")))
     try:
-        yield training
+        yield _TrainingSet(prepared.persist(), sizes, viewed / max(row_count, 1))
     finally:
-        training.unpersist()
+        prepared.unpersist()
 
 
 def _compare_strengths(
-    training: DataFrame, design: Design, search: PenaltySearch
+    training: _TrainingSet, design: Design, search: PenaltySearch
 ) -> tuple[PenaltyScores, list[newton.Fit]]:
-    folds = training.groupBy("fold").agg(F.count("*"), F.sum("label")).collect()
-    sizes = {fold: size for fold, size, _ in folds}
-    view_rate = sum(viewed for _, _, viewed in folds) / max(sum(sizes.values()), 1)
-
     start = np.zeros(design.width + 1)
     grid = [
         [newton.Fit(strength, start, fold, RANKING_TOLERANCE) for fold in range(search.folds)]
         for strength in search.strengths
     ]
     fits = [fit for per_fold in grid for fit in per_fold]
-    _solve(training, fits)
+    _solve(training.rows, fits)
 
     def mean_loss(fit: newton.Fit) -> float | None:
-        size = sizes.get(fit.held_out_fold)
+        size = training.fold_sizes.get(fit.held_out_fold)
         return float(fit.held_out_loss / size) if size else None
 
     losses = [[mean_loss(fit) for fit in per_fold] for per_fold in grid]
-    return PenaltyScores(search.strengths, losses, view_rate), fits
+    return PenaltyScores(search.strengths, losses, training.view_rate), fits
 
 
 def _fit_all_folds(
-    training: DataFrame, design: Design, strength: float, start: np.ndarray
+    training: _TrainingSet, design: Design, strength: float, start: np.ndarray
 ) -> LogisticModel:
     fit = newton.Fit(strength, start)
-    _solve(training, [fit])
+    _solve(training.rows, [fit])
     intercept, *weights = fit.coefficients.tolist()
     return LogisticModel(design, strength, intercept, tuple(weights), fit.objective)
 

@@ -6,10 +6,11 @@ rows, Spark adds the sums up per model, and every model takes a Newton step. Abo
 reach the optimum, whatever the scales of the features.
 """
 
+import io
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import compress
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -49,16 +50,30 @@ class Fit:
         return _objective(self.strength, self.training_loss, self.coefficients)
 
 
-def solve(design: DataFrame, fits: Sequence[Fit]) -> None:
-    """Move every fit to its optimum. `design` is read once per pass, so should be persisted.
+def pack(design: DataFrame) -> DataFrame:
+    """Pack rows into `chunk`s of Arrow data, which reach Python without any work per row.
 
-    Its columns are `label`, `fold`, the array `values` of leading numeric features, and the
+    The columns are `label`, `fold`, the array `values` of leading numeric features, and the
     array `active` of further positions that are 1. Each array has one length in all rows.
     """
+
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), CHUNK_ROWS):
+                chunk = io.BytesIO()
+                with pa.ipc.new_stream(chunk, batch.schema) as writer:
+                    writer.write(batch.slice(start, CHUNK_ROWS))
+                yield pa.record_batch({"chunk": [chunk.getvalue()]})
+
+    return design.mapInArrow(pack_partition, "chunk binary")
+
+
+def solve(chunks: DataFrame, fits: Sequence[Fit]) -> None:
+    """Move every fit to its optimum. Each pass reads the packed rows, so persist them."""
     open_fits = list(fits)
     for _ in range(MAX_PASSES):
         candidates = np.array([fit.coefficients + fit.step for fit in open_fits])
-        sums = _sum_over_rows(design, candidates, np.array([f.held_out_fold for f in open_fits]))
+        sums = _sum_over_rows(chunks, candidates, np.array([f.held_out_fold for f in open_fits]))
         open_fits = list(compress(open_fits, map(_advance, open_fits, candidates, sums)))
         if not open_fits:
             return
@@ -91,7 +106,7 @@ def _advance(fit: Fit, candidate: np.ndarray, sums: np.ndarray) -> bool:
     return -(gradient @ fit.step) / 2 > fit.tolerance * max(fit.objective, 1)
 
 
-def _sum_over_rows(design: DataFrame, coefficients: np.ndarray, held_out: np.ndarray) -> np.ndarray:
+def _sum_over_rows(chunks: DataFrame, coefficients: np.ndarray, held_out: np.ndarray) -> np.ndarray:
     """Per model: training loss, held-out loss, gradient and the curvature's lower triangle."""
     models, size = coefficients.shape
     length = 2 + size + size * (size + 1) // 2
@@ -99,8 +114,8 @@ def _sum_over_rows(design: DataFrame, coefficients: np.ndarray, held_out: np.nda
     # A closure is shipped to the executors by value, so they need no copy of this package.
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((models, length))
-        chunks = (b[at : at + CHUNK_ROWS] for b in batches for at in range(0, len(b), CHUNK_ROWS))
-        for chunk in chunks:
+        for packed in chain.from_iterable(batch["chunk"] for batch in batches):
+            chunk = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
             values = chunk["values"].flatten().to_numpy().reshape(len(chunk), -1)
             active = chunk["active"].flatten().to_numpy().reshape(len(chunk), -1)
             dense = 1 + values.shape[1]
@@ -108,27 +123,28 @@ def _sum_over_rows(design: DataFrame, coefficients: np.ndarray, held_out: np.nda
             x[:, 0], x[:, 1:dense] = 1, values
             np.put_along_axis(x, active + 1, 1, axis=1)
 
-            # From here on, arrays have a line per row and a column per model.
-            sign = 2.0 * chunk["label"].to_numpy()[:, None] - 1
-            trains = chunk["fold"].to_numpy()[:, None] != held_out
-            margin_against = -sign * (x @ coefficients.T)
+            # These arrays have a line per model and a column per row.
+            sign = 1 - 2.0 * chunk["label"].to_numpy()
+            trains = chunk["fold"].to_numpy() != held_out[:, None]
+            margin_against = sign * (coefficients @ x.T)
             odds_against = np.exp(np.minimum(margin_against, 700))
             loss = np.maximum(np.log1p(odds_against), margin_against)
             miss = odds_against / (1 + odds_against) * trains
-            weight = miss * (1 - miss)
-            sums[:, 0] += (loss * trains).sum(axis=0)
-            sums[:, 1] += (loss * ~trains).sum(axis=0)
-            sums[:, 2 : 2 + size] -= (sign * miss).T @ x
-            for column in range(size):
-                # Most rows are zero in a leaf's column and add nothing to its line of the triangle.
-                used = slice(None) if column < dense else np.flatnonzero(x[:, column])
-                products = x[used, : column + 1] * x[used, column, None]
-                start = 2 + size + column * (column + 1) // 2
-                sums[:, start : start + column + 1] += weight[used].T @ products
+            sums[:, 0] += (loss * trains).sum(axis=1)
+            sums[:, 1] += (loss * ~trains).sum(axis=1)
+            sums[:, 2 : 2 + size] += (sign * miss) @ x
+
+            weight, numbers = (miss * (1 - miss)).T.copy(), x[:, :dense].T.copy()
+            triangle = [(numbers[: at + 1] * numbers[at]) @ weight for at in range(dense)]
+            # Only the few rows in a leaf add anything to its line of the triangle.
+            for at, is_member in enumerate((x[:, dense:] > 0).T.copy(), start=dense):
+                members = np.flatnonzero(is_member)
+                triangle.append(x.take(members, 0)[:, : at + 1].T @ weight.take(members, 0))
+            sums[:, 2 + size :] += np.vstack(triangle).T
         yield pa.record_batch({"model": np.arange(models), "sums": list(sums)})
 
     totals = (
-        design.mapInArrow(sum_partition, "model bigint, sums array<double>")
+        chunks.mapInArrow(sum_partition, "model bigint, sums array<double>")
         .groupBy("model")
         .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))))
     )

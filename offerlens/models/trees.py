@@ -2,22 +2,22 @@
 
 import logging
 import math
-import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, count
 from statistics import fmean
 from typing import Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.functions.numeric import entropy
+from offerlens.functions.numeric import entropy, sigmoid
 from offerlens.models.evaluation import with_prediction
+from offerlens.models.tree_rules import TreeRules
 from offerlens.operators.splits import assign_folds
 from offerlens.schemas import RECEIPT_KEY
 from offerlens.session import report_frame, run_together
@@ -27,6 +27,10 @@ from offerlens.sources.scratch import shared_folder
 # The largest second derivative that the log loss of one row can have.
 MAX_ROW_CURVATURE = 0.25
 
+# Up to this many leaves, trees are applied as column expressions, which is several times faster
+# than MLlib's `transform`. Larger ensembles would make the generated code too long.
+MAX_INLINE_LEAVES = 256
+
 logger = logging.getLogger(__name__)
 
 
@@ -86,13 +90,33 @@ class BoostedTrees:
     ensemble: GBTClassificationModel
     features: tuple[str, ...]
 
+    @cached_property
+    def rules(self) -> list[TreeRules]:
+        """The nodes of each tree, in boosting order."""
+        return [TreeRules.of(tree, self.features) for tree in self.ensemble.trees]
+
     @cached_property
     def leaf_counts(self) -> list[int]:
-        """The number of leaves of each tree, in boosting order."""
-        return [(tree.numNodes + 1) // 2 for tree in self.ensemble.trees]
+        """The number of leaves of each tree."""
+        return [len(tree.leaf_values) for tree in self.rules]
+
+    @property
+    def is_compact(self) -> bool:
+        """Whether the trees are few and small enough to be applied as column expressions."""
+        return sum(self.leaf_counts) <= MAX_INLINE_LEAVES
+
+    def leaf_sum(self, values: Iterable[float]) -> Column:
+        """Add up the values of the leaves that a row reaches in a compact ensemble."""
+        in_leaf_order = iter(values)
+        return F.expr(" + ".join(tree.to_sql(in_leaf_order) for tree in self.rules))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the `probability` of a view and the 0/1 `prediction`."""
+        if self.is_compact:
+            weighted = zip(self.rules, self.ensemble.treeWeights)
+            # MLlib's margin is half the log-odds.
+            log_odds = (2 * weight * leaf for tree, weight in weighted for leaf in tree.leaf_values)
+            return with_prediction(rows, sigmoid(self.leaf_sum(log_odds)))
         probability = vector_to_array(F.col("_probabilities"))[1].alias("probability")
         scored = self._transform(rows).select(*rows.columns, probability)
         return with_prediction(scored, F.col("probability"))
@@ -102,15 +126,18 @@ class BoostedTrees:
 
         In the encoded row the original features come first, then the leaves of every tree.
         """
-        leaves = vector_to_array(F.col("_leaves")).cast("array<int>").alias("leaves")
         starts = list(accumulate(self.leaf_counts[:-1], initial=len(self.features)))
+        if self.is_compact:
+            leaves = [F.expr(tree.to_sql(count())) for tree in self.rules]
+            active = [F.expr(tree.to_sql(count(at))) for tree, at in zip(self.rules, starts)]
+            return rows.withColumns({"leaves": F.array(*leaves), "active": F.array(*active)})
+        leaves = vector_to_array(F.col("_leaves")).cast("array<int>").alias("leaves")
         active = F.zip_with("leaves", F.lit(starts), lambda leaf, start: leaf + start)
         return self._transform(rows).select(*rows.columns, leaves).withColumn("active", active)
 
     def importance(self, spark: SparkSession, top: int = 20) -> DataFrame:
         """The `top` features by the number of splits that use them, ties by name."""
-        used = re.findall(r"If \(feature (\d+) ", self.ensemble.toDebugString)
-        splits = Counter(self.features[int(position)] for position in used)
+        splits = Counter(split.feature for tree in self.rules for split in tree.splits)
         ranked = sorted(self.features, key=lambda name: (-splits[name], name))[:top]
         size = (len(self.leaf_counts), sum(self.leaf_counts))
         return report_frame(

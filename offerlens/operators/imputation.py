@@ -1,6 +1,8 @@
 """Filling missing values. Learning and applying are separate, so new rows can be filled alike."""
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,51 +10,59 @@ from pyspark.sql.types import NumericType
 
 from offerlens.functions.aggregates import bounded_mean
 from offerlens.operators.profiling import choose_columns, summarize_columns, value_counts
+from offerlens.session import report_frame, run_together
 
 FillValues = Mapping[str, float | str | None]
 
 
+class _Statistic(NamedTuple):
+    column_name: str
+    mean_value: float | None = None
+    mode_value: str | None = None
+    support: int = 0
+
+
 def fill_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column, with the value that fills it and the `support` of that value.
 
     A numeric column has a `mean_value`. Any other has a `mode_value`, its most frequent value
     as text, the smallest on a tie.
     """
-    numeric = choose_columns(rows, NumericType, columns)
-    others = [name for name in columns if name not in numeric]
-
-    def number(column: str) -> Column:
-        return (F.col(column) if column in numeric else F.lit(None)).cast("double")
-
-    means = summarize_columns(
-        rows,
-        columns,
-        mean_value=lambda column: bounded_mean(number(column)),
-        mode_value=lambda column: F.lit(None).cast("string"),
-        support=lambda column: F.count(number(column)),
-    )
-    if not others:
-        return means
-
-    counts = value_counts(rows.select(*[F.col(name).cast("string") for name in others]))
-    modes = counts.groupBy("column_name").agg(
-        F.min_by("category", F.struct(-F.col("row_count"), "category")).alias("category"),
-        F.max("row_count").alias("row_count"),
-    )
-    return means.join(modes, "column_name", "left").select(
-        "column_name",
-        "mean_value",
-        F.col("category").alias("mode_value"),
-        F.coalesce("row_count", "support").alias("support"),
+    return report_frame(
+        rows.sparkSession,
+        _learn(rows, columns),
+        "column_name string, mean_value double, mode_value string, support bigint",
     )
 
 
 def learn_fill_values(rows: DataFrame, columns: Sequence[str]) -> FillValues:
     """The mean or most frequent value of each column, or None for one without values."""
-    return {
-        column.column_name: column.mode_value if column.mean_value is None else column.mean_value
-        for column in fill_statistics(rows, columns).collect()
-    }
+    return {name: mode if mean is None else mean for name, mean, mode, _ in _learn(rows, columns)}
+
+
+def _learn(rows: DataFrame, columns: Sequence[str]) -> list[_Statistic]:
+    found = run_together(rows.sparkSession, lambda learn: learn(rows, columns), [_means, _modes])
+    by_name = {statistic.column_name: statistic for statistic in chain(*found)}
+    return [by_name.get(name, _Statistic(name)) for name in columns]
+
+
+def _means(rows: DataFrame, columns: Sequence[str]) -> list[_Statistic]:
+    numeric = choose_columns(rows, NumericType, columns)
+    if not numeric:
+        return []
+    means = summarize_columns(rows, numeric, mean=bounded_mean, support=F.count)
+    return [_Statistic(name, mean, None, support) for name, mean, support in means.collect()]
+
+
+def _modes(rows: DataFrame, columns: Sequence[str]) -> list[_Statistic]:
+    numeric = choose_columns(rows, NumericType)
+    texts = [F.col(name).cast("string") for name in columns if name not in numeric]
+    if not texts:
+        return []
+    counts = value_counts(rows.select(*texts)).groupBy("column_name")
+    mode = F.min_by("category", F.struct(F.negative("row_count"), "category"))
+    modes = counts.agg(mode, F.max("row_count"))
+    return [_Statistic(name, None, mode, support) for name, mode, support in modes.collect()]
 
 
 def fill_missing(rows: DataFrame, fill_values: FillValues) -> DataFrame:

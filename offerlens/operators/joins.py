@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.numeric import flag
-from offerlens.operators.skew import block_of, has_few_values, is_small, lookup, running_min
+from offerlens.operators.skew import KeyGroups, block_of, has_few_values, lookup, running_min
 from offerlens.session import shuffle_partitions
 from offerlens.sources.scratch import materialize
 
@@ -18,31 +18,40 @@ PAIRS_PER_SLICE = 1_000_000
 
 def asof_forward(
     log: DataFrame, keys: Sequence[str], time: str, start: Column, end: Column
-) -> DataFrame:
+) -> KeyGroups:
     """Find, for each distinct `start` row, the earliest `end` row at or after it.
 
-    `start` and `end` are conditions that pick two separate sets of rows from one scan of
-    `log`. The result has the keys, the time and `matched_time`. A null key or time matches
-    nothing. No pairs are formed: each key's distinct times are walked once, latest first.
+    `start` and `end` are conditions that pick two separate sets of rows from `log`. The result
+    has the keys, the time and `matched_time`, and stays grouped by the first key for further
+    steps. A null key or time matches nothing. No pairs are formed: each key's times are walked
+    once, latest first.
     """
-    moments = _distinct_moments(log, keys, time, start, end)
-    latest_first = [F.desc_nulls_first(time), F.desc("_is_end")]
-    end_time = F.when(F.col("_is_end"), F.col(time))
-    if has_few_values(log, time):
-        if not is_small(log):
-            # Ranges keep the rows of one leading key together. Later aggregates by that key then
-            # finish before their shuffle, and saved results take half the space.
-            moments = moments.repartitionByRange(*keys)
-        so_far = (
-            Window.partitionBy(*keys)
-            .orderBy(*latest_first)
-            .rowsBetween(Window.unboundedPreceding, 0)
+    is_end = F.col("_is_end")
+    latest_first = [F.desc_nulls_first(time), is_end.desc()]
+    end_time = F.when(is_end, F.col(time))
+
+    def walk(moments: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy(*latest_first)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+        moment = F.struct(time, is_end)
+        walked = moments.select(
+            "*",
+            F.min(end_time).over(so_far).alias("running"),
+            F.lag(moment).over(in_order).alias("_previous"),
         )
-        walked = moments.withColumn("running", F.min(end_time).over(so_far))
-    else:
-        walked = running_min(materialize(moments), keys, -block_of(time), latest_first, end_time)
-    starts = walked.where(~F.col("_is_end"))
-    return starts.select(*keys, time, F.col("running").alias("matched_time"))
+        return walked.where(~moment.eqNullSafe(F.col("_previous")))
+
+    def merge_copies_and_walk(moments: DataFrame) -> DataFrame:
+        distinct = materialize(moments.distinct())
+        if has_few_values(distinct, time):
+            return walk(distinct)
+        return running_min(distinct, keys, -block_of(time), latest_first, end_time)
+
+    def starts(walked: DataFrame) -> DataFrame:
+        return walked.where(~is_end).select(*keys, time, F.col("running").alias("matched_time"))
+
+    groups = KeyGroups.of(log, keys[0], lambda rows: _moments(rows, keys, time, start, end))
+    return groups.apply(walk, if_hot=merge_copies_and_walk).apply(starts)
 
 
 def match_following(
@@ -53,7 +62,7 @@ def match_following(
     The result can be quadratic in a key's distinct times. Such a key's starts are divided
     among as many tasks as its pairs need, and its ends are sent to each of them.
     """
-    moments = materialize(_distinct_moments(log, keys, time, start, end))
+    moments = materialize(_moments(log, keys, time, start, end).distinct())
     is_end = F.col("_is_end")
     pairs = F.count_if(is_end).cast("double") * F.count_if(~is_end)
     crowded = materialize(
@@ -82,13 +91,13 @@ def match_following(
     return matched.select(*[f"starts.{key}" for key in keys], time, "matched_time")
 
 
-def _distinct_moments(
+def _moments(
     log: DataFrame, keys: Sequence[str], time: str, start: Column, end: Column
 ) -> DataFrame:
-    """Distinct starts and ends. Copies merge before the shuffle, which also spreads by time."""
-    can_match = reduce(operator.and_, [F.col(name).isNotNull() for name in [*keys, time]])
+    """The starts, and the ends that can match one."""
+    can_match = reduce(operator.and_, map(F.isnotnull, [*keys, time]))
     moments = log.where(start | end).select(*keys, time, end.eqNullSafe(True).alias("_is_end"))
-    return moments.where(~F.col("_is_end") | can_match).distinct()
+    return moments.where(~F.col("_is_end") | can_match)
 
 
 def flag_by_cutoff(

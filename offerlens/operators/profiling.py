@@ -28,13 +28,11 @@ def summarize_columns(
 ) -> DataFrame:
     """One row per `column_name`, with each aggregate in `measures`, from a single pass."""
     summaries = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            *[measure(column).alias(name) for name, measure in measures.items()],
-        )
+        F.struct(F.lit(column), *[measure(column) for measure in measures.values()])
         for column in columns
     ]
-    return rows.agg(F.array(*summaries).alias("_summaries")).select(F.inline("_summaries"))
+    listed = rows.agg(F.array(*summaries).alias("_summaries"))
+    return listed.select(F.inline("_summaries").alias("column_name", *measures))
 
 
 def _row_count(_column: str) -> Column:

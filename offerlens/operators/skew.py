@@ -1,13 +1,16 @@
-"""Joins and running aggregates that stay balanced when one key holds much of the data."""
+"""Grouping, joins and running aggregates that stay balanced when one key holds many rows."""
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from offerlens.session import shuffle_partitions
+from offerlens.sources.scratch import materialize
 
 # The most distinct values of an ordered column that one group may bring into one task.
 BLOCK_WIDTH = 65_536
@@ -18,9 +21,11 @@ PROBE_FRACTION = 0.01
 # A hot key is cut into slices of about this share of an average shuffle partition.
 SLICE_SHARE = 0.25
 
-# Keys beyond this many, each below a thousandth of the rows, are left to adaptive skew joins.
+# The most hot keys that a plan names. Each further one holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -28,6 +33,11 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Save rows that are read again or must be sized. Small ones are cheaper to recompute."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def has_few_values(rows: DataFrame, column: str) -> bool:
     """Whether the distinct values of `column` are sure to fit in one task.
 
@@ -48,6 +58,41 @@ def block_of(column: str) -> Column:
     return F.floor(F.col(column) / BLOCK_WIDTH)
 
 
+@dataclass(frozen=True)
+class KeyGroups:
+    """Rows on their way through steps that work key by key.
+
+    The `ordinary` keys each fit in a task and are partitioned by key, so any number of windows
+    over them share one shuffle. The rows of `hot` keys, if there are any, are left scattered,
+    for steps that never bring a whole key together.
+    """
+
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, select: Step = lambda rows: rows) -> Self:
+        """Set apart the keys that would overload a task. If they are too many, all count as hot.
+
+        `select` picks the rows and columns that are worth shuffling.
+        """
+        fingerprint = F.xxhash64(key)
+        hot = [] if is_small(rows) else list(_hot_keys(rows, [key]))
+        if not hot:
+            return cls(select(rows).repartition(key))
+        is_hot = fingerprint.isin(hot) if len(hot) < MAX_HOT_KEYS else F.lit(True)
+        return cls(select(rows.where(~is_hot)).repartition(key), select(rows.where(is_hot)))
+
+    def apply(self, step: Step, if_hot: Step | None = None) -> Self:
+        """Take one step. `if_hot` reaches the same result for hot keys, where `step` is unsafe."""
+        hot = None if self.hot is None else (if_hot or step)(self.hot)
+        return type(self)(step(self.ordinary), hot)
+
+    def rows(self) -> DataFrame:
+        """The rows of all keys."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -59,7 +104,8 @@ def lookup(
 
     The table is broadcast if its size allows. Otherwise the facts of each hot key are dealt
     out to several tasks, and only the table's rows for those keys are repeated. Hot keys are
-    looked for in the facts, or in `probe` if that has like keys and is cheaper to scan.
+    looked for in the facts, or in `probe` if that has like keys and is cheaper to scan. Any
+    beyond `MAX_HOT_KEYS` are left to Spark's adaptive skew join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
@@ -67,7 +113,7 @@ def lookup(
     if is_small(table):
         return facts.join(F.broadcast(table), keys, how)
     fingerprint = F.xxhash64(*keys)
-    hot = _hot_keys(facts if probe is None else probe, fingerprint)
+    hot = _hot_keys(facts if probe is None else probe, keys)
     if not hot:
         return facts.join(table, keys, how)
     if facts.select(*keys).dtypes != table.select(*keys).dtypes:
@@ -84,9 +130,9 @@ def lookup(
     return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
-def _hot_keys(facts: DataFrame, fingerprint: Column) -> dict[int, int]:
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The fingerprints of keys that would overload a task, with the slices that each needs."""
-    probe = facts.select(fingerprint.alias("key")).sample(PROBE_FRACTION, seed=0)
+    probe = facts.select(*keys).sample(PROBE_FRACTION, 0).select(F.xxhash64(*keys).alias("key"))
     largest = probe.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
     counts = dict(largest.collect())
     total = counts.pop(None, 0)

@@ -1,41 +1,67 @@
-"""Repeatable random splits and folds. They depend on the rows' keys, never on their order."""
+"""Repeatable random splits and folds. They depend on the rows' keys, never on their order.
 
-from collections.abc import Sequence
+A stratified split lines up each stratum by a hash of the keys and cuts the line at exact ranks.
+Only the hashes at those ranks are searched for, in two scans of the keys. Every row then finds
+its part by comparing its own hash with them, so the rows themselves are never shuffled.
+"""
 
-from pyspark.sql import Column, DataFrame
+import math
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, groupby
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.functions.numeric import uniform_draw
-from offerlens.operators.skew import running_total
+from offerlens.functions.numeric import random_bits, uniform_draw
 from offerlens.session import shuffle_partitions
 
 FIT = "fit"
 VALIDATION = "validation"
 TEST = "test"
 
-# Shuffled rows are ranked in this many ranges per stratum and shuffle partition.
-RANGES_PER_PARTITION = 8
+# Hashes are counted in ranges, and only the ranges that hold a cut are sorted.
+RANGES_PER_PARTITION = 32
+MAX_RANGES = 16_384
+
+# Strata are class labels. Their cuts become part of the query plan, so there must be few.
+MAX_STRATA = 32
+
+
+class _Cut(NamedTuple):
+    """Where a part of a stratum starts: at the row with this rank, from 1, in this hash range."""
+
+    part: int
+    stratum: int
+    range: int
+    rank: int
+
+
+def holdout_side(keys: Sequence[str], fraction: float = 0.3, seed: int = 0) -> Column:
+    """'validation' with probability `fraction`, else 'fit'."""
+    return _side_name(uniform_draw(keys, seed, "split") < fraction)
+
+
+def stratified_side(
+    rows: DataFrame, keys: Sequence[str], stratum: str, fraction: float = 0.3, seed: int = 0
+) -> Column:
+    """'validation' for `fraction` of each stratum of `rows`, to the nearest row, else 'fit'."""
+    return _side_name(_part(rows, stratum, random_bits(keys, seed, "split"), [fraction]) == 0)
 
 
 def holdout_split(
     rows: DataFrame, keys: Sequence[str], fraction: float = 0.3, seed: int = 0
 ) -> DataFrame:
     """Add `split`: each row is 'validation' with probability `fraction`, else 'fit'."""
-    return rows.withColumn("split", _split_name(uniform_draw(keys, seed, "split") < fraction))
+    return rows.withColumn("split", holdout_side(keys, fraction, seed))
 
 
 def stratified_split(
     rows: DataFrame, keys: Sequence[str], stratum: str, fraction: float = 0.3, seed: int = 0
 ) -> DataFrame:
-    """Add `split`, holding out `fraction` of every stratum to the nearest whole row."""
-
-    def held_out_among(count: Column) -> Column:
-        return F.floor(count * fraction + 0.5)
-
-    rank = F.col("_rank")
-    is_held_out = held_out_among(rank) > held_out_among(rank - 1)
-    ranked = _shuffled_rank(rows, keys, stratum, uniform_draw(keys, seed, "split"))
-    return ranked.withColumn("split", _split_name(is_held_out)).drop("_rank")
+    """Add `split` to rows with unique keys, holding out `fraction` of every stratum."""
+    return rows.withColumn("split", stratified_side(rows, keys, stratum, fraction, seed))
 
 
 def assign_folds(
@@ -49,21 +75,55 @@ def assign_folds(
     """Add a fold number from 0. Within a `stratum`, fold sizes differ by at most one."""
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds")
-    draw = uniform_draw(keys, seed, "fold")
     if stratum is None:
-        return rows.withColumn(name, F.floor(draw * folds).cast("int"))
-    ranked = _shuffled_rank(rows, keys, stratum, draw)
-    return ranked.withColumn(name, ((F.col("_rank") - 1) % folds).cast("int")).drop("_rank")
+        fold = F.floor(uniform_draw(keys, seed, "fold") * folds).cast("int")
+    else:
+        shares = [step / folds for step in range(1, folds)]
+        fold = _part(rows, stratum, random_bits(keys, seed, "fold"), shares)
+    return rows.withColumn(name, fold)
 
 
-def _split_name(is_held_out: Column) -> Column:
+def _side_name(is_held_out: Column) -> Column:
     return F.when(is_held_out, VALIDATION).otherwise(FIT)
 
 
-def _shuffled_rank(rows: DataFrame, keys: Sequence[str], stratum: str, draw: Column) -> DataFrame:
-    """Number each stratum's rows from 1 by their draw, spread evenly over all tasks."""
-    ranges = RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    drawn = rows.withColumn("_draw", draw)
-    block = F.floor(F.col("_draw") * ranges)
-    ranked = running_total(drawn, [stratum], block, ["_draw", *keys], F.lit(1))
-    return ranked.select(*rows.columns, F.col("running").alias("_rank"))
+def _part(rows: DataFrame, stratum: str, draw: Column, shares: Sequence[float]) -> Column:
+    """A row's part, from 0, when each stratum is ordered by `draw` and cut at rising shares."""
+    fingerprint = F.xxhash64(stratum)
+    ranges = min(RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_RANGES)
+    hash_range = F.shiftright(draw, 64 - int(math.log2(ranges)))
+    draws = rows.select(fingerprint, hash_range, draw).toDF("stratum", "range", "draw")
+    cuts = sorted(_locate_cuts(draws, shares, ranges), reverse=True)
+
+    part = F.when(F.lit(False), 0)
+    for cut, first_draw in zip(cuts, _draws_at(draws, cuts)):
+        part = part.when((fingerprint == cut.stratum) & (draw >= first_draw), cut.part)
+    return part.otherwise(0)
+
+
+def _locate_cuts(draws: DataFrame, shares: Sequence[float], ranges: int) -> Iterator[_Cut]:
+    """Count the rows per range, and work out from the counts where each part starts."""
+    counts = draws.groupBy("stratum", "range").count().take(MAX_STRATA * ranges + 1)
+    if len({row.stratum for row in counts}) > MAX_STRATA:
+        raise ValueError(f"A split takes at most {MAX_STRATA} strata")
+    for stratum, of_stratum in groupby(sorted(counts), key=lambda row: row.stratum):
+        _, occupied, sizes = zip(*of_stratum)
+        *starts, total = accumulate(sizes, initial=0)
+        for part, share in enumerate(shares, start=1):
+            rows_before = math.floor(total * share + 0.5)
+            if rows_before < total:
+                at = bisect_right(starts, rows_before) - 1
+                yield _Cut(part, stratum, occupied[at], rows_before - starts[at] + 1)
+
+
+def _draws_at(draws: DataFrame, cuts: Sequence[_Cut]) -> list[int]:
+    """Sort the ranges that hold a cut, and read the draw at each cut."""
+    addresses = [f"{cut.stratum} {cut.range} {cut.rank}" for cut in cuts]
+    rank = F.row_number().over(Window.partitionBy("stratum", "range").orderBy("draw"))
+    found = dict(
+        draws.where(F.col("range").isin([cut.range for cut in cuts]))
+        .select(F.concat_ws(" ", "stratum", "range", rank).alias("address"), "draw")
+        .where(F.col("address").isin(addresses))
+        .collect()
+    )
+    return [found[address] for address in addresses]

@@ -1,7 +1,6 @@
 """The modelling stage, and the whole experiment from raw files to predictions."""
 
 import logging
-import operator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from offerlens.models.serving import ViewPredictor
 from offerlens.models.trees import TreeSettings, fit_trees
 from offerlens.models.tuning import TreeSearch, tune_trees
 from offerlens.plans.cleaning import CLEANED_DATASETS, RawFiles, load_raw_files
-from offerlens.session import run_together
+from offerlens.session import run_each, run_together
 from offerlens.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -60,7 +59,7 @@ def fit_models(
     def stacked() -> HybridModel:
         return fit_hybrid(data.fit, fit_trees(data.fit, data.features, trees), penalty, encoding)
 
-    lr, hybrid = run_together(data.rows.sparkSession, operator.call, [linear, stacked])
+    lr, hybrid = run_each(data.rows.sparkSession, linear, stacked)
     return {"lr": lr, "gbdt": hybrid.trees, "hybrid": hybrid}
 
 
@@ -89,8 +88,8 @@ def run_experiment(
     """
     warehouse = Warehouse(spark, f"{output}/tables")
     cleaned = load_raw_files(spark, files, f"{output}/quarantine", strict).with_unique_ids(strict)
-    saved = run_together(spark, lambda pair: warehouse.save(*pair), zip(cleaned, CLEANED_DATASETS))
-    campaign = Campaign(*saved, warehouse, mode)
+    saved = warehouse.save_all(dict(zip(CLEANED_DATASETS, cleaned)))
+    campaign = Campaign(*saved, warehouse, mode, stepwise=True)
     campaign.save_feature_tables()
     campaign.enforce_checks(strict)
 

@@ -31,7 +31,7 @@ def build_feature_tables(cleaned_dir: str, warehouse: Warehouse, strict: bool =
     offers, customers, events = cleaned.with_unique_ids(strict)
     events = warehouse.save(events, names.EVENTS_TABLE)
     warehouse.save(receipt_view_pairs(events), names.PAIRS_TABLE)
-    campaign = Campaign(offers, customers, events, warehouse)
+    campaign = Campaign(offers, customers, events, warehouse, stepwise=True)
     campaign.save_feature_tables()
     campaign.enforce_checks(strict)
     totals = {name: control_totals(warehouse.table(name)) for name in FEATURE_TABLES}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offerlens.features import labels, statistics
 from offerlens.operators.joins import stack
-from offerlens.operators.skew import lookup
+from offerlens.operators.skew import lookup, materialize_if_large
 from offerlens.schemas import CLEAN_CUSTOMERS, RECEIPT_KEY, RECEIVED, VIEWED
 from offerlens.sources.keyed_table import KeyedTable
 from offerlens.sources.scratch import materialize, scratch_scope
@@ -55,16 +55,20 @@ class LabelTable:
         """Take in one batch of cleaned events. A batch that was finished before is skipped."""
         if batch in self._labels.batches():
             return
-        arrived = events.where(labels.is_receipt() | labels.is_view()).select("event", *_VIEW_KEY)
-        stored = materialize(self._stored_beside(arrived))
-        relabelled = labels.label_receipts(stack([stored.select(*arrived.columns), arrived]))
-        # Delays only shrink, so a state that was ever stored is not a new one.
-        known = stored.where(labels.is_receipt()).select(*_VIEW_KEY, "duration_view", "label")
-        changes = relabelled.subtract(known).withColumn("changed_in", F.lit(batch))
+        contacts = events.where(labels.is_receipt() | labels.is_view()).select("event", *_VIEW_KEY)
+        arrived = materialize_if_large(contacts)
+        if self.exists():
+            stored = materialize(self._stored_beside(arrived))
+            relabelled = labels.label_receipts(stack([stored.select(*arrived.columns), arrived]))
+            # Delays only shrink, so a state that was ever stored is not a new one.
+            known = stored.where(labels.is_receipt()).select(*_VIEW_KEY, "duration_view", "label")
+            changes = relabelled.subtract(known)
+        else:
+            changes = labels.label_receipts(arrived)
 
         # The labels go last: finishing them is what marks the batch as done.
-        self._views.upsert(_distinct_views(events), batch)
-        self._labels.upsert(changes, batch)
+        self._views.upsert(_distinct_views(arrived), batch)
+        self._labels.upsert(changes.withColumn("changed_in", F.lit(batch)), batch)
 
     def merge_deliveries(self, events: DataFrame) -> None:
         """Merge cleaned events one `delivery` at a time, from the first unfinished one on."""
@@ -131,7 +135,5 @@ class CustomerFeatureTable:
 
 
 def _features_of(customers: DataFrame, events: DataFrame) -> DataFrame:
-    labelled = materialize(labels.label_receipts(events))
-    cutoffs = materialize(labels.customer_cutoffs(labelled))
-    training = labels.training_rows(labels.split_receipts(labelled, cutoffs))
-    return statistics.customer_features(customers, training, events, cutoffs)
+    training = materialize(labels.training_rows(labels.label_and_split(events)))
+    return statistics.customer_features(customers, training, events)

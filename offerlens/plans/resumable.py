@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerlens import __version__
 from offerlens.features import cleaning, labels, statistics
 from offerlens.features.model_table import Dimensions, FeatureMode, Preparation
+from offerlens.operators.skew import materialize_if_large
 from offerlens.session import report_frame
 from offerlens.sources import files, tables
 from offerlens.sources.scratch import materialize
@@ -114,7 +115,8 @@ def _read_stamp(spark: SparkSession, path: str) -> dict:
 
 
 def _split_receipts(labelled: DataFrame, quantile: float) -> DataFrame:
-    return labels.split_receipts(labelled, materialize(labels.customer_cutoffs(labelled, quantile)))
+    cutoffs = materialize_if_large(labels.customer_cutoffs(labelled, quantile))
+    return labels.split_receipts(labelled, cutoffs)
 
 
 def _offer_features(offers: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -122,9 +124,7 @@ def _offer_features(offers: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def _customer_features(customers: DataFrame, receipts: DataFrame, events: DataFrame) -> DataFrame:
-    training = labels.training_rows(receipts)
-    cutoffs = materialize(training.select("person", "cutoff").distinct())
-    return statistics.customer_features(customers, training, events, cutoffs)
+    return statistics.customer_features(customers, labels.training_rows(receipts), events)
 
 
 def _model_table(receipts: DataFrame, offers: DataFrame, customers: DataFrame) -> DataFrame:

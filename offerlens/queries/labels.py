@@ -8,9 +8,10 @@ from offerlens.features.cleaning import clean_events
 from offerlens.operators import splits
 from offerlens.operators.checks import enforce
 from offerlens.operators.joins import history_until, stack
+from offerlens.operators.skew import materialize_if_large
 from offerlens.plans.incremental import LabelTable
 from offerlens.schemas import RECEIPT_KEY
-from offerlens.sources.scratch import output_folder
+from offerlens.sources.scratch import materialize, output_folder
 from offerlens.sources.tables import DELIVERIES, EVENTS, read_table
 
 
@@ -25,7 +26,7 @@ def label_receipts(
 
 def receipt_view_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every receipt with all the views of its offer that follow it."""
-    return labels.receipt_view_pairs(clean_events(read_table(spark, data_dir, EVENTS)))
+    return labels.receipt_view_pairs(_events(spark, data_dir))
 
 
 def first_view_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +36,15 @@ def first_view_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time at which each person's training period ends."""
-    return Campaign.from_tables(spark, data_dir).cutoffs
+    return labels.cutoffs_of(_receipts(spark, data_dir))
 
 
 def split_receipts(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The labelled receipts split at each person's cutoff, checked and saved with both sides."""
-    campaign = Campaign.from_tables(spark, data_dir, output=output_folder(spark, output))
+    folder = output_folder(spark, output)
+    campaign = Campaign.from_tables(spark, data_dir, output=folder, stepwise=True)
     enforce(stack([campaign.cutoff_check(), campaign.split_checks()]), strict)
     campaign.save_sides()
     return campaign.receipts
@@ -50,13 +52,13 @@ def split_receipts(
 
 def events_until_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned log as far as it was known at each person's cutoff."""
-    campaign = Campaign.from_tables(spark, data_dir)
-    return history_until(campaign.events, campaign.cutoffs, "person", "time")
+    cutoffs = materialize_if_large(customer_cutoffs(spark, data_dir))
+    return history_until(_events(spark, data_dir), cutoffs, "person", "time")
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, share and number of customers of the training and the test set."""
-    return labels.split_summary(Campaign.from_tables(spark, data_dir).receipts)
+    return labels.split_summary(_receipts(spark, data_dir))
 
 
 def holdout_split(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -66,13 +68,13 @@ def holdout_split(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFram
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The training receipts, of which 30% of each label are held out for validation."""
-    training = _training_labels(spark, data_dir)
+    training = materialize(_training_labels(spark, data_dir))
     return splits.stratified_split(training, RECEIPT_KEY, "label", seed=seed)
 
 
 def assign_folds(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 0) -> DataFrame:
     """The training receipts with a plain and a stratified cross-validation fold."""
-    training = _training_labels(spark, data_dir)
+    training = materialize(_training_labels(spark, data_dir))
     plain = splits.assign_folds(training, RECEIPT_KEY, folds, seed=seed, name="plain_fold")
     return splits.assign_folds(plain, RECEIPT_KEY, folds, "label", seed, name="stratified_fold")
 
@@ -83,10 +85,18 @@ def upsert_receipt_labels(
     """The saved labels after all deliveries. Run again, it merges only what is unfinished."""
     table = LabelTable(spark, output_folder(spark, output))
     if not table.exists():
-        table.create(clean_events(read_table(spark, data_dir, EVENTS)))
+        table.create(_events(spark, data_dir))
     table.merge_deliveries(clean_events(read_table(spark, data_dir, DELIVERIES)))
     return table.read()
 
 
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_events(read_table(spark, data_dir, EVENTS))
+
+
+def _receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labels.label_and_split(_events(spark, data_dir))
+
+
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Campaign.from_tables(spark, data_dir).training.select(*RECEIPT_KEY, "label")
+    return labels.training_rows(_receipts(spark, data_dir)).select(*RECEIPT_KEY, "label")

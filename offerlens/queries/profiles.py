@@ -13,6 +13,7 @@ from offerlens.operators import profiling, selection
 from offerlens.operators.encoding import log1p_columns
 from offerlens.operators.joins import stack, stack_named
 from offerlens.operators.quantiles import approx_quantiles
+from offerlens.session import run_each, run_together
 from offerlens.sources.scratch import output_folder
 from offerlens.sources.tables import CUSTOMERS, EVENTS, OFFERS, read_table
 from offerlens.sources.warehouse import Warehouse
@@ -50,27 +51,28 @@ def input_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     events = cleaning.flatten_events(read_table(spark, data_dir, EVENTS)).withColumns(
         {"raw_amount": F.col("amount"), "amount": null_above(F.col("amount"), cleaning.MAX_AMOUNT)}
     )
-    return stack(
-        [
-            profiling.histogram(offers, exclude=cleaning.CHANNELS),
-            profiling.histogram(cleaning.clean_customers(customers)),
-            profiling.histogram(events),
-        ]
+    histograms = run_each(
+        spark,
+        lambda: profiling.histogram(offers, exclude=cleaning.CHANNELS),
+        lambda: profiling.histogram(cleaning.clean_customers(customers)),
+        lambda: profiling.histogram(events),
     )
+    return stack(histograms)
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the derived features, before and after the log, to see which are skewed."""
     campaign = Campaign.from_tables(spark, data_dir)
+    offers, customers = campaign.feature_tables
     datasets = {
-        "offers": (campaign.offer_features, OFFER_STATISTICS),
-        "customers": (campaign.customer_features, CUSTOMER_STATISTICS),
-        "customers_log": (_logged_customers(campaign), CUSTOMER_STATISTICS),
+        "offers": (offers, OFFER_STATISTICS),
+        "customers": (customers, CUSTOMER_STATISTICS),
+        "customers_log": (_logged(customers), CUSTOMER_STATISTICS),
         "receipts": (campaign.training, ["received_time", "duration_view", "label"]),
         "receipts_log": (log1p_columns(campaign.training, ["duration_view"]), ["duration_view"]),
     }
-    histograms = {name: profiling.histogram(*dataset) for name, dataset in datasets.items()}
-    return stack_named(histograms, "dataset")
+    histograms = run_together(spark, lambda name: profiling.histogram(*datasets[name]), datasets)
+    return stack_named(dict(zip(datasets, histograms)), "dataset")
 
 
 def amount_threshold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +107,8 @@ def offer_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among age, income and the logged customer statistics."""
-    return selection.correlation_matrix(_logged_customers(Campaign.from_tables(spark, data_dir)))
+    customers = Campaign.from_tables(spark, data_dir).customer_features
+    return selection.correlation_matrix(_logged(customers))
 
 
 def model_table_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +125,10 @@ def constant_columns(spark: SparkSession, data_dir: str, output: str | None = No
         "offers": statistics.offer_features(offers, campaign.training),
         "customers": campaign.customer_features,
     }
-    chosen = {name: selection.drop_constant(rows, ["id"]) for name, rows in datasets.items()}
-    return _publish(chosen, Warehouse(spark, output_folder(spark, output)))
+    chosen = run_together(
+        spark, lambda rows: selection.drop_constant(rows, exclude=["id"]), datasets.values()
+    )
+    return _publish(dict(zip(datasets, chosen)), Warehouse(spark, output_folder(spark, output)))
 
 
 def prune_correlated_features(
@@ -134,20 +139,21 @@ def prune_correlated_features(
     prefer: Mapping[str, Sequence[str]] = PREFERRED_FEATURES,
 ) -> DataFrame:
     """Which features repeat a preferred one. Both tables are saved without them."""
-    campaign = Campaign.from_tables(spark, data_dir)
-    datasets = {"offers": campaign.offer_features, "customers": _logged_customers(campaign)}
-    chosen = {
-        name: selection.drop_correlated(rows, threshold=threshold, prefer=prefer.get(name, ()))
-        for name, rows in datasets.items()
-    }
-    return _publish(chosen, Warehouse(spark, output_folder(spark, output)))
+    offers, customers = Campaign.from_tables(spark, data_dir).feature_tables
+    datasets = {"offers": offers, "customers": _logged(customers)}
+
+    def prune(name: str) -> selection.Selection:
+        preferred = prefer.get(name, ())
+        return selection.drop_correlated(datasets[name], threshold=threshold, prefer=preferred)
+
+    chosen = run_together(spark, prune, datasets)
+    return _publish(dict(zip(datasets, chosen)), Warehouse(spark, output_folder(spark, output)))
 
 
-def _logged_customers(campaign: Campaign) -> DataFrame:
-    return log1p_columns(campaign.customer_features, CUSTOMER_STATISTICS)
+def _logged(customer_features: DataFrame) -> DataFrame:
+    return log1p_columns(customer_features, CUSTOMER_STATISTICS)
 
 
 def _publish(selections: Mapping[str, selection.Selection], warehouse: Warehouse) -> DataFrame:
-    for name, chosen in selections.items():
-        warehouse.save(chosen.table, name)
+    warehouse.save_all({name: chosen.table for name, chosen in selections.items()})
     return stack_named({name: chosen.report for name, chosen in selections.items()}, "dataset")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerlens.features import reports
 from offerlens.features.campaign import Campaign
 from offerlens.features.cleaning import clean_events
-from offerlens.features.labels import split_receipts
+from offerlens.features.labels import label_and_split, label_receipts
 from offerlens.operators.checks import enforce
 from offerlens.sources.scratch import output_folder
 from offerlens.sources.tables import EVENTS, OFFERS, read_table
@@ -28,7 +28,7 @@ GROUP BY offer_type, gender, training_label
 
 def check_row_counts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Whether labelling and the joins lose or multiply rows."""
-    return enforce(Campaign.from_tables(spark, data_dir).row_count_checks(), strict)
+    return enforce(Campaign.from_tables(spark, data_dir, stepwise=True).row_count_checks(), strict)
 
 
 def check_offer_coverage(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -50,7 +50,7 @@ def orphan_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per offer, the positive labels that rest on a shared, an expired or a future view."""
     campaign = Campaign.from_tables(spark, data_dir)
-    return reports.attribution_audit(campaign.receipts, campaign.offers)
+    return reports.attribution_audit(label_and_split(campaign.events), campaign.offers)
 
 
 def view_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def view_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_view_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, how often and how quickly its offers are viewed."""
-    labels = Campaign.from_tables(spark, data_dir).labels
+    labels = label_receipts(clean_events(read_table(spark, data_dir, EVENTS)))
     return reports.channel_view_rates(labels, read_table(spark, data_dir, OFFERS))
 
 
@@ -75,7 +75,11 @@ def query_saved_tables(
     """Save cleaned offers, cleaned customers and split receipts, and answer SQL over them."""
     campaign = Campaign.from_tables(spark, data_dir)
     warehouse = Warehouse(spark, output_folder(spark, output))
-    warehouse.save(campaign.offers, "clean_offers")
-    warehouse.save(campaign.customers, "clean_customers")
-    warehouse.save(split_receipts(campaign.labels, campaign.cutoffs), "split_receipts")
+    warehouse.save_all(
+        {
+            "clean_offers": campaign.offers,
+            "clean_customers": campaign.customers,
+            "split_receipts": label_and_split(campaign.events),
+        }
+    )
     return warehouse.sql(sql)

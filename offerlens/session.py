@@ -1,8 +1,9 @@
 """Starting a Spark session, and small conveniences that need one."""
 
+import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -61,3 +62,8 @@ def run_together(
         # Wrapping once per item gives every thread its own copy of the caller's job properties.
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def run_each(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """Run a few different jobs side by side, and return their results in order."""
+    return run_together(spark, operator.call, jobs)

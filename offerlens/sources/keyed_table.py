@@ -57,13 +57,21 @@ class KeyedTable:
             self._write(self.read(), f"snapshot_{batch}")
 
     def read(self) -> DataFrame:
-        """The current row of every key. Nulls in keys count as equal."""
+        """The current row of every key. Nulls in keys count as equal.
+
+        Only the changes are sorted. While they are small, the bulk of the table is not shuffled.
+        """
         parts = self._live_parts()
-        rows = self._scan(parts)
-        if len(parts) > 1:
-            latest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_part"))
-            rows = rows.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1")
-        return rows.select(*self.columns)
+        oldest = self._scan(parts[:1]).select(*self.columns)
+        if len(parts) < 2:
+            return oldest
+        changes = self._scan(parts[1:])
+        same_key = [oldest[key].eqNullSafe(changes[key]) for key in self.keys]
+        unchanged = oldest.join(changes, same_key, "left_anti")
+        if len(parts) > 2:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_part")))
+            changes = changes.withColumn("_age", age).where("_age = 1")
+        return unchanged.union(changes.select(*self.columns))
 
     def written_rows(self) -> DataFrame:
         """The current rows together with some that they replaced. This needs no shuffle."""

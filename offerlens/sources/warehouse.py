@@ -1,9 +1,11 @@
 """Named Parquet tables through which one job hands its results to the next."""
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerlens.session import run_together
 from offerlens.sources.files import finished_folders, replace_output
 from offerlens.sources.scratch import materialize
 
@@ -38,6 +40,10 @@ class Warehouse:
         self._opened.add(name)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def save_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Save tables side by side. None may be derived from one that another replaces."""
+        return run_together(self.spark, lambda name: self.save(tables[name], name), tables)
+
     def table(self, name: str) -> DataFrame:
         """Scan a saved table."""
         self._opened.add(name)

@@ -7,12 +7,12 @@ from hypothesis import strategies as st
 
 from offerlens.features import labels
 from offerlens.features.cleaning import clean_events
-from offerlens.operators import joins
+from offerlens.operators import joins, skew
 from offerlens.operators.quantiles import group_quantiles
 from offerlens.operators.skew import BLOCK_WIDTH
 from offerlens.schemas import RAW_EVENTS
 from offerlens.session import report_frame
-from tests.made_up_tables import received, viewed
+from tests.made_up_tables import awkward_events, received, viewed
 from tests.support import assert_same_rows, bag, labels_by_brute_force
 
 TIMES = st.sampled_from([None, -BLOCK_WIDTH, -1, 0, 1, BLOCK_WIDTH - 1, BLOCK_WIDTH, 10**12])
@@ -29,6 +29,27 @@ def test_labels_equal_a_comparison_of_all_pairs(spark, either_size, events):
     assert bag(labels.label_receipts(cleaned(spark, events))) == bag(labels_by_brute_force(events))
 
 
+@pytest.mark.parametrize(
+    ("slice_share", "max_hot_keys", "last_time"),
+    [(8.0, 1_000, 400_000), (1.0, 1_000, 400_000), (1.0, 1_000, 240), (0.1, 2, 400_000)],
+    ids=["none hot", "one hot", "one hot with few times", "too many hot"],
+)
+def test_the_split_is_the_same_whoever_counts_as_hot(
+    spark, as_if_large, monkeypatch, slice_share, max_hot_keys, last_time
+):
+    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "SLICE_SHARE", slice_share)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
+    events = [event for event in awkward_events(400, seed=3) if (event[2] or 0) <= last_time]
+    labelled, expected = labels_by_brute_force(events), []
+    for person, offer, time, *outcome in labelled:
+        times = [row[2] for row in labelled if row[0] == person and None not in (person, row[2])]
+        cutoff = float(np.quantile(times, 0.75)) if times else None
+        is_training = None not in (time, cutoff) and time <= cutoff
+        expected.append((person, offer, time, *outcome, cutoff, int(is_training)))
+    assert_same_rows(labels.label_and_split(cleaned(spark, events)), expected)
+
+
 def test_the_pairs_of_a_crowded_key_stay_whole_when_it_is_sliced(spark, either_size, monkeypatch):
     monkeypatch.setattr(joins, "PAIRS_PER_SLICE", 50)
     receipts, views = range(0, 120, 3), range(0, 100, 5)

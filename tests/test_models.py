@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from offerlens.models import logistic, newton
+from offerlens.models import logistic, newton, trees
 from offerlens.models.dataset import Dataset
 from offerlens.models.evaluation import (
     NormalizedEntropyEvaluator,
@@ -124,13 +124,12 @@ def test_newton_recovers_from_a_start_that_overshoots(spark):
     rows = [(label, 0, [x], []) for x, label in [(-1.0, 0), (-1.0, 1), (1.0, 0), (1.0, 1)]]
     ddl = "label int, fold int, values array<double>, active array<int>"
     fit = newton.Fit(100.0, np.array([0.0, 4.0]))
-    newton.solve(report_frame(spark, rows, ddl), [fit])
+    newton.solve(newton.pack(report_frame(spark, rows, ddl)), [fit])
     assert fit.coefficients == pytest.approx([0, 0], abs=1e-3)
 
 
 def test_each_tree_has_exactly_one_active_leaf(data, models):
-    trees = models["gbdt"]
-    encoded, design = encode_leaves(data.rows, trees)
+    encoded, design = encode_leaves(data.rows, models["gbdt"])
     rows = design.with_vector(encoded).collect()
     leading = len(data.features)
     for row in rows:
@@ -142,6 +141,17 @@ def test_each_tree_has_exactly_one_active_leaf(data, models):
     assert reached == set(range(leading, design.width))
 
 
+def test_trees_as_expressions_agree_with_mllib(data, models, monkeypatch):
+    (threshold, *_) = (s.threshold for s in models["gbdt"].rules[0].splits if s.feature == "x1")
+    rows = data.test.union(data.test.withColumn("x1", F.lit(threshold)))
+    steps = [models["gbdt"].with_leaves, models["gbdt"].score, models["hybrid"].score]
+    assert models["gbdt"].is_compact
+    inlined = [step(rows) for step in steps]
+    monkeypatch.setattr(trees, "MAX_INLINE_LEAVES", 0)
+    for step, result in zip(steps, inlined):
+        assert_same_rows(result, step(rows))
+
+
 def test_leaf_numbers_can_stand_in_for_indicators(data, models):
     model = fit_hybrid(data.fit, models["gbdt"], PENALTY, LeafEncoding.INDEX)
     assert len(model.linear.weights) == len(data.features) + TREES.trees

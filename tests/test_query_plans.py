@@ -3,34 +3,45 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from offerlens.features import labels, statistics
 from offerlens.features.campaign import Campaign
+from offerlens.operators import skew
+from offerlens.operators.profiling import heavy_hitters
 from tests.support import physical_plan
 
 
 @pytest.fixture
-def campaign(spark, small_dir, as_if_large):
+def campaign(spark, small_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
     return Campaign.from_tables(spark, small_dir)
 
 
-def test_labelling_scans_the_log_once_and_forms_no_pairs(campaign):
-    plan = physical_plan(labels.label_receipts(campaign.events))
-    assert plan.count("FileScan") == 1
+def test_labelling_and_splitting_take_one_scan_and_one_shuffle(campaign):
+    heavy = [row.person for row in heavy_hitters(campaign.events, "person", 0.02).collect()]
+    ordinary = campaign.events.where(~F.col("person").isin(heavy))
+    plan = physical_plan(labels.label_and_split(ordinary))
+    assert [plan.count(step) for step in ("FileScan", "Exchange", "Sort")] == [1, 1, 1]
     assert re.search(r"PushedFilters: \[.*EqualTo\(event,offer received\)", plan)
     assert "Join" not in plan
     assert "RLIKE" not in plan
 
 
+def test_a_busy_account_is_labelled_apart_without_forming_pairs(campaign):
+    plan = physical_plan(labels.label_receipts(campaign.events))
+    assert "Union" in plan
+    assert "Join" not in plan
+
+
 def test_no_feature_stage_funnels_rows_or_leaves_the_jvm(campaign):
     stages = [
         labels.receipt_view_pairs(campaign.events),
         labels.customer_cutoffs(campaign.labels),
         labels.split_receipts(campaign.labels, campaign.cutoffs),
+        labels.label_and_split(campaign.events),
         statistics.offer_features(campaign.offers, campaign.training),
-        statistics.customer_features(
-            campaign.customers, campaign.training, campaign.events, campaign.cutoffs
-        ),
+        statistics.customer_features(campaign.customers, campaign.training, campaign.events),
         campaign.dimensions.join_labelled(campaign.receipts),
     ]
     for stage in stages:

@@ -3,7 +3,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from offerlens.operators.skew import BLOCK_WIDTH, has_few_values, lookup, running_total
+from offerlens.operators.skew import BLOCK_WIDTH, KeyGroups, has_few_values, lookup, running_total
 from offerlens.session import report_frame
 from tests.support import bag, physical_plan, session_settings
 
@@ -43,6 +43,15 @@ def test_no_task_gets_the_bulk_of_a_hot_key(spark, as_if_large, hot_key):
     assert max(sizes) < FACTS / 8
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_grouping_sets_a_hot_key_apart_and_loses_no_row(spark, as_if_large, hot_key):
+    facts = skewed_facts(spark, hot_key)
+    groups = KeyGroups.of(facts, "key")
+    assert bag(groups.hot.select("key").distinct()) == bag([(hot_key,)])
+    assert groups.ordinary.where(F.col("key").eqNullSafe(hot_key)).isEmpty()
+    assert groups.rows().count() == FACTS
+
+
 def test_a_table_is_broadcast_only_within_the_size_limit(spark):
     facts = skewed_facts(spark, hot_key=7)
     assert "BroadcastHashJoin" in physical_plan(lookup(facts, table(spark), ["key"]))

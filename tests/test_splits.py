@@ -8,6 +8,7 @@ from offerlens.operators import splits
 from offerlens.queries import labels
 from offerlens.queries.features_sql import TRAINING_RECEIPTS_SQL
 from offerlens.schemas import RECEIPT_KEY
+from offerlens.session import report_frame
 from tests.support import bag, physical_plan, run_sql, session_settings
 
 SPLITTERS = {
@@ -62,11 +63,19 @@ def test_folds_are_independent_of_the_split_with_the_same_seed(receipts):
     assert all(is_near(sizes[fold], sizes.total(), 0.2) for fold in range(5))
 
 
-def test_rows_are_ranked_in_ranges_and_not_per_label(receipts):
-    plan = physical_plan(SPLITTERS["stratified"](receipts, 0))
-    (ranking,) = [line for line in plan.splitlines() if "Window" in line and "AS running" in line]
-    assert "_block" in ranking
-    assert "SinglePartition" not in plan
+@pytest.mark.parametrize("name", SPLITTERS)
+def test_the_rows_are_not_shuffled(receipts, name):
+    assert "Exchange" not in physical_plan(SPLITTERS[name](receipts, 0))
+
+
+def test_keys_that_differ_only_in_where_their_null_is_are_told_apart(spark):
+    rows = report_frame(spark, [("x", None, None), (None, "x", None)], "a string, b string, s int")
+    assert bag(splits.assign_folds(rows, ["a", "b"], 2, "s").select("fold")) == bag([[0], [1]])
+
+
+def test_a_column_with_many_values_is_refused_as_a_stratum(receipts):
+    with pytest.raises(ValueError, match="strata"):
+        splits.stratified_split(receipts, RECEIPT_KEY, "received_time")
 
 
 @pytest.mark.parametrize("query", [labels.holdout_split, labels.stratified_split])
