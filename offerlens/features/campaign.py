@@ -198,6 +198,11 @@ class Campaign:
         groups = [self.row_count_checks(), self.coverage_checks(), self.split_checks()]
         return checks.enforce(stack(groups), strict)
 
+    def publish(self, strict: bool = False) -> None:
+        """Save the feature tables and check them."""
+        self.save_feature_tables()
+        self.enforce_checks(strict)
+
     def _branches(self, *stages: Callable[[], object]) -> list:
         """Run stages side by side, once the receipts that they all read have been saved."""
         return run_each(self.receipts.sparkSession, *stages)

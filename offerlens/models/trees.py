@@ -135,6 +135,27 @@ class BoostedTrees:
         active = F.zip_with("leaves", F.lit(starts), lambda leaf, start: leaf + start)
         return self._transform(rows).select(*rows.columns, leaves).withColumn("active", active)
 
+    def log_losses(self, rows: DataFrame) -> list[float]:
+        """The mean log loss after each boosting round, from one pass over the rows."""
+        # MLlib reports the deviance, which is twice the log loss.
+        deviances = self.ensemble.evaluateEachIteration(_with_vector(rows, self.features))
+        return [deviance / 2 for deviance in deviances]
+
+    def learning_curve(self, rows: DataFrame) -> DataFrame:
+        """Log loss and normalized entropy per `split` and boosting round, to spot overfitting."""
+        spark = rows.sparkSession
+        splits = rows.groupBy("split").agg(F.count("*"), entropy(F.avg("label"))).collect()
+        curves = run_together(
+            spark, self.log_losses, [rows.where(F.col("split") == row.split) for row in splits]
+        )
+        points = [
+            (split, trees, size, loss, loss / split_entropy if split_entropy else None)
+            for (split, size, split_entropy), losses in zip(splits, curves)
+            for trees, loss in enumerate(losses, start=1)
+        ]
+        ddl = "split string, boosting_round int, row_count bigint, log_loss double, ne double"
+        return report_frame(spark, points, ddl)
+
     def importance(self, spark: SparkSession, top: int = 20) -> DataFrame:
         """The `top` features by the number of splits that use them, ties by name."""
         splits = Counter(split.feature for tree in self.rules for split in tree.splits)
@@ -236,10 +257,8 @@ class TreeFolds:
                 return [None] * settings.trees
             is_held_out = F.col("fold") == fold
             model = fit_trees(self.rows.where(~is_held_out), self.features, settings)
-            held_out = _with_vector(self.rows.where(is_held_out), self.features)
-            # MLlib reports the deviance, which is twice the log loss.
-            deviances = model.ensemble.evaluateEachIteration(held_out)
-            return [deviance / 2 / self.entropies[fold] for deviance in deviances]
+            losses = model.log_losses(self.rows.where(is_held_out))
+            return [loss / self.entropies[fold] for loss in losses]
 
         folds = range(len(self.sizes))
         return Curve(self.sizes, run_together(self.rows.sparkSession, held_out_ne, folds))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from offerlens import schemas
 from offerlens.features import cleaning
 from offerlens.operators.checks import check_row_count, enforce
-from offerlens.operators.joins import one_row_per_key, stack, stack_named
+from offerlens.operators.joins import one_row_per_key, stack_named
 from offerlens.operators.profiling import distinct_counts
-from offerlens.session import run_together
+from offerlens.session import run_each, run_together
 from offerlens.sources.csv_files import read_csv, write_csv
 from offerlens.sources.json_lines import read_jsonl
+from offerlens.sources.scratch import materialize
 
 # The published datasets of offers, customers and events, with their schemas.
 CLEANED_DATASETS = {
@@ -45,13 +46,19 @@ class CleanedTables(NamedTuple):
 
     def with_unique_ids(self, strict: bool = False) -> Self:
         """Keep one row per offer and customer, as a repeated id would multiply its receipts."""
-        offers = one_row_per_key(self.offers, "id")
-        customers = one_row_per_key(self.customers, "id")
-        checks = [
-            check_row_count("unique_offer_ids", offers, self.offers),
-            check_row_count("unique_customer_ids", customers, self.customers),
-        ]
-        enforce(stack(checks), strict)
+
+        def unique(entity: str, rows: DataFrame) -> DataFrame:
+            ids = rows.select("id")
+            check = check_row_count(f"unique_{entity}_ids", ids.distinct(), ids)
+            if enforce(check, strict).first().passed:
+                return rows
+            return materialize(one_row_per_key(rows, "id"))
+
+        offers, customers = run_each(
+            self.events.sparkSession,
+            lambda: unique("offer", self.offers),
+            lambda: unique("customer", self.customers),
+        )
         return self._replace(offers=offers, customers=customers)
 
 

@@ -1,6 +1,7 @@
 """The modelling stage, and the whole experiment from raw files to predictions."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from offerlens.models.evaluation import ViewModel, evaluate_models, export_predi
 from offerlens.models.hybrid import HybridModel, LeafEncoding, fit_hybrid
 from offerlens.models.logistic import Design, LogisticModel, PenaltySearch, fit_logistic_cv
 from offerlens.models.serving import ViewPredictor
-from offerlens.models.trees import TreeSettings, fit_trees
+from offerlens.models.trees import BoostedTrees, TreeSettings, fit_trees
 from offerlens.models.tuning import TreeSearch, tune_trees
 from offerlens.plans.cleaning import CLEANED_DATASETS, RawFiles, load_raw_files
 from offerlens.session import run_each, run_together
@@ -52,12 +53,22 @@ def fit_models(
     encoding: LeafEncoding = LeafEncoding.ONE_HOT,
 ) -> dict[str, ViewModel]:
     """Fit 'lr', 'gbdt' and, on those same trees, 'hybrid', all on the same fit rows."""
+    return _fit_around(lambda: fit_trees(data.fit, data.features, trees), data, penalty, encoding)
+
+
+def _fit_around(
+    grow_trees: Callable[[], BoostedTrees],
+    data: Dataset,
+    penalty: PenaltySearch,
+    encoding: LeafEncoding,
+) -> dict[str, ViewModel]:
+    """Logistic regression needs no trees, so it is fitted while they grow."""
 
     def linear() -> LogisticModel:
         return fit_logistic_cv(data.fit, Design(data.features), penalty)
 
     def stacked() -> HybridModel:
-        return fit_hybrid(data.fit, fit_trees(data.fit, data.features, trees), penalty, encoding)
+        return fit_hybrid(data.fit, grow_trees(), penalty, encoding)
 
     lr, hybrid = run_each(data.rows.sparkSession, linear, stacked)
     return {"lr": lr, "gbdt": hybrid.trees, "hybrid": hybrid}
@@ -90,20 +101,19 @@ def run_experiment(
     cleaned = load_raw_files(spark, files, f"{output}/quarantine", strict).with_unique_ids(strict)
     saved = warehouse.save_all(dict(zip(CLEANED_DATASETS, cleaned)))
     campaign = Campaign(*saved, warehouse, mode, stepwise=True)
-    campaign.save_feature_tables()
-    campaign.enforce_checks(strict)
-
-    table = warehouse.save(campaign.model_table, MODEL_TABLE)
-    data = Dataset.from_model_table(table, stratify)
-    trials = tune_trees(data.fit, data.features, budget.search)
-    warehouse.save(trials.to_frame(spark), "trials")
-    logger.info("Winning tree settings: %s", trials.winning_settings)
-
-    models = fit_models(data, trials.winning_settings, budget.penalty, encoding)
-    importance = models["gbdt"].importance(spark)
-    warehouse.save(importance, "feature_importance")
-    logger.info("Splits per feature: %s", dict(importance.select("feature", "splits").collect()))
-
+    campaign.publish(strict)
+    data = Dataset.from_model_table(warehouse.save(campaign.model_table, MODEL_TABLE), stratify)
+
+    def tuned_trees() -> BoostedTrees:
+        trials = tune_trees(data.fit, data.features, budget.search)
+        logger.info("Winning tree settings: %s", trials.winning_settings)
+        trees = fit_trees(data.fit, data.features, trials.winning_settings)
+        importance = trees.importance(spark)
+        logger.info("Splits per feature: %s", {r.feature: r.splits for r in importance.collect()})
+        warehouse.save_all({"trials": trials.to_frame(spark), "feature_importance": importance})
+        return trees
+
+    models = _fit_around(tuned_trees, data, budget.penalty, encoding)
     run_together(
         spark,
         lambda name: export_predictions(models[name], data, f"{output}/predictions/{name}"),

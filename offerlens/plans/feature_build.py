@@ -10,6 +10,7 @@ from offerlens.operators.checks import enforce
 from offerlens.operators.joins import stack, stack_named
 from offerlens.operators.profiling import control_totals
 from offerlens.plans.cleaning import read_cleaned_files
+from offerlens.session import run_each
 from offerlens.sources.scratch import materialize
 from offerlens.sources.warehouse import Warehouse
 
@@ -30,10 +31,12 @@ def build_feature_tables(cleaned_dir: str, warehouse: Warehouse, strict: bool =
     cleaned = read_cleaned_files(warehouse.spark, cleaned_dir)
     offers, customers, events = cleaned.with_unique_ids(strict)
     events = warehouse.save(events, names.EVENTS_TABLE)
-    warehouse.save(receipt_view_pairs(events), names.PAIRS_TABLE)
     campaign = Campaign(offers, customers, events, warehouse, stepwise=True)
-    campaign.save_feature_tables()
-    campaign.enforce_checks(strict)
+    run_each(
+        warehouse.spark,
+        lambda: warehouse.save(receipt_view_pairs(events), names.PAIRS_TABLE),
+        lambda: campaign.publish(strict),
+    )
     totals = {name: control_totals(warehouse.table(name)) for name in FEATURE_TABLES}
     return stack_named(totals, "table_name")
 

@@ -113,8 +113,7 @@ def model_table_script(
     """The model table with view delays logged first. Every stage is saved and checked."""
     folder = output_folder(spark, output)
     campaign = Campaign.from_tables(spark, data_dir, FeatureMode.SCRIPT, folder, stepwise=True)
-    campaign.save_feature_tables()
-    campaign.enforce_checks(strict)
+    campaign.publish(strict)
     return campaign.model_table
 
 

@@ -109,6 +109,14 @@ def boosted_cv_curve(
     return TreeFolds(data.fit, data.features, folds).curve(budget.trees).to_frame(spark)
 
 
+def boosted_learning_curve(
+    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
+) -> DataFrame:
+    """How each further tree changes the scores of the fit, validation and test rows."""
+    data = _dataset(spark, data_dir)
+    return fit_trees(data.fit, data.features, budget.trees).learning_curve(data.rows)
+
+
 def tune_boosted_trees(
     spark: SparkSession, data_dir: str, output: str | None = None, budget: Budget = QUICK_BUDGET
 ) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from offerlens.session import run_together
 from offerlens.sources.files import finished_folders, replace_output
@@ -18,7 +19,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._opened: set[str] = set()
+        self._opened: dict[str, StructType] = {}
 
     def path(self, name: str) -> str:
         """The folder that holds the table `name`."""
@@ -37,17 +38,18 @@ class Warehouse:
             # The new rows may be derived from the very files that they replace.
             rows = materialize(rows)
         replace_output(rows, path)
-        self._opened.add(name)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        self._opened[name] = rows.schema
+        return self.table(name)
 
     def save_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Save tables side by side. None may be derived from one that another replaces."""
         return run_together(self.spark, lambda name: self.save(tables[name], name), tables)
 
     def table(self, name: str) -> DataFrame:
-        """Scan a saved table."""
-        self._opened.add(name)
-        return self.spark.read.parquet(self.path(name))
+        """Scan a saved table. Its schema is read from the files only the first time."""
+        rows = self.spark.read.load(self.path(name), "parquet", self._opened.get(name))
+        self._opened[name] = rows.schema
+        return rows
 
     def sql(self, text: str) -> DataFrame:
         """Run Spark SQL in which every saved table is a temporary view under its name."""

@@ -183,6 +183,13 @@ def test_a_curve_point_is_the_entropy_of_that_many_trees(data):
     assert curve.ne[1][1] == pytest.approx(entropy_ratio(held_out))
 
 
+def test_a_learning_curve_ends_at_the_scores_of_the_whole_model(data, models):
+    last = models["gbdt"].learning_curve(data.rows).where(F.col("boosting_round") == TREES.trees)
+    whole = normalized_entropy(models["gbdt"].score(data.rows), ["split"])
+    columns = ["split", "row_count", "log_loss", "ne"]
+    assert_same_rows(last.select(*columns), whole.select(*columns))
+
+
 def test_a_search_hands_on_its_best_trial(spark, tmp_path, data):
     space = {**SEARCH_SPACE, "trees": (2, 3), "max_depth": (2, 2)}
     log = tune_trees(data.fit, data.features, TreeSearch(2, 1, folds=2, space=space))
