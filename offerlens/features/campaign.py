@@ -23,6 +23,7 @@ from offerlens.features.labels import (
     training_rows,
 )
 from offerlens.features.model_table import Dimensions, FeatureMode, Preparation
+from offerlens.features.point_in_time import point_in_time_table
 from offerlens.operators import checks
 from offerlens.operators.joins import stack
 from offerlens.session import run_each
@@ -148,6 +149,11 @@ class Campaign:
         """The joined receipts with filled, numeric features."""
         return self.preparation.model_table(self.joined)
 
+    @cached_property
+    def point_in_time_table(self) -> DataFrame:
+        """A model table whose statistics are those that were known when each receipt arrived."""
+        return point_in_time_table(self.receipts, self.offers, self.customers, self.events)
+
     def save_sides(self) -> None:
         """Save the training and the test receipts as tables of their own."""
         sides = {TRAINING_TABLE: self.training, TEST_TABLE: holdback_rows(self.receipts)}

@@ -22,7 +22,8 @@ from offerlens.sources.warehouse import Warehouse
 NON_FEATURES = (*RECEIPT_KEY, "label", "training_label")
 
 # The offer and customer columns that remain after constant and redundant ones are dropped.
-OFFER_COLUMNS = ("reward", "duration", "offer_type", "web", "social", "max_duration_view_portfolio")
+OFFER_ATTRIBUTES = ("reward", "duration", "offer_type", "web", "social")
+OFFER_COLUMNS = (*OFFER_ATTRIBUTES, "max_duration_view_portfolio")
 CUSTOMER_ATTRIBUTES = ("gender", "age", "became_member_on")
 CUSTOMER_DELAYS = ("max_duration_view_profile", "min_duration_view_profile")
 LOGGED_STATISTICS = (*CUSTOMER_DELAYS, "view_rate_profile", "max_amount", "avg_trx_cnt")
@@ -84,9 +85,10 @@ class Dimensions:
         customers = log_customer_features(customer_features).withColumnRenamed("id", "person")
         return cls(offers, customers)
 
-    def join(self, receipts: DataFrame) -> DataFrame:
+    def join(self, receipts: DataFrame, probe: DataFrame | None = None) -> DataFrame:
         """Add the features to receipts. Those of unknown offers or customers drop out."""
-        joined = star_join(receipts, {"offer_id": self.offers, "person": self.customers})
+        tables = {"offer_id": self.offers, "person": self.customers}
+        joined = star_join(receipts, tables, probe=probe)
         added = [name for name in joined.columns if name not in receipts.columns]
         return joined.select(*receipts.columns, *added)
 

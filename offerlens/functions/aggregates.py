@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.numeric import safe_ratio
 
+# Event rates are given per this many time units.
+RATE_SCALE = 100.0
+
 _STATISTICS = {"avg": F.avg, "min": F.min, "max": F.max}
 
 
@@ -17,7 +20,7 @@ def entity_stats(
     return [_STATISTICS[stat](column).alias(f"{stat}_{column}{suffix}") for stat in stats]
 
 
-def event_rate(time: str, scale: float = 100.0) -> Column:
+def event_rate(time: str, scale: float = RATE_SCALE) -> Column:
     """Rows per `scale` time units between the first and the last, or 1 if these coincide."""
     return safe_ratio(F.count("*") * scale, F.max(time) - F.min(time), default=1.0)
 

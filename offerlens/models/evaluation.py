@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 from offerlens.functions.numeric import entropy, log_loss, threshold
 from offerlens.models.dataset import Dataset
 from offerlens.operators.joins import stack_named
+from offerlens.operators.running import running_aggregates
+from offerlens.operators.skew import materialize_if_large
 from offerlens.schemas import RECEIPT_KEY
 from offerlens.sources.csv_files import write_csv
 
+# Probabilities are ranked in this many equal ranges, each by itself.
+PROBABILITY_RANGES = 10_000
+
 
 class ViewModel(Protocol):
     """Anything that predicts views from the columns of a model table."""
@@ -53,6 +58,27 @@ def normalized_entropy(
     return measures.withColumn("ne", F.try_divide("log_loss", entropy(F.col("view_rate"))))
 
 
+def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, the exact chance that a viewed receipt outscores an unviewed one.
+
+    Ties count half, and `auc` is null if all labels are equal. Equal probabilities are merged
+    first, and the rest are ranked range by range.
+    """
+    viewed, unviewed = F.col("viewed"), F.col("unviewed")
+    tallies = materialize_if_large(
+        scored.groupBy(*by, "probability").agg(
+            F.sum("label").alias("viewed"), F.count_if(F.col("label") == 0).alias("unviewed")
+        )
+    )
+    block = F.floor(F.col("probability") * PROBABILITY_RANGES)
+    ranked = running_aggregates(tallies, by, block, ["probability"], beaten=(F.sum, unviewed))
+    wins = F.sum(viewed * (F.col("beaten") - unviewed / 2))
+    contests = F.sum(viewed).cast("double") * F.sum(unviewed)
+    return ranked.groupBy(*by).agg(
+        F.sum(viewed + unviewed).alias("row_count"), F.try_divide(wins, contests).alias("auc")
+    )
+
+
 def classification_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the confusion counts of the 0/1 `prediction`, with precision, recall and F1."""
     outcomes = {

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.numeric import flag
-from offerlens.operators.skew import KeyGroups, block_of, has_few_values, lookup, running_min
+from offerlens.operators.running import running_aggregates
+from offerlens.operators.skew import KeyGroups, block_of, has_few_values, lookup
 from offerlens.session import shuffle_partitions
 from offerlens.sources.scratch import materialize
 
@@ -36,7 +37,7 @@ def asof_forward(
         moment = F.struct(time, is_end)
         walked = moments.select(
             "*",
-            F.min(end_time).over(so_far).alias("running"),
+            F.min(end_time).over(so_far).alias("next_end"),
             F.lag(moment).over(in_order).alias("_previous"),
         )
         return walked.where(~moment.eqNullSafe(F.col("_previous")))
@@ -45,10 +46,11 @@ def asof_forward(
         distinct = materialize(moments.distinct())
         if has_few_values(distinct, time):
             return walk(distinct)
-        return running_min(distinct, keys, -block_of(time), latest_first, end_time)
+        block = -block_of(time)
+        return running_aggregates(distinct, keys, block, latest_first, next_end=(F.min, end_time))
 
     def starts(walked: DataFrame) -> DataFrame:
-        return walked.where(~is_end).select(*keys, time, F.col("running").alias("matched_time"))
+        return walked.where(~is_end).select(*keys, time, F.col("next_end").alias("matched_time"))
 
     groups = KeyGroups.of(log, keys[0], lambda rows: _moments(rows, keys, time, start, end))
     return groups.apply(walk, if_hot=merge_copies_and_walk).apply(starts)
@@ -127,12 +129,15 @@ def attach_features(entities: DataFrame, blocks: Sequence[DataFrame], key: str)
 
 
 def star_join(
-    facts: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner"
+    facts: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    how: str = "inner",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Join facts to one dimension after another, each on the key under which it is listed."""
+    """Look facts up in one dimension after another, each on the key under which it is listed."""
     joined = facts
     for key, dimension in dimensions.items():
-        joined = lookup(joined, dimension, [key], how, probe=facts)
+        joined = lookup(joined, dimension, [key], how, facts if probe is None else probe)
     return joined
 
 

@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.operators.skew import block_of, has_few_values, running_total
+from offerlens.operators.running import running_aggregates
+from offerlens.operators.skew import block_of, has_few_values
 from offerlens.sources.scratch import materialize
 
 
@@ -26,18 +27,18 @@ def group_quantiles(
         )
 
     tallies = materialize(rows.groupBy(*keys, column).agg(F.count(column).alias("_rows")))
-    ranked = running_total(tallies, keys, block_of(column), [column], F.col("_rows"))
+    ranked = running_aggregates(tallies, keys, block_of(column), [column], seen=(F.sum, "_rows"))
     return ranked.groupBy(*keys).agg(
-        F.max("overall").alias(count),
+        F.max("seen_overall").alias(count),
         *[_interpolate(column, q).alias(name) for name, q in quantiles.items()],
     )
 
 
 def _interpolate(column: str, q: float) -> Column:
-    position = q * (F.col("overall") - 1)
+    position = q * (F.col("seen_overall") - 1)
 
     def value_at(place: Column) -> Column:
-        return F.min(F.when(F.col("running") > place, F.col(column))).cast("double")
+        return F.min(F.when(F.col("seen") > place, F.col(column))).cast("double")
 
     below, above = value_at(F.floor(position)), value_at(F.ceil(position))
     return below + (above - below) * F.max(position - F.floor(position))

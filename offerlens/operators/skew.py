@@ -1,11 +1,11 @@
-"""Grouping, joins and running aggregates that stay balanced when one key holds many rows."""
+"""Grouping and joins that stay balanced when one key holds much of the data."""
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -138,63 +138,3 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     total = counts.pop(None, 0)
     slice_rows = max(SLICE_SHARE * total / shuffle_partitions(facts.sparkSession), 1)
     return {key: math.ceil(rows / slice_rows) for key, rows in counts.items() if rows > slice_rows}
-
-
-def running_min(
-    rows: DataFrame,
-    keys: Sequence[str],
-    block: Column,
-    order: Sequence[Column | str],
-    value: Column,
-) -> DataFrame:
-    """Add `running`, the least value so far in each group, and `overall`, its last state."""
-    return _running(rows, keys, block, order, value, F.min, F.least)
-
-
-def running_total(
-    rows: DataFrame,
-    keys: Sequence[str],
-    block: Column,
-    order: Sequence[Column | str],
-    value: Column,
-) -> DataFrame:
-    """Add `running`, the sum so far in each group, and `overall`, its last state."""
-    return _running(rows, keys, block, order, value, F.sum, lambda a, b: F.zeroifnull(a) + b)
-
-
-def _running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    block: Column,
-    order: Sequence[Column | str],
-    value: Column,
-    aggregate: Callable[[Column | str], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """A running aggregate that never brings a whole group into one task.
-
-    `block` must not decrease along `order`. Each block of a group is scanned by itself, and
-    what the earlier blocks contribute is carried in from a summary with one row per block.
-    `rows` is read twice.
-    """
-    rows = rows.withColumn("_block", block)
-    parts = [*keys, "_block"]
-    group = Window.partitionBy(*keys).orderBy("_block")
-    earlier_blocks = group.rowsBetween(Window.unboundedPreceding, -1)
-    all_blocks = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = (
-        rows.groupBy(*parts)
-        .agg(aggregate(value).alias("_summary"))
-        .select(
-            *[F.col(part).alias(f"_of_{part}") for part in parts],
-            aggregate("_summary").over(earlier_blocks).alias("_carried"),
-            aggregate("_summary").over(all_blocks).alias("overall"),
-        )
-    )
-    so_far = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        rows.withColumn("running", aggregate(value).over(so_far))
-        .join(carried, [F.col(part).eqNullSafe(F.col(f"_of_{part}")) for part in parts])
-        .withColumn("running", combine(F.col("_carried"), F.col("running")))
-        .drop("_block", "_carried", *[f"_of_{part}" for part in parts])
-    )

@@ -10,7 +10,7 @@ from offerlens.operators.checks import enforce
 from offerlens.operators.joins import stack, stack_named
 from offerlens.operators.profiling import control_totals
 from offerlens.plans.cleaning import read_cleaned_files
-from offerlens.session import run_each
+from offerlens.session import run_each, run_together
 from offerlens.sources.scratch import materialize
 from offerlens.sources.warehouse import Warehouse
 
@@ -28,17 +28,17 @@ FEATURE_TABLES = (
 
 def build_feature_tables(cleaned_dir: str, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Save the label, cutoff, split, offer and customer tables, and return their control totals."""
-    cleaned = read_cleaned_files(warehouse.spark, cleaned_dir)
-    offers, customers, events = cleaned.with_unique_ids(strict)
+    spark = warehouse.spark
+    offers, customers, events = read_cleaned_files(spark, cleaned_dir).with_unique_ids(strict)
     events = warehouse.save(events, names.EVENTS_TABLE)
     campaign = Campaign(offers, customers, events, warehouse, stepwise=True)
     run_each(
-        warehouse.spark,
+        spark,
         lambda: warehouse.save(receipt_view_pairs(events), names.PAIRS_TABLE),
         lambda: campaign.publish(strict),
     )
-    totals = {name: control_totals(warehouse.table(name)) for name in FEATURE_TABLES}
-    return stack_named(totals, "table_name")
+    totals = run_together(spark, lambda name: control_totals(warehouse.table(name)), FEATURE_TABLES)
+    return stack_named(dict(zip(FEATURE_TABLES, totals)), "table_name")
 
 
 def build_combined_table(warehouse: Warehouse, strict: bool = False) -> DataFrame:

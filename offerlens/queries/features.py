@@ -124,6 +124,11 @@ def model_table_safe(spark: SparkSession, data_dir: str, output: str | None = No
     return campaign.model_table
 
 
+def model_table_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The safe model table, with each receipt's statistics taken from the hours before it."""
+    return Campaign.from_tables(spark, data_dir).point_in_time_table
+
+
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The safe model table with its features packed into one array, sorted by name."""
     table = Campaign.from_tables(spark, data_dir, FeatureMode.SAFE).model_table

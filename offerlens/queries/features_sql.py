@@ -1,6 +1,6 @@
 """What the feature queries return, stated in DuckDB SQL over the raw tables."""
 
-from offerlens.queries.cleaning_sql import CLEAN_CUSTOMERS_SQL, CLEAN_OFFERS_SQL
+from offerlens.queries.cleaning_sql import CLEAN_CUSTOMERS_SQL, CLEAN_EVENTS_SQL, CLEAN_OFFERS_SQL
 from offerlens.queries.labels_sql import EVENTS_UNTIL_CUTOFF_SQL, SPLIT_RECEIPTS_SQL
 
 _KEYS_AND_LABELS = "person, offer_id, received_time, label, training_label"
@@ -97,10 +97,13 @@ SELECT * REPLACE (CASE WHEN is_known THEN duration_view END AS duration_view,
 FROM (SELECT *, coalesce(received_time + duration_view <= cutoff, false) AS is_known
       FROM ({TRAINING_RECEIPTS_SQL}))
 """
+    return _without_nulls(_joined(known, TRAINING_RECEIPTS_SQL), _joined(known, receipts))
+
+
+def _without_nulls(basis: str, joined: str) -> str:
     zeros = ", ".join(f"coalesce({name}, 0) AS {name}" for name in (*_NUMBERS, "became_member_on"))
     return f"""
-WITH basis AS MATERIALIZED ({_joined(known, TRAINING_RECEIPTS_SQL)}),
-     joined AS ({_joined(known, receipts)})
+WITH basis AS MATERIALIZED ({basis}), joined AS ({joined})
 SELECT * EXCLUDE (duration_view) REPLACE ({zeros}) FROM ({_encoded("joined")})
 """
 
@@ -171,6 +174,36 @@ WITH basis AS MATERIALIZED (
 
 MODEL_TABLE_SAFE_SQL = _safe(SPLIT_RECEIPTS_SQL)
 
+_JOINED_AT_RECEIPT = f"""
+WITH receipts AS MATERIALIZED (
+       SELECT *, received_time + duration_view AS viewed_time FROM ({SPLIT_RECEIPTS_SQL})),
+     person_times AS (SELECT DISTINCT person, received_time AS now FROM receipts),
+     offer_times AS (SELECT DISTINCT offer_id, received_time AS now FROM receipts)
+SELECT {_KEYS_AND_LABELS}, duration_view, reward, duration, offer_type, web, social,
+       max_duration_view_portfolio, gender, age, became_member_on, {logged(_STATISTICS)}
+FROM (SELECT *, received_time AS now FROM receipts)
+LEFT JOIN (SELECT offer_id, now, max(duration_view) AS max_duration_view_portfolio
+           FROM offer_times JOIN receipts USING (offer_id)
+           WHERE viewed_time < now GROUP BY ALL) USING (offer_id, now)
+LEFT JOIN (SELECT person, now, max(amount) AS max_amount
+           FROM person_times JOIN ({CLEAN_EVENTS_SQL}) USING (person)
+           WHERE time < now GROUP BY ALL) USING (person, now)
+LEFT JOIN (SELECT person, now,
+                  count(*) FILTER (viewed_time < now) / count(*) AS view_rate_profile,
+                  min(duration_view) FILTER (viewed_time < now) AS min_duration_view_profile,
+                  max(duration_view) FILTER (viewed_time < now) AS max_duration_view_profile,
+                  coalesce(100 * count(*) / nullif(max(received_time) - min(received_time), 0), 1)
+                      AS avg_trx_cnt
+           FROM person_times JOIN receipts USING (person)
+           WHERE received_time < now GROUP BY ALL) USING (person, now)
+JOIN ({CLEAN_OFFERS_SQL}) AS offers ON offers.id = offer_id
+JOIN ({CLEAN_CUSTOMERS_SQL}) AS customers ON customers.id = person
+"""
+
+MODEL_TABLE_POINT_IN_TIME_SQL = _without_nulls(
+    f"FROM ({_JOINED_AT_RECEIPT}) WHERE training_label = 1", _JOINED_AT_RECEIPT
+)
+
 FEATURE_VECTORS_SQL = f"""
 SELECT {_KEYS_AND_LABELS},
        [age, avg_trx_cnt, became_member_on, duration, gender_m, max_amount,

@@ -27,12 +27,14 @@ from offerlens.models.evaluation import (
     evaluate_models,
     export_predictions,
     normalized_entropy,
+    roc_auc,
     score_models,
 )
 from offerlens.models.hybrid import HybridModel, LeafEncoding, encode_leaves, fit_hybrid
 from offerlens.models.logistic import Design, PenaltySearch, cross_validate, fit_logistic_cv
 from offerlens.models.trees import TreeFolds, fit_trees
 from offerlens.models.tuning import tune_trees
+from offerlens.operators.joins import stack_named
 from offerlens.plans import experiment, scoring
 from offerlens.plans.experiment import QUICK_BUDGET, Budget
 from offerlens.schemas import RECEIPT_KEY
@@ -187,6 +189,29 @@ def precision_recall(
     return classification_report(score_models(models, data.rows), ["model", "split"])
 
 
+def model_roc_auc(spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET) -> DataFrame:
+    """How well the three models rank viewed above unviewed receipts on each split."""
+    data = _dataset(spark, data_dir)
+    models = experiment.fit_models(data, budget.trees, budget.penalty)
+    return roc_auc(score_models(models, data.rows), ["model", "split"])
+
+
+def compare_feature_timing(
+    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
+) -> DataFrame:
+    """The hybrid with statistics as of each customer's cutoff, and as of each receipt."""
+    campaign = _safe_campaign(spark, data_dir)
+    tables = {"cutoff": campaign.model_table, "receipt": campaign.point_in_time_table}
+
+    def scored(table: DataFrame) -> DataFrame:
+        data = Dataset.from_model_table(table)
+        return _hybrid(data, budget).score(data.rows)
+
+    by_timing = dict(zip(tables, run_together(spark, scored, tables.values())))
+    scores = normalized_entropy(stack_named(by_timing, "as_of"), ["as_of", "split"])
+    return scores.select("as_of", "split", "row_count", "viewed", "ne")
+
+
 def hybrid_calibration(
     spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from offerlens.errors import DataQualityError
 from offerlens.features.campaign import Campaign
 from offerlens.features.labels import holdback_rows
 from offerlens.features.model_table import FeatureMode, Preparation
+from offerlens.features.point_in_time import statistics_at_receipt
 from offerlens.features.statistics import CUSTOMER_STATISTICS, OFFER_STATISTICS
 from offerlens.schemas import RECEIPT_KEY
 from offerlens.sources import tables
@@ -97,6 +98,20 @@ def test_events_after_the_cutoff_change_no_safe_feature(spark, tmp_path, safe_ca
     assert_same_rows(changed.drop("label"), safe_campaign.model_table.drop("label"))
 
 
+def test_point_in_time_statistics(campaign):
+    expected = [
+        ("a", 0, None, None, None, None, None, None),
+        ("a", 24, None, 6, 6, 1.0, 50.0, 1.0),
+        ("a", 48, None, 6, 6, 0.5, 50.0, 200 / 24),
+        ("a", 96, 6, 36, 6, 1.0, 50.0, 6.25),
+        ("b", 0, None, None, None, None, None, None),
+        ("c", 10, None, None, None, None, None, None),
+        ("c", 20, 6, None, None, 0.0, None, 1.0),
+    ]
+    found = statistics_at_receipt(campaign.receipts, campaign.events)
+    assert_same_rows(found.drop("offer_id", "label", "training_label"), expected)
+
+
 def test_a_loaded_preparation_treats_new_receipts_like_test_rows(spark, tmp_path, safe_campaign):
     safe_campaign.preparation.save(str(tmp_path))
     test = holdback_rows(safe_campaign.model_table).drop("label", "training_label")

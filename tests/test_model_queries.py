@@ -121,6 +121,26 @@ def test_leaf_indicators_fit_better_than_leaf_numbers(spark, medium_dir):
     assert ne["onehot"] < ne["index"] < 0.87
 
 
+def test_statistics_as_of_each_receipt_carry_over_to_the_test_rows(spark, medium_dir):
+    ne = {row[:2]: row.ne for row in models.compare_feature_timing(spark, medium_dir).collect()}
+    gap = {as_of: ne[as_of, "test"] - ne[as_of, "validation"] for as_of in ("cutoff", "receipt")}
+    assert ne["receipt", "test"] < min(ne["cutoff", "test"], 0.95)
+    assert gap["receipt"] < gap["cutoff"] / 2
+
+
+def test_all_models_rank_unseen_receipts_better_than_chance(spark, medium_dir):
+    rows = models.model_roc_auc(spark, medium_dir).where("split = 'test'").collect()
+    assert sorted(row.model for row in rows) == ["gbdt", "hybrid", "lr"]
+    assert all(0.66 < row.auc < 0.9 for row in rows)
+
+
+def test_further_trees_lower_the_loss_of_the_fit_rows(spark, medium_dir):
+    rows = models.boosted_learning_curve(spark, medium_dir).collect()
+    assert Counter(row.split for row in rows) == dict.fromkeys((FIT, VALIDATION, TEST), 6)
+    first, *_, last = (row.ne for row in sorted(rows) if row.split == FIT)
+    assert last < first
+
+
 def test_the_view_delay_gives_the_label_away(spark, medium_dir):
     ne = {row[:2]: row.ne for row in models.label_leak_audit(spark, medium_dir).collect()}
     assert ne["safe", "test"] > 0.6

@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from offerlens.models import logistic, newton, trees
+from offerlens.models import evaluation, logistic, newton, trees
 from offerlens.models.dataset import Dataset
 from offerlens.models.evaluation import (
     NormalizedEntropyEvaluator,
@@ -25,7 +25,7 @@ from offerlens.operators.splits import assign_folds
 from offerlens.plans.experiment import fit_models
 from offerlens.schemas import RECEIPT_KEY
 from offerlens.session import report_frame
-from tests.support import assert_same_rows, bag, entropy_ratio, mean_log_loss
+from tests.support import assert_same_rows, bag, entropy_ratio, mean_log_loss, roc_auc
 
 TREES = TreeSettings(trees=4, max_depth=3, learning_rate=0.8, feature_fraction=1.0)
 PENALTY = PenaltySearch(strengths=(1e-4, 1.0), folds=2)
@@ -70,6 +70,19 @@ def test_precision_recall_and_calibration_by_hand(scored):
     assert_same_rows(calibration(scored, bins=2), [(0, 2, 0.3, 0.0, None), (1, 3, 0.8, 2 / 3, 1.2)])
 
 
+def test_the_area_under_the_roc_curve_by_hand(scored):
+    by_kind = evaluation.roc_auc(scored, ["kind"])
+    assert_same_rows(by_kind, [("mixed", 4, 1.0), ("unviewed", 1, None)])
+    assert_same_rows(evaluation.roc_auc(scored), [(5, 4 / 6)])
+
+
+@pytest.mark.parametrize("name", ["lr", "gbdt"], ids=["no ties", "many ties"])
+def test_the_area_under_the_roc_curve_equals_a_count_of_all_pairs(data, models, as_if_large, name):
+    scores = models[name].score(data.test).select("label", "probability")
+    expected = roc_auc(*zip(*scores.collect()))
+    assert evaluation.roc_auc(scores).first().auc == pytest.approx(expected, rel=1e-12)
+
+
 def test_the_evaluator_scores_mllib_models(data):
     vectors = Design(("x1",)).with_vector(data.fit)
     constant = LogisticRegression(featuresCol="vector", maxIter=0).fit(vectors)

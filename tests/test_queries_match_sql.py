@@ -46,6 +46,7 @@ STATED = {
     features.model_table_notebook: features_sql.MODEL_TABLE_NOTEBOOK_SQL,
     features.model_table_script: features_sql.MODEL_TABLE_SCRIPT_SQL,
     features.model_table_safe: features_sql.MODEL_TABLE_SAFE_SQL,
+    features.model_table_point_in_time: features_sql.MODEL_TABLE_POINT_IN_TIME_SQL,
     features.feature_vectors: features_sql.FEATURE_VECTORS_SQL,
     features.featurize_new_receipts: features_sql.FEATURIZE_NEW_RECEIPTS_SQL,
     profiles.preview_events: profiles_sql.PREVIEW_EVENTS_SQL,

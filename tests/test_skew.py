@@ -1,10 +1,7 @@
-from itertools import accumulate
-
 import pytest
 from pyspark.sql import functions as F
 
-from offerlens.operators.skew import BLOCK_WIDTH, KeyGroups, has_few_values, lookup, running_total
-from offerlens.session import report_frame
+from offerlens.operators.skew import BLOCK_WIDTH, KeyGroups, has_few_values, lookup
 from tests.support import bag, physical_plan, session_settings
 
 FACTS = 90_000
@@ -71,11 +68,3 @@ def test_only_a_narrow_range_of_whole_numbers_bounds_a_large_table(spark, as_if_
     assert has_few_values(spark.range(BLOCK_WIDTH), "id")
     assert not has_few_values(spark.range(BLOCK_WIDTH + 1), "id")
     assert not has_few_values(spark.range(9).select(F.col("id").cast("double")), "id")
-
-
-def test_running_totals_carry_across_blocks_and_keep_null_groups(spark):
-    steps = range(1, 30)
-    rows = report_frame(spark, [(g, s) for g in ("a", None) for s in steps], "g string, step int")
-    found = running_total(rows, ["g"], F.floor(F.col("step") / 4), ["step"], F.col("step"))
-    totals = dict(zip(steps, accumulate(steps)))
-    assert bag(found) == bag((g, s, totals[s], sum(steps)) for g in ("a", None) for s in steps)
