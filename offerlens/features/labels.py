@@ -8,6 +8,7 @@ from offerlens.operators.joins import asof_forward, flag_by_cutoff, match_follow
 from offerlens.operators.quantiles import group_quantiles
 from offerlens.operators.skew import KeyGroups, materialize_if_large
 from offerlens.schemas import RECEIPT_KEY, RECEIVED, VIEWED
+from offerlens.sources.scratch import materialize
 
 # The quantile of a customer's receipt times at which their training period ends.
 TRAINING_QUANTILE = 0.75
@@ -94,7 +95,7 @@ def label_and_split(events: DataFrame, quantile: float = TRAINING_QUANTILE) -> D
         return with_cutoff.withColumn("training_label", flag(is_training))
 
     def split_by_join(labels: DataFrame) -> DataFrame:
-        labels = materialize_if_large(labels)
+        labels = materialize(labels)
         return split_receipts(labels, materialize_if_large(customer_cutoffs(labels, quantile)))
 
     return _labels_by_person(events).apply(split_in_place, if_hot=split_by_join).rows()

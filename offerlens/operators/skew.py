@@ -15,6 +15,9 @@ from offerlens.sources.scratch import materialize
 # The most distinct values of an ordered column that one group may bring into one task.
 BLOCK_WIDTH = 65_536
 
+# A table with no more rows than this needs no care about skew.
+MAX_TASK_ROWS = 500_000
+
 # The share of rows that is counted to find hot keys. It shapes the plan and never the result.
 PROBE_FRACTION = 0.01
 
@@ -33,6 +36,11 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether a table is small in rows too. A hot key's rows compress to almost nothing."""
+    return is_small(rows) and rows.count() <= MAX_TASK_ROWS
+
+
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """Save rows that are read again or must be sized. Small ones are cheaper to recompute."""
     return rows if is_small(rows) else materialize(rows)
@@ -45,7 +53,7 @@ def has_few_values(rows: DataFrame, column: str) -> bool:
     of a campaign. A group that is reduced to its distinct values is then small however many
     rows it had.
     """
-    if is_small(rows):
+    if fits_one_task(rows):
         return True
     if not isinstance(rows.schema[column].dataType, IntegralType):
         return False
@@ -77,7 +85,7 @@ class KeyGroups:
         `select` picks the rows and columns that are worth shuffling.
         """
         fingerprint = F.xxhash64(key)
-        hot = [] if is_small(rows) else list(_hot_keys(rows, [key]))
+        hot = [] if fits_one_task(rows) else list(_hot_keys(rows, [key]))
         if not hot:
             return cls(select(rows).repartition(key))
         is_hot = fingerprint.isin(hot) if len(hot) < MAX_HOT_KEYS else F.lit(True)

@@ -30,8 +30,8 @@ def receipt_view_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_view_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels as the pair table implies them: a second, independent way to the same rows."""
-    return labels.labels_from_pairs(receipt_view_pairs(spark, data_dir))
+    """The labels as a plan to build on, without the saving and the check of `label_receipts`."""
+    return labels.label_receipts(_events(spark, data_dir))
 
 
 def customer_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:

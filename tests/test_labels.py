@@ -29,6 +29,12 @@ def test_labels_equal_a_comparison_of_all_pairs(spark, either_size, events):
     assert bag(labels.label_receipts(cleaned(spark, events))) == bag(labels_by_brute_force(events))
 
 
+@given(events=LOGS)
+def test_the_first_view_in_the_pair_table_gives_the_same_labels(spark, either_size, events):
+    pairs = labels.receipt_view_pairs(cleaned(spark, events))
+    assert bag(labels.labels_from_pairs(pairs)) == bag(labels_by_brute_force(events))
+
+
 @pytest.mark.parametrize(
     ("slice_share", "max_hot_keys", "last_time"),
     [(8.0, 1_000, 400_000), (1.0, 1_000, 400_000), (1.0, 1_000, 240), (0.1, 2, 400_000)],

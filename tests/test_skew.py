@@ -1,7 +1,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from offerlens.operators.skew import BLOCK_WIDTH, KeyGroups, has_few_values, lookup
+from offerlens.operators.skew import (
+    BLOCK_WIDTH,
+    MAX_TASK_ROWS,
+    KeyGroups,
+    has_few_values,
+    is_small,
+    lookup,
+)
+from offerlens.sources.scratch import materialize
 from tests.support import bag, physical_plan, session_settings
 
 FACTS = 90_000
@@ -68,3 +76,11 @@ def test_only_a_narrow_range_of_whole_numbers_bounds_a_large_table(spark, as_if_
     assert has_few_values(spark.range(BLOCK_WIDTH), "id")
     assert not has_few_values(spark.range(BLOCK_WIDTH + 1), "id")
     assert not has_few_values(spark.range(9).select(F.col("id").cast("double")), "id")
+
+
+def test_a_table_that_is_small_only_on_disk_is_still_searched_for_hot_keys(spark):
+    key = F.when(F.col("id") % 1_000 == 0, F.col("id")).otherwise(7).alias("key")
+    copies = materialize(spark.range(2 * MAX_TASK_ROWS).select(key))
+    assert is_small(copies)
+    assert not has_few_values(copies, "key")
+    assert KeyGroups.of(copies, "key").ordinary.count() == 1_000
