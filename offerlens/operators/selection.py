@@ -1,10 +1,12 @@
 """Finding columns that tell a model nothing new: constant ones and highly correlated ones."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -31,27 +33,27 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str] = ()) -> DataFram
     is read once, and each task shuffles a single summary per pair of columns.
     """
     names = sorted(choose_columns(rows, NumericType, columns))
-    cells = rows.select(F.array(*names).cast("array<double>").alias("cells"))
-    later_cells = F.slice("cells", F.col("first") + 2, len(names))
-    complete = (
-        cells.select("cells", F.posexplode("cells").alias("first", "x"))
-        .select("first", "x", F.posexplode(later_cells).alias("gap", "y"))
-        .dropna()
-    )
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    measured = complete.groupBy("first", "gap").agg(
-        F.count("*").alias("pair_count"), F.when(varies, finite(pearson)).alias("r")
-    )
+    parts = _pair_moments(rows.select(*[F.col(name).cast("double") for name in names]))
+    # Measured from the least of them, the means of a constant column are exactly zero.
+    offsets = {axis: F.col(axis) - F.min(axis).over(Window.partitionBy("pair")) for axis in "xy"}
+
+    def scatter(a: str, b: str) -> Column:
+        sum_a, sum_b = (F.sum(F.col("n") * F.col(axis)) for axis in (a, b))
+        products = F.sum(F.col(a + b) + F.col("n") * F.col(a) * F.col(b))
+        return products - sum_a * sum_b / F.sum("n")
+
+    pearson = F.try_divide(scatter("x", "y"), F.sqrt(scatter("x", "x")) * F.sqrt(scatter("y", "y")))
+    per_pair = parts.withColumns(offsets).groupBy("pair")
+    measured = per_pair.agg(F.sum("n").alias("pair_count"), finite(pearson).alias("r"))
 
     pairs = report_frame(
         rows.sparkSession,
-        [(i, j - i - 1, a, b) for (i, a), (j, b) in combinations(enumerate(names), 2)],
-        "first int, gap int, column_a string, column_b string",
+        [(number, *pair) for number, pair in enumerate(combinations(names, 2))],
+        "pair bigint, column_a string, column_b string",
     )
     r = F.col("r")
     tidy = F.when(F.abs(r) < NOISE_LEVEL, 0.0).when(F.abs(r) > 1, F.signum(r)).otherwise(r)
-    return pairs.join(measured, ["first", "gap"], "left").select(
+    return pairs.join(measured, "pair", "left").select(
         "column_a",
         "column_b",
         F.zeroifnull("pair_count").alias("pair_count"),
@@ -59,6 +61,40 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str] = ()) -> DataFram
     )
 
 
+def _pair_moments(numbers: DataFrame) -> DataFrame:
+    """Per partition and `pair` of columns: its `n` complete rows, their means and their scatter.
+
+    NumPy does this several times faster than an aggregate over one exploded row per pair.
+    """
+    pairs = list(combinations(range(len(numbers.columns)), 2))
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Sums are taken around a pair's first point, so that large values do not cancel out.
+        origins, sums = {}, np.zeros((len(pairs), 6))
+        for batch in batches:
+            values = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            present = ~np.isnan(values)
+            for pair, (a, b) in enumerate(pairs):
+                complete = present[a] & present[b]
+                x, y = values[a][complete], values[b][complete]
+                if len(x):
+                    origin_x, origin_y = origins.setdefault(pair, (x[0], y[0]))
+                    x, y = x - origin_x, y - origin_y
+                    sums[pair] += len(x), x.sum(), y.sum(), x @ x, x @ y, y @ y
+
+        summaries = []
+        for pair, (origin_x, origin_y) in origins.items():
+            n, x, y, xx, xy, yy = sums[pair]
+            means = {"x": origin_x + x / n, "y": origin_y + y / n}
+            scatter = {"xx": xx - x * x / n, "xy": xy - x * y / n, "yy": yy - y * y / n}
+            summaries.append({"pair": pair, "n": int(n), **means, **scatter})
+        if summaries:
+            yield pa.RecordBatch.from_pylist(summaries)
+
+    ddl = "pair bigint, n bigint, x double, y double, xx double, xy double, yy double"
+    return numbers.mapInArrow(summarize, ddl)
+
+
 def drop_constant(rows: DataFrame, exclude: Sequence[str] = ()) -> Selection:
     """Drop the columns with at most one distinct non-null value."""
     summary = summarize_columns(

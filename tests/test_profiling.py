@@ -2,7 +2,9 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date
+from statistics import correlation
 
+import pytest
 from pyspark.sql import functions as F
 
 from offerlens.operators import encoding, imputation, profiling, selection
@@ -49,6 +51,21 @@ def test_each_pair_is_correlated_over_its_own_complete_rows(spark):
     assert_same_rows(selection.correlation_matrix(rows), expected)
 
 
+def test_correlations_stay_exact_far_from_zero_and_across_partitions(spark):
+    steps = spark.range(0, 30_000, 1, 3)
+    rows = steps.select(
+        (F.col("id") % 7 + 1e9).alias("far"),
+        (F.col("id") % 7 + F.col("id") % 2).alias("near"),
+        F.floor(F.col("id") / 10_000).alias("partition"),
+        F.lit(0.1).alias("same"),
+    )
+    found = {row[:2]: row.correlation for row in selection.correlation_matrix(rows).collect()}
+    values = dict(zip(rows.columns, zip(*rows.collect())))
+    for (a, b), r in found.items():
+        expected = None if b == "same" else correlation(values[a], values[b])
+        assert r == pytest.approx(expected, abs=1e-7)
+
+
 def test_a_dropped_column_causes_no_further_drop(spark):
     ends = spark.range(500).select(F.randn(1).alias("left"), F.randn(99).alias("right"))
     rows = ends.withColumn("middle", -F.col("left") - F.col("right"))
