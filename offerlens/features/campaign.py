@@ -8,7 +8,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.features import cleaning, statistics
+from offerlens.features import statistics
+from offerlens.features.inputs import DataFolder, Inputs
 from offerlens.features.labels import (
     TRAINING_QUANTILE,
     as_known_at_cutoff,
@@ -27,7 +28,6 @@ from offerlens.features.point_in_time import point_in_time_table
 from offerlens.operators import checks
 from offerlens.operators.joins import stack
 from offerlens.session import run_each
-from offerlens.sources import tables
 from offerlens.sources.scratch import materialize, scratch_folder
 from offerlens.sources.warehouse import Warehouse
 
@@ -56,9 +56,7 @@ class Campaign:
     sets `stepwise`: the labels and the cutoffs are then saved first, and the split reads them.
     """
 
-    offers: DataFrame
-    customers: DataFrame
-    events: DataFrame
+    inputs: Inputs
     warehouse: Warehouse
     mode: FeatureMode = FeatureMode.NOTEBOOK
     quantile: float = TRAINING_QUANTILE
@@ -74,14 +72,23 @@ class Campaign:
         stepwise: bool = False,
     ) -> Self:
         """Clean a data folder's raw tables. Stages go to `output`, or else to scratch space."""
-        return cls(
-            cleaning.clean_offers(tables.read_table(spark, data_dir, tables.OFFERS)),
-            cleaning.clean_customers(tables.read_table(spark, data_dir, tables.CUSTOMERS)),
-            cleaning.clean_events(tables.read_table(spark, data_dir, tables.EVENTS)),
-            Warehouse(spark, output or scratch_folder(spark)),
-            mode,
-            stepwise=stepwise,
-        )
+        warehouse = Warehouse(spark, output or scratch_folder(spark))
+        return cls(DataFolder(spark, data_dir), warehouse, mode, stepwise=stepwise)
+
+    @property
+    def offers(self) -> DataFrame:
+        """The cleaned offer catalogue."""
+        return self.inputs.offers
+
+    @property
+    def customers(self) -> DataFrame:
+        """The cleaned customer profiles."""
+        return self.inputs.customers
+
+    @property
+    def events(self) -> DataFrame:
+        """The cleaned event log."""
+        return self.inputs.events
 
     @cached_property
     def labels(self) -> DataFrame:

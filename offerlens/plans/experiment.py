@@ -15,7 +15,7 @@ from offerlens.models.logistic import Design, LogisticModel, PenaltySearch, fit_
 from offerlens.models.serving import ViewPredictor
 from offerlens.models.trees import BoostedTrees, TreeSettings, fit_trees
 from offerlens.models.tuning import TreeSearch, tune_trees
-from offerlens.plans.cleaning import CLEANED_DATASETS, RawFiles, load_raw_files
+from offerlens.plans.cleaning import CLEANED_DATASETS, CleanedTables, RawFiles, load_raw_files
 from offerlens.session import run_each, run_together
 from offerlens.sources.warehouse import Warehouse
 
@@ -100,7 +100,7 @@ def run_experiment(
     warehouse = Warehouse(spark, f"{output}/tables")
     cleaned = load_raw_files(spark, files, f"{output}/quarantine", strict).with_unique_ids(strict)
     saved = warehouse.save_all(dict(zip(CLEANED_DATASETS, cleaned)))
-    campaign = Campaign(*saved, warehouse, mode, stepwise=True)
+    campaign = Campaign(CleanedTables(*saved), warehouse, mode, stepwise=True)
     campaign.publish(strict)
     data = Dataset.from_model_table(warehouse.save(campaign.model_table, MODEL_TABLE), stratify)
 

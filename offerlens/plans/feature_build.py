@@ -29,9 +29,9 @@ FEATURE_TABLES = (
 def build_feature_tables(cleaned_dir: str, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Save the label, cutoff, split, offer and customer tables, and return their control totals."""
     spark = warehouse.spark
-    offers, customers, events = read_cleaned_files(spark, cleaned_dir).with_unique_ids(strict)
-    events = warehouse.save(events, names.EVENTS_TABLE)
-    campaign = Campaign(offers, customers, events, warehouse, stepwise=True)
+    cleaned = read_cleaned_files(spark, cleaned_dir).with_unique_ids(strict)
+    events = warehouse.save(cleaned.events, names.EVENTS_TABLE)
+    campaign = Campaign(cleaned._replace(events=events), warehouse, stepwise=True)
     run_each(
         spark,
         lambda: warehouse.save(receipt_view_pairs(events), names.PAIRS_TABLE),

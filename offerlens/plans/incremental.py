@@ -11,6 +11,7 @@ from offerlens.features import labels, statistics
 from offerlens.operators.joins import stack
 from offerlens.operators.skew import lookup, materialize_if_large
 from offerlens.schemas import CLEAN_CUSTOMERS, RECEIPT_KEY, RECEIVED, VIEWED
+from offerlens.session import run_each
 from offerlens.sources.keyed_table import KeyedTable
 from offerlens.sources.scratch import materialize, scratch_scope
 
@@ -37,7 +38,7 @@ class LabelTable:
 
     def exists(self) -> bool:
         """Whether the table has been saved."""
-        return self._labels.exists()
+        return self._labels.exists() and self._views.exists()
 
     def read(self) -> DataFrame:
         """The current labels. `changed_in` is the last batch that inserted or changed a row."""
@@ -46,9 +47,12 @@ class LabelTable:
     @scratch_scope()
     def create(self, events: DataFrame) -> None:
         """Start the table from a cleaned history."""
-        self._views.create(_distinct_views(events))
-        never_changed = F.lit(None).cast("int")
-        self._labels.create(labels.label_receipts(events).withColumn("changed_in", never_changed))
+        never_changed = {"changed_in": F.lit(None).cast("int")}
+        run_each(
+            events.sparkSession,
+            lambda: self._views.create(_distinct_views(events)),
+            lambda: self._labels.create(labels.label_receipts(events).withColumns(never_changed)),
+        )
 
     @scratch_scope()
     def merge(self, events: DataFrame, batch: int) -> None:
@@ -57,17 +61,14 @@ class LabelTable:
             return
         contacts = events.where(labels.is_receipt() | labels.is_view()).select("event", *_VIEW_KEY)
         arrived = materialize_if_large(contacts)
-        if self.exists():
-            stored = materialize(self._stored_beside(arrived))
-            relabelled = labels.label_receipts(stack([stored.select(*arrived.columns), arrived]))
-            # Delays only shrink, so a state that was ever stored is not a new one.
-            known = stored.where(labels.is_receipt()).select(*_VIEW_KEY, "duration_view", "label")
-            changes = relabelled.subtract(known)
-        else:
-            changes = labels.label_receipts(arrived)
 
+        def keep_views() -> None:
+            # Those of a stopped attempt are being read beside this, so they are not rewritten.
+            if batch not in self._views.batches():
+                self._views.upsert(_distinct_views(arrived), batch)
+
+        changes, _ = run_each(events.sparkSession, lambda: self._changes(arrived), keep_views)
         # The labels go last: finishing them is what marks the batch as done.
-        self._views.upsert(_distinct_views(arrived), batch)
         self._labels.upsert(changes.withColumn("changed_in", F.lit(batch)), batch)
 
     def merge_deliveries(self, events: DataFrame) -> None:
@@ -75,6 +76,16 @@ class LabelTable:
         for (delivery,) in sorted(events.select("delivery").distinct().collect()):
             self.merge(events.where(F.col("delivery") == delivery), delivery)
 
+    def _changes(self, arrived: DataFrame) -> DataFrame:
+        """The labels that the arrived receipts and views insert or alter."""
+        if not self._labels.exists():
+            return labels.label_receipts(arrived)
+        stored = materialize(self._stored_beside(arrived))
+        relabelled = labels.label_receipts(stack([stored.select(*arrived.columns), arrived]))
+        # Delays only shrink, so a state that was ever stored is not a new one.
+        known = stored.where(labels.is_receipt()).select(*_VIEW_KEY, "duration_view", "label")
+        return relabelled.subtract(known)
+
     def _stored_beside(self, arrived: DataFrame) -> DataFrame:
         """The stored receipts and views that share person and offer with an arrived event."""
         receipts = self._labels.written_rows().withColumnRenamed("received_time", "time")

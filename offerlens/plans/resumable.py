@@ -4,6 +4,7 @@ import hashlib
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from offerlens import __version__
 from offerlens.features import cleaning, labels, statistics
 from offerlens.features.model_table import Dimensions, FeatureMode, Preparation
 from offerlens.operators.skew import materialize_if_large
-from offerlens.session import report_frame
+from offerlens.session import report_frame, run_together
 from offerlens.sources import files, tables
 from offerlens.sources.scratch import materialize
 from offerlens.sources.warehouse import Warehouse
@@ -84,7 +85,8 @@ def run_stages(stages: list[Stage], data_dir: str, warehouse: Warehouse) -> Iter
     spark = warehouse.spark
     raw = {name for stage in stages for name in stage.inputs} - {stage.name for stage in stages}
     frames = {name: tables.read_table(spark, data_dir, name) for name in raw}
-    origins = {name: files.listing_digest(spark, tables.table_path(data_dir, name)) for name in raw}
+    paths = [tables.table_path(data_dir, name) for name in frames]
+    origins = dict(zip(frames, run_together(spark, partial(files.listing_digest, spark), paths)))
 
     for stage in stages:
         recipe = [__version__, stage.name, stage.settings, [origins[n] for n in stage.inputs]]

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.features import cleaning
+from offerlens.features.inputs import DataFolder
 from offerlens.operators.joins import stack_named
 from offerlens.schemas import CLEAN_EVENTS
 from offerlens.sources.csv_files import read_csv, write_csv
 from offerlens.sources.json_lines import rejected_lines
 from offerlens.sources.scratch import output_folder
-from offerlens.sources.tables import CUSTOMERS, EVENTS, LINE_RECORDS, OFFERS, read_table
+from offerlens.sources.tables import CUSTOMERS, EVENTS, LINE_RECORDS, read_table
 from offerlens.sources.warehouse import Warehouse
 
 
 def clean_offers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The offer catalogue with channel flags, saved as `portfolio_clean`."""
-    offers = cleaning.clean_offers(read_table(spark, data_dir, OFFERS))
+    offers = DataFolder(spark, data_dir).offers
     return Warehouse(spark, output_folder(spark, output)).save(offers, "portfolio_clean")
 
 
@@ -30,7 +31,7 @@ def clean_customers(
 
 def clean_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The event log with offer id and amount as columns, saved as `transcript_clean`."""
-    events = cleaning.clean_events(read_table(spark, data_dir, EVENTS))
+    events = DataFolder(spark, data_dir).events
     return Warehouse(spark, output_folder(spark, output)).save(events, "transcript_clean")
 
 
@@ -39,7 +40,7 @@ def events_csv_roundtrip(
 ) -> DataFrame:
     """The cleaned event log as a later stage sees it after a handover as CSV."""
     path = f"{output_folder(spark, output)}/transcript_clean"
-    write_csv(cleaning.clean_events(read_table(spark, data_dir, EVENTS)), path)
+    write_csv(DataFolder(spark, data_dir).events, path)
     return read_csv(spark, path, CLEAN_EVENTS)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.features.campaign import Campaign
-from offerlens.features.cleaning import clean_events
+from offerlens.features.inputs import DataFolder
 from offerlens.features.labels import logged_receipts, training_rows
 from offerlens.features.model_table import (
     DUMMY_LEVELS,
@@ -23,7 +23,6 @@ from offerlens.plans import feature_build
 from offerlens.plans.incremental import CustomerFeatureTable
 from offerlens.schemas import RECEIPT_KEY
 from offerlens.sources.scratch import materialize, output_folder
-from offerlens.sources.tables import DELIVERIES, read_table
 
 
 def offer_features(
@@ -62,12 +61,11 @@ def refresh_customer_features(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The saved customer features after recomputing the customers that deliveries touch."""
-    campaign = Campaign.from_tables(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     table = CustomerFeatureTable(spark, output_folder(spark, output))
     if not table.exists():
-        table.create(campaign.customers, campaign.events)
-    arrived = clean_events(read_table(spark, data_dir, DELIVERIES))
-    table.refresh(campaign.customers, campaign.events, arrived)
+        table.create(data.customers, data.events)
+    table.refresh(data.customers, data.events, data.deliveries)
     return table.read()
 
 
@@ -141,5 +139,5 @@ def featurize_new_receipts(
     """Delivered receipts with the features of a preparation that was saved from the history."""
     path = f"{output_folder(spark, output)}/preparation"
     Campaign.from_tables(spark, data_dir, FeatureMode.SAFE).preparation.save(path)
-    delivered = logged_receipts(clean_events(read_table(spark, data_dir, DELIVERIES)))
+    delivered = logged_receipts(DataFolder(spark, data_dir).deliveries)
     return Preparation.load(spark, path).featurize(materialize(delivered.distinct()))

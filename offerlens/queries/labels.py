@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.features import labels
 from offerlens.features.campaign import Campaign
-from offerlens.features.cleaning import clean_events
+from offerlens.features.inputs import DataFolder
 from offerlens.operators import splits
 from offerlens.operators.checks import enforce
 from offerlens.operators.joins import history_until, stack
@@ -12,7 +12,6 @@ from offerlens.operators.skew import materialize_if_large
 from offerlens.plans.incremental import LabelTable
 from offerlens.schemas import RECEIPT_KEY
 from offerlens.sources.scratch import materialize, output_folder
-from offerlens.sources.tables import DELIVERIES, EVENTS, read_table
 
 
 def label_receipts(
@@ -26,12 +25,12 @@ def label_receipts(
 
 def receipt_view_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every receipt with all the views of its offer that follow it."""
-    return labels.receipt_view_pairs(_events(spark, data_dir))
+    return labels.receipt_view_pairs(DataFolder(spark, data_dir).events)
 
 
 def first_view_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels as a plan to build on, without the saving and the check of `label_receipts`."""
-    return labels.label_receipts(_events(spark, data_dir))
+    return labels.label_receipts(DataFolder(spark, data_dir).events)
 
 
 def customer_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def split_receipts(
 def events_until_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned log as far as it was known at each person's cutoff."""
     cutoffs = materialize_if_large(customer_cutoffs(spark, data_dir))
-    return history_until(_events(spark, data_dir), cutoffs, "person", "time")
+    return history_until(DataFolder(spark, data_dir).events, cutoffs, "person", "time")
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,19 +82,15 @@ def upsert_receipt_labels(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The saved labels after all deliveries. Run again, it merges only what is unfinished."""
-    table = LabelTable(spark, output_folder(spark, output))
+    data, table = DataFolder(spark, data_dir), LabelTable(spark, output_folder(spark, output))
     if not table.exists():
-        table.create(_events(spark, data_dir))
-    table.merge_deliveries(clean_events(read_table(spark, data_dir, DELIVERIES)))
+        table.create(data.events)
+    table.merge_deliveries(data.deliveries)
     return table.read()
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_events(read_table(spark, data_dir, EVENTS))
-
-
 def _receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labels.label_and_split(_events(spark, data_dir))
+    return labels.label_and_split(DataFolder(spark, data_dir).events)
 
 
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.features.campaign import MODEL_TABLE, Campaign
-from offerlens.features.cleaning import clean_events
+from offerlens.features.inputs import DataFolder
 from offerlens.features.labels import training_rows
 from offerlens.features.model_table import (
     LEAKING_FEATURE,
@@ -41,7 +41,6 @@ from offerlens.schemas import RECEIPT_KEY
 from offerlens.session import report_frame, run_together
 from offerlens.sources.csv_files import write_csv
 from offerlens.sources.scratch import output_folder
-from offerlens.sources.tables import DELIVERIES, read_table
 from offerlens.sources.warehouse import Warehouse
 
 
@@ -250,7 +249,7 @@ def score_new_receipts(
     folder = output_folder(spark, output)
     predictor = scoring.fit_hybrid_predictor(_safe_campaign(spark, data_dir), budget)
     predictor.save(spark, f"{folder}/predictor")
-    delivered = clean_events(read_table(spark, data_dir, DELIVERIES))
+    delivered = DataFolder(spark, data_dir).deliveries
     return scoring.score_events(delivered, f"{folder}/predictor", f"{folder}/predictions/delivered")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlens.features import cleaning, statistics
 from offerlens.features.campaign import Campaign
+from offerlens.features.inputs import DataFolder
 from offerlens.features.statistics import CUSTOMER_STATISTICS, OFFER_STATISTICS
 from offerlens.functions.cleaning import null_above
 from offerlens.operators import profiling, selection
@@ -27,14 +28,14 @@ PREFERRED_FEATURES = {
 
 def preview_events(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The first rows of the cleaned event log, in a stable order."""
-    events = cleaning.clean_events(read_table(spark, data_dir, EVENTS))
+    events = DataFolder(spark, data_dir).events
     return profiling.preview(events, ["time", "person", "event", "offer_id", "amount"], count)
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each value of the inputs' categorical columns occurs."""
     customers = read_table(spark, data_dir, CUSTOMERS).withColumn("raw_gender", F.col("gender"))
-    events = cleaning.clean_events(read_table(spark, data_dir, EVENTS))
+    events = DataFolder(spark, data_dir).events
     return stack(
         [
             profiling.value_counts(read_table(spark, data_dir, OFFERS), ["offer_type"]),
@@ -46,7 +47,7 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the inputs' numbers and dates, before and after outliers are removed."""
-    offers = cleaning.clean_offers(read_table(spark, data_dir, OFFERS))
+    offers = DataFolder(spark, data_dir).offers
     customers = read_table(spark, data_dir, CUSTOMERS).withColumn("raw_age", F.col("age"))
     events = cleaning.flatten_events(read_table(spark, data_dir, EVENTS)).withColumns(
         {"raw_amount": F.col("amount"), "amount": null_above(F.col("amount"), cleaning.MAX_AMOUNT)}

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.features import reports
 from offerlens.features.campaign import Campaign
-from offerlens.features.cleaning import clean_events
+from offerlens.features.inputs import DataFolder
 from offerlens.features.labels import label_and_split, label_receipts
 from offerlens.operators.checks import enforce
 from offerlens.sources.scratch import output_folder
-from offerlens.sources.tables import EVENTS, OFFERS, read_table
+from offerlens.sources.tables import OFFERS, read_table
 from offerlens.sources.warehouse import Warehouse
 
 # Receipts are summed per person first, so a busy account brings few rows to the customer join.
@@ -49,8 +49,8 @@ def orphan_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per offer, the positive labels that rest on a shared, an expired or a future view."""
-    campaign = Campaign.from_tables(spark, data_dir)
-    return reports.attribution_audit(label_and_split(campaign.events), campaign.offers)
+    data = DataFolder(spark, data_dir)
+    return reports.attribution_audit(label_and_split(data.events), data.offers)
 
 
 def view_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,26 +60,25 @@ def view_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_view_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, how often and how quickly its offers are viewed."""
-    labels = label_receipts(clean_events(read_table(spark, data_dir, EVENTS)))
+    labels = label_receipts(DataFolder(spark, data_dir).events)
     return reports.channel_view_rates(labels, read_table(spark, data_dir, OFFERS))
 
 
 def approx_offer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per offer, about how many different persons received and viewed it."""
-    return reports.offer_reach(clean_events(read_table(spark, data_dir, EVENTS)))
+    return reports.offer_reach(DataFolder(spark, data_dir).events)
 
 
 def query_saved_tables(
     spark: SparkSession, data_dir: str, output: str | None = None, sql: str = VIEW_RATES_BY_SEGMENT
 ) -> DataFrame:
     """Save cleaned offers, cleaned customers and split receipts, and answer SQL over them."""
-    campaign = Campaign.from_tables(spark, data_dir)
-    warehouse = Warehouse(spark, output_folder(spark, output))
+    data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_folder(spark, output))
     warehouse.save_all(
         {
-            "clean_offers": campaign.offers,
-            "clean_customers": campaign.customers,
-            "split_receipts": label_and_split(campaign.events),
+            "clean_offers": data.offers,
+            "clean_customers": data.customers,
+            "split_receipts": label_and_split(data.events),
         }
     )
     return warehouse.sql(sql)

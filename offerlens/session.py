@@ -3,6 +3,7 @@
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -60,7 +61,10 @@ def run_together(
     """Submit one independent Spark job per item, so that they share the cluster's idle cores."""
     with ThreadPoolExecutor(parallelism) as pool:
         # Wrapping once per item gives every thread its own copy of the caller's job properties.
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in running]
 
 

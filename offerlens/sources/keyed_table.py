@@ -62,20 +62,23 @@ class KeyedTable:
         Only the changes are sorted. While they are small, the bulk of the table is not shuffled.
         """
         parts = self._live_parts()
-        oldest = self._scan(parts[:1]).select(*self.columns)
+        oldest = self._scan(parts[:1])
         if len(parts) < 2:
             return oldest
-        changes = self._scan(parts[1:])
+        later = [
+            self._scan([part]).withColumn("_batch", F.lit(_batch_of(part))) for part in parts[1:]
+        ]
+        changes = reduce(DataFrame.union, later)
         same_key = [oldest[key].eqNullSafe(changes[key]) for key in self.keys]
         unchanged = oldest.join(changes, same_key, "left_anti")
-        if len(parts) > 2:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_part")))
+        if len(later) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
             changes = changes.withColumn("_age", age).where("_age = 1")
         return unchanged.union(changes.select(*self.columns))
 
     def written_rows(self) -> DataFrame:
         """The current rows together with some that they replaced. This needs no shuffle."""
-        return self._scan(self._live_parts()).select(*self.columns)
+        return self._scan(self._live_parts())
 
     def _write(self, rows: DataFrame, part: str) -> None:
         replace_output(rows.select(*self.columns), f"{self.path}/{part}")
@@ -83,12 +86,7 @@ class KeyedTable:
     def _scan(self, parts: list[str]) -> DataFrame:
         if not parts:
             return report_frame(self.spark, [], self.ddl)
-        reader = self.spark.read.schema(self.ddl)
-        scans = [
-            reader.parquet(f"{self.path}/{part}").withColumn("_part", F.lit(place))
-            for place, part in enumerate(parts)
-        ]
-        return reduce(DataFrame.union, scans)
+        return self.spark.read.schema(self.ddl).parquet(*[f"{self.path}/{part}" for part in parts])
 
     def _parts(self) -> list[str]:
         folders = finished_folders(self.spark, self.path)

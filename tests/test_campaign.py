@@ -1,6 +1,7 @@
 """A campaign that is small enough to work out by hand."""
 
 import math
+import shutil
 
 import pytest
 
@@ -61,6 +62,13 @@ def test_labels_and_split(campaign):
     assert_same_rows(campaign.receipts, expected)
 
 
+def test_splitting_needs_no_table_but_the_log(spark, tmp_path, campaign):
+    shutil.copy(tables.table_path(campaign.inputs.path, tables.EVENTS), tmp_path)
+    stepwise = Campaign.from_tables(spark, str(tmp_path), stepwise=True)
+    assert_same_rows(stepwise.receipts, campaign.receipts)
+    assert_same_rows(stepwise.cutoffs, campaign.cutoffs)
+
+
 def test_offer_statistics(campaign):
     expected = [("o1", 1.0, 3.0, 0, 6), ("o2", 2 / 3, 24.0, 12, 36)]
     assert_same_rows(campaign.offer_features.select("id", *OFFER_STATISTICS), expected)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerlens.session import report_frame
+from offerlens.session import report_frame, run_together
 from offerlens.sources.csv_files import read_csv, write_csv
 from offerlens.sources.files import exists
 from offerlens.sources.keyed_table import KeyedTable
@@ -86,6 +86,14 @@ def test_a_scope_removes_only_the_scratch_that_it_made(spark):
     assert earlier.count() == materialize(earlier).count() == 3
 
 
+def test_a_scope_also_covers_jobs_that_run_side_by_side(spark):
+    with scratch_scope():
+        copies = run_together(spark, materialize, [spark.range(0, 3, 1, 1)] * 2)
+        files = [file for copy in copies for file in copy.inputFiles()]
+    assert len(files) == 2
+    assert not any(exists(spark, file) for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
