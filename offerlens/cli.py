@@ -125,6 +125,11 @@ def _query_options(args: Arguments) -> dict:
     return {name: value for name, value in options.items() if value}
 
 
+def _query_catalogue() -> str:
+    entries = [f"  {name}\n    {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items()]
+    return "\n".join(["queries:", *entries])
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("offerlens", description="Predict which offers get viewed.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -158,7 +163,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, with a batch at this interval: '1 minute'")
     command(_sql, "tables").add_argument("text")
     query = command(_query, "data", checked=True)
-    query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(sorted(QUERIES)))
+    query.formatter_class, query.epilog = argparse.RawDescriptionHelpFormatter, _query_catalogue()
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     query.add_argument("--output", help="folder for the tables and files that the query saves")
     query.add_argument("--budget", choices=BUDGETS)
     return parser

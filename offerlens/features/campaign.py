@@ -24,7 +24,7 @@ from offerlens.features.labels import (
     training_rows,
 )
 from offerlens.features.model_table import Dimensions, FeatureMode, Preparation
-from offerlens.features.point_in_time import point_in_time_table
+from offerlens.features.point_in_time import join_at_receipt, whole_history
 from offerlens.operators import checks
 from offerlens.operators.joins import stack
 from offerlens.session import run_each
@@ -121,14 +121,14 @@ class Campaign:
     @cached_property
     def offer_features(self) -> DataFrame:
         """Every offer with its training statistics."""
-        features = statistics.offer_features(self.offers, self._observed_training())
+        features = statistics.offer_features(self.offers, self._observed_receipts())
         return self.warehouse.save(features, OFFER_FEATURES_TABLE)
 
     @cached_property
     def customer_features(self) -> DataFrame:
         """Every customer with their training statistics."""
-        training = self._observed_training()
-        features = statistics.customer_features(self.customers, training, self.events)
+        observed = self._observed_receipts()
+        features = statistics.customer_features(self.customers, observed, self.events)
         return self.warehouse.save(features, CUSTOMER_FEATURES_TABLE)
 
     @cached_property
@@ -144,6 +144,8 @@ class Campaign:
     @cached_property
     def joined(self) -> DataFrame:
         """The receipts of known offers and customers with their features, before filling."""
+        if self.mode == FeatureMode.POINT_IN_TIME:
+            return materialize(join_at_receipt(self.receipts, self.inputs))
         return materialize(self.dimensions.join_labelled(self.receipts))
 
     @cached_property
@@ -156,11 +158,6 @@ class Campaign:
         """The joined receipts with filled, numeric features."""
         return self.preparation.model_table(self.joined)
 
-    @cached_property
-    def point_in_time_table(self) -> DataFrame:
-        """A model table whose statistics are those that were known when each receipt arrived."""
-        return point_in_time_table(self.receipts, self.offers, self.customers, self.events)
-
     def save_sides(self) -> None:
         """Save the training and the test receipts as tables of their own."""
         sides = {TRAINING_TABLE: self.training, TEST_TABLE: holdback_rows(self.receipts)}
@@ -220,7 +217,10 @@ class Campaign:
         """Run stages side by side, once the receipts that they all read have been saved."""
         return run_each(self.receipts.sparkSession, *stages)
 
-    def _observed_training(self) -> DataFrame:
+    def _observed_receipts(self) -> DataFrame:
+        """The receipts that the offer and customer tables summarize."""
+        if self.mode == FeatureMode.POINT_IN_TIME:
+            return whole_history(self.receipts)
         if self.mode == FeatureMode.SAFE:
             return as_known_at_cutoff(self.training)
         return self.training

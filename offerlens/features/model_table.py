@@ -49,11 +49,20 @@ class FeatureMode(StrEnum):
 
     SAFE is NOTEBOOK for honest testing. It leaves out the receipt's own delay, ignores views
     after the cutoffs, and learns fill values from training rows alone.
+
+    POINT_IN_TIME is SAFE with each receipt's statistics taken from the hours before it, so that
+    its own outcome is in none of them. New receipts get the statistics of the whole history.
     """
 
     NOTEBOOK = "notebook"
     SCRIPT = "script"
     SAFE = "safe"
+    POINT_IN_TIME = "point-in-time"
+
+    @property
+    def can_predict(self) -> bool:
+        """Whether all features are known before a receipt is viewed."""
+        return self in (FeatureMode.SAFE, FeatureMode.POINT_IN_TIME)
 
 
 def log_customer_features(customer_features: DataFrame) -> DataFrame:
@@ -122,7 +131,7 @@ class Preparation:
     def fit(cls, dimensions: Dimensions, joined: DataFrame, mode: FeatureMode) -> Self:
         """Learn the fill values and the earliest membership day from joined receipts."""
         basis, columns = joined, list(NULLABLE_FEATURES)
-        if mode == FeatureMode.SAFE:
+        if mode.can_predict:
             basis = training_rows(joined)
             columns.remove(LEAKING_FEATURE)
 
@@ -142,14 +151,14 @@ class Preparation:
         days = F.unix_date("became_member_on") - F.lit(self.origin_day).cast("int")
         filled = fill_missing(joined, self.fill_values).withColumn("became_member_on", days)
         encoded = one_hot(filled, DUMMY_LEVELS)
-        if self.mode == FeatureMode.SAFE:
+        if self.mode.can_predict:
             return encoded.fillna(0, list(self.fill_values.keys() - DUMMY_LEVELS.keys()))
         return encoded
 
     def model_table(self, joined: DataFrame) -> DataFrame:
         """Keys, labels and the mode's numeric features of joined, labelled receipts."""
         encoded = self.encode(joined)
-        return encoded.drop(LEAKING_FEATURE) if self.mode == FeatureMode.SAFE else encoded
+        return encoded.drop(LEAKING_FEATURE) if self.mode.can_predict else encoded
 
     def featurize(self, receipts: DataFrame) -> DataFrame:
         """Give new receipts the features that a test receipt would have, learning nothing."""

@@ -1,14 +1,17 @@
-"""A model table in which every receipt sees only what happened before it.
+"""Features for which every receipt sees only what happened before it.
 
-In the other model tables, a customer's statistics cover their whole training period, so a
+In the other feature modes, a customer's statistics cover their whole training period, so a
 training receipt's own outcome is part of its view rate. Models then trust that rate too much,
 and do far worse on test rows than on validation rows. Here the same statistics are taken as they
 stood when each receipt arrived, so that training rows look like the rows that are scored later.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.features.inputs import Inputs
 from offerlens.features.labels import view_time
 from offerlens.features.model_table import (
     CUSTOMER_ATTRIBUTES,
@@ -17,15 +20,12 @@ from offerlens.features.model_table import (
     OFFER_ATTRIBUTES,
     OFFER_COLUMNS,
     Dimensions,
-    FeatureMode,
-    Preparation,
 )
 from offerlens.functions.aggregates import RATE_SCALE
 from offerlens.functions.numeric import safe_ratio
 from offerlens.operators.encoding import log1p_columns
 from offerlens.operators.running import summarize_before
 from offerlens.operators.skew import materialize_if_large
-from offerlens.sources.scratch import materialize
 
 _TIME = "received_time"
 
@@ -81,15 +81,17 @@ def statistics_at_receipt(receipts: DataFrame, events: DataFrame) -> DataFrame:
     return of_both.withColumns(rates).select(*columns)
 
 
-def point_in_time_table(
-    receipts: DataFrame, offers: DataFrame, customers: DataFrame, events: DataFrame
-) -> DataFrame:
-    """The rows and columns of the safe model table, with statistics as of each receipt."""
+def join_at_receipt(receipts: DataFrame, inputs: Inputs) -> DataFrame:
+    """Split receipts of known offers and customers, with their features as they stood then."""
     attributes = Dimensions(
-        offers.select(F.col("id").alias("offer_id"), *OFFER_ATTRIBUTES),
-        customers.select(F.col("id").alias("person"), *CUSTOMER_ATTRIBUTES),
+        inputs.offers.select(F.col("id").alias("offer_id"), *OFFER_ATTRIBUTES),
+        inputs.customers.select(F.col("id").alias("person"), *CUSTOMER_ATTRIBUTES),
     )
-    logged = log1p_columns(statistics_at_receipt(receipts, events), LOGGED_STATISTICS)
+    logged = log1p_columns(statistics_at_receipt(receipts, inputs.events), LOGGED_STATISTICS)
     columns = [*NON_FEATURES, *OFFER_COLUMNS, *CUSTOMER_ATTRIBUTES, *LOGGED_STATISTICS]
-    joined = materialize(attributes.join(logged, probe=receipts).select(*columns))
-    return Preparation.fit(attributes, joined, FeatureMode.SAFE).model_table(joined)
+    return attributes.join(logged, probe=receipts).select(*columns)
+
+
+def whole_history(receipts: DataFrame) -> DataFrame:
+    """The receipts that any later one looks back on: all that have a time, with no cutoff."""
+    return receipts.where(F.isnotnull(_TIME)).withColumn("cutoff", F.lit(math.inf))

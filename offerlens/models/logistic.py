@@ -100,7 +100,7 @@ class LogisticModel:
     def feature_margin(self) -> Column:
         """The intercept plus the weighted numeric features."""
         terms = map("`{}` * {!r}D".format, self.design.features, self.weights)
-        return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
+        return F.expr(" + ".join(terms) or "0D") + self.intercept
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the `probability` of a view and the 0/1 `prediction`."""

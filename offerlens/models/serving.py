@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerlens.features.model_table import FeatureMode, Preparation
+from offerlens.features.model_table import Preparation
 from offerlens.models.hybrid import HybridModel
 from offerlens.models.logistic import LogisticModel
 from offerlens.models.trees import BoostedTrees
@@ -29,7 +29,7 @@ class ViewPredictor:
     model: LogisticModel | BoostedTrees | HybridModel
 
     def __post_init__(self) -> None:
-        if self.preparation.mode != FeatureMode.SAFE:
+        if not self.preparation.mode.can_predict:
             raise ValueError("Only safe features are known before a receipt is viewed")
 
     def score(self, receipts: DataFrame) -> DataFrame:

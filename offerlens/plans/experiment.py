@@ -94,8 +94,9 @@ def run_experiment(
     """Clean, label, build features, tune, fit and compare. Return the entropy per model and split.
 
     `output` receives `tables` with every stage, the trial log, feature importances and scores,
-    `predictions` with one CSV dataset per model, and `quarantine` with rejected lines. In safe
-    mode it also receives `predictor`, the hybrid ready for scoring. A rerun rebuilds them all.
+    `predictions` with one CSV dataset per model, and `quarantine` with rejected lines. Unless the
+    mode's features need the view, it also receives `predictor`, the hybrid ready for scoring.
+    A rerun rebuilds them all.
     """
     warehouse = Warehouse(spark, f"{output}/tables")
     cleaned = load_raw_files(spark, files, f"{output}/quarantine", strict).with_unique_ids(strict)
@@ -119,7 +120,7 @@ def run_experiment(
         lambda name: export_predictions(models[name], data, f"{output}/predictions/{name}"),
         models,
     )
-    if mode == FeatureMode.SAFE:
+    if mode.can_predict:
         ViewPredictor(campaign.preparation, models["hybrid"]).save(spark, f"{output}/predictor")
     scores = evaluate_models(models, data).select("model", "split", "row_count", "viewed", "ne")
     return warehouse.save(scores, "scores")

@@ -122,9 +122,13 @@ def model_table_safe(spark: SparkSession, data_dir: str, output: str | None = No
     return campaign.model_table
 
 
-def model_table_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_table_point_in_time(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The safe model table, with each receipt's statistics taken from the hours before it."""
-    return Campaign.from_tables(spark, data_dir).point_in_time_table
+    campaign = Campaign.from_tables(spark, data_dir, FeatureMode.POINT_IN_TIME)
+    campaign.preparation.save(f"{output_folder(spark, output)}/preparation")
+    return campaign.model_table
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

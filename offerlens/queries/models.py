@@ -199,14 +199,13 @@ def compare_feature_timing(
     spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
 ) -> DataFrame:
     """The hybrid with statistics as of each customer's cutoff, and as of each receipt."""
-    campaign = _safe_campaign(spark, data_dir)
-    tables = {"cutoff": campaign.model_table, "receipt": campaign.point_in_time_table}
+    modes = {"cutoff": FeatureMode.SAFE, "receipt": FeatureMode.POINT_IN_TIME}
 
-    def scored(table: DataFrame) -> DataFrame:
-        data = Dataset.from_model_table(table)
+    def scored(mode: FeatureMode) -> DataFrame:
+        data = Dataset.from_model_table(Campaign.from_tables(spark, data_dir, mode).model_table)
         return _hybrid(data, budget).score(data.rows)
 
-    by_timing = dict(zip(tables, run_together(spark, scored, tables.values())))
+    by_timing = dict(zip(modes, run_together(spark, scored, modes.values())))
     scores = normalized_entropy(stack_named(by_timing, "as_of"), ["as_of", "split"])
     return scores.select("as_of", "split", "row_count", "viewed", "ne")
 

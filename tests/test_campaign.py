@@ -120,6 +120,16 @@ def test_point_in_time_statistics(campaign):
     assert_same_rows(found.drop("offer_id", "label", "training_label"), expected)
 
 
+def test_point_in_time_serving_agrees_with_training_on_a_later_receipt(spark, tmp_path):
+    mode = FeatureMode.POINT_IN_TIME
+    longer = campaign_of(spark, tmp_path / "longer", [*EVENTS, received("a", "o1", 999)], mode)
+    row = longer.model_table.where("received_time = 999").drop("label", "training_label")
+    campaign_of(spark, tmp_path / "history", mode=mode).preparation.save(str(tmp_path / "saved"))
+    loaded = Preparation.load(spark, str(tmp_path / "saved"))
+    assert_same_rows(loaded.featurize(row.select(*RECEIPT_KEY)), row)
+    assert row.first().max_duration_view_portfolio == 480
+
+
 def test_a_loaded_preparation_treats_new_receipts_like_test_rows(spark, tmp_path, safe_campaign):
     safe_campaign.preparation.save(str(tmp_path))
     test = holdback_rows(safe_campaign.model_table).drop("label", "training_label")

@@ -133,6 +133,12 @@ def test_wide_designs_reach_the_same_optimum_through_mllib(data, models, monkeyp
     assert by_mllib.objective == pytest.approx(by_newton.objective, rel=1e-5)
 
 
+def test_a_wide_design_with_one_label_still_gives_probabilities(data, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_NEWTON_WIDTH", 0)
+    model = fit_logistic(data.fit.where("label = 1"), Design(data.features))
+    assert {row.probability for row in model.score(data.test).collect()} == {1.0}
+
+
 def test_newton_recovers_from_a_start_that_overshoots(spark):
     rows = [(label, 0, [x], []) for x, label in [(-1.0, 0), (-1.0, 1), (1.0, 0), (1.0, 1)]]
     ddl = "label int, fold int, values array<double>, active array<int>"
