@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +13,14 @@ from offerlens.features.cleaning import clean_events
 from offerlens.features.model_table import FeatureMode
 from offerlens.models.hybrid import LeafEncoding
 from offerlens.models.serving import ViewPredictor
+from offerlens.models.trees import TreeSettings
 from offerlens.plans.cleaning import RawFiles, clean_raw_files
-from offerlens.plans.experiment import FULL_BUDGET, QUICK_BUDGET, run_experiment
-from offerlens.plans.feature_build import build_combined_table, build_feature_tables
+from offerlens.plans.experiment import FULL_BUDGET, QUICK_BUDGET, compare_models, run_experiment
+from offerlens.plans.feature_build import (
+    build_combined_table,
+    build_feature_tables,
+    build_model_table,
+)
 from offerlens.plans.resumable import resume_feature_build
 from offerlens.plans.scoring import score_events
 from offerlens.queries import cleaning, features, labels, models, profiles, reports
@@ -79,7 +85,8 @@ def _clean(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _features(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build the label, split, offer and customer tables from cleaned CSV files."""
-    return build_feature_tables(args.cleaned, Warehouse(spark, args.tables), args.strict)
+    warehouse = Warehouse(spark, args.tables)
+    return build_feature_tables(args.cleaned, warehouse, args.strict, pairs=not args.no_pairs)
 
 
 def _combine(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -87,6 +94,16 @@ def _combine(spark: SparkSession, args: Arguments) -> DataFrame:
     return build_combined_table(Warehouse(spark, args.tables), args.strict)
 
 
+def _models(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train and compare the three models on the saved feature tables."""
+    warehouse = Warehouse(spark, args.tables)
+    budget = BUDGETS[args.budget]
+    if args.trees:
+        budget = replace(budget, trees=TreeSettings.load(spark, args.trees))
+    build_model_table(warehouse, args.mode)
+    return compare_models(warehouse, budget)
+
+
 def _resume(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build the model table stage by stage, reusing the stages that are finished."""
     return resume_feature_build(spark, args.data, args.output)
@@ -147,13 +164,17 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     experiment = command(_experiment, *RawFiles._fields, "output", checked=True)
-    experiment.add_argument("--mode", type=FeatureMode, choices=FeatureMode, default="safe")
-    experiment.add_argument("--budget", choices=BUDGETS, default="full")
     experiment.add_argument("--leaves", type=LeafEncoding, choices=LeafEncoding, default="onehot")
     experiment.add_argument("--stratify", action="store_true", help="hold out each label alike")
     command(_clean, *RawFiles._fields, "output", checked=True)
-    command(_features, "cleaned", "tables", checked=True)
+    build = command(_features, "cleaned", "tables", checked=True)
+    build.add_argument("--no-pairs", action="store_true", help="skip the receipt-view pair table")
     command(_combine, "tables", checked=True)
+    training = command(_models, "tables")
+    training.add_argument("--trees", help="JSON file of tree settings, such as a search's winner")
+    for options in (experiment, training):
+        options.add_argument("--mode", type=FeatureMode, choices=FeatureMode, default="safe")
+        options.add_argument("--budget", choices=BUDGETS, default="full")
     command(_resume, "data", "output")
     command(_score, "events", "predictor", "output", checked=True)
     stream = command(_stream, "inbox", "output")

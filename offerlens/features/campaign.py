@@ -62,6 +62,9 @@ class Campaign:
     quantile: float = TRAINING_QUANTILE
     stepwise: bool = False
 
+    def __post_init__(self) -> None:
+        self.mode = FeatureMode(self.mode)
+
     @classmethod
     def from_tables(
         cls,
@@ -120,13 +123,13 @@ class Campaign:
 
     @cached_property
     def offer_features(self) -> DataFrame:
-        """Every offer with its training statistics."""
+        """Every offer with its statistics, which cover what the mode may observe."""
         features = statistics.offer_features(self.offers, self._observed_receipts())
         return self.warehouse.save(features, OFFER_FEATURES_TABLE)
 
     @cached_property
     def customer_features(self) -> DataFrame:
-        """Every customer with their training statistics."""
+        """Every customer with their statistics, which cover what the mode may observe."""
         observed = self._observed_receipts()
         features = statistics.customer_features(self.customers, observed, self.events)
         return self.warehouse.save(features, CUSTOMER_FEATURES_TABLE)

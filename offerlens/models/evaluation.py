@@ -16,8 +16,8 @@ from offerlens.operators.skew import materialize_if_large
 from offerlens.schemas import RECEIPT_KEY
 from offerlens.sources.csv_files import write_csv
 
-# Probabilities are ranked in this many equal ranges, each by itself.
-PROBABILITY_RANGES = 10_000
+# Scores are ranked in ranges this wide in log-odds, where those near 0 and 1 do not crowd together.
+RANKING_STEP = 0.001
 
 
 class ViewModel(Protocol):
@@ -70,7 +70,8 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.sum("label").alias("viewed"), F.count_if(F.col("label") == 0).alias("unviewed")
         )
     )
-    block = F.floor(F.col("probability") * PROBABILITY_RANGES)
+    log_odds = log_loss(F.col("probability"), F.lit(0)) - log_loss(F.col("probability"), F.lit(1))
+    block = F.floor(log_odds / RANKING_STEP)
     ranked = running_aggregates(tallies, by, block, ["probability"], beaten=(F.sum, unviewed))
     wins = F.sum(viewed * (F.col("beaten") - unviewed / 2))
     contests = F.sum(viewed).cast("double") * F.sum(unviewed)

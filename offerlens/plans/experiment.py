@@ -120,7 +120,7 @@ def run_experiment(
         lambda name: export_predictions(models[name], data, f"{output}/predictions/{name}"),
         models,
     )
-    if mode.can_predict:
+    if campaign.mode.can_predict:
         ViewPredictor(campaign.preparation, models["hybrid"]).save(spark, f"{output}/predictor")
     scores = evaluate_models(models, data).select("model", "split", "row_count", "viewed", "ne")
     return warehouse.save(scores, "scores")

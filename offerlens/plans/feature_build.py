@@ -1,22 +1,22 @@
-"""The feature and preparation stages: from cleaned CSV files to one wide, filled table."""
+"""The feature and preparation stages: from cleaned CSV files to the tables that models read."""
 
 from pyspark.sql import DataFrame
 
 from offerlens.features import campaign as names
 from offerlens.features.campaign import Campaign
 from offerlens.features.labels import receipt_view_pairs
-from offerlens.features.model_table import Dimensions, fill_from_all_rows
+from offerlens.features.model_table import Dimensions, FeatureMode, fill_from_all_rows
 from offerlens.operators.checks import enforce
 from offerlens.operators.joins import stack, stack_named
 from offerlens.operators.profiling import control_totals
-from offerlens.plans.cleaning import read_cleaned_files
+from offerlens.plans.cleaning import CleanedTables, read_cleaned_files
+from offerlens.schemas import CLEAN_CUSTOMERS, CLEAN_OFFERS
 from offerlens.session import run_each, run_together
-from offerlens.sources.scratch import materialize
+from offerlens.sources.scratch import materialize, scratch_folder
 from offerlens.sources.warehouse import Warehouse
 
 FEATURE_TABLES = (
     names.EVENTS_TABLE,
-    names.PAIRS_TABLE,
     names.CUTOFFS_TABLE,
     names.RECEIPTS_TABLE,
     names.TRAINING_TABLE,
@@ -26,19 +26,24 @@ FEATURE_TABLES = (
 )
 
 
-def build_feature_tables(cleaned_dir: str, warehouse: Warehouse, strict: bool = False) -> DataFrame:
-    """Save the label, cutoff, split, offer and customer tables, and return their control totals."""
+def build_feature_tables(
+    cleaned_dir: str, warehouse: Warehouse, strict: bool = False, pairs: bool = True
+) -> DataFrame:
+    """Save the label, cutoff, split, offer and customer tables, and return their control totals.
+
+    No other table needs the receipt-view `pairs`, which a shared account can make very many.
+    """
     spark = warehouse.spark
     cleaned = read_cleaned_files(spark, cleaned_dir).with_unique_ids(strict)
     events = warehouse.save(cleaned.events, names.EVENTS_TABLE)
     campaign = Campaign(cleaned._replace(events=events), warehouse, stepwise=True)
-    run_each(
-        spark,
-        lambda: warehouse.save(receipt_view_pairs(events), names.PAIRS_TABLE),
-        lambda: campaign.publish(strict),
-    )
-    totals = run_together(spark, lambda name: control_totals(warehouse.table(name)), FEATURE_TABLES)
-    return stack_named(dict(zip(FEATURE_TABLES, totals)), "table_name")
+    jobs, saved = [lambda: campaign.publish(strict)], list(FEATURE_TABLES)
+    if pairs:
+        jobs.append(lambda: warehouse.save(receipt_view_pairs(events), names.PAIRS_TABLE))
+        saved.append(names.PAIRS_TABLE)
+    run_each(spark, *jobs)
+    totals = run_together(spark, lambda name: control_totals(warehouse.table(name)), saved)
+    return stack_named(dict(zip(saved, totals)), "table_name")
 
 
 def build_combined_table(warehouse: Warehouse, strict: bool = False) -> DataFrame:
@@ -50,3 +55,16 @@ def build_combined_table(warehouse: Warehouse, strict: bool = False) -> DataFram
     joined = materialize(dimensions.join_labelled(receipts))
     enforce(dimensions.join_checks(receipts, joined), strict)
     return warehouse.save(fill_from_all_rows(joined), names.COMBINED_TABLE)
+
+
+def build_model_table(warehouse: Warehouse, mode: FeatureMode = FeatureMode.SAFE) -> DataFrame:
+    """Save and return the model table of any mode, from the tables of the feature stage."""
+    inputs = CleanedTables(
+        warehouse.table(names.OFFER_FEATURES_TABLE).select(*CLEAN_OFFERS.names),
+        warehouse.table(names.CUSTOMER_FEATURES_TABLE).select(*CLEAN_CUSTOMERS.names),
+        warehouse.table(names.EVENTS_TABLE),
+    )
+    # The modes differ in their statistics, but they all start from the same split receipts.
+    campaign = Campaign(inputs, Warehouse(warehouse.spark, scratch_folder(warehouse.spark)), mode)
+    campaign.receipts = warehouse.table(names.RECEIPTS_TABLE)
+    return warehouse.save(campaign.model_table, names.MODEL_TABLE)

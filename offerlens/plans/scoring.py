@@ -17,14 +17,14 @@ from offerlens.sources.scratch import materialize
 
 
 def fit_logistic_predictor(campaign: Campaign, strength: float = 1.0) -> ViewPredictor:
-    """Logistic regression with a fixed strength on all training rows of a safe campaign."""
+    """Logistic regression with a fixed strength on all training rows of a campaign."""
     training = training_rows(campaign.model_table)
     design = Design(tuple(feature_names(training, NON_FEATURES)))
     return ViewPredictor(campaign.preparation, fit_logistic(training, design, strength))
 
 
 def fit_hybrid_predictor(campaign: Campaign, budget: Budget = FULL_BUDGET) -> ViewPredictor:
-    """The hybrid model on the fit rows of a safe campaign."""
+    """The hybrid model on the fit rows of a campaign. Its mode must be one that can predict."""
     data = Dataset.from_model_table(campaign.model_table)
     trees = fit_trees(data.fit, data.features, budget.trees)
     return ViewPredictor(campaign.preparation, fit_hybrid(data.fit, trees, budget.penalty))

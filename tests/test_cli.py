@@ -58,6 +58,22 @@ def test_the_stages_hand_over_through_files_and_tables(spark, awkward_dir, tmp_p
     assert "offers: 6" in capsys.readouterr().out
 
 
+def test_models_train_on_saved_tables_with_given_tree_settings(spark, awkward_dir, tmp_path):
+    cleaned, saved, report = (str(tmp_path / name) for name in ("cleaned", "tables", "report"))
+    assert main(["clean", *raw_file_options(awkward_dir, tmp_path), "--output", cleaned]) == 0
+    assert main(["features", "--cleaned", cleaned, "--tables", saved, "--no-pairs"]) == 0
+    settings = tmp_path / "trees.json"
+    settings.write_text('{"trees": 2, "max_depth": 2}')
+    options = ["--mode=point-in-time", "--budget=quick", f"--trees={settings}", f"--save={report}"]
+    assert main(["models", "--tables", saved, *options]) == 0
+
+    warehouse = Warehouse(spark, saved)
+    assert "transcript_rec_view" not in warehouse.names()
+    table = warehouse.table("model_table")
+    assert_matches_sql(table, features_sql.MODEL_TABLE_POINT_IN_TIME_SQL, awkward_dir)
+    assert sum(row.row_count for row in spark.read.parquet(report).collect()) == 3 * table.count()
+
+
 def test_unreadable_dates_stop_strict_cleaning(spark, awkward_dir, tmp_path):
     output = tmp_path / "cleaned"
     files = raw_file_options(awkward_dir, tmp_path)
@@ -89,6 +105,12 @@ def test_an_experiment_publishes_predictions_and_a_predictor(spark, small_dir, t
     assert bag(read_csv(spark, str(scores), keys)) == bag(row[:3] for row in expected)
 
 
+def test_the_help_says_what_each_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "split_summary\n    The size, share and number of customers" in capsys.readouterr().out
+
+
 def test_a_query_runs_by_name(spark, small_dir, capsys):
     assert main(["query", "cleaning_impact", "--data", small_dir]) == 0
     assert "gender_other" in capsys.readouterr().out
