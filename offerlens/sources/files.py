@@ -38,16 +38,21 @@ def replace_output(rows: DataFrame, path: str, file_format: str = "parquet", **o
     rows.write.save(path, file_format, mode="overwrite", **options)
 
 
-def write_json(spark: SparkSession, path: str, document: dict) -> None:
-    """Write a small document, such as a model's settings, replacing an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing an earlier one."""
     filesystem, location = locate(spark, path)
     stream = filesystem.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: dict) -> None:
+    """Write a small document, such as a model's settings, replacing an earlier one."""
+    write_bytes(spark, path, json.dumps(document, indent=2).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read a document that `write_json` wrote."""
     filesystem, location = locate(spark, path)

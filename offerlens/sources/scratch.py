@@ -1,5 +1,6 @@
 """Working space in the cluster's shared checkpoint folder."""
 
+import hashlib
 import logging
 import tempfile
 import uuid
@@ -41,12 +42,28 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return folder
 
 
+def named_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the result `name` of a data folder is kept. Every run finds it at the same path."""
+    filesystem, location = locate(spark, data_dir)
+    source = hashlib.sha256(filesystem.makeQualified(location).toString().encode()).hexdigest()
+    return f"{shared_folder(spark)}/offerlens-results/{source[:16]}/{name}"
+
+
+def application_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared folder that goes away when the application ends."""
+    return _new_folder(spark, None)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared folder. It goes away with its scope or the application."""
+    return _new_folder(spark, _scope.get())
+
+
+def _new_folder(spark: SparkSession, scope: ExitStack | None) -> str:
     folder = f"{shared_folder(spark)}/offerlens-scratch-{uuid.uuid4().hex}"
     filesystem, location = locate(spark, folder)
     filesystem.mkdirs(location)
-    if scope := _scope.get():
+    if scope:
         scope.callback(filesystem.delete, location, True)
     else:
         filesystem.deleteOnExit(location)
