@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 TEXT = "#text"
 
@@ -19,10 +19,7 @@ BLOCKS = HEADINGS | frozenset(
     "summary table td th tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INVISIBLE = frozenset(
-    "audio button canvas iframe noframes noscript object script select style svg template "
-    "textarea title video".split()
-)
+INVISIBLE = frozenset("audio button canvas noscript object select svg template video".split())
 
 # For some start tags, the open elements that they end.
 ENDED_BY = {
@@ -44,6 +41,19 @@ FURNITURE_WORDS = frozenset(
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+# Markup that is never closed runs to the end of the page, so no text is scanned twice.
+_MARKUP = re.compile(
+    r"""
+      <!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(?P<raw>iframe|noframes|script|style|textarea|title)[\s/>].*?(?:</(?P=raw)\b[^>]*+>?|\Z)
+    | <(?P<ending>/?)(?P<tag>[a-z][^\s/>]*+)
+      (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+    | <[!?/][^>]*+>?
+    """,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -79,15 +89,21 @@ class Node:
 def parse_page(html: str) -> Node:
     """Read any text as HTML. Missing and stray end tags are forgiven."""
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    done = 0
+    for markup in _MARKUP.finditer(html):
+        builder.add_text(html[done : markup.start()])
+        done = markup.end()
+        if markup["ending"]:
+            builder.end_tag(markup["tag"].lower())
+        elif markup["tag"]:
+            builder.start_tag(markup["tag"].lower(), markup["attributes"])
+    builder.add_text(html[done:])
     builder.end_text()
     return builder.blocks[0]
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self.blocks = [Node("body")]
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -96,23 +112,24 @@ class _TreeBuilder(HTMLParser):
         # The element whose content is being skipped, how deeply it nests, and in which block.
         self._muted_tag, self._muted_nesting, self._muted_depth = "", 0, 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._muted_nesting:
-            self._muted_nesting += tag == self._muted_tag
+    def start_tag(self, tag: str, rest: str) -> None:
+        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)}
+        has_content = tag not in VOID and not (tag == "svg" and rest.endswith("/"))
         if tag in BLOCKS:
-            self._open_block(tag, dict(attrs))
+            self._open_block(tag, attributes)
         elif tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         elif tag == "hr":
             self.end_text()
-        elif tag not in VOID and tag not in ("html", "body") and not self._muted_nesting:
-            attributes = dict(attrs)
+        elif self._muted_nesting:
+            self._muted_nesting += has_content and tag == self._muted_tag
+        elif has_content and tag not in ("html", "body"):
             if tag in INVISIBLE or _is_hidden(attributes) or FURNITURE_WORDS & _names(attributes):
                 self._muted_tag, self._muted_nesting, self._muted_depth = tag, 1, len(self.blocks)
             elif tag == "a":
                 self._in_link = "href" in attributes
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if self._muted_nesting and tag == self._muted_tag:
             self._muted_nesting -= 1
         elif tag == "a":
@@ -127,8 +144,9 @@ class _TreeBuilder(HTMLParser):
                     self._close_from(depth)
                     break
 
-    def handle_data(self, data: str) -> None:
-        if not self._muted_nesting:
+    def add_text(self, data: str) -> None:
+        if data and not self._muted_nesting:
+            data = unescape(_ENDLESS_REFERENCE.sub("\ufffd", data))
             self._pieces.append(data)
             if self._in_link:
                 self._link_chars += len(data.strip())
@@ -141,7 +159,7 @@ class _TreeBuilder(HTMLParser):
                 self.blocks[-1].children.append(leaf)
             self._pieces, self._link_chars = [], 0
 
-    def _open_block(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _open_block(self, tag: str, attributes: dict[str, str]) -> None:
         self.end_text()
         while self.blocks[-1].tag == "p" or self.blocks[-1].tag in ENDED_BY.get(tag, ()):
             if self._muted_nesting and self._muted_tag in INVISIBLE:
@@ -165,14 +183,14 @@ class _TreeBuilder(HTMLParser):
         del self.blocks[depth:]
 
 
-def _names(attributes: dict[str, str | None]) -> frozenset[str]:
-    values = [attributes[name] or "" for name in ("class", "id", "role") if name in attributes]
+def _names(attributes: dict[str, str]) -> frozenset[str]:
+    values = [attributes[name] for name in ("class", "id", "role") if name in attributes]
     return frozenset(map(str.lower, _NAME_WORDS.findall(" ".join(values))))
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
+def _is_hidden(attributes: dict[str, str]) -> bool:
     return (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
-        or _HIDING_STYLE.search(attributes.get("style") or "") is not None
+        or _HIDING_STYLE.search(attributes.get("style", "")) is not None
     )
