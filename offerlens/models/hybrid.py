@@ -24,11 +24,10 @@ def encode_leaves(
     rows: DataFrame, trees: BoostedTrees, encoding: LeafEncoding = LeafEncoding.ONE_HOT
 ) -> tuple[DataFrame, Design]:
     """Add the leaves that rows reach, and describe features and leaves as a linear design."""
-    with_leaves = trees.with_leaves(rows)
     if encoding == LeafEncoding.ONE_HOT:
-        return with_leaves, Design(trees.features, sum(trees.leaf_counts))
-    numbers = {f"leaf_{tree}": F.col("leaves")[tree] for tree in range(len(trees.leaf_counts))}
-    return with_leaves.withColumns(numbers), Design((*trees.features, *numbers))
+        return trees.with_leaves(rows), Design(trees.features, sum(trees.leaf_counts))
+    numbered = trees.with_leaf_columns(rows)
+    return numbered, Design((*trees.features, *numbered.columns[len(rows.columns) :]))
 
 
 @dataclass(frozen=True)

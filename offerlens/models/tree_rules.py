@@ -25,12 +25,13 @@ class TreeRules(NamedTuple):
     @classmethod
     def of(cls, tree: DecisionTreeRegressionModel, features: Sequence[str]) -> Self:
         """Read a tree that was fitted on these numeric features."""
-        return cls(
-            tuple(
-                float(value) if value else Split(features[int(position)], float(threshold))
-                for position, threshold, value in _NODE.findall(tree.toDebugString)
-            )
+        nodes = tuple(
+            float(value) if value else Split(features[int(position)], float(threshold))
+            for position, threshold, value in _NODE.findall(tree.toDebugString)
         )
+        if len(nodes) != tree.numNodes:
+            raise ValueError(f"Read {len(nodes)} of a tree's {tree.numNodes} nodes from its text")
+        return cls(nodes)
 
     @property
     def splits(self) -> list[Split]:

@@ -22,7 +22,7 @@ from offerlens.operators.splits import assign_folds
 from offerlens.schemas import RECEIPT_KEY
 from offerlens.session import report_frame, run_together
 from offerlens.sources.files import read_json, write_json
-from offerlens.sources.scratch import shared_folder
+from offerlens.sources.scratch import materialize, shared_folder
 
 # The largest second derivative that the log loss of one row can have.
 MAX_ROW_CURVATURE = 0.25
@@ -31,6 +31,10 @@ MAX_ROW_CURVATURE = 0.25
 # than MLlib's `transform`. Larger ensembles would make the generated code too long.
 MAX_INLINE_LEAVES = 256
 
+# A training set has one partition at this size, and ten at a hundred times as many rows.
+ROWS_FOR_ONE_PARTITION = 4_000
+MAX_PARTITION_ROWS = 2_000_000
+
 logger = logging.getLogger(__name__)
 
 
@@ -43,8 +47,8 @@ class TreeSettings:
     `row_fraction` of the rows, and each node `feature_fraction` of the features.
     """
 
-    trees: int = 200
-    max_depth: int = 7
+    trees: int = 100
+    max_depth: int = 5
     learning_rate: float = 0.1
     feature_fraction: float = 0.8
     min_split_gain: float = 0.001
@@ -135,6 +139,11 @@ class BoostedTrees:
         active = F.zip_with("leaves", F.lit(starts), lambda leaf, start: leaf + start)
         return self._transform(rows).select(*rows.columns, leaves).withColumn("active", active)
 
+    def with_leaf_columns(self, rows: DataFrame) -> DataFrame:
+        """Add the leaf reached in each tree, as the columns `leaf_0`, `leaf_1` and so on."""
+        numbers = [f"leaves[{tree}] AS leaf_{tree}" for tree in range(len(self.leaf_counts))]
+        return self.with_leaves(rows).select(*rows.columns, *map(F.expr, numbers))
+
     def log_losses(self, rows: DataFrame) -> list[float]:
         """The mean log loss after each boosting round, from one pass over the rows."""
         # MLlib reports the deviance, which is twice the log loss.
@@ -187,11 +196,19 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def fit_trees(
-    rows: DataFrame, features: Sequence[str], settings: TreeSettings = TreeSettings()
+    rows: DataFrame,
+    features: Sequence[str],
+    settings: TreeSettings = TreeSettings(),
+    row_count: int | None = None,
 ) -> BoostedTrees:
-    """Boost trees for the log loss of `label`."""
-    row_count = rows.count()
-    if not row_count:
+    """Boost trees for the log loss of `label`. The same receipts and seed give the same trees.
+
+    A caller that knows the `row_count` saves a scan by passing it.
+    """
+    row_count = rows.count() if row_count is None else row_count
+    if row_count:
+        rows = _in_fixed_layout(rows.select(*RECEIPT_KEY, "label", *features), row_count)
+    else:
         logger.warning("There are no rows to fit trees on, so they will predict even odds")
         # MLlib cannot fit nothing. A blank row of each label gives trees of one neutral leaf.
         blanks = dict.fromkeys(features, F.lit(0))
@@ -203,6 +220,12 @@ def fit_trees(
     return BoostedTrees(ensemble, tuple(features))
 
 
+def _in_fixed_layout(rows: DataFrame, row_count: int) -> DataFrame:
+    """MLlib samples rows by their partition and position, so both must follow from the keys."""
+    partitions = max(math.sqrt(row_count / ROWS_FOR_ONE_PARTITION), row_count / MAX_PARTITION_ROWS)
+    return rows.repartition(math.ceil(partitions), *RECEIPT_KEY).sortWithinPartitions(*RECEIPT_KEY)
+
+
 @dataclass(frozen=True)
 class Curve:
     """Held-out normalized entropy per fold and boosting round. None marks a one-class fold."""
@@ -238,10 +261,11 @@ class Curve:
 
 
 class TreeFolds:
-    """Plain random folds of the fit rows, on which any number of settings can be compared."""
+    """Plain random folds of the fit rows, saved once for any number of settings to be tried on."""
 
     def __init__(self, rows: DataFrame, features: Sequence[str], folds: int = 5, seed: int = 0):
-        self.rows = assign_folds(rows, RECEIPT_KEY, folds, seed=seed)
+        needed = rows.select(*RECEIPT_KEY, "label", *features)
+        self.rows = materialize(assign_folds(needed, RECEIPT_KEY, folds, seed=seed))
         self.features = features
         self.sizes = [0] * folds
         self.entropies: list[float | None] = [None] * folds
@@ -249,16 +273,17 @@ class TreeFolds:
         for fold, size, fold_entropy in summary.collect():
             self.sizes[fold], self.entropies[fold] = size, fold_entropy
 
-    def curve(self, settings: TreeSettings) -> Curve:
+    def curve(self, settings: TreeSettings, concurrent_fits: int = 5) -> Curve:
         """Fit once per fold, and score all boosting rounds in one pass over the held-out rows."""
 
         def held_out_ne(fold: int) -> list[float | None]:
-            if self.entropies[fold] is None or self.sizes[fold] == sum(self.sizes):
+            others = sum(self.sizes) - self.sizes[fold]
+            if self.entropies[fold] is None or not others:
                 return [None] * settings.trees
             is_held_out = F.col("fold") == fold
-            model = fit_trees(self.rows.where(~is_held_out), self.features, settings)
+            model = fit_trees(self.rows.where(~is_held_out), self.features, settings, others)
             losses = model.log_losses(self.rows.where(is_held_out))
             return [loss / self.entropies[fold] for loss in losses]
 
-        folds = range(len(self.sizes))
-        return Curve(self.sizes, run_together(self.rows.sparkSession, held_out_ne, folds))
+        spark, folds = self.rows.sparkSession, range(len(self.sizes))
+        return Curve(self.sizes, run_together(spark, held_out_ne, folds, concurrent_fits))

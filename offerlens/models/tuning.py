@@ -30,13 +30,14 @@ CANDIDATES = 2_000
 
 @dataclass(frozen=True)
 class TreeSearch:
-    """Where to search, and how much work to spend."""
+    """Where to search, and how much work to spend. Each concurrent fit caches its own rows."""
 
     random_trials: int = 15
     guided_trials: int = 25
     folds: int = 5
     seed: int = 0
     space: Mapping[str, tuple[float, float]] = field(default_factory=SEARCH_SPACE.copy)
+    concurrent_fits: int = 6
 
     def draw(self, count: int, generator: np.random.Generator) -> list[TreeSettings]:
         """Distinct random settings as a Latin hypercube, so that even a few span every range."""
@@ -125,10 +126,11 @@ def tune_trees(
     generator = np.random.default_rng(search.seed)
 
     def run(phase: str, settings: TreeSettings) -> Trial:
-        return Trial(phase, settings, *folds.curve(settings).best)
+        return Trial(phase, settings, *folds.curve(settings, search.concurrent_fits).best)
 
     opening = search.draw(search.random_trials, generator)
-    trials = run_together(rows.sparkSession, lambda s: run("random", s), opening, parallelism=3)
+    at_once = max(search.concurrent_fits // search.folds, 1)
+    trials = run_together(rows.sparkSession, lambda s: run("random", s), opening, at_once)
     for _ in range(search.guided_trials):
         tried = [trial.settings for trial in trials]
         candidates = [drawn for drawn in search.draw(CANDIDATES, generator) if drawn not in tried]
