@@ -1,5 +1,9 @@
-"""Errors that jobs raise about their data."""
+"""Errors that jobs raise about their data and models."""
 
 
 class DataQualityError(ValueError):
     """A job that runs in strict mode met unreadable input or a failed check."""
+
+
+class ConvergenceError(RuntimeError):
+    """A model did not reach its optimum within the passes allowed."""

@@ -13,25 +13,25 @@ from statistics import fmean
 from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.functions.numeric import entropy, log_loss, sigmoid
-from offerlens.models import newton
+from offerlens.functions.numeric import entropy, sigmoid
+from offerlens.models import lbfgs, newton
 from offerlens.models.evaluation import with_prediction
+from offerlens.models.passes import Fit, pack
 from offerlens.operators.splits import assign_folds
 from offerlens.schemas import RECEIPT_KEY
-from offerlens.session import report_frame, run_together
+from offerlens.session import report_frame
 from offerlens.sources.files import read_json, write_json
 
 # Ten strengths, evenly spaced in their logarithm from 0.0001 to 10000.
 STRENGTHS = tuple(10 ** (-4 + 8 * step / 9) for step in range(10))
 
-# Curvature grows with the square of the width. Wider designs are fitted by MLlib's L-BFGS.
-MAX_NEWTON_WIDTH = 400
+# Curvature grows with the square of the width. Wider designs take the many more passes of L-BFGS.
+MAX_NEWTON_WIDTH = 6_500
 
 # Fits that only rank the strengths may stop this close to their optimum, relatively.
 RANKING_TOLERANCE = 1e-8
@@ -39,6 +39,9 @@ RANKING_TOLERANCE = 1e-8
 # Every pass starts all tasks again, which is not worth it for fewer rows than this.
 MIN_ROWS_PER_TASK = 5_000
 
+# A task's sums grow with the width, so a wide design needs more rows to be worth sending them.
+MIN_ROWS_PER_POSITION = 50
+
 logger = logging.getLogger(__name__)
 
 
@@ -153,7 +156,7 @@ class PenaltyScores:
 
 
 def fit_logistic(rows: DataFrame, design: Design, strength: float = 1.0) -> LogisticModel:
-    """Fit `label` to convergence with a given strength."""
+    """Fit `label` with a given strength. Like every fit here, it raises unless it converges."""
     with _training_set(rows, design) as training:
         return _fit_all_folds(training, design, strength, np.zeros(design.width + 1))
 
@@ -199,13 +202,12 @@ def _training_set(
     if not row_count:
         logger.warning("There are no rows to fit a logistic model on, so it will predict even odds")
 
-    rows = rows.coalesce(max(row_count // MIN_ROWS_PER_TASK, 1))
-    if design.width > MAX_NEWTON_WIDTH:
-        prepared = design.with_vector(rows).select("label", "fold", "vector")
-    else:
-        active = F.col("active") if design.indicators else F.array().cast("array<int>")
-        values = F.array(*design.features).cast("array<double>").alias("values")
-        prepared = newton.pack(rows.select("label", "fold", values, active.alias("active")))
+    task_rows = max(MIN_ROWS_PER_TASK, MIN_ROWS_PER_POSITION * design.width)
+    # Spark would run all the models of a pass in one task if it knew of only one partition.
+    rows = rows.coalesce(max(row_count // task_rows, 2))
+    active = F.col("active") if design.indicators else F.array().cast("array<int>")
+    values = F.array(*design.features).cast("array<double>").alias("values")
+    prepared = pack(rows.select("label", "fold", values, active.alias("active")))
     try:
         yield _TrainingSet(prepared.persist(), sizes, viewed / max(row_count, 1))
     finally:
@@ -214,16 +216,16 @@ def _training_set(
 
 def _compare_strengths(
     training: _TrainingSet, design: Design, search: PenaltySearch
-) -> tuple[PenaltyScores, list[newton.Fit]]:
+) -> tuple[PenaltyScores, list[Fit]]:
     start = np.zeros(design.width + 1)
     grid = [
-        [newton.Fit(strength, start, fold, RANKING_TOLERANCE) for fold in range(search.folds)]
+        [Fit(strength, start, fold, RANKING_TOLERANCE) for fold in range(search.folds)]
         for strength in search.strengths
     ]
     fits = [fit for per_fold in grid for fit in per_fold]
-    _solve(training.rows, fits)
+    _solve(training.rows, design, fits)
 
-    def mean_loss(fit: newton.Fit) -> float | None:
+    def mean_loss(fit: Fit) -> float | None:
         size = training.fold_sizes.get(fit.held_out_fold)
         return float(fit.held_out_loss / size) if size else None
 
@@ -234,31 +236,12 @@ def _compare_strengths(
 def _fit_all_folds(
     training: _TrainingSet, design: Design, strength: float, start: np.ndarray
 ) -> LogisticModel:
-    fit = newton.Fit(strength, start)
-    _solve(training.rows, [fit])
+    fit = Fit(strength, start)
+    _solve(training.rows, design, [fit])
     intercept, *weights = fit.coefficients.tolist()
     return LogisticModel(design, strength, intercept, tuple(weights), fit.objective)
 
 
-def _solve(training: DataFrame, fits: Sequence[newton.Fit]) -> None:
-    if "vector" in training.columns:
-        run_together(training.sparkSession, lambda fit: _solve_with_mllib(training, fit), fits)
-    else:
-        newton.solve(training, fits)
-
-
-def _solve_with_mllib(training: DataFrame, fit: newton.Fit) -> None:
-    trains = F.col("fold") != fit.held_out_fold
-    rows = training.where(trains)
-    # MLlib penalizes the mean loss, so the strength is spread over the rows.
-    model = LogisticRegression(
-        featuresCol="vector",
-        regParam=1 / (fit.strength * max(rows.count(), 1)),
-        standardization=False,
-        maxIter=100 if fit.held_out_fold >= 0 else 500,
-        tol=fit.tolerance,
-    ).fit(rows)
-    loss = log_loss(vector_to_array(F.col("probability"))[1], F.col("label"))
-    sums = [F.zeroifnull(F.sum(F.when(side, loss))) for side in (trains, ~trains)]
-    fit.training_loss, fit.held_out_loss = model.transform(training).agg(*sums).first()
-    fit.coefficients = np.array([model.intercept, *model.coefficients.toArray()])
+def _solve(chunks: DataFrame, design: Design, fits: Sequence[Fit]) -> None:
+    solver = newton if design.width <= MAX_NEWTON_WIDTH else lbfgs
+    solver.solve(chunks, fits)

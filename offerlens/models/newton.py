@@ -1,154 +1,87 @@
-"""Fits many L2-penalized logistic regressions in the same few passes over the rows.
+"""Newton's method for many logistic regressions that share their passes over the rows.
 
-Cross-validating ten penalties on five folds means fifty models. Fitted one by one, they take
-thousands of passes. Here each task sums the loss, gradient and curvature of all models over its
-rows, Spark adds the sums up per model, and every model takes a Newton step. About ten passes
-reach the optimum, whatever the scales of the features.
+Ten to twenty passes reach the optimum, whatever the scales of the features. Each model's linear
+system is solved by the task that receives its curvature, and only the step comes back.
 """
 
-import io
-import logging
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
-from itertools import chain, compress
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-MAX_PASSES = 100
-
-# Rows are summed in chunks that fit a processor's cache.
-CHUNK_ROWS = 2_000
-
-logger = logging.getLogger(__name__)
-
-
-@dataclass
-class Fit:
-    """One model to be fitted, and in the end its result.
-
-    It learns from all rows outside `held_out_fold`, until a further step promises less than
-    `tolerance` times its objective. `coefficients` has the intercept first. Both losses are sums
-    over rows, at exactly those coefficients.
-    """
-
-    strength: float
-    coefficients: np.ndarray
-    held_out_fold: int = -1
-    tolerance: float = 1e-11
-    training_loss: float = np.inf
-    held_out_loss: float = np.inf
-    step: np.ndarray | float = field(default=0.0, repr=False)
+from offerlens.errors import ConvergenceError
+from offerlens.models import passes
+from offerlens.models.passes import Chunk, Fit, Method
 
-    @property
-    def objective(self) -> float:
-        """Strength times the training loss, plus half the squared weights."""
-        return _objective(self.strength, self.training_loss, self.coefficients)
-
-
-def pack(design: DataFrame) -> DataFrame:
-    """Pack rows into `chunk`s of Arrow data, which reach Python without any work per row.
-
-    The columns are `label`, `fold`, the array `values` of leading numeric features, and the
-    array `active` of further positions that are 1. Each array has one length in all rows.
-    """
-
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), CHUNK_ROWS):
-                chunk = io.BytesIO()
-                with pa.ipc.new_stream(chunk, batch.schema) as writer:
-                    writer.write(batch.slice(start, CHUNK_ROWS))
-                yield pa.record_batch({"chunk": [chunk.getvalue()]})
-
-    return design.mapInArrow(pack_partition, "chunk binary")
+MAX_PASSES = 100
 
 
 def solve(chunks: DataFrame, fits: Sequence[Fit]) -> None:
-    """Move every fit to its optimum. Each pass reads the packed rows, so persist them."""
-    open_fits = list(fits)
+    """Move every fit to its optimum, or raise. Each pass reads the packed rows, so persist them."""
+    size = len(fits[0].coefficients)
+    pending = [(fit, np.zeros(size)) for fit in fits]
     for _ in range(MAX_PASSES):
-        candidates = np.array([fit.coefficients + fit.step for fit in open_fits])
-        sums = _sum_over_rows(chunks, candidates, np.array([f.held_out_fold for f in open_fits]))
-        open_fits = list(compress(open_fits, map(_advance, open_fits, candidates, sums)))
-        if not open_fits:
+        points = [fit.coefficients + step for fit, step in pending]
+        results = passes.run_pass(chunks, [fit for fit, _ in pending], points, method(size))
+        stepped = [(fit, _advance(fit, step, sums)) for (fit, step), sums in zip(pending, results)]
+        pending = [(fit, step) for fit, step in stepped if step is not None]
+        if not pending:
             return
-    logger.warning("%d logistic fits did not converge in %d passes", len(open_fits), MAX_PASSES)
+    raise ConvergenceError(f"{len(pending)} logistic fits need more than {MAX_PASSES} passes")
 
 
-def _objective(strength: float, loss: float, coefficients: np.ndarray) -> float:
-    return float(strength * loss + coefficients[1:] @ coefficients[1:] / 2)
+def method(size: int) -> Method:
+    """A pass that sums the lower triangle of the curvature, line by line."""
+    return Method(size * (size + 1) // 2, _add_triangle, _plan_step)
 
 
-def _advance(fit: Fit, candidate: np.ndarray, sums: np.ndarray) -> bool:
-    """Accept the candidate and plan a step, or halve a step that overshot. True if unfinished."""
-    size = len(candidate)
-    (training_loss, held_out_loss), gradient, triangle = np.split(sums, [2, 2 + size])
+def _advance(fit: Fit, step: np.ndarray, result: np.ndarray) -> np.ndarray | None:
+    """Accept a step and return the next one, or halve a step that overshot. None if finished."""
+    losses, promised, next_step = result[:2], result[2], result[3:]
     negligible = fit.tolerance * max(fit.objective, 1)
-    if not _objective(fit.strength, training_loss, candidate) <= fit.objective + negligible:
-        fit.step = fit.step / 2
-        return True
-    fit.coefficients, fit.training_loss, fit.held_out_loss = candidate, training_loss, held_out_loss
-
+    if not fit.objective_at(fit.coefficients + step, losses[0]) <= fit.objective + negligible:
+        return step / 2
+    fit.move_to(fit.coefficients + step, losses)
+    return None if promised <= fit.tolerance * max(fit.objective, 1) else next_step
+
+
+def _add_triangle(chunk: Chunk, weights: np.ndarray, triangles: np.ndarray) -> None:
+    """Add each model's curvature. A row touches only the pairs of positions that it has."""
+    n_dense = chunk.dense.shape[1]
+    weighted = [chunk.dense * weight[:, None] for weight in weights]
+    for triangle, rows in zip(triangles, weighted):
+        _add_lines(triangle, chunk.dense.T @ rows)
+    for slot, positions in enumerate(chunk.active.T):
+        first, end = positions.min(), positions.max() + 1
+        members = (np.arange(first, end)[:, None] == positions).astype(float)
+        cells = ((positions - first)[:, None] * end + chunk.active[:, : slot + 1]).ravel()
+        for triangle, weight, rows in zip(triangles, weights, weighted):
+            lines = np.bincount(cells, np.repeat(weight, slot + 1), (end - first) * end)
+            lines = lines.reshape(-1, end)
+            lines[:, :n_dense] = members @ rows
+            _add_lines(triangle, lines)
+
+
+def _add_lines(triangle: np.ndarray, lines: np.ndarray) -> None:
+    """Add consecutive lines of the matrix, the last of which just reaches the diagonal."""
+    count, end = lines.shape
+    first = end - count
+    below = np.tri(count, end, first, bool)
+    triangle[first * (first + 1) // 2 : end * (end + 1) // 2] += lines[below]
+
+
+def _plan_step(strength: float, coefficients: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Both losses, the gain that the Newton step promises, and that step."""
+    size = len(coefficients)
+    losses, gradient, triangle = np.split(sums, [2, 2 + size])
     penalized = np.arange(size) > 0
-    gradient = fit.strength * gradient + penalized * candidate
-    lower = np.zeros((size, size))
-    lower[np.tril_indices(size)] = fit.strength * triangle
-    curvature = lower + np.tril(lower, -1).T + np.diag(penalized)
+    gradient = strength * gradient + penalized * coefficients
+    curvature, below = np.empty((size, size)), np.tri(size, dtype=bool)
+    curvature[below] = curvature.T[below] = strength * triangle
     # A unit diagonal and a trace of damping keep collinear leaf indicators solvable.
-    scale = 1 / np.sqrt(np.maximum(np.diag(curvature), 1e-300))
-    scaled = curvature * np.outer(scale, scale) + 1e-13 * np.eye(size)
-    fit.step = -scale * np.linalg.solve(scaled, scale * gradient)
-    return -(gradient @ fit.step) / 2 > fit.tolerance * max(fit.objective, 1)
-
-
-def _sum_over_rows(chunks: DataFrame, coefficients: np.ndarray, held_out: np.ndarray) -> np.ndarray:
-    """Per model: training loss, held-out loss, gradient and the curvature's lower triangle."""
-    models, size = coefficients.shape
-    length = 2 + size + size * (size + 1) // 2
-
-    # A closure is shipped to the executors by value, so they need no copy of this package.
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((models, length))
-        for packed in chain.from_iterable(batch["chunk"] for batch in batches):
-            chunk = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
-            values = chunk["values"].flatten().to_numpy().reshape(len(chunk), -1)
-            active = chunk["active"].flatten().to_numpy().reshape(len(chunk), -1)
-            dense = 1 + values.shape[1]
-            x = np.zeros((len(chunk), size))
-            x[:, 0], x[:, 1:dense] = 1, values
-            np.put_along_axis(x, active + 1, 1, axis=1)
-
-            # These arrays have a line per model and a column per row.
-            sign = 1 - 2.0 * chunk["label"].to_numpy()
-            trains = chunk["fold"].to_numpy() != held_out[:, None]
-            margin_against = sign * (coefficients @ x.T)
-            odds_against = np.exp(np.minimum(margin_against, 700))
-            loss = np.maximum(np.log1p(odds_against), margin_against)
-            miss = odds_against / (1 + odds_against) * trains
-            sums[:, 0] += (loss * trains).sum(axis=1)
-            sums[:, 1] += (loss * ~trains).sum(axis=1)
-            sums[:, 2 : 2 + size] += (sign * miss) @ x
-
-            weight, numbers = (miss * (1 - miss)).T.copy(), x[:, :dense].T.copy()
-            triangle = [(numbers[: at + 1] * numbers[at]) @ weight for at in range(dense)]
-            # Only the few rows in a leaf add anything to its line of the triangle.
-            for at, is_member in enumerate((x[:, dense:] > 0).T.copy(), start=dense):
-                members = np.flatnonzero(is_member)
-                triangle.append(x.take(members, 0)[:, : at + 1].T @ weight.take(members, 0))
-            sums[:, 2 + size :] += np.vstack(triangle).T
-        yield pa.record_batch({"model": np.arange(models), "sums": list(sums)})
-
-    totals = (
-        chunks.mapInArrow(sum_partition, "model bigint, sums array<double>")
-        .groupBy("model")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))))
-    )
-    result = np.zeros((models, length))
-    for model, sums in totals.collect():
-        result[model] = sums
-    return result
+    scale = 1 / np.sqrt(np.maximum(curvature.diagonal() + penalized, 1e-300))
+    curvature *= scale
+    curvature *= scale[:, None]
+    np.fill_diagonal(curvature, 1 + 1e-13)
+    step = -scale * np.linalg.solve(curvature, scale * gradient)
+    return np.concatenate([losses, [-(gradient @ step) / 2], step])

@@ -4,7 +4,7 @@ import pytest
 
 from offerlens.features.campaign import Campaign
 from offerlens.features.model_table import FeatureMode
-from offerlens.models import newton
+from offerlens.models import passes
 from offerlens.operators import skew
 from offerlens.plans.scoring import fit_logistic_predictor
 from offerlens.queries import labels, labels_sql
@@ -30,11 +30,11 @@ def test_a_spread_join_is_recomputed_alike(spark, awkward_dir, as_if_large, monk
 def test_a_fit_survives_a_loss_before_every_pass(spark, awkward_dir, monkeypatch):
     campaign = Campaign.from_tables(spark, awkward_dir, FeatureMode.SAFE)
     undisturbed = fit_logistic_predictor(campaign).model
-    one_pass = newton._sum_over_rows
+    one_pass = passes.run_pass
 
     def disturbed_pass(*arguments):
         lose_executors(spark)
         return one_pass(*arguments)
 
-    monkeypatch.setattr(newton, "_sum_over_rows", disturbed_pass)
+    monkeypatch.setattr(passes, "run_pass", disturbed_pass)
     assert fit_logistic_predictor(campaign).model.weights == pytest.approx(undisturbed.weights)

@@ -1,13 +1,16 @@
 """The learners on rows with a planted interaction, which only trees can pick up."""
 
+import re
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from offerlens.models import evaluation, logistic, newton, trees
+from offerlens.errors import ConvergenceError
+from offerlens.models import evaluation, lbfgs, logistic, newton, passes, trees
 from offerlens.models.dataset import Dataset
 from offerlens.models.evaluation import (
     NormalizedEntropyEvaluator,
@@ -19,13 +22,21 @@ from offerlens.models.evaluation import (
 )
 from offerlens.models.hybrid import LeafEncoding, encode_leaves, fit_hybrid
 from offerlens.models.logistic import Design, PenaltySearch, cross_validate, fit_logistic
+from offerlens.models.tree_rules import TreeRules
 from offerlens.models.trees import TreeFolds, TreeSettings, fit_trees
 from offerlens.models.tuning import SEARCH_SPACE, TreeSearch, expected_improvement, tune_trees
 from offerlens.operators.splits import assign_folds
 from offerlens.plans.experiment import fit_models
 from offerlens.schemas import RECEIPT_KEY
 from offerlens.session import report_frame
-from tests.support import assert_same_rows, bag, entropy_ratio, mean_log_loss, roc_auc
+from tests.support import (
+    assert_same_rows,
+    bag,
+    entropy_ratio,
+    mean_log_loss,
+    physical_plan,
+    roc_auc,
+)
 
 TREES = TreeSettings(trees=4, max_depth=3, learning_rate=0.8, feature_fraction=1.0)
 PENALTY = PenaltySearch(strengths=(1e-4, 1.0), folds=2)
@@ -124,13 +135,13 @@ def test_cross_validation_equals_fitting_each_fold_alone(data):
     assert scores.best_strength == 1.0
 
 
-def test_wide_designs_reach_the_same_optimum_through_mllib(data, models, monkeypatch):
+def test_wide_designs_reach_the_same_optimum_through_lbfgs(data, models, monkeypatch):
     encoded, design = encode_leaves(data.fit, models["gbdt"])
     search = PenaltySearch(strengths=(0.1,), folds=2)
     by_newton = logistic.fit_logistic_cv(encoded, design, search)
     monkeypatch.setattr(logistic, "MAX_NEWTON_WIDTH", 0)
-    by_mllib = logistic.fit_logistic_cv(encoded, design, search)
-    assert by_mllib.objective == pytest.approx(by_newton.objective, rel=1e-5)
+    by_lbfgs = logistic.fit_logistic_cv(encoded, design, search)
+    assert by_lbfgs.objective == pytest.approx(by_newton.objective, rel=1e-5)
 
 
 def test_a_wide_design_with_one_label_still_gives_probabilities(data, monkeypatch):
@@ -139,11 +150,46 @@ def test_a_wide_design_with_one_label_still_gives_probabilities(data, monkeypatc
     assert {row.probability for row in model.score(data.test).collect()} == {1.0}
 
 
+@pytest.mark.parametrize("solver", [newton, lbfgs])
+def test_a_fit_that_runs_out_of_passes_is_an_error(data, solver, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_NEWTON_WIDTH", 99 if solver is newton else 0)
+    monkeypatch.setattr(solver, "MAX_PASSES", 2)
+    with pytest.raises(ConvergenceError):
+        fit_logistic(data.fit, Design(data.features))
+
+
+def test_no_group_receives_the_sums_of_every_task(spark, monkeypatch):
+    rows = spark.range(0, 90, 1, 9).selectExpr(
+        "int(id % 3 = 0) label", "0 fold", "array(sin(id)) `values`", "array(1 + id % 2) active"
+    )
+    chunks, fits, start = passes.pack(rows), [passes.Fit(1.0, np.zeros(4))], [np.zeros(4)]
+    (in_one_level,) = passes.run_pass(chunks, fits, start, newton.method(4))
+    monkeypatch.setattr(passes, "FAN_IN", 3)
+    plan = physical_plan(passes.plan_pass(chunks, fits, start, newton.method(4)))
+    keys = re.findall(r"FlatMapGroupsInArrow \[(.*?)\]", re.sub(r"#\d+", "", plan))
+    assert keys == ["model", "model, part"]
+    assert re.search(r"part#\d+ % 3", plan)
+    assert passes.run_pass(chunks, fits, start, newton.method(4))[0] == pytest.approx(in_one_level)
+
+
+def test_the_same_rows_give_the_same_trees_in_any_partitioning(data, monkeypatch):
+    monkeypatch.setattr(trees, "ROWS_FOR_ONE_PARTITION", 200)
+    layouts = [data.fit.coalesce(1), data.fit.repartition(7, "x2").sortWithinPartitions("day")]
+    first, second = (fit_trees(rows, data.features, TREES).rules for rows in layouts)
+    assert first == second
+
+
+def test_a_tree_whose_text_cannot_be_read_is_an_error():
+    tree = SimpleNamespace(toDebugString="If (feature 0 in {1}) Predict: 1 Predict: 0", numNodes=3)
+    with pytest.raises(ValueError, match="2 of a tree's 3 nodes"):
+        TreeRules.of(tree, ["x"])
+
+
 def test_newton_recovers_from_a_start_that_overshoots(spark):
     rows = [(label, 0, [x], []) for x, label in [(-1.0, 0), (-1.0, 1), (1.0, 0), (1.0, 1)]]
     ddl = "label int, fold int, values array<double>, active array<int>"
-    fit = newton.Fit(100.0, np.array([0.0, 4.0]))
-    newton.solve(newton.pack(report_frame(spark, rows, ddl)), [fit])
+    fit = passes.Fit(100.0, np.array([0.0, 4.0]))
+    newton.solve(passes.pack(report_frame(spark, rows, ddl)), [fit])
     assert fit.coefficients == pytest.approx([0, 0], abs=1e-3)
 
 
