@@ -1,17 +1,17 @@
 """Keeping saved labels and customer features current as further events are delivered.
 
 Only the keys that a delivery touches are shuffled and recomputed, and only their rows are
-written.
+written. A small delivery's persons are also pushed into the scans of what is stored.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.features import labels, statistics
 from offerlens.operators.joins import stack
 from offerlens.operators.skew import lookup, materialize_if_large
 from offerlens.schemas import CLEAN_CUSTOMERS, RECEIPT_KEY, RECEIVED, VIEWED
-from offerlens.session import run_each
+from offerlens.session import MAX_PUSHED_VALUES, run_each
 from offerlens.sources.keyed_table import KeyedTable
 from offerlens.sources.scratch import materialize, scratch_scope
 
@@ -57,14 +57,14 @@ class LabelTable:
     @scratch_scope()
     def merge(self, events: DataFrame, batch: int) -> None:
         """Take in one batch of cleaned events. A batch that was finished before is skipped."""
-        if batch in self._labels.batches():
+        if self._labels.has_batch(batch):
             return
         contacts = events.where(labels.is_receipt() | labels.is_view()).select("event", *_VIEW_KEY)
         arrived = materialize_if_large(contacts)
 
         def keep_views() -> None:
             # Those of a stopped attempt are being read beside this, so they are not rewritten.
-            if batch not in self._views.batches():
+            if not self._views.has_batch(batch):
                 self._views.upsert(_distinct_views(arrived), batch)
 
         changes, _ = run_each(events.sparkSession, lambda: self._changes(arrived), keep_views)
@@ -95,7 +95,18 @@ class LabelTable:
         # A hash is compact and matches null keys too. A collision only relabels extra rows.
         pair = F.xxhash64(*labels.MATCH_KEYS).alias("pair")
         touched = arrived.select(pair).distinct()
-        return lookup(stored.select("*", pair), touched, ["pair"], "left_semi").drop("pair")
+        nearby = stored.where(_may_concern(arrived)).select("*", pair)
+        return lookup(nearby, touched, ["pair"], "left_semi").drop("pair")
+
+
+def _may_concern(arrived: DataFrame) -> Column:
+    """A filter for the scan that passes the persons of `arrived`, or everyone if they are many."""
+    found = arrived.select("person").distinct().take(MAX_PUSHED_VALUES + 1)
+    persons = [row.person for row in found]
+    if len(persons) > MAX_PUSHED_VALUES:
+        return F.lit(True)
+    named = F.col("person").isin([person for person in persons if person is not None])
+    return named | F.isnull("person") if None in persons else named
 
 
 def _distinct_views(events: DataFrame) -> DataFrame:
@@ -130,16 +141,19 @@ class CustomerFeatureTable:
         self._table.create(_features_of(customers, events).withColumn("refreshed", F.lit(False)))
 
     @scratch_scope()
-    def refresh(
-        self, customers: DataFrame, history: DataFrame, arrived: DataFrame, batch: int = 1
-    ) -> None:
+    def refresh(self, customers: DataFrame, history: DataFrame, arrived: DataFrame) -> None:
         """Recompute the customers named in `arrived`, from it and all events before it.
 
-        New receipts move a customer's cutoff, so their whole history is needed again.
+        New receipts move a customer's cutoff, so their whole history is needed again. A refresh is
+        known by the highest `delivery` that it takes in, and one that was finished is skipped.
         """
+        batch = arrived.agg(F.max("delivery")).first()[0]
+        if batch is None or self._table.has_batch(batch):
+            return
         touched = materialize(arrived.select("person").dropna().distinct())
-        earlier = lookup(history, touched, ["person"], "left_semi")
-        events = materialize(stack([earlier, arrived.select(*history.columns)]))
+        earlier = lookup(history.where(_may_concern(touched)), touched, ["person"], "left_semi")
+        is_used = labels.is_receipt() | labels.is_view() | F.isnotnull("amount")
+        events = materialize(stack([earlier, arrived.select(*history.columns)]).where(is_used))
         affected = customers.join(touched, F.col("id") == F.col("person"), "left_semi")
         refreshed = _features_of(affected, events).withColumn("refreshed", F.lit(True))
         self._table.upsert(refreshed, batch)

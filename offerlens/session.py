@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The longest list of values that a Parquet scan checks one by one against the ranges of its pages.
+MAX_PUSHED_VALUES = 500
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -22,6 +25,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Solver passes and stream batches repeat their stages, so compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_VALUES),
     # Streaming state grows with the customers, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

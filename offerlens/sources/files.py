@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files under `path`."""
+    filesystem, location = locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def finished_folders(spark: SparkSession, root: str) -> list[str]:
     """Names of the folders in `root` that Spark has finished writing."""
     filesystem, pattern = locate(spark, f"{root}/*/_SUCCESS")
@@ -63,6 +69,18 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, which may be compressed. This starts no Spark job."""
+    hadoop, filesystem, location = spark._jvm.org.apache.hadoop, *locate(spark, path)
+    codec = hadoop.io.compress.CompressionCodecFactory(filesystem.getConf()).getCodec(location)
+    stream, line = filesystem.open(location), hadoop.io.Text()
+    try:
+        hadoop.util.LineReader(codec.createInputStream(stream) if codec else stream).readLine(line)
+    finally:
+        stream.close()
+    return line.toString().removeprefix("\ufeff")
+
+
 def listing_digest(spark: SparkSession, path: str) -> str:
     """Text that changes when a file under `path` is added, removed or rewritten.
 

@@ -4,70 +4,113 @@ import math
 import re
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlens.session import report_frame
-from offerlens.sources.files import finished_folders, replace_output
+from offerlens.sources.files import finished_folders, locate, replace_output, stored_bytes
+
+# Parquet can skip pages by their least and greatest key, so small pages make small reads.
+PAGE_ROWS = 2_000
 
 _BASE = "base"
-_NUMBERED_PART = re.compile(r"(?:changes|snapshot)_(-?\d+)")
+_PART_NAME = re.compile(r"base|(?:changes|merged|snapshot)_(-?\d+)(?:_(-?\d+))?")
+
+# The folders that this process has written. No others are ever removed.
+_own_folders: set[str] = set()
+
+
+class _Part(NamedTuple):
+    """A folder with the batches from `first` to `last`. A snapshot includes the base as well."""
+
+    name: str
+    first: float
+    last: float
+
+    @classmethod
+    def named(cls, name: str) -> Self:
+        first, last = _PART_NAME.fullmatch(name).groups()
+        if name == _BASE:
+            return cls(name, -math.inf, -math.inf)
+        return cls(name, int(first), int(last or first))
+
+    @property
+    def is_complete(self) -> bool:
+        return self.name.startswith((_BASE, "snapshot"))
 
 
 class KeyedTable:
-    """One folder of changed rows per batch. For each key, readers see the latest row.
+    """One folder of changed rows per batch, sorted by key. For each key, readers see the latest.
 
     A folder counts only once Spark has finished it, so a stopped write is invisible and can be
-    repeated. After `max_parts` folders a snapshot is written, and readers start from there.
-    Folders older than the latest snapshot are left to the owner's retention policy.
+    repeated. Beyond `max_parts` folders, recent ones are merged. An older one joins them only once
+    they have grown to its size, so the bulk of the table is rewritten when it has about doubled.
+
+    A merged-away folder stays for running readers until the next merge. It is then removed if this
+    process wrote it. Those of earlier runs are listed by `superseded`, for their owner to remove.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, ddl: str, keys: Sequence[str], max_parts: int = 16
+        self, spark: SparkSession, path: str, ddl: str, keys: Sequence[str], max_parts: int = 8
     ):
         self.spark = spark
         self.path = path
         self.ddl = ddl
         self.columns = StructType.fromDDL(ddl).names
         self.keys = list(keys)
-        self.max_parts = max_parts
+        self.max_parts = max(max_parts, 2)
 
     def exists(self) -> bool:
         """Whether anything has been saved yet."""
         return bool(self._parts())
 
-    def batches(self) -> list[int]:
-        """The numbers of the batches that have been applied, in ascending order."""
-        return sorted({_batch_of(part) for part in self._parts() if part != _BASE})
+    def has_batch(self, batch: int) -> bool:
+        """Whether this batch has been applied, or lies within a merged run of batches."""
+        return any(part.first <= batch <= part.last for part in self._parts())
 
     def create(self, rows: DataFrame) -> None:
         """Save the rows that the table holds before its first batch."""
-        if self.batches():
+        if any(part.name != _BASE for part in self._parts()):
             raise ValueError(f"{self.path} has already taken batches")
-        self._write(rows, _BASE)
+        self._write(rows.repartitionByRange(*self.keys), _BASE)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert `rows` or replace those with their keys. Only the last batch can be redone."""
-        if batch < max(self.batches(), default=batch):
+        earlier = [part for part in _live(self._parts()) if part.name != f"changes_{batch}"]
+        if earlier and batch <= earlier[-1].last:
             raise ValueError(f"Batch {batch} is older than the last one of {self.path}")
         self._write(rows, f"changes_{batch}")
-        if len(self._live_parts()) > self.max_parts:
-            self._write(self.read(), f"snapshot_{batch}")
+        if len(earlier) >= self.max_parts:
+            self._retire()
+            self._merge_recent(earlier)
 
     def read(self) -> DataFrame:
         """The current row of every key. Nulls in keys count as equal.
 
         Only the changes are sorted. While they are small, the bulk of the table is not shuffled.
         """
-        parts = self._live_parts()
+        return self._latest_rows(_live(self._parts()))
+
+    def written_rows(self) -> DataFrame:
+        """The current rows together with some that they replaced.
+
+        This needs no shuffle, and a filter on the first key skips the pages that cannot match.
+        """
+        return self._scan(_live(self._parts()))
+
+    def superseded(self) -> list[str]:
+        """The folders that no new reader will open."""
+        parts = self._parts()
+        return sorted(self._folder(part.name) for part in set(parts) - set(_live(parts)))
+
+    def _latest_rows(self, parts: list[_Part]) -> DataFrame:
         oldest = self._scan(parts[:1])
         if len(parts) < 2:
             return oldest
-        later = [
-            self._scan([part]).withColumn("_batch", F.lit(_batch_of(part))) for part in parts[1:]
-        ]
+        later = [self._scan([part]).withColumn("_batch", F.lit(part.last)) for part in parts[1:]]
         changes = reduce(DataFrame.union, later)
         same_key = [oldest[key].eqNullSafe(changes[key]) for key in self.keys]
         unchanged = oldest.join(changes, same_key, "left_anti")
@@ -76,28 +119,45 @@ class KeyedTable:
             changes = changes.withColumn("_age", age).where("_age = 1")
         return unchanged.union(changes.select(*self.columns))
 
-    def written_rows(self) -> DataFrame:
-        """The current rows together with some that they replaced. This needs no shuffle."""
-        return self._scan(self._live_parts())
-
-    def _write(self, rows: DataFrame, part: str) -> None:
-        replace_output(rows.select(*self.columns), f"{self.path}/{part}")
-
-    def _scan(self, parts: list[str]) -> DataFrame:
+    def _merge_recent(self, parts: list[_Part]) -> None:
+        sizes = [stored_bytes(self.spark, self._folder(part.name)) for part in parts]
+        start = len(parts) - 2
+        while start and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        merged = parts[start:]
+        kind = "snapshot" if merged[0].is_complete else "merged"
+        first = min(part.first for part in merged if part.name != _BASE)
+        rows = self._latest_rows(merged).repartitionByRange(*self.keys)
+        self._write(rows, f"{kind}_{first}_{merged[-1].last}")
+
+    def _retire(self) -> None:
+        for folder in _own_folders.intersection(self.superseded()):
+            filesystem, location = locate(self.spark, folder)
+            filesystem.delete(location, True)
+            _own_folders.discard(folder)
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        in_order = rows.select(*self.columns).sortWithinPartitions(*self.keys)
+        replace_output(in_order, self._folder(name), **{"parquet.page.row.count.limit": PAGE_ROWS})
+        _own_folders.add(self._folder(name))
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return report_frame(self.spark, [], self.ddl)
-        return self.spark.read.schema(self.ddl).parquet(*[f"{self.path}/{part}" for part in parts])
+        return self.spark.read.schema(self.ddl).parquet(*(self._folder(p.name) for p in parts))
 
-    def _parts(self) -> list[str]:
-        folders = finished_folders(self.spark, self.path)
-        parts = [name for name in folders if name == _BASE or _NUMBERED_PART.fullmatch(name)]
-        return sorted(parts, key=lambda part: (_batch_of(part), part.startswith("snapshot")))
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/{name}"
 
-    def _live_parts(self) -> list[str]:
-        parts = self._parts()
-        snapshots = [place for place, part in enumerate(parts) if part.startswith("snapshot")]
-        return parts[max(snapshots, default=0) :]
+    def _parts(self) -> list[_Part]:
+        names = filter(_PART_NAME.fullmatch, finished_folders(self.spark, self.path))
+        return [_Part.named(name) for name in names]
 
 
-def _batch_of(part: str) -> float:
-    return -math.inf if part == _BASE else int(_NUMBERED_PART.fullmatch(part)[1])
+def _live(parts: list[_Part]) -> list[_Part]:
+    """The fewest parts that hold every batch once, oldest first."""
+    live: list[_Part] = []
+    for part in sorted(parts, key=lambda part: (-part.last, not part.is_complete, part.first)):
+        if not live or (part.last < live[-1].first and not live[-1].is_complete):
+            live.append(part)
+    return live[::-1]

@@ -20,7 +20,8 @@ from offerlens.functions.aggregates import entity_stats
 from offerlens.functions.numeric import floor_divide
 from offerlens.models.serving import ViewPredictor
 from offerlens.plans.incremental import LabelTable
-from offerlens.schemas import CLEAN_EVENTS, RAW_EVENTS, RECEIPT_KEY
+from offerlens.schemas import CLEAN_EVENTS, RAW_EVENTS
+from offerlens.sources.files import finished_folders, replace_output
 from offerlens.sources.keyed_table import KeyedTable
 from offerlens.sources.scratch import materialize, scratch_scope
 
@@ -156,23 +157,27 @@ class CustomerSpendStream(_KeyedStream):
         return per_person.agg(F.count("amount").alias("amount_count"), *entity_stats("amount"))
 
 
-class ScoreStream(_KeyedStream):
-    """Scores each distinct receipt once, with a predictor that was fitted beforehand."""
+class ScoreStream(StreamJob):
+    """Scores each distinct receipt once, with a predictor that was fitted beforehand.
+
+    No score is ever replaced, so each batch writes its own folder and never reads the others.
+    """
 
     DDL = "person string, offer_id string, received_time bigint, probability double, prediction int"
-    KEYS = RECEIPT_KEY
 
     def __init__(self, spark: SparkSession, folder: str, predictor: ViewPredictor):
         super().__init__(spark, folder)
         self.predictor = predictor
 
     def read(self) -> DataFrame:
-        # A receipt is published only the first time that it is seen, so no row is ever replaced.
-        return self._table.written_rows()
+        batches = finished_folders(self.spark, self.table_path)
+        folders = [f"{self.table_path}/{name}" for name in batches]
+        return self.spark.read.schema(self.DDL).parquet(*folders)
 
-    def _updates(self, events: DataFrame) -> DataFrame:
-        return first_sightings(logged_receipts(events))
+    def _sink(self, events: DataFrame) -> DataStreamWriter:
+        return first_sightings(logged_receipts(events)).writeStream.foreachBatch(self._append)
 
     @scratch_scope()
-    def _publish(self, batch: DataFrame, number: int) -> None:
-        super()._publish(self.predictor.score(materialize(batch)), number)
+    def _append(self, batch: DataFrame, number: int) -> None:
+        scores = self.predictor.score(materialize(batch))
+        replace_output(scores, f"{self.table_path}/batch_{number}")

@@ -107,3 +107,14 @@ def roc_auc(labels: Sequence[int], probabilities: Sequence[float]) -> float:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a query, and count the rows that its file scans did not skip."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    leaves = map(leaves.apply, range(leaves.size()))
+    scans = [leaf for leaf in leaves if "parquet" in leaf.nodeName()]
+    assert scans
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

@@ -1,13 +1,15 @@
 import pytest
+from pyspark.sql import functions as F
 
 from offerlens.features.cleaning import clean_events
-from offerlens.plans.incremental import LabelTable
+from offerlens.features.inputs import DataFolder
+from offerlens.plans.incremental import CustomerFeatureTable, LabelTable
 from offerlens.queries import features, features_sql, labels, labels_sql
 from offerlens.schemas import RAW_EVENTS
 from offerlens.session import report_frame
 from offerlens.sources.keyed_table import KeyedTable
 from tests.made_up_tables import received, viewed
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, rows_scanned
 
 
 def test_only_new_receipts_and_earlier_views_are_written(spark, tmp_path):
@@ -46,5 +48,31 @@ def test_a_repeated_refresh_rewrites_just_the_touched_rows(spark, small_dir, tmp
     features.refresh_customer_features(spark, small_dir, str(tmp_path))
     result = features.refresh_customer_features(spark, small_dir, str(tmp_path))
     assert_matches_sql(result, features_sql.REFRESH_CUSTOMER_FEATURES_SQL, small_dir)
-    written = spark.read.parquet(str(tmp_path / "changes_1"))
+    written = spark.read.parquet(str(tmp_path / "changes_4"))
     assert written.count() == result.where("refreshed").count() < result.count()
+
+
+def test_two_different_refreshes_equal_a_build_from_all_events(spark, medium_dir, tmp_path):
+    data, table = DataFolder(spark, medium_dir), CustomerFeatureTable(spark, str(tmp_path))
+    first, second = (data.deliveries.where(part) for part in ("delivery < 4", "delivery = 4"))
+    table.create(data.customers, data.events)
+    table.refresh(data.customers, data.events, first)
+    log = data.events.unionByName(first.drop("delivery"))
+    table.refresh(data.customers, log, second)
+    files = set(table.read().inputFiles())
+    table.refresh(data.customers, log, second)
+    assert set(table.read().inputFiles()) == files
+    assert_matches_sql(table.read(), features_sql.REFRESH_CUSTOMER_FEATURES_SQL, medium_dir)
+
+
+def test_a_small_batch_reads_a_small_part_of_the_stored_labels(spark, tmp_path):
+    def events(persons, kind):
+        columns = ["md5(string(id)) person", "1L time", "'o' offer_id", "double(null) amount"]
+        return persons.selectExpr(*columns).withColumn("event", F.lit(kind))
+
+    table = LabelTable(spark, str(tmp_path))
+    table.create(events(spark.range(400_000), "offer received"))
+    arrived = events(spark.range(20), "offer viewed")
+    assert rows_scanned(table._stored_beside(arrived)) <= 50_000
+    table.merge(arrived, 1)
+    assert table.read().where("label = 1").count() == 20
