@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ MAX_HOT_KEYS = 1_000
 
 Step = Callable[[DataFrame], DataFrame]
 
+# The key counts found in each table, so that all steps over one log share a single probe.
+_probes: WeakKeyDictionary[DataFrame, dict[tuple, list]] = WeakKeyDictionary()
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a table's size, which for plain files is their size on disk."""
@@ -145,9 +149,11 @@ def lookup(
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The fingerprints of keys that would overload a task, with the slices that each needs."""
-    probe = facts.select(*keys).sample(PROBE_FRACTION, 0).select(F.xxhash64(*keys).alias("key"))
-    largest = probe.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
-    counts = dict(largest.collect())
+    known, keys = _probes.setdefault(facts, {}), tuple(keys)
+    if keys not in known:
+        probe = facts.select(*keys).sample(PROBE_FRACTION, 0).select(F.xxhash64(*keys).alias("key"))
+        known[keys] = probe.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
+    counts = dict(known[keys])
     total = counts.pop(None, 0)
     slice_rows = max(SLICE_SHARE * total / shuffle_partitions(facts.sparkSession), 1)
     return {key: math.ceil(rows / slice_rows) for key, rows in counts.items() if rows > slice_rows}
