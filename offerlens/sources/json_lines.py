@@ -55,17 +55,23 @@ def read_jsonl(
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")
     )
-    screened = materialize(_screen(lines, schema))
-    examined = _examine(screened, schema)
-    rejected = examined.where(F.col("reason").isNotNull()).drop("record")
+    accepted, rejected = parse_lines(lines, schema)
     if quarantine:
         replace_output(rejected, quarantine)
     if count := rejected.count():
         if strict:
             raise DataQualityError(f"Rejected {count} lines of {path}")
         logger.warning("Rejected %d lines of %s", count, path)
-    records = screened.select("record").union(examined.select("record"))
-    return records.where(F.col("record").isNotNull()).select("record.*")
+    return accepted.select("record.*")
+
+
+def parse_lines(lines: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """The accepted rows, with a `record` in place of their `line`, and the `rejected_lines`."""
+    screened = materialize(_screen(lines, schema))
+    examined = _examine(screened, schema)
+    records = screened.drop("line").unionByName(examined.drop("line", "reason"))
+    rejected = examined.where(F.col("reason").isNotNull()).drop("record")
+    return records.where(F.col("record").isNotNull()), rejected
 
 
 def rejected_lines(lines: DataFrame, schema: StructType) -> DataFrame:
