@@ -54,6 +54,7 @@ class Campaign:
 
     Receipts are labelled and split in one go. A job that publishes or checks the steps between
     sets `stepwise`: the labels and the cutoffs are then saved first, and the split reads them.
+    With `own_levels`, the dummies of offer type and gender are learned from the data.
     """
 
     inputs: Inputs
@@ -61,6 +62,7 @@ class Campaign:
     mode: FeatureMode = FeatureMode.NOTEBOOK
     quantile: float = TRAINING_QUANTILE
     stepwise: bool = False
+    own_levels: bool = False
 
     def __post_init__(self) -> None:
         self.mode = FeatureMode(self.mode)
@@ -154,7 +156,7 @@ class Campaign:
     @cached_property
     def preparation(self) -> Preparation:
         """What the model table learned from this history."""
-        return Preparation.fit(self.dimensions, self.joined, self.mode)
+        return Preparation.fit(self.dimensions, self.joined, self.mode, self.own_levels)
 
     @property
     def model_table(self) -> DataFrame:

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from offerlens.features.labels import training_rows
 from offerlens.operators.checks import check_row_count
-from offerlens.operators.encoding import log1p_columns, one_hot
+from offerlens.operators.encoding import (
+    Levels,
+    learn_levels,
+    log1p_columns,
+    numbered_dummies,
+    one_hot,
+)
 from offerlens.operators.imputation import FillValues, fill_missing, learn_fill_values
 from offerlens.operators.joins import star_join
 from offerlens.schemas import RECEIPT_KEY
@@ -120,16 +126,22 @@ def fill_from_all_rows(joined: DataFrame, columns: Sequence[str] = NULLABLE_FEAT
 
 @dataclass(frozen=True)
 class Preparation:
-    """Everything that is learned from the history and needed to prepare further receipts."""
+    """Everything that is learned from the history and needed to prepare further receipts.
+
+    Without learned `levels`, offer type and gender get the fixed dummies of `DUMMY_LEVELS`.
+    """
 
     dimensions: Dimensions
     mode: FeatureMode
     fill_values: FillValues
     origin_day: int | None
+    levels: Levels | None = None
 
     @classmethod
-    def fit(cls, dimensions: Dimensions, joined: DataFrame, mode: FeatureMode) -> Self:
-        """Learn the fill values and the earliest membership day from joined receipts."""
+    def fit(
+        cls, dimensions: Dimensions, joined: DataFrame, mode: FeatureMode, own_levels: bool = False
+    ) -> Self:
+        """Learn fill values, the earliest membership day and, if asked, the levels of dummies."""
         basis, columns = joined, list(NULLABLE_FEATURES)
         if mode.can_predict:
             basis = training_rows(joined)
@@ -144,13 +156,17 @@ class Preparation:
         )
         if mode == FeatureMode.SCRIPT:
             fill_values = {**fill_values, "became_member_on": mean_date_text}
-        return cls(dimensions, mode, fill_values, origin_day)
+        levels = learn_levels(basis, list(DUMMY_LEVELS)) if own_levels else None
+        return cls(dimensions, mode, fill_values, origin_day, levels)
 
     def encode(self, joined: DataFrame) -> DataFrame:
         """Make the features of joined rows numeric and fill them. Other columns pass through."""
         days = F.unix_date("became_member_on") - F.lit(self.origin_day).cast("int")
         filled = fill_missing(joined, self.fill_values).withColumn("became_member_on", days)
-        encoded = one_hot(filled, DUMMY_LEVELS)
+        if self.levels is None:
+            encoded = one_hot(filled, DUMMY_LEVELS)
+        else:
+            encoded = numbered_dummies(filled, self.levels)
         if self.mode.can_predict:
             return encoded.fillna(0, list(self.fill_values.keys() - DUMMY_LEVELS.keys()))
         return encoded
@@ -169,11 +185,8 @@ class Preparation:
         spark = self.dimensions.offers.sparkSession
         tables = {"offers": self.dimensions.offers, "customers": self.dimensions.customers}
         Warehouse(spark, path).save_all(tables)
-        write_json(
-            spark,
-            f"{path}/learned.json",
-            {"mode": self.mode, "fill_values": self.fill_values, "origin_day": self.origin_day},
-        )
+        learned = {name: value for name, value in vars(self).items() if name != "dimensions"}
+        write_json(spark, f"{path}/learned.json", learned)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -185,4 +198,5 @@ class Preparation:
             FeatureMode(learned["mode"]),
             learned["fill_values"],
             learned["origin_day"],
+            learned.get("levels"),
         )

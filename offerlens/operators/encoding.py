@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from offerlens.functions.numeric import flag
 from offerlens.operators.profiling import value_counts
 
+# The most learned levels that may each become a column of a model.
+MAX_LEVELS = 1_000
+
+Levels = Mapping[str, Sequence[str]]
+
 
 def multi_hot(rows: DataFrame, column: str, members: Sequence[str]) -> DataFrame:
     """Replace an array column by one 0/1 column per listed member."""
@@ -15,7 +20,7 @@ def multi_hot(rows: DataFrame, column: str, members: Sequence[str]) -> DataFrame
     return rows.withColumns(flags).drop(column)
 
 
-def one_hot(rows: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFrame:
+def one_hot(rows: DataFrame, levels: Levels) -> DataFrame:
     """Replace text columns by a 0/1 column per listed level, `{column}_{level}` in lower case."""
     flags = {
         f"{column}_{level}".lower(): flag(F.col(column) == level)
@@ -27,6 +32,39 @@ def one_hot(rows: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFrame:
     return rows.withColumns(flags).drop(*levels)
 
 
+def learn_levels(rows: DataFrame, columns: Sequence[str]) -> Levels:
+    """The distinct values of each text column, in order of their code points and without null."""
+    found = value_counts(rows, columns).select("column_name", "category").take(MAX_LEVELS + 1)
+    if len(found) > MAX_LEVELS:
+        raise ValueError(f"The columns {list(columns)} have more than {MAX_LEVELS} levels")
+    return {name: sorted(level for column, level in found if column == name) for name in columns}
+
+
+def numbered_dummies(rows: DataFrame, levels: Levels) -> DataFrame:
+    """Replace text columns by a 0/1 column `{column}_{number}` for each level but the first.
+
+    Learned levels can be any text, so they are numbered, not named.
+    """
+    flags = {
+        f"{column}_{number}": flag(F.col(column) == level)
+        for column, learned in levels.items()
+        for number, level in enumerate(learned[1:], start=1)
+    }
+    return rows.withColumns(flags).drop(*levels)
+
+
+def describe_levels(rows: DataFrame, levels: Levels) -> DataFrame:
+    """Add `active`, the row's dummies as `{column}_{level}`, and `unseen`, if a value is new."""
+    names = [
+        F.when(F.col(column).isin(list(learned[1:])), F.concat(F.lit(f"{column}_"), column))
+        for column, learned in levels.items()
+    ]
+    new = [F.isnotnull(column) & ~F.col(column).isin(list(levels[column])) for column in levels]
+    return rows.withColumns(
+        {"active": F.array_compact(F.array(*names)), "unseen": F.array_max(F.array(*new))}
+    )
+
+
 def sparse_dummies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Encode text columns with the levels that they hold, leaving out the first of each.
 
