@@ -15,7 +15,7 @@ from offerlens.models.hybrid import LeafEncoding
 from offerlens.models.serving import ViewPredictor
 from offerlens.models.trees import TreeSettings
 from offerlens.plans.cleaning import RawFiles, clean_raw_files
-from offerlens.plans.experiment import FULL_BUDGET, QUICK_BUDGET, compare_models, run_experiment
+from offerlens.plans.experiment import BUDGETS, compare_models, run_experiment
 from offerlens.plans.feature_build import (
     build_combined_table,
     build_feature_tables,
@@ -31,8 +31,6 @@ from offerlens.sources.json_lines import read_jsonl
 from offerlens.sources.warehouse import Warehouse
 from offerlens.streaming import jobs
 
-BUDGETS = {"full": FULL_BUDGET, "quick": QUICK_BUDGET}
-
 STREAMS = {
     "events": jobs.CleanEventStream,
     "labels": jobs.LabelStream,
@@ -86,7 +84,8 @@ def _clean(spark: SparkSession, args: Arguments) -> DataFrame:
 def _features(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build the label, split, offer and customer tables from cleaned CSV files."""
     warehouse = Warehouse(spark, args.tables)
-    return build_feature_tables(args.cleaned, warehouse, args.strict, pairs=not args.no_pairs)
+    options = {"pairs": not args.no_pairs, "line_breaks": not args.split_csv}
+    return build_feature_tables(args.cleaned, warehouse, args.strict, **options)
 
 
 def _combine(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -169,11 +168,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_clean, *RawFiles._fields, "output", checked=True)
     build = command(_features, "cleaned", "tables", checked=True)
     build.add_argument("--no-pairs", action="store_true", help="skip the receipt-view pair table")
+    build.add_argument("--split-csv", action="store_true", help="if no value holds a line break")
     command(_combine, "tables", checked=True)
     training = command(_models, "tables")
     training.add_argument("--trees", help="JSON file of tree settings, such as a search's winner")
     for options in (experiment, training):
-        options.add_argument("--mode", type=FeatureMode, choices=FeatureMode, default="safe")
+        options.add_argument("--mode", type=FeatureMode, choices=FeatureMode)
+        options.set_defaults(mode=FeatureMode.POINT_IN_TIME)
         options.add_argument("--budget", choices=BUDGETS, default="full")
     command(_resume, "data", "output")
     command(_score, "events", "predictor", "output", checked=True)

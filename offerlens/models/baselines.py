@@ -1,6 +1,9 @@
 """Plain training view rates as predictions: the yardstick that fitted models must beat."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.features.labels import holdback_rows, training_rows
@@ -8,12 +11,44 @@ from offerlens.models.evaluation import normalized_entropy, with_prediction
 from offerlens.operators.joins import stack_named
 from offerlens.operators.skew import lookup
 from offerlens.schemas import RECEIPT_KEY
+from offerlens.sources.files import read_json, replace_output, write_json
 from offerlens.sources.scratch import materialize
 
 # Each baseline predicts the training view rate of the receipts that share this column.
 BASELINE_KEYS = {"overall": None, "offer": "offer_id", "customer": "person"}
 
 
+@dataclass(frozen=True)
+class OfferRates:
+    """A model that predicts each offer's view `rate`, or the `overall` one for an unseen offer."""
+
+    rates: DataFrame
+    overall: float
+
+    @classmethod
+    def fit(cls, rows: DataFrame) -> Self:
+        """Learn the rates from labelled receipts, of which there must be some."""
+        rates = materialize(rows.groupBy("offer_id").agg(F.avg("label").alias("rate")))
+        return cls(rates, rows.agg(F.avg("label")).first()[0])
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the `probability` of a view and the 0/1 `prediction`."""
+        rated = lookup(rows, self.rates, ["offer_id"], "left")
+        scored = with_prediction(rated, F.coalesce("rate", F.lit(self.overall)))
+        return scored.select(*rows.columns, "probability", "prediction")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a folder, replacing an earlier one."""
+        replace_output(self.rates, f"{path}/rates")
+        write_json(spark, f"{path}/overall.json", {"rate": self.overall})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model that `save` wrote."""
+        overall = read_json(spark, f"{path}/overall.json")["rate"]
+        return cls(spark.read.parquet(f"{path}/rates"), overall)
+
+
 def predict_view_rate(receipts: DataFrame, key: str = "offer_id") -> DataFrame:
     """Score the test receipts with their key's training view rate, or else the overall one."""
     rates = materialize(training_rows(receipts).groupBy(key).agg(F.avg("label").alias("rate")))

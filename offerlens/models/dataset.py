@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from offerlens.features.labels import training_rows
 from offerlens.features.model_table import NON_FEATURES
 from offerlens.operators.encoding import feature_names
-from offerlens.operators.splits import FIT, TEST, holdout_side, stratified_side
+from offerlens.operators.splits import FIT, TEST, VALIDATION, holdout_side, stratified_side
 from offerlens.schemas import RECEIPT_KEY
 
 
+def has_both_labels(rows: DataFrame) -> bool:
+    """Whether some of the rows were viewed and some were not."""
+    return rows.select("label").distinct().count() == 2
+
+
 @dataclass(frozen=True)
 class Dataset:
     """A model table whose `split` column is 'fit', 'validation' or 'test'."""
@@ -44,6 +49,11 @@ class Dataset:
         """The only rows that a model may learn from."""
         return self.rows.where(F.col("split") == FIT)
 
+    @property
+    def validation(self) -> DataFrame:
+        """The training rows that are held out to choose between models."""
+        return self.rows.where(F.col("split") == VALIDATION)
+
     @property
     def test(self) -> DataFrame:
         """The rows after each customer's cutoff."""

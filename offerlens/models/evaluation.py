@@ -12,7 +12,7 @@ from offerlens.functions.numeric import entropy, log_loss, threshold
 from offerlens.models.dataset import Dataset
 from offerlens.operators.joins import stack_named
 from offerlens.operators.running import running_aggregates
-from offerlens.operators.skew import materialize_if_large
+from offerlens.operators.skew import Step, materialize_if_large
 from offerlens.schemas import RECEIPT_KEY
 from offerlens.sources.csv_files import write_csv
 
@@ -134,7 +134,11 @@ def evaluate_models(models: Mapping[str, ViewModel], data: Dataset) -> DataFrame
     return normalized_entropy(score_models(models, data.rows), ["model", "split"])
 
 
-def export_predictions(model: ViewModel, data: Dataset, path: str) -> None:
-    """Write the test rows' keys, label, features, probability and prediction as CSV."""
-    columns = [*RECEIPT_KEY, "label", *data.features, "probability", "prediction"]
-    write_csv(model.score(data.test).select(*columns), path)
+def export_predictions(
+    model: ViewModel, data: Dataset, path: str, extend: Step = lambda rows: rows
+) -> None:
+    """Write the test rows' keys, label, features, probability and prediction as CSV.
+
+    Columns that `extend` adds, such as the leaves of trees, follow the features.
+    """
+    write_csv(model.score(extend(data.test.select(*RECEIPT_KEY, "label", *data.features))), path)

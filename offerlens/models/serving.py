@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerlens.features.model_table import Preparation
+from offerlens.models.baselines import OfferRates
 from offerlens.models.hybrid import HybridModel
 from offerlens.models.logistic import LogisticModel
 from offerlens.models.trees import BoostedTrees
@@ -18,7 +19,12 @@ from offerlens.sources.files import read_json, write_json
 # When offers are ranked, a task meets the catalogue in pages of about this many offers.
 OFFERS_PER_PAGE = 1_000
 
-_MODEL_KINDS = {"lr": LogisticModel, "gbdt": BoostedTrees, "hybrid": HybridModel}
+_MODEL_KINDS = {
+    "baseline": OfferRates,
+    "lr": LogisticModel,
+    "gbdt": BoostedTrees,
+    "hybrid": HybridModel,
+}
 
 
 @dataclass(frozen=True)
@@ -26,7 +32,7 @@ class ViewPredictor:
     """Predicts views from nothing but a person and an offer."""
 
     preparation: Preparation
-    model: LogisticModel | BoostedTrees | HybridModel
+    model: OfferRates | LogisticModel | BoostedTrees | HybridModel
 
     def __post_init__(self) -> None:
         if not self.preparation.mode.can_predict:

@@ -12,6 +12,7 @@ from offerlens.operators.joins import one_row_per_key, stack_named
 from offerlens.operators.profiling import distinct_counts
 from offerlens.session import run_each, run_together
 from offerlens.sources.csv_files import read_csv, write_csv
+from offerlens.sources.files import replace_output
 from offerlens.sources.json_lines import read_jsonl
 from offerlens.sources.scratch import materialize
 
@@ -22,7 +23,7 @@ CLEANED_DATASETS = {
     "transcript_clean": schemas.CLEAN_EVENTS,
 }
 
-_RAW_SCHEMAS = {
+RAW_SCHEMAS = {
     "offers": schemas.RAW_OFFERS,
     "customers": schemas.RAW_CUSTOMERS,
     "events": schemas.RAW_EVENTS,
@@ -44,15 +45,21 @@ class CleanedTables(NamedTuple):
     customers: DataFrame
     events: DataFrame
 
-    def with_unique_ids(self, strict: bool = False) -> Self:
-        """Keep one row per offer and customer, as a repeated id would multiply its receipts."""
+    def with_unique_ids(self, quarantine: str, strict: bool = False) -> Self:
+        """Keep one row per offer and customer, as a repeated id would multiply its receipts.
+
+        The others are set aside in `quarantine`, as `repeated_offers` and `repeated_customers`.
+        """
 
         def unique(entity: str, rows: DataFrame) -> DataFrame:
             ids = rows.select("id")
             check = check_row_count(f"unique_{entity}_ids", ids.distinct(), ids)
-            if enforce(check, strict).first().passed:
-                return rows
-            return materialize(one_row_per_key(rows, "id"))
+            kept, surplus = rows, rows.limit(0)
+            if not enforce(check, strict).first().passed:
+                kept = materialize(one_row_per_key(rows, "id"))
+                surplus = rows.exceptAll(kept)
+            replace_output(surplus, f"{quarantine}/repeated_{entity}s")
+            return kept
 
         offers, customers = run_each(
             self.events.sparkSession,
@@ -77,9 +84,9 @@ def load_raw_files(
 
     def read(name: str) -> DataFrame:
         rejects = f"{quarantine}/{name}" if quarantine else None
-        return read_jsonl(spark, getattr(files, name), _RAW_SCHEMAS[name], strict, rejects)
+        return read_jsonl(spark, getattr(files, name), RAW_SCHEMAS[name], strict, rejects)
 
-    offers, customers, events = run_together(spark, read, _RAW_SCHEMAS)
+    offers, customers, events = run_together(spark, read, RAW_SCHEMAS)
     cleaning.count_unreadable_dates(customers, strict)
     return CleanedTables(
         cleaning.clean_offers(offers),
@@ -99,8 +106,9 @@ def clean_raw_files(
     return stack_named({name: distinct_counts(rows) for name, rows in written}, "dataset")
 
 
-def read_cleaned_files(spark: SparkSession, folder: str) -> CleanedTables:
+def read_cleaned_files(spark: SparkSession, folder: str, line_breaks: bool = True) -> CleanedTables:
     """Scan the three CSV datasets that the cleaning stage published in `folder`."""
-    return CleanedTables(
-        *[read_csv(spark, f"{folder}/{name}", schema) for name, schema in CLEANED_DATASETS.items()]
+    return CleanedTables._make(
+        read_csv(spark, f"{folder}/{name}", schema, line_breaks)
+        for name, schema in CLEANED_DATASETS.items()
     )

@@ -1,6 +1,7 @@
 """The modelling stage, and the whole experiment from raw files to predictions."""
 
 import logging
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -33,7 +34,7 @@ class Budget:
 
 FULL_BUDGET = Budget()
 
-# Few, shallow trees and short searches, still on all rows: for reports and smoke runs.
+# Few, shallow trees and a short search for them, still on all rows and with every penalty.
 QUICK_BUDGET = Budget(
     trees=TreeSettings(trees=6, max_depth=3, learning_rate=0.8),
     search=TreeSearch(
@@ -42,9 +43,23 @@ QUICK_BUDGET = Budget(
         folds=2,
         space={**FULL_BUDGET.search.space, "trees": (5, 8), "max_depth": (3, 4)},
     ),
-    penalty=PenaltySearch(strengths=FULL_BUDGET.penalty.strengths[2:6], folds=3),
 )
 
+BUDGETS = {"full": FULL_BUDGET, "quick": QUICK_BUDGET}
+
+# The environment variable in which a caller, such as a smoke run, can name one of `BUDGETS`.
+BUDGET_VARIABLE = "OFFERLENS_BUDGET"
+
+
+def budget_or_default(budget: Budget | None) -> Budget:
+    """The given budget, else the one that the environment names, else the full one."""
+    return budget or BUDGETS[os.environ.get(BUDGET_VARIABLE, "full")]
+
+
+def train_hybrid(data: Dataset, budget: Budget = FULL_BUDGET) -> HybridModel:
+    """Grow the trees and fit the logistic stage, both on the fit rows."""
+    return fit_hybrid(data.fit, fit_trees(data.fit, data.features, budget.trees), budget.penalty)
+
 
 def fit_models(
     data: Dataset,
@@ -85,7 +100,7 @@ def run_experiment(
     spark: SparkSession,
     files: RawFiles,
     output: str,
-    mode: FeatureMode = FeatureMode.SAFE,
+    mode: FeatureMode = FeatureMode.POINT_IN_TIME,
     budget: Budget = FULL_BUDGET,
     encoding: LeafEncoding = LeafEncoding.ONE_HOT,
     stratify: bool = False,
@@ -99,7 +114,8 @@ def run_experiment(
     A rerun rebuilds them all.
     """
     warehouse = Warehouse(spark, f"{output}/tables")
-    cleaned = load_raw_files(spark, files, f"{output}/quarantine", strict).with_unique_ids(strict)
+    quarantine = f"{output}/quarantine"
+    cleaned = load_raw_files(spark, files, quarantine, strict).with_unique_ids(quarantine, strict)
     saved = warehouse.save_all(dict(zip(CLEANED_DATASETS, cleaned)))
     campaign = Campaign(CleanedTables(*saved), warehouse, mode, stepwise=True)
     campaign.publish(strict)

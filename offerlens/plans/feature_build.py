@@ -27,14 +27,20 @@ FEATURE_TABLES = (
 
 
 def build_feature_tables(
-    cleaned_dir: str, warehouse: Warehouse, strict: bool = False, pairs: bool = True
+    cleaned_dir: str,
+    warehouse: Warehouse,
+    strict: bool = False,
+    pairs: bool = True,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Save the label, cutoff, split, offer and customer tables, and return their control totals.
 
     No other table needs the receipt-view `pairs`, which a shared account can make very many.
+    Without `line_breaks` in their values, large CSV files are read by many tasks.
     """
     spark = warehouse.spark
-    cleaned = read_cleaned_files(spark, cleaned_dir).with_unique_ids(strict)
+    cleaned = read_cleaned_files(spark, cleaned_dir, line_breaks)
+    cleaned = cleaned.with_unique_ids(f"{warehouse.root}/quarantine", strict)
     events = warehouse.save(cleaned.events, names.EVENTS_TABLE)
     campaign = Campaign(cleaned._replace(events=events), warehouse, stepwise=True)
     jobs, saved = [lambda: campaign.publish(strict)], list(FEATURE_TABLES)
@@ -57,7 +63,9 @@ def build_combined_table(warehouse: Warehouse, strict: bool = False) -> DataFram
     return warehouse.save(fill_from_all_rows(joined), names.COMBINED_TABLE)
 
 
-def build_model_table(warehouse: Warehouse, mode: FeatureMode = FeatureMode.SAFE) -> DataFrame:
+def build_model_table(
+    warehouse: Warehouse, mode: FeatureMode = FeatureMode.POINT_IN_TIME
+) -> DataFrame:
     """Save and return the model table of any mode, from the tables of the feature stage."""
     inputs = CleanedTables(
         warehouse.table(names.OFFER_FEATURES_TABLE).select(*CLEAN_OFFERS.names),

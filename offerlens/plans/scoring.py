@@ -6,12 +6,10 @@ from offerlens.features.campaign import Campaign
 from offerlens.features.labels import logged_receipts, training_rows
 from offerlens.features.model_table import NON_FEATURES
 from offerlens.models.dataset import Dataset
-from offerlens.models.hybrid import fit_hybrid
 from offerlens.models.logistic import Design, fit_logistic
 from offerlens.models.serving import ViewPredictor
-from offerlens.models.trees import fit_trees
 from offerlens.operators.encoding import feature_names
-from offerlens.plans.experiment import FULL_BUDGET, Budget
+from offerlens.plans.experiment import FULL_BUDGET, Budget, train_hybrid
 from offerlens.sources.csv_files import write_csv
 from offerlens.sources.scratch import materialize
 
@@ -26,8 +24,7 @@ def fit_logistic_predictor(campaign: Campaign, strength: float = 1.0) -> ViewPre
 def fit_hybrid_predictor(campaign: Campaign, budget: Budget = FULL_BUDGET) -> ViewPredictor:
     """The hybrid model on the fit rows of a campaign. Its mode must be one that can predict."""
     data = Dataset.from_model_table(campaign.model_table)
-    trees = fit_trees(data.fit, data.features, budget.trees)
-    return ViewPredictor(campaign.preparation, fit_hybrid(data.fit, trees, budget.penalty))
+    return ViewPredictor(campaign.preparation, train_hybrid(data, budget))
 
 
 def score_events(events: DataFrame, predictor_path: str, output: str) -> DataFrame:

@@ -16,7 +16,8 @@ from offerlens.sources.warehouse import Warehouse
 def clean_offers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The offer catalogue with channel flags, saved as `portfolio_clean`."""
     offers = DataFolder(spark, data_dir).offers
-    return Warehouse(spark, output_folder(spark, output)).save(offers, "portfolio_clean")
+    folder = output_folder(spark, data_dir, "clean_offers", output)
+    return Warehouse(spark, folder).save(offers, "portfolio_clean")
 
 
 def clean_customers(
@@ -26,20 +27,23 @@ def clean_customers(
     raw = read_table(spark, data_dir, CUSTOMERS)
     cleaning.count_unreadable_dates(raw, strict)
     customers = cleaning.clean_customers(raw)
-    return Warehouse(spark, output_folder(spark, output)).save(customers, "profile_clean")
+    folder = output_folder(spark, data_dir, "clean_customers", output)
+    return Warehouse(spark, folder).save(customers, "profile_clean")
 
 
 def clean_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The event log with offer id and amount as columns, saved as `transcript_clean`."""
     events = DataFolder(spark, data_dir).events
-    return Warehouse(spark, output_folder(spark, output)).save(events, "transcript_clean")
+    folder = output_folder(spark, data_dir, "clean_events", output)
+    return Warehouse(spark, folder).save(events, "transcript_clean")
 
 
 def events_csv_roundtrip(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The cleaned event log as a later stage sees it after a handover as CSV."""
-    path = f"{output_folder(spark, output)}/transcript_clean"
+    folder = output_folder(spark, data_dir, "events_csv_roundtrip", output)
+    path = f"{folder}/transcript_clean"
     write_csv(DataFolder(spark, data_dir).events, path)
     return read_csv(spark, path, CLEAN_EVENTS)
 
@@ -53,7 +57,8 @@ def quarantine_raw_lines(
         for name, schema in LINE_RECORDS.items()
     }
     rejected = stack_named(by_source, "source").select("source", "line_id", "reason", "line")
-    return Warehouse(spark, output_folder(spark, output)).save(rejected, "quarantine")
+    folder = output_folder(spark, data_dir, "quarantine_raw_lines", output)
+    return Warehouse(spark, folder).save(rejected, "quarantine")
 
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:

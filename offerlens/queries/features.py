@@ -32,7 +32,8 @@ def offer_features(
 
     Offers without training receipts fail a check and are listed in `offers_without_history`.
     """
-    campaign = Campaign.from_tables(spark, data_dir, output=output_folder(spark, output))
+    folder = output_folder(spark, data_dir, "offer_features", output)
+    campaign = Campaign.from_tables(spark, data_dir, output=folder)
     offers, has_history = campaign.offer_features, F.col("view_rate_portfolio").isNotNull()
     campaign.warehouse.save(offers.where(~has_history).select("id"), "offers_without_history")
     enforce(check_row_count("offers_with_history", offers.where(has_history), offers), strict)
@@ -43,7 +44,8 @@ def customer_features(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """For each customer, spend, view delay, view rate and receipt rate up to their cutoff."""
-    campaign = Campaign.from_tables(spark, data_dir, output=output_folder(spark, output))
+    folder = output_folder(spark, data_dir, "customer_features", output)
+    campaign = Campaign.from_tables(spark, data_dir, output=folder)
     enforce(campaign.customer_check(), strict)
     return campaign.customer_features
 
@@ -52,7 +54,8 @@ def customer_log_features(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The pruned and logged customer table that the models use, saved as `profile_logged`."""
-    campaign = Campaign.from_tables(spark, data_dir, output=output_folder(spark, output))
+    folder = output_folder(spark, data_dir, "customer_log_features", output)
+    campaign = Campaign.from_tables(spark, data_dir, output=folder)
     logged = log_customer_features(campaign.customer_features)
     return campaign.warehouse.save(logged, "profile_logged")
 
@@ -62,7 +65,8 @@ def refresh_customer_features(
 ) -> DataFrame:
     """The saved customer features after recomputing the customers that deliveries touch."""
     data = DataFolder(spark, data_dir)
-    table = CustomerFeatureTable(spark, output_folder(spark, output))
+    folder = output_folder(spark, data_dir, "refresh_customer_features", output)
+    table = CustomerFeatureTable(spark, folder)
     if not table.exists():
         table.create(data.customers, data.events)
     table.refresh(data.customers, data.events, data.deliveries)
@@ -88,7 +92,8 @@ def build_combined_table(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Save the feature tables, then run the preparation stage on them for one filled table."""
-    campaign = Campaign.from_tables(spark, data_dir, output=output_folder(spark, output))
+    folder = output_folder(spark, data_dir, "build_combined_table", output)
+    campaign = Campaign.from_tables(spark, data_dir, output=folder)
     campaign.save_feature_tables()
     return feature_build.build_combined_table(campaign.warehouse, strict)
 
@@ -109,7 +114,7 @@ def model_table_script(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The model table with view delays logged first. Every stage is saved and checked."""
-    folder = output_folder(spark, output)
+    folder = output_folder(spark, data_dir, "model_table_script", output)
     campaign = Campaign.from_tables(spark, data_dir, FeatureMode.SCRIPT, folder, stepwise=True)
     campaign.publish(strict)
     return campaign.model_table
@@ -118,7 +123,8 @@ def model_table_script(
 def model_table_safe(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The model table of 15 features without leaks. What it learned is saved for new rows."""
     campaign = Campaign.from_tables(spark, data_dir, FeatureMode.SAFE)
-    campaign.preparation.save(f"{output_folder(spark, output)}/preparation")
+    folder = output_folder(spark, data_dir, "model_table_safe", output)
+    campaign.preparation.save(f"{folder}/preparation")
     return campaign.model_table
 
 
@@ -127,7 +133,8 @@ def model_table_point_in_time(
 ) -> DataFrame:
     """The safe model table, with each receipt's statistics taken from the hours before it."""
     campaign = Campaign.from_tables(spark, data_dir, FeatureMode.POINT_IN_TIME)
-    campaign.preparation.save(f"{output_folder(spark, output)}/preparation")
+    folder = output_folder(spark, data_dir, "model_table_point_in_time", output)
+    campaign.preparation.save(f"{folder}/preparation")
     return campaign.model_table
 
 
@@ -141,7 +148,8 @@ def featurize_new_receipts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Delivered receipts with the features of a preparation that was saved from the history."""
-    path = f"{output_folder(spark, output)}/preparation"
+    folder = output_folder(spark, data_dir, "featurize_new_receipts", output)
+    path = f"{folder}/preparation"
     Campaign.from_tables(spark, data_dir, FeatureMode.SAFE).preparation.save(path)
     delivered = logged_receipts(DataFolder(spark, data_dir).deliveries)
     return Preparation.load(spark, path).featurize(materialize(delivered.distinct()))

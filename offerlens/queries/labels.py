@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.features import labels
-from offerlens.features.campaign import Campaign
+from offerlens.features.campaign import PAIRS_TABLE, Campaign
 from offerlens.features.inputs import DataFolder
 from offerlens.operators import splits
 from offerlens.operators.checks import enforce
@@ -12,13 +12,15 @@ from offerlens.operators.skew import materialize_if_large
 from offerlens.plans.incremental import LabelTable
 from offerlens.schemas import RECEIPT_KEY
 from offerlens.sources.scratch import materialize, output_folder
+from offerlens.sources.warehouse import Warehouse
 
 
 def label_receipts(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Every receipt with whether and how soon it was viewed, checked and saved."""
-    campaign = Campaign.from_tables(spark, data_dir, output=output_folder(spark, output))
+    folder = output_folder(spark, data_dir, "label_receipts", output)
+    campaign = Campaign.from_tables(spark, data_dir, output=folder)
     enforce(campaign.label_check(), strict)
     return campaign.labels
 
@@ -28,9 +30,11 @@ def receipt_view_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.receipt_view_pairs(DataFolder(spark, data_dir).events)
 
 
-def first_view_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels as a plan to build on, without the saving and the check of `label_receipts`."""
-    return labels.label_receipts(DataFolder(spark, data_dir).events)
+def first_view_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The saved table of receipt-view pairs, reduced to the first view of each receipt."""
+    pairs = receipt_view_pairs(spark, data_dir)
+    folder = output_folder(spark, data_dir, "first_view_labels", output)
+    return labels.labels_from_pairs(Warehouse(spark, folder).save(pairs, PAIRS_TABLE))
 
 
 def customer_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +46,7 @@ def split_receipts(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The labelled receipts split at each person's cutoff, checked and saved with both sides."""
-    folder = output_folder(spark, output)
+    folder = output_folder(spark, data_dir, "split_receipts", output)
     campaign = Campaign.from_tables(spark, data_dir, output=folder, stepwise=True)
     enforce(stack([campaign.cutoff_check(), campaign.split_checks()]), strict)
     campaign.save_sides()
@@ -82,7 +86,8 @@ def upsert_receipt_labels(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The saved labels after all deliveries. Run again, it merges only what is unfinished."""
-    data, table = DataFolder(spark, data_dir), LabelTable(spark, output_folder(spark, output))
+    folder = output_folder(spark, data_dir, "upsert_receipt_labels", output)
+    data, table = DataFolder(spark, data_dir), LabelTable(spark, folder)
     if not table.exists():
         table.create(data.events)
     table.merge_deliveries(data.deliveries)

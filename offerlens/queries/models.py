@@ -1,7 +1,7 @@
-"""Training, measuring and using the view models, all on the leak-free model table.
+"""Training, measuring and using the view models, all on leak-free model tables.
 
-The queries take a `budget` and default to the quick one. Pass `FULL_BUDGET` for hundreds of trees
-and the complete searches.
+Without a `budget`, the queries train a hundred trees and run the complete searches, unless the
+environment variable OFFERLENS_BUDGET says "quick".
 """
 
 from dataclasses import replace
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from offerlens.features.campaign import MODEL_TABLE, Campaign
 from offerlens.features.inputs import DataFolder
-from offerlens.features.labels import training_rows
+from offerlens.features.labels import logged_receipts, training_rows
 from offerlens.features.model_table import (
     LEAKING_FEATURE,
     NON_FEATURES,
@@ -19,7 +19,7 @@ from offerlens.features.model_table import (
     fill_from_all_rows,
 )
 from offerlens.models import baselines
-from offerlens.models.dataset import Dataset
+from offerlens.models.dataset import Dataset, has_both_labels
 from offerlens.models.evaluation import (
     ViewModel,
     calibration,
@@ -32,15 +32,19 @@ from offerlens.models.evaluation import (
 )
 from offerlens.models.hybrid import HybridModel, LeafEncoding, encode_leaves, fit_hybrid
 from offerlens.models.logistic import Design, PenaltySearch, cross_validate, fit_logistic_cv
-from offerlens.models.trees import TreeFolds, fit_trees
+from offerlens.models.serving import ViewPredictor
+from offerlens.models.trees import BoostedTrees, TreeFolds, TreeSettings, fit_trees
 from offerlens.models.tuning import tune_trees
+from offerlens.operators.encoding import describe_levels
+from offerlens.operators.imputation import fill_missing
 from offerlens.operators.joins import stack_named
-from offerlens.plans import experiment, scoring
-from offerlens.plans.experiment import QUICK_BUDGET, Budget
+from offerlens.plans import backtest, experiment, publishing, scoring, transfer
+from offerlens.plans.experiment import Budget, budget_or_default, train_hybrid
 from offerlens.schemas import RECEIPT_KEY
 from offerlens.session import report_frame, run_together
 from offerlens.sources.csv_files import write_csv
-from offerlens.sources.scratch import output_folder
+from offerlens.sources.scratch import materialize, output_folder, scratch_folder
+from offerlens.sources.tables import LINE_RECORDS, read_table
 from offerlens.sources.warehouse import Warehouse
 
 
@@ -55,7 +59,8 @@ def baseline_predictions(
 ) -> DataFrame:
     """The test receipts scored with their offer's training view rate, also exported as CSV."""
     predictions = baselines.predict_view_rate(Campaign.from_tables(spark, data_dir).receipts)
-    write_csv(predictions, f"{output_folder(spark, output)}/predictions/baseline")
+    folder = output_folder(spark, data_dir, "baseline_predictions", output)
+    write_csv(predictions, f"{folder}/predictions/baseline")
     return predictions
 
 
@@ -64,7 +69,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, strength: float =
     campaign = _safe_campaign(spark, data_dir)
     rows = []
     # Unless both labels occur, the intercept has no finite optimum.
-    if training_rows(campaign.joined).select("label").distinct().count() == 2:
+    if has_both_labels(training_rows(campaign.joined)):
         model = scoring.fit_logistic_predictor(campaign, strength).model
         terms = {"intercept": model.intercept, **dict(zip(model.design.features, model.weights))}
         rows = [(term, coefficient, model.objective) for term, coefficient in terms.items()]
@@ -80,97 +85,98 @@ def logistic_predictions(
     """Every receipt scored by logistic regression, its penalty chosen by cross-validation."""
     data = _dataset(spark, data_dir)
     model = fit_logistic_cv(data.fit, Design(data.features), search)
-    return _predictions("lr", model, data, output, strength=model.strength)
+    folder = output_folder(spark, data_dir, "logistic_predictions", output)
+    return _predictions("lr", model, data, folder, strength=model.strength)
 
 
 def boosted_predictions(
-    spark: SparkSession, data_dir: str, output: str | None = None, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, output: str | None = None, budget: Budget | None = None
 ) -> DataFrame:
     """Every receipt scored by gradient-boosted trees."""
     data = _dataset(spark, data_dir)
-    model = fit_trees(data.fit, data.features, budget.trees)
-    return _predictions("gbdt", model, data, output, trees=budget.trees.trees)
+    model = _trees(data, budget)
+    folder = output_folder(spark, data_dir, "boosted_predictions", output)
+    return _predictions("gbdt", model, data, folder, trees=len(model.leaf_counts))
 
 
 def hybrid_predictions(
-    spark: SparkSession, data_dir: str, output: str | None = None, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, output: str | None = None, budget: Budget | None = None
 ) -> DataFrame:
     """Every receipt scored by logistic regression on the features plus the trees' leaves."""
     data = _dataset(spark, data_dir)
     model = _hybrid(data, budget)
-    settings = {"trees": budget.trees.trees, "strength": model.linear.strength}
-    return _predictions("hybrid", model, data, output, **settings)
+    settings = {"trees": len(model.trees.leaf_counts), "strength": model.linear.strength}
+    folder = output_folder(spark, data_dir, "hybrid_predictions", output)
+    return _predictions("hybrid", model, data, folder, **settings)
 
 
 def boosted_cv_curve(
-    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET, folds: int = 5
+    spark: SparkSession, data_dir: str, budget: Budget | None = None, folds: int = 5
 ) -> DataFrame:
     """The trees' held-out normalized entropy after each boosting round, fold by fold."""
-    data = _dataset(spark, data_dir)
+    data, budget = _dataset(spark, data_dir), budget_or_default(budget)
     return TreeFolds(data.fit, data.features, folds).curve(budget.trees).to_frame(spark)
 
 
 def boosted_learning_curve(
-    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, budget: Budget | None = None
 ) -> DataFrame:
     """How each further tree changes the scores of the fit, validation and test rows."""
     data = _dataset(spark, data_dir)
-    return fit_trees(data.fit, data.features, budget.trees).learning_curve(data.rows)
+    return _trees(data, budget).learning_curve(data.rows)
 
 
 def tune_boosted_trees(
-    spark: SparkSession, data_dir: str, output: str | None = None, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, output: str | None = None, budget: Budget | None = None
 ) -> DataFrame:
     """The log of a Bayesian search for tree settings. The winner is saved for the final fit."""
     data = _dataset(spark, data_dir)
-    trials = tune_trees(data.fit, data.features, budget.search)
-    trials.winning_settings.save(spark, f"{output_folder(spark, output)}/tree_settings.json")
+    trials = tune_trees(data.fit, data.features, budget_or_default(budget).search)
+    folder = output_folder(spark, data_dir, "tune_boosted_trees", output)
+    trials.winning_settings.save(spark, f"{folder}/tree_settings.json")
     return trials.to_frame(spark)
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, budget: Budget | None = None
 ) -> DataFrame:
     """The features ranked by how many splits of the boosted trees use them."""
     data = _dataset(spark, data_dir)
-    return fit_trees(data.fit, data.features, budget.trees).importance(spark)
+    return _trees(data, budget).importance(spark)
 
 
 def leaf_features(
-    spark: SparkSession, data_dir: str, output: str | None = None, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, output: str | None = None, budget: Budget | None = None
 ) -> DataFrame:
     """The leaves that each receipt reaches. The encoded vectors are saved as `leaf_features`."""
     data = _dataset(spark, data_dir)
-    encoded, design = encode_leaves(data.rows, fit_trees(data.fit, data.features, budget.trees))
+    encoded, design = encode_leaves(data.rows, _trees(data, budget))
     vectors = design.with_vector(encoded).select(*NON_FEATURES, "leaves", "active", "vector")
-    saved = Warehouse(spark, output_folder(spark, output)).save(vectors, "leaf_features")
+    folder = output_folder(spark, data_dir, "leaf_features", output)
+    saved = Warehouse(spark, folder).save(vectors, "leaf_features")
     return saved.drop("vector").withColumn("width", F.lit(design.width))
 
 
-def hybrid_cv_table(
-    spark: SparkSession,
-    data_dir: str,
-    budget: Budget = replace(QUICK_BUDGET, penalty=PenaltySearch()),
-) -> DataFrame:
+def hybrid_cv_table(spark: SparkSession, data_dir: str, budget: Budget | None = None) -> DataFrame:
     """The hybrid's held-out normalized entropy for each fold and strength."""
     data = _dataset(spark, data_dir)
-    encoded, design = encode_leaves(data.fit, fit_trees(data.fit, data.features, budget.trees))
-    return cross_validate(encoded, design, budget.penalty).to_frame(spark)
+    encoded, design = encode_leaves(data.fit, _trees(data, budget))
+    return cross_validate(encoded, design, budget_or_default(budget).penalty).to_frame(spark)
 
 
-def compare_models(spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, budget: Budget | None = None) -> DataFrame:
     """Logistic regression, boosted trees and their hybrid, measured on one shared split."""
     campaign = _safe_campaign(spark, data_dir)
     campaign.warehouse.save(campaign.model_table, MODEL_TABLE)
-    return experiment.compare_models(campaign.warehouse, budget)
+    return experiment.compare_models(campaign.warehouse, budget_or_default(budget))
 
 
 def compare_leaf_encodings(
-    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, budget: Budget | None = None
 ) -> DataFrame:
     """The hybrid on the same trees, reading their leaves as indicators and as plain numbers."""
-    data = _dataset(spark, data_dir)
-    trees = fit_trees(data.fit, data.features, budget.trees)
+    data, budget = _dataset(spark, data_dir), budget_or_default(budget)
+    trees = _trees(data, budget)
     encodings = [encoding.value for encoding in LeafEncoding]
     models = run_together(
         spark, lambda encoding: fit_hybrid(data.fit, trees, budget.penalty, encoding), LeafEncoding
@@ -180,23 +186,23 @@ def compare_leaf_encodings(
 
 
 def precision_recall(
-    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, budget: Budget | None = None
 ) -> DataFrame:
     """How good the three models' 0/1 predictions are on each split."""
     data = _dataset(spark, data_dir)
-    models = experiment.fit_models(data, budget.trees, budget.penalty)
+    models = _three_models(data, budget)
     return classification_report(score_models(models, data.rows), ["model", "split"])
 
 
-def model_roc_auc(spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET) -> DataFrame:
+def model_roc_auc(spark: SparkSession, data_dir: str, budget: Budget | None = None) -> DataFrame:
     """How well the three models rank viewed above unviewed receipts on each split."""
     data = _dataset(spark, data_dir)
-    models = experiment.fit_models(data, budget.trees, budget.penalty)
+    models = _three_models(data, budget)
     return roc_auc(score_models(models, data.rows), ["model", "split"])
 
 
 def compare_feature_timing(
-    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, budget: Budget | None = None
 ) -> DataFrame:
     """The hybrid with statistics as of each customer's cutoff, and as of each receipt."""
     modes = {"cutoff": FeatureMode.SAFE, "receipt": FeatureMode.POINT_IN_TIME}
@@ -211,7 +217,7 @@ def compare_feature_timing(
 
 
 def hybrid_calibration(
-    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, budget: Budget | None = None
 ) -> DataFrame:
     """Whether the hybrid's probabilities match the observed view rates, split by split."""
     data = _dataset(spark, data_dir)
@@ -219,22 +225,20 @@ def hybrid_calibration(
 
 
 def label_leak_audit(
-    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, budget: Budget | None = None
 ) -> DataFrame:
     """How much a receipt's own view delay flatters the scores of otherwise equal trees."""
     campaign = _safe_campaign(spark, data_dir)
     table = campaign.preparation.encode(fill_from_all_rows(campaign.joined, [LEAKING_FEATURE]))
     data = Dataset.from_model_table(table)
-    feature_sets = {"safe": data.without(LEAKING_FEATURE).features, "leaky": data.features}
-    models = run_together(
-        spark, lambda features: fit_trees(data.fit, features, budget.trees), feature_sets.values()
-    )
+    feature_sets = {"safe": data.without(LEAKING_FEATURE), "leaky": data}
+    models = run_together(spark, lambda chosen: _trees(chosen, budget), feature_sets.values())
     scores = evaluate_models(dict(zip(feature_sets, models)), data)
     return scores.select(F.col("model").alias("feature_set"), "split", "row_count", "viewed", "ne")
 
 
 def entropy_by_offer(
-    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, budget: Budget | None = None
 ) -> DataFrame:
     """The hybrid's quality on each offer's test receipts, to see where it can be trusted."""
     data = _dataset(spark, data_dir)
@@ -242,40 +246,115 @@ def entropy_by_offer(
 
 
 def score_new_receipts(
-    spark: SparkSession, data_dir: str, output: str | None = None, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, data_dir: str, output: str | None = None, budget: Budget | None = None
 ) -> DataFrame:
     """Delivered receipts scored by a hybrid that was saved from the history and loaded again."""
-    folder = output_folder(spark, output)
-    predictor = scoring.fit_hybrid_predictor(_safe_campaign(spark, data_dir), budget)
+    folder = output_folder(spark, data_dir, "score_new_receipts", output)
+    predictor = _hybrid_predictor(spark, data_dir, budget)
     predictor.save(spark, f"{folder}/predictor")
     delivered = DataFolder(spark, data_dir).deliveries
     return scoring.score_events(delivered, f"{folder}/predictor", f"{folder}/predictions/delivered")
 
 
 def top_offers_per_customer(
-    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET, count: int = 3
+    spark: SparkSession, data_dir: str, budget: Budget | None = None, count: int = 3
 ) -> DataFrame:
     """The offers that each customer is most likely to view, according to the hybrid."""
-    return scoring.fit_hybrid_predictor(_safe_campaign(spark, data_dir), budget).top_offers(count)
+    return _hybrid_predictor(spark, data_dir, budget).top_offers(count)
+
+
+def publish_best_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, budget: Budget | None = None
+) -> DataFrame:
+    """Three models on point-in-time features against the offer baseline. The best one is saved."""
+    folder = output_folder(spark, data_dir, "publish_best_model", output)
+    campaign = _timed_campaign(spark, data_dir)
+    return publishing.publish_best_model(campaign, folder, budget_or_default(budget))
+
+
+def train_full_hybrid(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    trees: TreeSettings = TreeSettings(),
+) -> DataFrame:
+    """Every leaf of the hybrid at its full size, with its rows, its views and its weight."""
+    folder = output_folder(spark, data_dir, "train_full_hybrid", output)
+    return publishing.report_hybrid_leaves(_dataset(spark, data_dir), folder, trees)
+
+
+def backtest_hybrid(
+    spark: SparkSession,
+    data_dir: str,
+    budget: Budget | None = None,
+    period_hours: int = backtest.TWO_WEEKS,
+) -> DataFrame:
+    """The hybrid retrained at the start of each period, and judged on that period's receipts."""
+    campaign = _timed_campaign(spark, data_dir)
+    return backtest.backtest_hybrid(campaign, period_hours, budget_or_default(budget))
+
+
+def evaluate_second_market(
+    spark: SparkSession, data_dir: str, output: str | None = None, budget: Budget | None = None
+) -> DataFrame:
+    """The market in the line tables, scored by its own hybrid and by that of the first market."""
+    folder = output_folder(spark, data_dir, "evaluate_second_market", output)
+    lines = [read_table(spark, data_dir, name) for name in LINE_RECORDS]
+    inputs = transfer.load_numbered_lines(lines, f"{folder}/quarantine")
+    abroad = Campaign(inputs, Warehouse(spark, scratch_folder(spark)), FeatureMode.POINT_IN_TIME)
+    home = _timed_campaign(spark, data_dir)
+    return transfer.compare_transfer(home, abroad, folder, budget_or_default(budget))
+
+
+def score_with_learned_levels(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Delivered receipts scored by a saved logistic model whose dummies come from the history."""
+    folder = output_folder(spark, data_dir, "score_with_learned_levels", output)
+    campaign = replace(_safe_campaign(spark, data_dir), own_levels=True)
+    scoring.fit_logistic_predictor(campaign).save(spark, f"{folder}/predictor")
+    predictor = ViewPredictor.load(spark, f"{folder}/predictor")
+    preparation, width = predictor.preparation, F.lit(predictor.model.design.width).alias("width")
+
+    delivered = materialize(logged_receipts(DataFolder(spark, data_dir).deliveries).distinct())
+    filled = fill_missing(preparation.dimensions.join(delivered), preparation.fill_values)
+    scored = predictor.model.score(preparation.encode(describe_levels(filled, preparation.levels)))
+    return scored.select(*RECEIPT_KEY, "active", "unseen", width, "probability", "prediction")
 
 
 def _safe_campaign(spark: SparkSession, data_dir: str) -> Campaign:
     return Campaign.from_tables(spark, data_dir, FeatureMode.SAFE)
 
 
+def _timed_campaign(spark: SparkSession, data_dir: str) -> Campaign:
+    return Campaign.from_tables(spark, data_dir, FeatureMode.POINT_IN_TIME)
+
+
+def _hybrid_predictor(spark: SparkSession, data_dir: str, budget: Budget | None) -> ViewPredictor:
+    return scoring.fit_hybrid_predictor(_safe_campaign(spark, data_dir), budget_or_default(budget))
+
+
 def _dataset(spark: SparkSession, data_dir: str) -> Dataset:
     return Dataset.from_model_table(_safe_campaign(spark, data_dir).model_table)
 
 
-def _hybrid(data: Dataset, budget: Budget) -> HybridModel:
-    return fit_hybrid(data.fit, fit_trees(data.fit, data.features, budget.trees), budget.penalty)
+def _trees(data: Dataset, budget: Budget | None) -> BoostedTrees:
+    return fit_trees(data.fit, data.features, budget_or_default(budget).trees)
+
+
+def _hybrid(data: Dataset, budget: Budget | None) -> HybridModel:
+    return train_hybrid(data, budget_or_default(budget))
+
+
+def _three_models(data: Dataset, budget: Budget | None) -> dict[str, ViewModel]:
+    chosen = budget_or_default(budget)
+    return experiment.fit_models(data, chosen.trees, chosen.penalty)
 
 
 def _predictions(
-    name: str, model: ViewModel, data: Dataset, output: str | None, **settings: float
+    name: str, model: ViewModel, data: Dataset, folder: str, **settings: float
 ) -> DataFrame:
     """Export the test predictions, and return all rows' scores with the settings behind them."""
-    folder = output_folder(data.rows.sparkSession, output)
     export_predictions(model, data, f"{folder}/predictions/{name}")
     columns = [*RECEIPT_KEY, "label", "split", "probability", "prediction"]
     constants = [F.lit(value).alias(setting) for setting, value in settings.items()]

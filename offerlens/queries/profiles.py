@@ -129,7 +129,8 @@ def constant_columns(spark: SparkSession, data_dir: str, output: str | None = No
     chosen = run_together(
         spark, lambda rows: selection.drop_constant(rows, exclude=["id"]), datasets.values()
     )
-    return _publish(dict(zip(datasets, chosen)), Warehouse(spark, output_folder(spark, output)))
+    folder = output_folder(spark, data_dir, "constant_columns", output)
+    return _publish(dict(zip(datasets, chosen)), Warehouse(spark, folder))
 
 
 def prune_correlated_features(
@@ -148,7 +149,8 @@ def prune_correlated_features(
         return selection.drop_correlated(datasets[name], threshold=threshold, prefer=preferred)
 
     chosen = run_together(spark, prune, datasets)
-    return _publish(dict(zip(datasets, chosen)), Warehouse(spark, output_folder(spark, output)))
+    folder = output_folder(spark, data_dir, "prune_correlated_features", output)
+    return _publish(dict(zip(datasets, chosen)), Warehouse(spark, folder))
 
 
 def _logged(customer_features: DataFrame) -> DataFrame:

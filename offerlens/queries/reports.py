@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.features import reports
+from offerlens.features import funnel, reports
 from offerlens.features.campaign import Campaign
 from offerlens.features.inputs import DataFolder
 from offerlens.features.labels import label_and_split, label_receipts
 from offerlens.operators.checks import enforce
 from offerlens.sources.scratch import output_folder
-from offerlens.sources.tables import OFFERS, read_table
+from offerlens.sources.tables import EVENTS, OFFERS, read_table
 from offerlens.sources.warehouse import Warehouse
 
 # Receipts are summed per person first, so a busy account brings few rows to the customer join.
@@ -64,6 +64,12 @@ def channel_view_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.channel_view_rates(labels, read_table(spark, data_dir, OFFERS))
 
 
+def offer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offer, the views, completions, reward cost and spend while its receipts were valid."""
+    offers = DataFolder(spark, data_dir).offers
+    return funnel.offer_funnel(offers, read_table(spark, data_dir, EVENTS))
+
+
 def approx_offer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per offer, about how many different persons received and viewed it."""
     return reports.offer_reach(DataFolder(spark, data_dir).events)
@@ -73,7 +79,8 @@ def query_saved_tables(
     spark: SparkSession, data_dir: str, output: str | None = None, sql: str = VIEW_RATES_BY_SEGMENT
 ) -> DataFrame:
     """Save cleaned offers, cleaned customers and split receipts, and answer SQL over them."""
-    data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_folder(spark, output))
+    folder = output_folder(spark, data_dir, "query_saved_tables", output)
+    data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, folder)
     warehouse.save_all(
         {
             "clean_offers": data.offers,

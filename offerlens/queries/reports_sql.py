@@ -1,6 +1,6 @@
 """What the checks and reports return, stated in DuckDB SQL over the raw tables."""
 
-from offerlens.queries.cleaning_sql import CLEAN_CUSTOMERS_SQL, CLEAN_OFFERS_SQL
+from offerlens.queries.cleaning_sql import CLEAN_CUSTOMERS_SQL, CLEAN_EVENTS_SQL, CLEAN_OFFERS_SQL
 from offerlens.queries.features_sql import (
     CUSTOMER_FEATURES_SQL,
     JOINED_RECEIPTS_SQL,
@@ -91,6 +91,43 @@ WHERE channel IS NOT NULL
 GROUP BY channel
 """
 
+OFFER_FUNNEL_SQL = f"""
+WITH windows AS (
+  SELECT person, offer_id, received_time AS opens, received_time + duration_view AS seen,
+         coalesce(received_time + 24 * duration, 'infinity'::DOUBLE) AS closes
+  FROM ({LABEL_RECEIPTS_SQL}) JOIN ({CLEAN_OFFERS_SQL}) ON id = offer_id
+  WHERE person IS NOT NULL AND received_time IS NOT NULL),
+completions AS (
+  SELECT DISTINCT person, value['offer_id'] AS offer_id, time
+  FROM transcript WHERE event = 'offer completed'),
+receipts AS (
+  SELECT offer_id, count(*) AS receipts, count(*) FILTER (seen <= closes) AS viewed
+  FROM windows GROUP BY offer_id),
+outcomes AS (
+  SELECT offer_id, count(DISTINCT (person, opens)) AS completed,
+         count(DISTINCT (person, opens)) FILTER (time >= seen) AS completed_after_view,
+         count(DISTINCT (person, time)) AS rewards
+  FROM windows JOIN completions USING (person, offer_id)
+  WHERE time BETWEEN opens AND closes
+  GROUP BY offer_id),
+hourly AS (
+  SELECT person, time, sum(amount) AS amount
+  FROM ({CLEAN_EVENTS_SQL}) WHERE event = 'transaction' GROUP BY ALL),
+spending AS (
+  SELECT offer_id, sum(amount) AS spend
+  FROM (SELECT DISTINCT offer_id, person, time, amount
+        FROM windows JOIN hourly USING (person) WHERE time BETWEEN opens AND closes)
+  GROUP BY offer_id)
+SELECT offer_id, coalesce(receipts, 0) AS receipts, coalesce(viewed, 0) AS viewed,
+       coalesce(completed, 0) AS completed,
+       coalesce(completed_after_view, 0) AS completed_after_view,
+       reward * coalesce(rewards, 0) AS reward_cost, coalesce(spend, 0) AS spend
+FROM (SELECT id AS offer_id, reward FROM portfolio)
+LEFT JOIN receipts USING (offer_id)
+LEFT JOIN outcomes USING (offer_id)
+LEFT JOIN spending USING (offer_id)
+"""
+
 QUERY_SAVED_TABLES_SQL = f"""
 SELECT offer_type, gender, training_label, count(*) AS receipts,
        count(DISTINCT person) AS customers, avg(label) AS view_rate,

@@ -16,11 +16,16 @@ from pyspark.sql.types import (
 # Values of the log's `event` column.
 RECEIVED = "offer received"
 VIEWED = "offer viewed"
+COMPLETED = "offer completed"
+PURCHASE = "transaction"
 
 # Keys of the log's payload that cleaning keeps.
 OFFER_ENTRY = "offer id"
 AMOUNT_ENTRY = "amount"
 
+# Completions spell their offer's key differently.
+COMPLETED_OFFER_ENTRY = "offer_id"
+
 # The columns that identify one receipt of an offer.
 RECEIPT_KEY = ("person", "offer_id", "received_time")
 

@@ -35,9 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
-    """The `chosen` path, or else an unused one in the shared folder. Results there are kept."""
-    folder = chosen or f"{shared_folder(spark)}/offerlens-output-{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession, data_dir: str, name: str, chosen: str | None = None) -> str:
+    """The `chosen` path, or else the `named_folder`, where a rerun replaces the last results."""
+    folder = chosen or named_folder(spark, data_dir, name)
     logger.info("Saving results in %s", folder)
     return folder
 

@@ -6,13 +6,14 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from offerlens.plans.experiment import BUDGET_VARIABLE
 from offerlens.session import build_session
 from tests import made_up_tables
 from tests.support import NOTHING_IS_SMALL, session_settings
 
 settings.register_profile(
     "spark",
-    max_examples=4,
+    max_examples=10,
     deadline=None,
     derandomize=True,
     database=None,
@@ -37,6 +38,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture(autouse=True)
+def quick_budget(monkeypatch: pytest.MonkeyPatch) -> None:
+    monkeypatch.setenv(BUDGET_VARIABLE, "quick")
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """Tables with about a thousand receipts."""

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from offerlens.schemas import RECEIVED, VIEWED
+from offerlens.schemas import COMPLETED, RECEIVED, VIEWED
 from offerlens.sources import tables
 
 AMOUNTS = [
@@ -26,6 +26,10 @@ def viewed(person: str | None, offer: str | None, time: int | None) -> tuple:
     return person, VIEWED, time, {"offer id": offer}
 
 
+def completed(person: str | None, offer: str | None, time: int | None) -> tuple:
+    return person, COMPLETED, time, {"offer_id": offer}
+
+
 def bought(person: str | None, amount: str | None, time: int | None) -> tuple:
     return person, "transaction", time, {"amount": amount}
 

@@ -88,7 +88,10 @@ def test_an_experiment_publishes_predictions_and_a_predictor(spark, small_dir, t
 
     warehouse = Warehouse(spark, str(output / "tables"))
     assert {"trials", "feature_importance", "transcript_clean", "profile"} < set(warehouse.names())
-    assert_matches_sql(warehouse.table("model_table"), features_sql.MODEL_TABLE_SAFE_SQL, small_dir)
+    table = warehouse.table("model_table")
+    assert_matches_sql(table, features_sql.MODEL_TABLE_POINT_IN_TIME_SQL, small_dir)
+    for name in ("repeated_offers", "repeated_customers"):
+        assert spark.read.parquet(str(output / "quarantine" / name)).count() == 1
     columns = StructType.fromDDL("label int, probability double")
     test_scores = warehouse.table("scores").where("split = 'test'").collect()
     assert {score.model for score in test_scores} == {"lr", "gbdt", "hybrid"}

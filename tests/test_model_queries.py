@@ -37,7 +37,9 @@ def test_all_receipts_get_useful_scores(spark, medium_dir, tmp_path, vectors, na
     assert all(row.prediction == (row.probability > 0.5) for row in rows)
 
     fit, validation, test = ([r for r in rows if r.split == s] for s in (FIT, VALIDATION, TEST))
-    assert fmean(row.probability - row.label for row in fit) == pytest.approx(0, abs=0.03)
+    # A logistic intercept makes the mean error vanish, and trees have none.
+    bias = fmean(row.probability - row.label for row in fit)
+    assert bias == pytest.approx(0, abs=0.03 if name == "gbdt" else 1e-4)
     assert entropy_ratio(validation) < 0.87
     assert 0.66 < roc_auc([row.label for row in test], [row.probability for row in test]) < 0.9
 
@@ -98,13 +100,14 @@ def test_leaf_features_are_saved_as_vectors(spark, awkward_dir, tmp_path):
         assert row.vector.toArray() == pytest.approx([*features[row[:3]], *indicators])
 
 
-def test_the_strongest_penalty_is_not_the_best_for_the_hybrid(spark, medium_dir):
+def test_the_hybrid_takes_the_best_of_all_ten_strengths(spark, medium_dir):
     rows = models.hybrid_cv_table(spark, medium_dir).collect()
     assert Counter(row.strength for row in rows) == dict.fromkeys(STRENGTHS, 5)
     means = {s: fmean(row.ne for row in rows if row.strength == s) for s in STRENGTHS}
     (best,) = {row.strength for row in rows if row.is_best}
     assert best == min(means, key=means.get) != STRENGTHS[0]
     assert 0.4 < means[best] < 0.87
+    assert models.hybrid_predictions(spark, medium_dir).first().strength == best
 
 
 def test_the_hybrid_fits_better_than_logistic_regression(spark, medium_dir):

@@ -67,6 +67,7 @@ STATED = {
     reports.attribution_audit: reports_sql.ATTRIBUTION_AUDIT_SQL,
     reports.view_delay_quantiles: reports_sql.VIEW_DELAY_QUANTILES_SQL,
     reports.channel_view_rates: reports_sql.CHANNEL_VIEW_RATES_SQL,
+    reports.offer_funnel: reports_sql.OFFER_FUNNEL_SQL,
     reports.query_saved_tables: reports_sql.QUERY_SAVED_TABLES_SQL,
     models.baseline_predictions: models_sql.BASELINE_PREDICTIONS_SQL,
     models.baseline_normalized_entropy: models_sql.BASELINE_NORMALIZED_ENTROPY_SQL,

@@ -1,3 +1,4 @@
+import gzip
 from datetime import date
 from types import SimpleNamespace
 
@@ -5,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from offerlens.queries.cleaning import clean_offers
 from offerlens.session import report_frame, run_together
+from offerlens.sources import keyed_table
 from offerlens.sources.csv_files import read_csv, write_csv
 from offerlens.sources.files import exists
 from offerlens.sources.keyed_table import KeyedTable
-from offerlens.sources.scratch import materialize, scratch_scope, shared_folder
+from offerlens.sources.scratch import materialize, named_folder, scratch_scope, shared_folder
 from offerlens.sources.warehouse import Warehouse
-from tests.support import bag
+from tests.support import bag, session_settings
 
 # Made up to trip CSV writers and readers.
 TEXTS = [
@@ -120,6 +123,54 @@ def test_a_keyed_table_ignores_a_half_written_batch(spark, tmp_path):
     table.upsert(spark.range(1), 0)
     table.upsert(spark.range(9), 1)
     (tmp_path / "changes_1" / "_SUCCESS").unlink()
-    assert table.batches() == [0]
+    assert (table.has_batch(0), table.has_batch(1)) == (True, False)
     table.upsert(spark.range(2), 1)
     assert bag(table.read()) == bag([(0,), (1,)])
+
+
+def test_forty_small_batches_leave_few_folders_and_never_rewrite_the_bulk(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, state bigint", ["id"], max_parts=4)
+    table.create(spark.range(50_000).withColumn("state", F.xxhash64("id")))
+    for batch in range(40):
+        table.upsert(report_frame(spark, [(0, batch), (-1 - batch, batch)], table.ddl), batch)
+    folders = [folder.name for folder in tmp_path.iterdir()]
+    assert len(folders) <= 2 * table.max_parts
+    assert "base" in folders
+    assert not any(name.startswith("snapshot") for name in folders)
+    assert bag(table.read().where("id <= 0")) == bag([(0, 39), *((-1 - n, n) for n in range(40))])
+    assert all(map(table.has_batch, (0, 17, 39)))
+
+
+def test_folders_of_an_earlier_run_are_listed_but_not_removed(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], max_parts=2)
+    table.upsert(spark.range(1), 0)
+    monkeypatch.setattr(keyed_table, "_own_folders", set())
+    for batch in range(1, 4):
+        table.upsert(spark.range(batch, batch + 1), batch)
+    assert str(tmp_path / "changes_0") in table.superseded()
+    assert not (tmp_path / "changes_1").exists()
+    assert table.read().count() == 4
+
+
+def test_a_csv_file_without_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    rows = [(number, f'say "{number}", twice') for number in range(5_000)]
+    table = report_frame(spark, rows, "n int, text string")
+    write_csv(table.coalesce(1), str(tmp_path))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        split = read_csv(spark, str(tmp_path), table.schema, line_breaks=False)
+        assert split.select(F.spark_partition_id()).distinct().count() > 4
+        assert bag(split) == bag(rows)
+
+
+def test_the_header_of_a_compressed_csv_file_is_read(spark, tmp_path):
+    (tmp_path / "ids.csv.gz").write_bytes(gzip.compress("\ufeffid,other\n7,x\n".encode()))
+    assert bag(read_csv(spark, str(tmp_path), StructType.fromDDL("id int"))) == bag([(7,)])
+
+
+def test_a_rerun_replaces_the_default_output_of_its_data_folder(spark, awkward_dir, empty_dir):
+    earlier = clean_offers(spark, awkward_dir).inputFiles()
+    assert clean_offers(spark, awkward_dir).count() == 6
+    assert clean_offers(spark, empty_dir).isEmpty()
+    assert not any(exists(spark, file) for file in earlier)
+    saved = Warehouse(spark, named_folder(spark, f"{awkward_dir}/", "clean_offers"))
+    assert saved.table("portfolio_clean").count() == 6
