@@ -34,11 +34,12 @@ ENDED_BY = {
 
 # Elements, and words in a class, id or role, that commonly mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+COMMENT_WORDS = frozenset("comment comments discussion replies reply responses".split())
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent "
+    "contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related share sharing sidebar signup "
+    "social sponsor sponsored subscribe toolbar widget".split()
 )
 
 # Markup that is never closed runs to the end of the page, so no text is scanned twice.

@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 
-from offerlens.llm.html_tree import HEADINGS, TEXT, Node
+from offerlens.llm.html_tree import COMMENT_WORDS, HEADINGS, TEXT, Node
 
 # A text is template if it is on this many pages, on half of all, and on this share of its slot's.
 MIN_TEMPLATE_PAGES = 3
@@ -182,7 +182,8 @@ def _is_furniture(node: Node, page_size: int, in_article: bool) -> bool:
         if in_article and inside & HEADINGS:
             return False
     # A form or a class like "with-sidebar" may wrap the whole page.
-    wraps_article = {"h1", "p"} <= inside and 2 * _text_size(node) > page_size
+    is_story = "h1" in inside or (node.is_article and not node.names & COMMENT_WORDS)
+    wraps_article = is_story and "p" in inside and 2 * _text_size(node) > page_size
     return not ("main" in inside or wraps_article)
 
 

@@ -68,6 +68,7 @@ def test_copies_of_an_article_do_not_make_it_a_template():
         ("<title>a <b</title><p title='>'>1 < 2<svg/>!</p><a href='cut off", ["1 < 2!"]),
         ("<![if x]><p>&#xD800;&#" + "9" * 5_000 + ";</p><!-- cut off", ["\ufffd\ufffd"]),
         ("<nav>menu</nav><footer>legal</footer>", []),
+        ("<nav>x</nav><article class=topic-social><p>Body</p></article>", ["Body"]),
         ("<form><h1>Title</h1><p>Body</p></form>", ["Title", "Body"]),
         ("<section><p>a b c d e f</p></section><section><p>g</p></section>", ["a b c d e f", "g"]),
         (
