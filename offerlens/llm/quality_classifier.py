@@ -8,11 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens.functions.numeric import uniform_draw
 from offerlens.llm.batches import text_function
 from offerlens.llm.boosting import BoostingSettings, Forest, fit_forest
 from offerlens.llm.document_statistics import document_statistics
 from offerlens.llm.texts import whole_text
 from offerlens.sources.files import read_json, write_json
+from offerlens.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -41,15 +43,16 @@ class QualityClassifier:
         Null ids, other labels and labels without a document are ignored. An id with both labels
         counts as bad. With no labels every score is 0.5, and with one kind it is a constant.
         """
-        draw = F.xxhash64(F.lit(settings.seed), "doc_id")
-        chosen = (
+        labelled = materialize(
             labels.where(F.col("quality").isin(0, 1))
             .groupBy("doc_id")
             .agg(F.min("quality").alias("quality"))
             .join(docs.select("doc_id"), "doc_id", "left_semi")
-            .orderBy(draw, "doc_id")
-            .limit(max_training_rows)
         )
+        # Hashes beyond this reach cannot be among the least, so they stay out of the final merge.
+        reach = 2 * (max_training_rows + 100) / max(labelled.count(), 1)
+        draw = uniform_draw(["doc_id"], settings.seed, "training")
+        chosen = labelled.where(draw < reach).orderBy(draw, "doc_id").limit(max_training_rows)
         describe = text_function(docs.sparkSession, _statistics_lists, "array<double>")
         examples = (
             docs.select("doc_id", "text")
