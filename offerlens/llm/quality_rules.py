@@ -25,12 +25,17 @@ TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 # In nats per n-gram. Text that is as likely in the corpus as among trusted documents scores 0.
 MIN_LOG_RATIO = -0.25
 
+MILLION = 1_000_000
+
 
 @dataclass(frozen=True)
 class NgramRatio:
-    """For each bucket of n-grams, the log of its trusted probability over its raw probability."""
+    """For each bucket of n-grams, the log of its trusted probability over its raw probability.
+
+    They are whole millionths of a nat, so that their sums do not depend on the order of adding.
+    """
 
-    log_ratios: tuple[float, ...]
+    log_ratios: tuple[int, ...]
 
     @classmethod
     def fit(cls, docs: DataFrame, trusted_ids: DataFrame, buckets: int = 16_384) -> Self:
@@ -42,36 +47,42 @@ class NgramRatio:
         `trusted_ids` once, and a null id is never trusted.
         """
         marks = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct()
+        marked = join_by_id(docs.select("doc_id", "text"), marks, "left")
         counts = (
-            join_by_id(docs.select("doc_id", "text"), marks, "left")
-            .select("trusted", _token_hashes(whole_text()).alias("tokens"))
-            .select("trusted", F.explode(_ngram_hashes(F.col("tokens"))).alias("ngram"))
-            .groupBy(_bucket(F.col("ngram"), buckets))
+            _per_token(marked.select("trusted", _tokens(whole_text())), buckets)
+            .selectExpr("trusted", "stack(2, single, pair) AS bucket")
+            .where(F.isnotnull("bucket"))
+            .groupBy("bucket")
             .agg(F.count("*"), F.count("trusted"))
             .collect()
         )
         all_raw = sum(raw for _, raw, _ in counts)
         all_trusted = sum(trusted for _, _, trusted in counts)
-        log_ratios = [0.0] * buckets
+        log_ratios = [0] * buckets
         for bucket, raw, trusted in counts:
             ratio = (trusted * all_raw / raw + buckets) / (all_trusted + buckets)
-            log_ratios[bucket] = round(math.log(ratio), 6)
+            log_ratios[bucket] = round(MILLION * math.log(ratio))
         return cls(tuple(log_ratios))
 
-    def mean_over(self, ngrams: Column) -> Column:
-        """The mean log ratio of an array of n-gram hashes, or 0 if it is empty."""
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-
-        def add(total: Column, ngram: Column) -> Column:
-            return total + table[_bucket(ngram, len(self.log_ratios))]
-
-        return F.aggregate(ngrams, F.lit(0.0), add) / F.greatest(F.size(ngrams), F.lit(1))
+    def with_mean_ratio(self, rows: DataFrame) -> DataFrame:
+        """Replace the array `tokens` with the mean `log_ratio` of its n-grams, or 0 without any."""
+        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<long>")
+        total = F.sum(F.get(table, "single") + F.zeroifnull(F.get(table, "pair")))
+        mean = F.zeroifnull(F.try_divide(total, MILLION * (F.count("single") + F.count("pair"))))
+        others = rows.drop("tokens").columns
+        # Equal rows fall into one group, whose mean is theirs, and are then told apart again.
+        return (
+            _per_token(rows.withColumn("content", F.xxhash64("tokens")), len(self.log_ratios))
+            .groupBy(*others, "content")
+            .agg(mean.alias("mean"), F.count_if("is_first").cast("int").alias("copies"))
+            .select(*others, F.explode(F.array_repeat("mean", "copies")).alias("log_ratio"))
+        )
 
 
 def apply_quality_rules(
     docs: DataFrame, model: NgramRatio, min_log_ratio: float = MIN_LOG_RATIO
 ) -> DataFrame:
-    """Measure and judge every whole text, without a shuffle.
+    """Measure and judge every whole text. Only one short row per document is shuffled.
 
     The result has doc_id and:
 
@@ -90,10 +101,7 @@ def apply_quality_rules(
         words(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
         F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).alias("n_symbols"),
-        _token_hashes(text).alias("tokens"),
-    )
-    parts = parts.withColumns(
-        {"windows": _window_hashes(F.col("words")), "ngrams": _ngram_hashes(F.col("tokens"))}
+        _tokens(text),
     )
     counts = {
         "n_words": F.size("words"),
@@ -103,18 +111,19 @@ def apply_quality_rules(
         "n_repeat_words": _covered_words(F.col("starts")),
     }
     measured = (
-        parts.withColumn("ranked", _rank_if_repeated(F.col("windows")))
+        parts.withColumn("windows", F.transform(_runs(F.col("words"), WINDOW_WORDS), _hash))
+        .withColumn("ranked", _rank_if_repeated(F.col("windows")))
         .withColumn("starts", _repeated_starts(F.col("ranked")))
         .select(
             "doc_id",
             *(count.cast("long").alias(name) for name, count in counts.items()),
-            model.mean_over(F.col("ngrams")).alias("log_ratio"),
+            "tokens",
         )
     )
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     kept = ~failed & (F.col("log_ratio") >= min_log_ratio)
-    return measured.select(
+    return model.with_mean_ratio(measured).select(
         "doc_id", *counts, failed.alias("base_failed"), kept.alias("kept"), "log_ratio"
     )
 
@@ -123,12 +132,26 @@ def _hash(value: Column) -> Column:
     return F.xxhash64(value)
 
 
-def _bucket(ngram: Column, buckets: int) -> Column:
-    return F.pmod(ngram, F.lit(buckets))
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(TOKEN), 0).alias("tokens")
+
 
+def _per_token(rows: DataFrame, buckets: int) -> DataFrame:
+    """A row for each of the `tokens`, with its bucket and that of its pair with the next one.
 
-def _token_hashes(text: Column) -> Column:
-    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 0), lambda token: F.hash(token))
+    These rows are summed where they arise, in generated code, which lambda functions are not.
+    """
+
+    def bucket(*parts: Column) -> Column:
+        return F.when(parts[-1].isNotNull(), F.pmod(F.hash(*parts), F.lit(buckets)))
+
+    token, place = F.col("token"), F.col("place")
+    return rows.select("*", F.posexplode_outer("tokens").alias("place", "token")).select(
+        *rows.drop("tokens").columns,
+        (F.zeroifnull(place) == 0).alias("is_first"),
+        bucket(token).alias("single"),
+        bucket(token, F.get("tokens", place + 1)).alias("pair"),
+    )
 
 
 def _runs(items: Column, length: int) -> Column:
@@ -137,14 +160,6 @@ def _runs(items: Column, length: int) -> Column:
     return F.arrays_zip(*(F.slice(items, first + 1, count) for first in range(length)))
 
 
-def _ngram_hashes(tokens: Column) -> Column:
-    return F.concat(tokens, F.transform(_runs(tokens, 2), lambda pair: F.hash(pair)))
-
-
-def _window_hashes(items: Column) -> Column:
-    return F.transform(_runs(items, WINDOW_WORDS), _hash)
-
-
 def _rank_if_repeated(windows: Column) -> Column:
     """The windows with their places, equal ones side by side. Null spares most texts the sort."""
     placed = F.transform(windows, lambda value, at: F.struct(value.alias("hash"), at.alias("at")))

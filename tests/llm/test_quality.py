@@ -96,7 +96,7 @@ def test_base_rules_equal_a_plain_count(spark):
     pieces = ["a", "b", "a b", "#", "é|", " ", " ", "\n", "\n", "\t", "a b c d e "]
     rows = [(n, "".join(draw.choices(pieces, k=n % 90))) for n in range(300)]
     rows += [(-1, "v w x y z " * 2 + prose(1, 40)), (-2, "v w x y z " * 2 + prose(1, 39))]
-    found = apply_quality_rules(documents(spark, rows), NgramRatio((0.0,))).collect()
+    found = apply_quality_rules(documents(spark, rows), NgramRatio((0,))).collect()
     assert bag(row[:7] for row in found) == bag((n, *base_counts(text)) for n, text in rows)
     assert {row.doc_id: row.kept for row in found if row.doc_id < 0} == {-1: True, -2: False}
 
