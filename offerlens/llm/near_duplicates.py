@@ -3,11 +3,12 @@
 1. Documents with the same set of shingles become one node.
 2. Nodes that agree in a whole band of registers share a bucket.
 3. Each node is compared with its buckets' leaders alone. That settles most groups in linear time.
-4. Buckets that still span several components are searched in full, in tiles of bounded size.
+   The registers' likelihood rules pairs out first, and the others' sets are intersected.
+4. Buckets that still span several components are searched exactly, in tiles of bounded size. The
+   nodes of crowded ones are first regrouped by their rarest shingles, which loses no link.
 
-Every comparison asks the registers first and then intersects the sets, so no link is false. Links
-are only lost if a pair shares no band or its registers mislead, which at the threshold itself
-happens about twice in ten million pairs. Shingles are compared by their 64-bit hashes.
+No link is false. One is lost only if the pair shares no band or its registers mislead, which at
+the threshold itself happens about twice in ten million. Shingles are compared by 64-bit hashes.
 """
 
 from dataclasses import dataclass
@@ -34,6 +35,7 @@ NODE_WEIGHT = 1_000
 # The shared shingles whose incidence matrix is multiplied at once in a tile.
 MATRIX_COLUMNS = 4_096
 
+_MEMBER = ("bucket", "node", "n_shingles", "component")
 _PROFILE = {
     "n_shingles": "long",
     "digest": "binary",
@@ -156,7 +158,7 @@ def _profile(similarity: Similarity, fields: list[str], texts: pa.Array) -> pa.A
     return pa.StructArray.from_arrays([columns[name] for name in fields], fields)
 
 
-def _register_matrix(column: pa.Array | pa.ChunkedArray, similarity: Similarity) -> np.ndarray:
+def _register_matrix(column: pa.Array, similarity: Similarity) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), REGISTER).reshape(-1, similarity.n_registers)
 
 
@@ -213,18 +215,21 @@ def _links_between_components(
     unsettled = _mixed_buckets(unsettled, similarity)
     is_crowded = F.col("rest_blocks") + F.col("core_blocks") > 1
     if not unsettled.where(is_crowded).isEmpty():
-        hopeful = _able_to_link(unsettled.where(is_crowded), sets, similarity)
-        unsettled = _mixed_buckets(unsettled.where(~is_crowded).unionByName(hopeful), similarity)
+        regrouped = _by_rarest_shingles(unsettled.where(is_crowded), sets, similarity)
+        roomy = unsettled.where(~is_crowded).select(*_MEMBER)
+        unsettled = _mixed_buckets(roomy.union(regrouped), similarity)
 
-    def search_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        return _spanning_links(tile, key[1].as_py(), key[2].as_py(), similarity)
+    def search_tile(tile: pa.Table) -> pa.Table:
+        return _spanning_links(tile, similarity)
 
     tiled = unsettled.join(sets, ["node", "n_shingles"]).withColumn("block", _block())
     tiled = tiled.withColumn("partner", F.explode(_partner_blocks())).select(
         "bucket",
         F.least("block", "partner").alias("low"),
         F.greatest("block", "partner").alias("high"),
-        *("block", "component", "n_shingles", "registers", "shingles"),
+        "component",
+        "n_shingles",
+        "shingles",
     )
     return tiled.groupBy("bucket", "low", "high").applyInArrow(search_tile, "node long, other long")
 
@@ -235,7 +240,7 @@ def _mixed_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
     A bucket beyond one block sets its heaviest component apart as its `core`, whose blocks need not
     meet each other. Of buckets with the same nodes, only one is kept.
     """
-    members = materialize(members.select("bucket", "node", "n_shingles", "component"))
+    members = materialize(members.select(*_MEMBER))
     parts = members.groupBy("bucket", "component").agg(
         F.sum(F.col("n_shingles") + NODE_WEIGHT).alias("weight"),
         F.min("n_shingles").alias("smallest"),
@@ -256,21 +261,22 @@ def _mixed_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(lookup(members, buckets, ["bucket"]))
 
 
-def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out members that provably have no link to another component.
+def _by_rarest_shingles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give members one bucket for each of their rarest shingles (Xiao et al., WWW 2008).
 
-    A node can share with such a partner only those of its shingles that several components have.
-    If even all of them would not link it to the smallest set that could hold them, it is done. This
-    empties, in linear time, the buckets that a common passage or template fills.
+    A shingle counts if it and all commoner ones would be enough for a link to the smallest set
+    around, so two linked nodes always meet in the rarest shingle that they share. Nodes that have
+    just a passage or a template in common no longer meet at all.
     """
-    nodes = members.select("node", "component").distinct().join(sets, "node")
-    held = nodes.select("node", "component", F.explode("shingles").alias("shingle"))
-    spread = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared"))
-    shared = materialize(spread.where("shared").select("shingle"))
-    counts = lookup(held, shared, ["shingle"]).groupBy("node").agg(F.count("*").alias("n_shared"))
-    common = F.least("n_shared", "n_shingles")
-    possible = similarity.holds(common, F.col("n_shingles"), F.greatest(common, "smallest"))
-    return members.join(counts, "node").where(possible).drop("n_shared")
+    nodes = members.groupBy("node", "component").agg(F.min("smallest").alias("smallest"))
+    held = nodes.join(sets.withColumn("content", F.xxhash64("shingles")), "node")
+    held = held.withColumn("bucket", F.explode("shingles")).select(*_MEMBER, "smallest", "content")
+    holders = materialize(held.groupBy("bucket").count().where(F.col("count") > 1))
+    rarest_first = Window.partitionBy("node", "content").orderBy("count", "bucket")
+    remaining = F.col("n_shingles") - F.row_number().over(rarest_first) + 1
+    ranked = lookup(held, holders, ["bucket"], "left").withColumn("common", remaining)
+    sizes = F.col("n_shingles"), F.greatest("common", "smallest")
+    return ranked.where(similarity.holds(F.col("common"), *sizes)).select(*_MEMBER)
 
 
 def _block() -> Column:
@@ -287,29 +293,18 @@ def _partner_blocks() -> Column:
     return F.sequence(F.lit(0), F.col("rest_blocks") + core_blocks - 1)
 
 
-def _spanning_links(tile: pa.Table, low: int, high: int, similarity: Similarity) -> pa.Table:
-    """Compare two blocks, and return just enough links to connect what turns out to be linked."""
-    block, component, size = map(np.asarray, tile.select(["block", "component", "n_shingles"]))
-    registers = _register_matrix(tile["registers"], similarity)
-    places = np.arange(len(tile))
-    facing = places[:, None] < places if low == high else block[:, None] < block
-    first, second = np.nonzero(facing & (component[:, None] != component))
-    likelihood = JointLikelihood(registers[first], registers[second], size[first], size[second])
-    likely = likelihood.may_reach(similarity.percent / 100)
-    first, second = first[likely], second[likely]
-
-    names, label = np.unique(component, return_inverse=True)
-    root = np.arange(len(names))
-    if len(first):
-        common = _intersection_sizes(tile["shingles"].combine_chunks())[first, second]
-        linked = similarity.holds(common, size[first], size[second])
-        a, b = label[first[linked]], label[second[linked]]
-        while (apart := root[a] != root[b]).any():
-            a, b = a[apart], b[apart]
-            lower, higher = sorted((root[a[0]], root[b[0]]))
-            root[root == higher] = lower
-    moved = names[root] != names
-    return pa.table({"node": names[moved], "other": names[root][moved]})
+def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Compare a tile's sets, and return just enough links to connect the linked components."""
+    size = tile["n_shingles"].to_numpy()
+    names, label = np.unique(tile["component"].to_numpy(), return_inverse=True)
+    common = _intersection_sizes(tile["shingles"].combine_chunks())
+    first, second = label[np.array(np.nonzero(similarity.holds(common, size[:, None], size)))]
+    root = names.copy()
+    while (apart := root[first] != root[second]).any():
+        first, second = first[apart], second[apart]
+        lower, higher = sorted((root[first[0]], root[second[0]]))
+        root[root == higher] = lower
+    return pa.table({"node": names[root != names], "other": root[root != names]})
 
 
 def _intersection_sizes(sets: pa.Array) -> np.ndarray:
