@@ -5,7 +5,6 @@ from enum import StrEnum
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from offerlens.functions.numeric import sigmoid
 from offerlens.models.evaluation import with_prediction

@@ -22,14 +22,18 @@ logger = logging.getLogger(__name__)
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which also receives MLlib's checkpoints.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a session that runs in one process may leave it unset. It then gets a temporary folder,
+    which goes away with the application.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="offerlens-")
+        filesystem, location = locate(spark, folder)
+        filesystem.deleteOnExit(location)
+        logger.info("%s is not set, so %s stands in for this run", CHECKPOINT_SETTING, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
