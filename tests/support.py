@@ -118,3 +118,11 @@ def rows_scanned(rows: DataFrame) -> int:
     scans = [leaf for leaf in leaves if "parquet" in leaf.nodeName()]
     assert scans
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def lose_executors(spark: SparkSession) -> None:
+    """Forget all that a local session's only executor holds."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)

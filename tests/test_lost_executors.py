@@ -8,15 +8,7 @@ from offerlens.models import passes
 from offerlens.operators import skew
 from offerlens.plans.scoring import fit_logistic_predictor
 from offerlens.queries import labels, labels_sql
-from tests.support import assert_matches_sql
-
-
-def lose_executors(spark):
-    """Forget all that a local session's only executor holds."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached, True)
+from tests.support import assert_matches_sql, lose_executors
 
 
 def test_a_spread_join_is_recomputed_alike(spark, awkward_dir, as_if_large, monkeypatch):
