@@ -10,8 +10,7 @@ from offerlens.llm.set_sketch import JointLikelihood, sketch
 from offerlens.session import report_frame
 from tests.llm.brute_force import duplicate_groups, smallest_reachable
 from tests.llm.corpus import ODD_ROWS, documents
-from tests.support import bag
-from tests.test_lost_executors import lose_executors
+from tests.support import bag, lose_executors
 
 
 def sketches(*sets):

@@ -11,6 +11,7 @@ import duckdb
 import pytest
 
 from offerlens.llm import queries, queries_sql
+from offerlens.llm.__main__ import main
 from tests.llm.brute_force import base_counts, generic_secrets, words_of
 from tests.support import bag
 
@@ -104,3 +105,11 @@ def test_token_counts_are_the_same_from_the_cache(spark, medium_dir, texts):
     assert bag(row[:2] for row in rows) == bag((n, len(t.encode())) for n, t in texts.items())
     assert {(row.n_tokens > 1024, row.over_limit) for row in rows} == {(True, True), (False, False)}
     assert bag(queries.document_token_counts(spark, medium_dir)) == bag(rows)
+
+
+def test_the_command_line_lists_and_runs_the_queries(spark, small_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert "duplicate_groups" in capsys.readouterr().out
+    main(["secret_findings", f"--data={small_dir}", f"--output={tmp_path}"])
+    assert bag(spark.read.parquet(str(tmp_path))) == bag(queries.secret_findings(spark, small_dir))
