@@ -191,9 +191,15 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def redact_secrets(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = "[REDACTED]"
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    placeholder: str = "[REDACTED]",
+    length_column: str | None = None,
 ) -> DataFrame:
-    """Replace what `find_secrets` finds in `text`. All else stays as it is, null texts included."""
+    """Replace what `find_secrets` finds in `text`. All else stays as it is, null texts included.
+
+    Where a text changes, its `length_column`, if one is named, gets the new number of code points.
+    """
 
     def changed_texts(texts: pa.Array) -> pa.Array:
         scanner = Scanner(rules)
@@ -201,7 +207,8 @@ def redact_secrets(
         return pa.array([new if new != old else None for old, new in pairs], pa.string())
 
     changed = text_function(docs.sparkSession, changed_texts, "string")(whole_text())
-    return docs.withColumn("text", F.coalesce(changed, "text"))
+    updates = {"text": changed} | ({length_column: F.length(changed)} if length_column else {})
+    return docs.withColumns({name: F.coalesce(value, name) for name, value in updates.items()})
 
 
 def _fold(text: str) -> str:
