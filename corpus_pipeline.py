@@ -5,7 +5,6 @@ stage before it kept. All but the last return the columns of the documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from offerlens.llm.mixing import mix_sources
 from offerlens.llm.near_duplicates import drop_near_duplicates
@@ -38,9 +37,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret with a placeholder, and bring `n_chars` up to date.
 
-    No row is dropped. A null text stays null, and so does its length.
+    No row is dropped, and one without secrets stays exactly as it is, nulls included.
     """
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return redact_secrets(docs, length_column="n_chars")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
