@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from offerlens.shipping import ship_library
 
+# The text that is sent to a Python worker at once. Both sides hold several copies off the heap.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 # The text that is worked on at once. Intermediate arrays are a few dozen times as large.
 CHUNK_BYTES = 1 << 20
 
@@ -125,6 +129,13 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and keep batches of long texts small unless the session says otherwise."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def text_function(
     spark: SparkSession,
     compute: Callable[[pa.Array], pa.Array],
@@ -132,7 +143,7 @@ def text_function(
     max_bytes: int = CHUNK_BYTES,
 ) -> Callable[[Column | str], Column]:
     """A column function that gives texts, which must not be null, to `compute` chunk by chunk."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def by_chunk(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in chunks(texts, max_bytes)])

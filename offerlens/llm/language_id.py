@@ -16,10 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.llm.batches import Spans, TextBytes, chunks, owners, ragged, text_function
+from offerlens.llm.batches import (
+    Spans,
+    TextBytes,
+    chunks,
+    owners,
+    prepare_workers,
+    ragged,
+    text_function,
+)
 from offerlens.llm.texts import whole_text
 from offerlens.operators.skew import lookup
-from offerlens.shipping import ship_library
 from offerlens.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -50,7 +57,7 @@ class LanguageModel:
         `min_share` of its words, or of its n-grams of one length, which bounds each such list at
         1 / `min_share` entries. Rarer words are left to the backoff. Repeated rows count each time.
         """
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
         word_counts = materialize(
             labelled.where(F.col("lang").isNotNull())

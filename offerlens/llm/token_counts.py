@@ -28,7 +28,7 @@ LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 CACHE_SCHEMA = "digest binary, n_tokens long"
 
 # Large chunks share more words. The library's own records are big, so it gets less at a time.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 12 << 20
 ENCODE_BYTES = 1 << 20
 
 Counter = Callable[[pa.Array], np.ndarray]
