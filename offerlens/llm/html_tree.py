@@ -56,6 +56,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_CODED_NAMES = re.compile(r"\b[A-Za-z]++[0-9]\w*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -185,8 +186,8 @@ class _TreeBuilder:
 
 
 def _names(attributes: dict[str, str]) -> frozenset[str]:
-    values = [attributes[name] for name in ("class", "id", "role") if name in attributes]
-    return frozenset(map(str.lower, _NAME_WORDS.findall(" ".join(values))))
+    text = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
+    return frozenset(map(str.lower, _NAME_WORDS.findall(text) + _CODED_NAMES.findall(text)))
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

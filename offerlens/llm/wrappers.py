@@ -209,14 +209,27 @@ def _content(page: Node, varying: dict[Node, float]) -> Iterator[Node]:
 
 
 def _dominant_part(node: Node, weights: dict[Node, float]) -> Node | None:
-    """The child to narrow the content down to, unless prose or its like lies beside it."""
-    best = max((c for c in node.children if c.tag in LAYOUT_TAGS), key=weights.get, default=None)
-    if best is None or weights[best] <= DOMINANT_SHARE * weights[node]:
+    """The child to narrow the content down to, unless its like lies beside it.
+
+    That is the one with both the headline and the longest run of prose, which many short comments
+    cannot outweigh. Failing that, it is one with most of the text and no prose beside it.
+    """
+
+    def longest_prose(part: Node) -> float:
+        runs = ([c for c in box.children if c.tag not in LAYOUT_TAGS] for box in part.walk())
+        return max(sum(map(weights.get, run)) for run in runs)
+
+    children = [child for child in node.children if weights[child]]
+    parts = [child for child in children if child.tag in LAYOUT_TAGS]
+    if not parts:
         return None
-    if best.is_article:
-        return best
-    others = [child for child in node.children if child is not best and weights[child]]
-    if best.names or best.tag == "section":
-        if any((child.tag, child.names) == (best.tag, best.names) for child in others):
+    best = max(parts, key=longest_prose)
+    has_headline = any(part.tag == "h1" and weights[part] for part in best.walk())
+    if not has_headline or longest_prose(best) < longest_prose(node):
+        best = max(parts, key=weights.get)
+        amid_prose = any(child.tag not in LAYOUT_TAGS | {"h1", TEXT} for child in children)
+        if weights[best] <= DOMINANT_SHARE * weights[node] or (amid_prose and not best.is_article):
             return None
-    return None if any(child.tag not in LAYOUT_TAGS | {"h1", TEXT} for child in others) else best
+    alike = [part for part in parts if (part.tag, part.names) == (best.tag, best.names)]
+    is_one_of_a_series = len(alike) > 1 and (best.names or best.tag == "section")
+    return None if is_one_of_a_series and not best.is_article else best

@@ -36,6 +36,17 @@ def test_constant_nodes_are_template_and_varying_ones_content():
     assert extract(*map(unmarked_page, range(8))) == [article(number) for number in range(8)]
 
 
+def test_many_unmarked_comments_do_not_outweigh_a_short_article():
+    comments = "".join(f"<div class=k2><p>{prose(k, 20)}</p></div>" for k in range(9))
+    page = f"<div class=k0><h1>Title</h1><p>{prose(99, 40)}</p></div><div class=k1>{comments}</div>"
+    assert extract(page) == [["Title", prose(99, 40)]]
+
+
+def test_a_headline_above_the_body_is_kept_with_it():
+    page = f"<div><h1>Title</h1></div><div><p>{prose(1, 40)}</p></div><div>Buy this</div>"
+    assert extract(page) == [["Title", prose(1, 40)]]
+
+
 def test_one_page_alone_reveals_no_template():
     assert "Listen to this story" in extract(unmarked_page(0))[0]
 
