@@ -48,3 +48,10 @@ def test_no_feature_stage_funnels_rows_or_leaves_the_jvm(campaign):
         unwanted = re.findall("Python|Cartesian|Broadcast|SinglePartition", physical_plan(stage))
         assert not unwanted
     assert "Exchange" not in physical_plan(campaign.model_table)
+
+
+def test_all_steps_over_a_log_share_one_probe_for_hot_keys(campaign, monkeypatch):
+    cutoffs = campaign.cutoffs
+    monkeypatch.setattr(type(campaign.events), "sample", lambda *_: pytest.fail("probed again"))
+    assert skew.KeyGroups.of(campaign.events, "person").hot is not None
+    assert "_slice" in physical_plan(skew.lookup(campaign.events, cutoffs, ["person"]))
