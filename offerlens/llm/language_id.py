@@ -65,9 +65,10 @@ class LanguageModel:
             .groupBy("lang", "word")
             .agg(F.sum("count").alias("count"))
         )
-        spaced = F.concat(F.lit(" "), "word", F.lit(" "))
+        # A substring is found by walking from the start, so long words are cut as arrays instead.
+        spaced = F.split(F.concat(F.lit(" "), "word", F.lit(" ")), "")
         length = F.col("length")
-        n_features = F.when(length == WHOLE_WORD, 1).otherwise(F.length("spaced") - length + 1)
+        n_features = F.when(length == WHOLE_WORD, 1).otherwise(F.length("word") + 3 - length)
         by_length = (
             word_counts.withColumn("spaced", spaced)
             .withColumn("length", F.explode(F.lit(list(range(longest_ngram + 1)))))
@@ -80,7 +81,7 @@ class LanguageModel:
         ngrams = (
             by_length.where(length != WHOLE_WORD)
             .withColumn("start", F.explode(F.sequence(F.lit(1), "n_features")))
-            .withColumn("feature", F.substring("spaced", F.col("start"), length))
+            .withColumn("feature", F.concat_ws("", F.slice("spaced", F.col("start"), length)))
             .groupBy("lang", "length", "feature")
             .agg(F.sum("count").alias("count"))
         )
