@@ -11,6 +11,13 @@ WORD = r"[^\x20\x09-\x0D]+"
 # The most rows of ids that are broadcast. Their hash table takes about 100 MB.
 MAX_BROADCAST_IDS = 2_000_000
 
+# The 64-bit words of a Bloom filter, and the number of keys beyond which it lets most rows through.
+FILTER_WORDS = 2_000_000
+MAX_FILTER_KEYS = 40 * FILTER_WORDS
+
+# The longest array that is built to repeat a row.
+COPIES_AT_ONCE = 65_536
+
 # The largest table that is shuffled just to spread the work on its texts.
 MAX_DEALT_BYTES = 32 << 20
 
@@ -34,11 +41,46 @@ def join_by_id(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
     """Join documents to a narrow table with a few rows per `doc_id`, which is cheap to count.
 
     Up to `MAX_BROADCAST_IDS` rows are broadcast, so that the texts stay where they were read.
-    Beyond that, both sides are shuffled by id.
+    Beyond that, only the texts that pass a Bloom filter of the ids are shuffled, or all of them if
+    the ids would fill the filter. The result is the same on each of these ways.
     """
-    if decisions.count() <= MAX_BROADCAST_IDS:
+    n_decisions = decisions.count()
+    if n_decisions <= MAX_BROADCAST_IDS:
         return docs.join(F.broadcast(decisions), "doc_id", how)
-    return docs.join(decisions.hint("merge"), "doc_id", how)
+    if n_decisions > MAX_FILTER_KEYS:
+        return docs.join(decisions.hint("merge"), "doc_id", how)
+    concerned, others = sift(docs, decisions, F.col("doc_id").cast("string"))
+    joined = concerned.join(decisions.hint("merge"), "doc_id", how)
+    if how in ("left", "left_anti"):
+        return joined.unionByName(others, allowMissingColumns=True)
+    return joined
+
+
+def sift(rows: DataFrame, wanted: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+    """Split rows, unshuffled, into those whose `key` may be in `wanted` and those whose is not.
+
+    Each wanted key sets two bits in one word of a Bloom filter. Only the words are broadcast, so
+    that table has at most `FILTER_WORDS` rows however many keys there are.
+    """
+
+    def drawn(purpose: int, choices: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(purpose), key), F.lit(choices))
+
+    def bit(purpose: int) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), drawn(purpose, 64).cast("int"))
+
+    word, bits = drawn(0, FILTER_WORDS), bit(1).bitwiseOR(bit(2))
+    bloom = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    passes = (bloom["word"] == word) & (bloom["bits"].bitwiseAND(bits) == bits)
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+
+
+def each_copy(rows: DataFrame) -> DataFrame:
+    """Repeat each row as often as its positive `copies` says, numbered from 0 in `copy`."""
+    last = F.col("copies") - 1
+    firsts = F.sequence(F.lit(0), last, F.lit(COPIES_AT_ONCE))
+    following = F.sequence("copy", F.least(F.col("copy") + (COPIES_AT_ONCE - 1), last))
+    return rows.withColumn("copy", F.explode(firsts)).withColumn("copy", F.explode(following))
 
 
 def use_every_core(docs: DataFrame) -> DataFrame:

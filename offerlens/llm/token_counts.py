@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from offerlens.llm.batches import chunks, text_function
-from offerlens.llm.texts import whole_text
+from offerlens.llm.texts import MAX_FILTER_KEYS, sift, whole_text
 from offerlens.operators.skew import lookup
 from offerlens.sources.files import exists
 from offerlens.sources.scratch import materialize
@@ -66,7 +66,7 @@ def count_tokens(
 
     Counts are looked up in the Parquet folder `cache` by the digests of the tokenizer and of the
     normalized text. Only the distinct texts that are missing are encoded, and their counts are
-    appended. When none is missing, no text is shuffled or sent to Python.
+    appended. When few are missing, the others are sifted out before any text is shuffled.
 
     Normalizing makes a null text empty and broken UTF-8 valid, and then applies `normalize`.
     Nothing is truncated or padded, and no special token is added. Repeated rows each get their
@@ -81,7 +81,9 @@ def count_tokens(
 
     wanted = keyed.select("digest").distinct()
     misses = materialize(wanted.join(_stored_counts(spark, folder), "digest", "left_anti"))
-    if not misses.isEmpty():
+    if n_misses := misses.count():
+        if n_misses <= min(keyed.count() / 2, MAX_FILTER_KEYS):
+            texts, _ = sift(texts, misses, F.col("digest"))
         distinct = texts.select("digest", "text").dropDuplicates(["digest"])
         n_tokens = _encoder(spark, vocabulary)("text").alias("n_tokens")
         counted = distinct.join(misses, "digest", "left_semi").select("digest", n_tokens)
