@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.llm.texts import join_by_id, whole_text, word_count
+from offerlens.llm.texts import each_copy, join_by_id, whole_text, word_count
 from offerlens.session import report_frame, shuffle_partitions
 from offerlens.sources.scratch import materialize
 
@@ -47,11 +47,10 @@ class Mix:
             self.sizes.unionByName(self.draws.select(*key, "epoch"), allowMissingColumns=True)
             .groupBy(*key)
             .agg(F.count_if(F.isnull("epoch")).alias("copies"), F.count("epoch").alias("draws"))
-            .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-            .withColumn("taken", F.col("size") * F.expr("(draws + copy) div copies"))
         )
-        return _with_source(tally, self.sources).select(
-            "doc_id", "size", "source_size", "target", "taken", "source"
+        taken = F.col("size") * F.expr("(draws + copy) div copies")
+        return _with_source(each_copy(tally), self.sources).select(
+            "doc_id", "size", "source_size", "target", taken.alias("taken"), "source"
         )
 
     def documents(self, docs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.llm.texts import whole_text, word_count, words
+from offerlens.llm.texts import each_copy, whole_text, word_count, words
 from offerlens.shipping import ship_library
 from offerlens.sources.scratch import materialize
 
@@ -56,13 +56,13 @@ def pack_documents(
     sized = docs.select(
         F.col("doc_id").cast("long"), F.greatest(size.cast("long"), F.lit(0)).alias("size")
     )
-    sized = materialize(sized.groupBy("doc_id", "size").count())
-    total = sized.agg(F.sum(F.col("count") * F.ceil(F.col("size") / longest))).first()[0]
+    sized = materialize(sized.groupBy("doc_id", "size").agg(F.count("*").alias("copies")))
+    total = sized.agg(F.sum(F.col("copies") * F.ceil(F.col("size") / longest))).first()[0]
     shards = max(math.ceil((total or 0) / shard_pieces), 1)
 
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(longest))
     pieces = (
-        sized.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+        each_copy(sized)
         .withColumn("start", F.explode(starts))
         .withColumn("n_tokens", F.least(F.col("size") - F.col("start"), F.lit(longest)))
         .select("doc_id", "copy", "start", "n_tokens")

@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.llm.texts import WORD, join_by_id, whole_text, words
+from offerlens.llm.texts import WORD, each_copy, join_by_id, whole_text, words
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -71,12 +71,12 @@ class NgramRatio:
         mean = F.zeroifnull(F.try_divide(total, MILLION * (F.count("single") + F.count("pair"))))
         others = rows.drop("tokens").columns
         # Equal rows fall into one group, whose mean is theirs, and are then told apart again.
-        return (
+        means = (
             _per_token(rows.withColumn("content", F.xxhash64("tokens")), len(self.log_ratios))
             .groupBy(*others, "content")
-            .agg(mean.alias("mean"), F.count_if("is_first").cast("int").alias("copies"))
-            .select(*others, F.explode(F.array_repeat("mean", "copies")).alias("log_ratio"))
+            .agg(mean.alias("log_ratio"), F.count_if("is_first").alias("copies"))
         )
+        return each_copy(means).select(*others, "log_ratio")
 
 
 def apply_quality_rules(
