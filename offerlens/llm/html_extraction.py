@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.llm.html_tree import parse_page
-from offerlens.llm.texts import whole_text
+from offerlens.llm.texts import each_copy, whole_text
 from offerlens.llm.wrappers import main_texts
 from offerlens.operators.skew import lookup
 from offerlens.shipping import ship_library
@@ -17,10 +17,10 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]
 def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
     """Per row of `pages` (page_id, url, html): page_id, url and the article's `text`.
 
-    The pages of a host are dealt to cohorts of about `cohort_pages` by a hash of their id. Each
-    cohort induces its own wrapper from all its pages, so even the largest host spreads over all
-    tasks, and a page is shuffled and parsed once. Blocks of text have their white space folded
-    into single spaces, and are joined by blank lines.
+    The pages of a host are dealt to cohorts of about `cohort_pages` by their hash. Each cohort
+    induces its own wrapper from all its pages, so even the largest host spreads over all tasks, and
+    a page is shuffled and parsed once. Rows that are repeated many times merge before that. Blocks
+    of text have their white space folded into single spaces, and are joined by blank lines.
 
     Null or empty html gives an empty text, and long pages are read to their end. A page without a
     host, or with too few companions, is judged by its own markup and the spread of its text. Of
@@ -34,15 +34,33 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
         whole_text("html").alias("html"),
         _host().alias("host"),
     )
+    rows = _merge_crowded_rows(rows, cohort_pages)
     cohorts = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
     large_hosts = materialize(cohorts.where(F.col("cohorts") > 1))
-    cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1)))
-    return (
+    cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
+    texts = (
         lookup(rows, large_hosts, ["host"], "left")
         .select(*rows.columns, cohort.alias("cohort"))
         .groupBy("host", "cohort")
-        .applyInArrow(_extract_cohort, "page_id long, url string, text string")
+        .applyInArrow(_extract_cohort, "page_id long, url string, copies long, text string")
     )
+    return each_copy(texts).select("page_id", "url", "text")
+
+
+def _merge_crowded_rows(rows: DataFrame, limit: int) -> DataFrame:
+    """Add `copies`. Where over `limit` rows share an id and a url, equal ones become one row."""
+    rows = rows.withColumn("copies", F.lit(1).cast("long"))
+    keyed = rows.withColumn("address", F.xxhash64("page_id", "url"))
+    crowded = materialize(keyed.groupBy("address").count().where(F.col("count") > limit))
+    if crowded.isEmpty():
+        return rows
+    merged = (
+        lookup(keyed, crowded, ["address"], "left_semi")
+        .groupBy(*rows.drop("copies").columns)
+        .agg(F.count("*").alias("copies"))
+    )
+    others = lookup(keyed, crowded, ["address"], "left_anti").drop("address")
+    return others.unionByName(materialize(merged))
 
 
 def _host() -> Column:
@@ -54,4 +72,5 @@ def _extract_cohort(key: tuple[pa.Scalar, ...], cohort: pa.Table) -> pa.Table:
     trees = [parse_page(html) for html in cohort["html"].to_pylist()]
     sites = [trees] if key[0].as_py() else [[tree] for tree in trees]
     texts = ["\n\n".join(blocks) for site in sites for blocks in main_texts(site)]
-    return cohort.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+    pages = cohort.select(["page_id", "url", "copies"])
+    return pages.append_column("text", pa.array(texts, pa.string()))

@@ -122,3 +122,13 @@ def test_each_host_learns_its_own_template_in_every_cohort(spark, either_size):
     expected += [(n, url, "a" if html else "") for n, url, html in odd]
     assert bag(extract_main_text(with_clashing_columns(pages), 16)) == bag(expected)
     assert extract_main_text(pages.limit(0)).isEmpty()
+
+
+def test_rows_that_share_an_address_do_not_crowd_one_cohort(spark, either_size):
+    url = "https://big.example/"
+    rows = [(None, url, unmarked_page(n)) for n in [*range(60), *[0] * 300]]
+    rows += [(n, url, unmarked_page(n)) for n in range(60, 70)]
+    pages = report_frame(spark, rows, "page_id long, url string, html string")
+    numbers = [*range(60), *[0] * 300, *range(60, 70)]
+    expected = [(row[0], url, "\n\n".join(article(n))) for row, n in zip(rows, numbers)]
+    assert bag(extract_main_text(pages, 16)) == bag(expected)
