@@ -1,12 +1,15 @@
 """Exact top-k search by inner product with vector-approximation files (Weber et al., VLDB 1998).
 
-Queries and candidates are cut into blocks of bounded size, and each pair of blocks is one group.
-There, the candidates' quantised cells bound every score. Exact vectors are read best bound first,
-and only until no unread one could still be among the k best.
+An index holds the candidates in blocks of bounded size, each beside its quantised cells. For a
+block of queries, those cells bound every score. Exact vectors are read best bound first, and only
+until no unread one could still be among the k best.
 """
 
+import io
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -15,8 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.llm.batches import ragged
-from offerlens.shipping import ship_library
+from offerlens.llm.batches import prepare_workers, ragged
+from offerlens.operators.skew import is_small
+from offerlens.sources.scratch import materialize
+
+# The components in a block, which is one row of a few megabytes whatever the vectors' width.
+BLOCK_COMPONENTS = 1 << 19
+
+# The most blocks of queries that are broadcast, however well their file compresses.
+MAX_BROADCAST_BLOCKS = 16
 
 # The queries whose bounds against one block of candidates are held in memory together.
 QUERIES_AT_ONCE = 128
@@ -48,32 +58,52 @@ def top_inner_products(
     share one list. Other columns are ignored, and an empty side gives no rows. Vectors so large
     that a score could overflow 64 bits raise an error.
     """
-    if k < 1 or not 1 <= bits <= 8:
-        raise ValueError("A search needs a positive k and from 1 to 8 bits per component")
-    ship_library(queries.sparkSession)
-    query_blocks, blocks = (side.count() // block_rows + 1 for side in (queries, candidates))
-
-    def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_tile(asked, offered, k, bits)
-
-    def tiles(side: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-        complete = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
-        return side.where(complete).select(
-            F.col("vec_id").cast("long"),
-            "vector",
-            F.pmod(F.hash("vec_id"), F.lit(own[1])).alias(own[0]),
-            F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))).alias(other[0]),
-        )
+    return VectorIndex.build(candidates, bits, block_rows).search(queries, k, block_rows)
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """A table with a row per block of vectors: their ids, their values and their approximations.
+
+    It can be saved like any other table, and searched many times without quantising again.
+    """
 
-    across, down = ("query_block", query_blocks), ("block", blocks)
-    hits = (
-        tiles(queries.select("vec_id", "vector").distinct(), across, down)
-        .groupBy("query_block", "block")
-        .cogroup(tiles(candidates, down, across).groupBy("query_block", "block"))
-        .applyInArrow(search_tile, "query_id long, vec_id long, score long")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    blocks: DataFrame
+
+    @classmethod
+    def build(cls, candidates: DataFrame, bits: int = 6, block_rows: int = 8_192) -> Self:
+        """Index every usable row of (vec_id, vector), in one shuffle."""
+        if not 1 <= bits <= 8:
+            raise ValueError("An approximation needs from 1 to 8 bits per component")
+
+        def approximate(vectors: np.ndarray) -> dict[str, np.ndarray]:
+            return vars(ApproximationFile.of(vectors, bits))
+
+        return cls(_in_blocks(candidates, block_rows, approximate))
+
+    def search(self, queries: DataFrame, k: int, block_rows: int = 8_192) -> DataFrame:
+        """The result of `top_inner_products`.
+
+        Few queries are broadcast, and the index is scanned where it lies. Otherwise each block
+        meets each block of the other side through a shuffle.
+        """
+        if k < 1:
+            raise ValueError("A search needs a positive k")
+        asked = _in_blocks(queries.select("vec_id", "vector").distinct(), block_rows)
+        n_asked, n_offered = _block_count(asked), _block_count(self.blocks)
+        asked = asked.toDF("query_block", "queries")
+        tiles = self.blocks.withColumn("query_block", _each_below(n_asked))
+        if n_asked <= MAX_BROADCAST_BLOCKS and is_small(asked):
+            tiles = tiles.join(F.broadcast(asked), "query_block")
+        else:
+            repeated = asked.withColumn("block", _each_below(n_offered)).hint("merge")
+            tiles = tiles.join(repeated, ["query_block", "block"])
+        hits = tiles.select("queries", "content").mapInArrow(
+            partial(_search_tiles, k), "query_id long, vec_id long, score long"
+        )
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first).alias("rank")
+        return hits.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 @dataclass(frozen=True)
@@ -141,23 +171,61 @@ def search_block(
     return pa.table({"query_id": asker, "vec_id": found[filled], "score": scores[filled]}), reads
 
 
-def _search_tile(asked: pa.Table, offered: pa.Table, k: int, bits: int) -> pa.Table:
-    if not len(asked) or not len(offered):
-        return pa.table(dict.fromkeys(["query_id", "vec_id", "score"], pa.array([], pa.int64())))
-    width = max(1, *(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (asked, offered)))
-    queries, vectors = _matrix(asked["vector"], width), _matrix(offered["vector"], width)
-    if (np.abs(queries, dtype=float) @ np.abs(vectors, dtype=float).max(axis=0)).max() >= 2.0**63:
-        raise OverflowError("These vectors are too large for 64-bit scores")
-    query_ids, ids = asked["vec_id"].to_numpy(), offered["vec_id"].to_numpy()
-    approximations = ApproximationFile.of(vectors, bits)
-    parts = (slice(at, at + QUERIES_AT_ONCE) for at in range(0, len(asked), QUERIES_AT_ONCE))
-    return pa.concat_tables(
-        search_block(query_ids[part], queries[part], ids, vectors, approximations, k)[0]
-        for part in parts
-    )
-
-
-def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(lists), width), np.int64)
-    matrix[ragged(pc.list_value_length(lists).to_numpy())] = pc.list_flatten(lists).to_numpy()
+def _search_tiles(k: int, tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in tiles:
+        for tile in batch.to_pylist():
+            asked, offered = (np.load(io.BytesIO(tile[side])) for side in ("queries", "content"))
+            # Components that only one side has meet zeros, and add nothing to a score.
+            queries, vectors = asked["vectors"], offered["vectors"]
+            width = min(queries.shape[1], vectors.shape[1])
+            queries, vectors = queries[:, :width].astype(np.int64), vectors[:, :width]
+            largest = np.abs(vectors, dtype=float).max(axis=0)
+            if (np.abs(queries, dtype=float) @ largest).max() >= 2.0**63:
+                raise OverflowError("These vectors are too large for 64-bit scores")
+            cells, lows, highs = (offered[name][:width] for name in ("cells", "lows", "highs"))
+            file = ApproximationFile(cells, lows, highs)
+            query_ids, ids = asked["ids"], offered["ids"]
+            for start in range(0, len(queries), QUERIES_AT_ONCE):
+                part = slice(start, start + QUERIES_AT_ONCE)
+                hits, _ = search_block(query_ids[part], queries[part], ids, vectors, file, k)
+                yield from hits.to_batches()
+
+
+def _in_blocks(
+    rows: DataFrame,
+    block_rows: int,
+    describe: Callable[[np.ndarray], dict[str, np.ndarray]] = lambda vectors: {},
+) -> DataFrame:
+    """(block, content), a NumPy archive of a block's ids, its vectors and their description."""
+    prepare_workers(rows.sparkSession)
+    complete = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
+    rows = rows.where(complete).select(F.col("vec_id").cast("long"), "vector")
+    n_rows, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    n_blocks = max(n_rows // block_rows, n_rows * (width or 0) // BLOCK_COMPONENTS) + 1
+
+    def pack(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        ids, vectors = block["vec_id"].to_numpy(), _matrix(block["vector"])
+        narrowest = np.min_scalar_type(min(vectors.min(), ~vectors.max()))
+        content = io.BytesIO()
+        np.savez(content, ids=ids, vectors=vectors.astype(narrowest), **describe(vectors))
+        return pa.table({"block": [key[0].as_py()], "content": [content.getvalue()]})
+
+    # The input partition takes part so that even a row that is repeated very often spreads out.
+    block = F.pmod(F.xxhash64("vec_id", "vector", F.spark_partition_id()), F.lit(n_blocks))
+    blocks = rows.withColumn("block", block).groupBy("block")
+    return materialize(blocks.applyInArrow(pack, "block long, content binary"))
+
+
+def _block_count(blocks: DataFrame) -> int:
+    return (blocks.agg(F.max("block")).first()[0] or 0) + 1
+
+
+def _each_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    lengths = pc.list_value_length(lists).to_numpy()
+    matrix = np.zeros((len(lists), lengths.max(initial=1)), np.int64)
+    matrix[ragged(lengths)] = pc.list_flatten(lists).to_numpy()
     return matrix

@@ -1,12 +1,15 @@
 import math
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from offerlens.llm.vector_search import (
     ApproximationFile,
+    VectorIndex,
     fixed_point,
     search_block,
     top_inner_products,
@@ -43,7 +46,7 @@ def test_few_exact_vectors_are_read():
     assert reads < 0.01 * 50 * 4_000
 
 
-def test_many_blocks_with_ties_equal_brute_force(spark):
+def test_many_blocks_with_ties_equal_brute_force(spark, either_size):
     matrix = np.random.default_rng(1).integers(-4, 5, (300, 6))
     matrix[::3] = matrix[0]
     rows = list(enumerate(matrix.tolist()))
@@ -65,3 +68,18 @@ def test_fixed_point_rounds_down_and_refuses_what_is_not_a_number(spark):
     table = report_frame(spark, [(row,) for row in rows], "x array<float>")
     found = [row[0] for row in table.select(fixed_point(F.col("x"), 256)).collect()]
     assert found == [[128, -1], [], None, None, None, None]
+
+
+def test_a_saved_index_answers_later_queries_exactly(spark, tmp_path):
+    rows = [(1, [127, -128]), (2, [128, 0, 7]), (3, [-129, 40_000]), (4, [2**40]), (5, [0, 0])]
+    VectorIndex.build(vectors(spark, rows), block_rows=1).blocks.write.parquet(f"{tmp_path}/index")
+    index = VectorIndex(spark.read.parquet(f"{tmp_path}/index"))
+    asked = [(1, [127, 127]), (9, [-100, 3, 100, 100])]
+    assert bag(index.search(vectors(spark, asked), 4)) == bag(top_products(asked, rows, 4))
+    with pytest.raises(PythonException, match="too large"):
+        index.search(vectors(spark, [(9, [2**40])]), 1).collect()
+
+
+def test_a_repeated_row_spreads_over_the_blocks(spark):
+    repeated = spark.range(0, 640, 1, 16).selectExpr("7L AS vec_id", "array(1L, 2L) AS vector")
+    assert VectorIndex.build(repeated, block_rows=40).blocks.count() > 4
