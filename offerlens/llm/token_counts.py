@@ -2,15 +2,18 @@
 
 import hashlib
 import json
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from importlib.metadata import version
+from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -31,6 +34,12 @@ CACHE_SCHEMA = "digest binary, n_tokens long"
 CHUNK_BYTES = 12 << 20
 ENCODE_BYTES = 1 << 20
 
+# Punctuation that ends a word of byte-level BPE when it follows a letter.
+STOPS = ".,;:!?"
+
+# A word that the split pattern of byte-level BPE leaves whole: Latin, Greek or Cyrillic letters.
+PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+\z"
+
 Counter = Callable[[pa.Array], np.ndarray]
 
 
@@ -113,11 +122,15 @@ def token_counter(vocabulary: Vocabulary) -> Counter:
     if vocabulary.library == "sentencepiece":
         processor = SentencePieceProcessor(model_proto=vocabulary.content)
         return partial(_count_whole, partial(processor.encode, num_threads=1))
+    # A task has one core, so the library's own threads would only compete with other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(vocabulary.content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     count = partial(_count_whole, partial(tokenizer.encode_batch_fast, add_special_tokens=False))
-    return partial(_count_by_word, count) if _restarts_at_spaces(tokenizer) else count
+    if not _restarts_at_words(tokenizer):
+        return count
+    return partial(_count_by_word, partial(_count_pieces, tokenizer, count))
 
 
 def _count_whole(encode: Callable[[list[str]], list], texts: pa.Array) -> np.ndarray:
@@ -125,10 +138,11 @@ def _count_whole(encode: Callable[[list[str]], list], texts: pa.Array) -> np.nda
     return np.fromiter((len(tokens) for part in parts for tokens in part), np.int64, len(texts))
 
 
-def _restarts_at_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether a space after a visible character always begins a token, whatever came before.
+def _restarts_at_words(tokenizer: Tokenizer) -> bool:
+    """Whether a token always begins at a space after a word and at a stop after a letter.
 
-    That holds for the split pattern of byte-level BPE, unless something rewrites the text first.
+    That holds for the split pattern of byte-level BPE, unless something rewrites the text first or
+    an added token could lie within a word or across such a place.
     """
     if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
         return False
@@ -138,23 +152,48 @@ def _restarts_at_spaces(tokenizer: Tokenizer) -> bool:
         splitter["type"] == "ByteLevel"
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not any(t.lstrip or t.rstrip or t.single_word or " " in t.content for t in added)
+        and not any(t.lstrip or t.rstrip or t.single_word or t.content.isalpha() for t in added)
+        and all(set(t.content).isdisjoint(" " + STOPS) for t in added)
     )
 
 
 def _count_by_word(count: Counter, texts: pa.Array) -> np.ndarray:
     """Cut texts where the tokenizer restarts, encode each distinct piece once, and add up."""
-    texts = texts.cast(pa.large_string())
-    _, offsets, content = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
-    data = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
-
+    data, offsets = _bytes_and_offsets(texts)
+    previous, current, lowered = data[:-1], data[1:], data[:-1] | 0x20
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+    is_cut[1:-1] = (current == ord(" ")) & (previous > ord(" ")) & (previous <= ord("~"))
+    is_stop = np.logical_or.reduce([current == stop for stop in STOPS.encode()])
+    is_cut[1:-1] |= is_stop & (lowered >= ord("a")) & (lowered <= ord("z"))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     pieces = pieces.dictionary_encode()
     before = np.append(0, np.cumsum(count(pieces.dictionary)[pieces.indices.to_numpy()]))
     return np.diff(before[np.searchsorted(cuts, offsets)])
+
+
+def _count_pieces(tokenizer: Tokenizer, count: Counter, pieces: pa.Array) -> np.ndarray:
+    """Give plain words straight to the tokenizer's model, at a third of the cost of `count`."""
+    is_plain = pc.match_substring_regex(pieces, PLAIN_WORD).to_numpy(zero_copy_only=False)
+    data, offsets = _bytes_and_offsets(pieces.filter(is_plain))
+    spelled = _byte_alphabet()[data].tobytes().decode("utf-16le")
+    tokenize = tokenizer.model.tokenize
+    counts = np.empty(len(pieces), np.int64)
+    counts[is_plain] = [len(tokenize(spelled[a:b])) for a, b in pairwise(offsets.tolist())]
+    counts[~is_plain] = count(pieces.filter(~is_plain))
+    return counts
+
+
+@lru_cache(maxsize=1)
+def _byte_alphabet() -> np.ndarray:
+    """The code point of each byte in byte-level BPE: its own if visible, else the next from 256."""
+    is_visible = np.array([chr(byte).isprintable() and chr(byte) != " " for byte in range(256)])
+    return np.where(is_visible, np.arange(256), 255 + np.cumsum(~is_visible)).astype("<u2")
+
+
+def _bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    texts = texts.cast(pa.large_string())
+    _, offsets, content = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

@@ -68,3 +68,11 @@ def test_a_count_that_was_stored_twice_repeats_no_row(spark, tmp_path):
     for file in list(tmp_path.rglob("part-*.parquet")):
         file.with_name(f"again-{file.name}").write_bytes(file.read_bytes())
     assert bag(count_tokens(docs, vocabulary, str(tmp_path))) == bag([(1, 3, 2)])
+
+
+def test_every_letter_and_stop_is_counted_as_the_library_counts_it():
+    vocabulary = load("byte_bpe_50k.json")
+    characters = map(chr, range(0x500))
+    texts = [f"{c}a{c}{c} {c}.{c}'s, a{c}?! it's;'t {c}:<|endoftext|>,{c}\n" for c in characters]
+    counts = token_counter(vocabulary)(pa.array(texts))
+    assert counts.tolist() == list(map(library_count(vocabulary), texts))
