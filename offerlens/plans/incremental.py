@@ -4,6 +4,10 @@ Only the keys that a delivery touches are shuffled and recomputed, and only thei
 written. A small delivery's persons are also pushed into the scans of what is stored.
 """
 
+from functools import reduce
+from itertools import batched
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,9 @@ from offerlens.sources.scratch import materialize, scratch_scope
 
 _VIEW_KEY = (*labels.MATCH_KEYS, "time")
 
+# The most persons that are pushed into a scan. Every page's range is checked against each of them.
+MAX_PUSHED_PERSONS = 10 * MAX_PUSHED_VALUES
+
 
 class LabelTable:
     """Receipt labels that take new receipts, late views and repeated rows in any order.
@@ -101,12 +108,13 @@ class LabelTable:
 
 def _may_concern(arrived: DataFrame) -> Column:
     """A filter for the scan that passes the persons of `arrived`, or everyone if they are many."""
-    found = arrived.select("person").distinct().take(MAX_PUSHED_VALUES + 1)
-    persons = [row.person for row in found]
-    if len(persons) > MAX_PUSHED_VALUES:
+    found = arrived.select("person").distinct().take(MAX_PUSHED_PERSONS + 1)
+    if len(found) > MAX_PUSHED_PERSONS:
         return F.lit(True)
-    named = F.col("person").isin([person for person in persons if person is not None])
-    return named | F.isnull("person") if None in persons else named
+    persons = sorted(row.person for row in found if row.person is not None)
+    # Of one longer list, a scan would use only the least and the greatest value.
+    named = (F.col("person").isin(*some) for some in batched(persons, MAX_PUSHED_VALUES))
+    return reduce(or_, named, F.isnull("person") if len(persons) < len(found) else F.lit(False))
 
 
 def _distinct_views(events: DataFrame) -> DataFrame:

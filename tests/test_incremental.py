@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from offerlens.features.cleaning import clean_events
 from offerlens.features.inputs import DataFolder
-from offerlens.plans.incremental import CustomerFeatureTable, LabelTable
+from offerlens.plans.incremental import CustomerFeatureTable, LabelTable, _may_concern
 from offerlens.queries import features, features_sql, labels, labels_sql
 from offerlens.schemas import RAW_EVENTS
 from offerlens.session import report_frame
@@ -76,3 +76,13 @@ def test_a_small_batch_reads_a_small_part_of_the_stored_labels(spark, tmp_path):
     assert rows_scanned(table._stored_beside(arrived)) <= 50_000
     table.merge(arrived, 1)
     assert table.read().where("label = 1").count() == 20
+
+
+def test_a_batch_of_several_pushed_lists_still_skips_pages(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "person string", ["person"])
+    persons = spark.range(100_000, 200_000).selectExpr("string(id) AS person")
+    table.create(persons)
+    arrived = persons.where("person < '100600' OR person >= '199400'")
+    concerned = table.written_rows().where(_may_concern(arrived))
+    assert rows_scanned(concerned) <= 10_000
+    assert concerned.count() == 1_200
