@@ -18,7 +18,7 @@ from offerlens.features.model_table import (
     FeatureMode,
     fill_from_all_rows,
 )
-from offerlens.models import baselines
+from offerlens.models import baselines, diagnostics
 from offerlens.models.dataset import Dataset, has_both_labels
 from offerlens.models.evaluation import (
     ViewModel,
@@ -35,7 +35,7 @@ from offerlens.models.logistic import Design, PenaltySearch, cross_validate, fit
 from offerlens.models.serving import ViewPredictor
 from offerlens.models.trees import BoostedTrees, TreeFolds, TreeSettings, fit_trees
 from offerlens.models.tuning import tune_trees
-from offerlens.operators.encoding import describe_levels
+from offerlens.operators.encoding import describe_levels, feature_names
 from offerlens.operators.imputation import fill_missing
 from offerlens.operators.joins import stack_named
 from offerlens.plans import backtest, experiment, publishing, scoring, transfer
@@ -322,6 +322,31 @@ def score_with_learned_levels(
     return scored.select(*RECEIPT_KEY, "active", "unseen", width, "probability", "prediction")
 
 
+def model_entropy_intervals(
+    spark: SparkSession, data_dir: str, budget: Budget | None = None
+) -> DataFrame:
+    """The three models' normalized entropy on the test rows, with 95% bootstrap intervals."""
+    data = Dataset.from_model_table(_timed_campaign(spark, data_dir).model_table)
+    scored = score_models(_three_models(data, budget), data.test)
+    return diagnostics.entropy_intervals(scored, ["model"])
+
+
+def feature_outage_costs(
+    spark: SparkSession, data_dir: str, budget: Budget | None = None
+) -> DataFrame:
+    """How much worse the hybrid scores the test rows when one feature is stuck at its mean."""
+    data = Dataset.from_model_table(_timed_campaign(spark, data_dir).model_table)
+    means = data.fit.agg(*(F.avg(name).alias(name) for name in data.features)).first()
+    return diagnostics.outage_costs(_hybrid(data, budget), data.test, means.asDict())
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution moves from the training rows to the test rows."""
+    table = _timed_campaign(spark, data_dir).model_table
+    features = feature_names(table, NON_FEATURES)
+    return diagnostics.stability_index(table, features, F.col("training_label").eqNullSafe(1))
+
+
 def _safe_campaign(spark: SparkSession, data_dir: str) -> Campaign:
     return Campaign.from_tables(spark, data_dir, FeatureMode.SAFE)
 
