@@ -98,3 +98,10 @@ def test_odd_rows_are_all_grouped_and_one_of_each_group_stays(odd_docs):
 
 def test_no_documents_give_no_groups(no_docs):
     assert near_duplicate_groups(no_docs).isEmpty()
+
+
+def test_copies_are_dropped_when_their_ids_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(texts, "MAX_BROADCAST_IDS", 0)
+    kept = [(1, "a b"), (3, "c"), (4, "d"), (None, "a b")]
+    docs = documents(spark, [*kept, (2, "A B"), (3, "c")])
+    assert bag(drop_near_duplicates(docs)) == bag(documents(spark, kept))
