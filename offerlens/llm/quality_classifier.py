@@ -53,7 +53,7 @@ class QualityClassifier:
         reach = 2 * (max_training_rows + 100) / max(labelled.count(), 1)
         draw = uniform_draw(["doc_id"], settings.seed, "training")
         chosen = labelled.where(draw < reach).orderBy(draw, "doc_id").limit(max_training_rows)
-        describe = text_function(docs.sparkSession, _statistics_lists, "array<double>")
+        describe = text_function(docs.sparkSession, _statistics_lists, "array<float>")
         examples = (
             docs.select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id")
@@ -62,7 +62,7 @@ class QualityClassifier:
             .limit(max_training_rows)
             .toArrow()
         )
-        rows = np.array(list(examples["statistics"].to_numpy()))
+        rows = np.array(list(examples["statistics"].to_numpy()), np.float64)
         return cls(fit_forest(rows, examples["quality"].to_numpy(), settings))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -92,8 +92,9 @@ class QualityClassifier:
 
 
 def _statistics_matrix(texts: pa.Array) -> np.ndarray:
-    return np.column_stack(list(document_statistics(texts).values()))
+    """One row per text, in single precision, which halves the sample that training gathers."""
+    return np.column_stack(list(document_statistics(texts).values())).astype(np.float32)
 
 
 def _statistics_lists(texts: pa.Array) -> pa.Array:
-    return pa.array(list(_statistics_matrix(texts)), pa.list_(pa.float64()))
+    return pa.array(list(_statistics_matrix(texts)), pa.list_(pa.float32()))
