@@ -5,10 +5,13 @@ is added to it, as in partial tree alignment (Zhai and Liu, WWW 2005). Text that
 nearly every page is template. The content is the varying text of the part that has most of it.
 """
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from functools import reduce
+from itertools import groupby, takewhile
+
+import numpy as np
 
 from offerlens.llm.html_tree import COMMENT_WORDS, HEADINGS, TEXT, Node
 
@@ -28,9 +31,6 @@ DOMINANT_SHARE = 0.6
 # A slot is a menu when this share of its text is in links.
 MENU_LINK_SHARE = 0.7
 
-# Long lists of siblings are aligned this many at a time, which keeps the matching linear.
-SIBLING_WINDOW = 32
-
 # Elements that lay a page out, as opposed to those that structure its prose.
 LAYOUT_TAGS = frozenset("article center div form main section table td tr".split())
 
@@ -65,41 +65,100 @@ def main_texts(pages: Sequence[Node]) -> list[list[str]]:
     return [[leaf.text for leaf in _content(page, varying)] for page in pages]
 
 
-def match_size(first: Slot, second: Slot, known: dict[tuple[Slot, Slot], int]) -> int:
+def match_size(first: Slot, second: Slot, known: dict[tuple[int, int], int]) -> int:
     """Simple tree matching: the most nodes that can be paired, keeping ancestry and order."""
     if first.tag != second.tag or (first.names != second.names and not first.names & second.names):
         return 0
-    if (first, second) not in known:
+    shapes = first.shape, second.shape
+    if shapes not in known:
         pairs = _matched_children(first.children, second.children, known)
-        known[first, second] = 1 + sum(known[pair] for pair in pairs)
-    return known[first, second]
+        known[shapes] = 1 + sum(match_size(*pair, known) for pair in pairs)
+    return known[shapes]
 
 
 def _matched_children(
-    first: list[Slot], second: list[Slot], known: dict[tuple[Slot, Slot], int]
+    first: list[Slot], second: list[Slot], known: dict[tuple[int, int], int]
 ) -> list[tuple[Slot, Slot]]:
-    """The order-preserving pairs of children with the greatest total `match_size`."""
+    """The order-preserving pairs of children with the greatest total `match_size`.
+
+    Slots of one shape have no better partner than each other, so common ends need no search.
+    """
+    head = _common_start(first, second)
+    first, second = first[len(head) :], second[len(head) :]
+    tail = _common_start(first[::-1], second[::-1])
+    first, second = first[: len(first) - len(tail)], second[: len(second) - len(tail)]
+    middle = _best_pairs(first, second, known) if first and second else []
+    return [*head, *middle, *reversed(tail)]
+
+
+def _common_start(first: list[Slot], second: list[Slot]) -> list[tuple[Slot, Slot]]:
+    return list(takewhile(lambda pair: pair[0].shape == pair[1].shape, zip(first, second)))
+
+
+def _best_pairs(
+    left: list[Slot], right: list[Slot], known: dict[tuple[int, int], int]
+) -> list[tuple[Slot, Slot]]:
+    """Trace the table of best totals, which has a row per left slot and a column per right one.
+
+    Rows are computed anew for each half of the table, so that only a few are held at a time.
+    """
+    sizes_of = _match_sizes(right, known)
     pairs = []
-    for start in range(0, min(len(first), len(second)), SIBLING_WINDOW):
-        left, right = first[start : start + SIBLING_WINDOW], second[start : start + SIBLING_WINDOW]
-        best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-        for i in reversed(range(len(left))):
-            for j in reversed(range(len(right))):
-                paired = best[i + 1][j + 1] + match_size(left[i], right[j], known)
-                best[i][j] = max(paired, best[i + 1][j], best[i][j + 1])
-        i = j = 0
-        while best[i][j]:
-            size = known.get((left[i], right[j]), 0)
-            if size and best[i][j] == best[i + 1][j + 1] + size:
-                pairs.append((left[i], right[j]))
-                i, j = i + 1, j + 1
-            elif best[i][j] == best[i + 1][j]:
-                i += 1
-            else:
-                j += 1
+
+    def row_above(below: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        row = below.copy()
+        np.maximum(below[:-1], below[1:] + sizes, out=row[:-1])
+        return np.maximum.accumulate(row[::-1])[::-1]
+
+    def trace(slots: list[Slot], below: np.ndarray, j: int) -> int:
+        if half := len(slots) // 2:
+            middle = reduce(row_above, map(sizes_of, reversed(slots[half:])), below)
+            return trace(slots[half:], below, trace(slots[:half], middle, j))
+        sizes = sizes_of(slots[0])
+        best = row_above(below, sizes)
+        while best[j]:
+            if sizes[j] and best[j] == below[j + 1] + sizes[j]:
+                pairs.append((slots[0], right[j]))
+                return j + 1
+            if best[j] == below[j]:
+                break
+            j += 1
+        return j
+
+    trace(left, np.zeros(len(right) + 1, np.int32), 0)
     return pairs
 
 
+def _match_sizes(
+    others: list[Slot], known: dict[tuple[int, int], int]
+) -> Callable[[Slot], np.ndarray]:
+    """A function from a slot to its `match_size` with each of `others`.
+
+    It compares only slots that share the tag and a name, and one for all with like children.
+    """
+    alike = defaultdict(list)
+    for place, other in enumerate(others):
+        inside = tuple(child.shape for child in other.children)
+        for name in other.names or [""]:
+            alike[other.tag, name, inside].append(place)
+    candidates = defaultdict(list)
+    for (tag, name, _), places in alike.items():
+        candidates[tag, name].append((others[places[0]], np.array(places)))
+
+    def sizes_of(slot: Slot) -> np.ndarray:
+        sizes = np.zeros(len(others), np.int32)
+        for name in slot.names or [""]:
+            for other, places in candidates[slot.tag, name]:
+                sizes[places] = match_size(slot, other, known)
+        return sizes
+
+    return sizes_of
+
+
+def _shape(tag: str, names: frozenset[str], children: list[Slot]) -> int:
+    return hash((tag, names, *(child.shape for child in children)))
+
+
 def _slots(node: Node, page: int) -> Slot:
     """A page's own layout, with each run of like siblings folded into one slot."""
     children = []
@@ -108,11 +167,11 @@ def _slots(node: Node, page: int) -> Slot:
         for repeat in run:
             for kept, folded in zip(first.walk(), repeat.walk()):
                 kept.leaves += folded.leaves
-    shape = hash((node.tag, node.names, *(child.shape for child in children)))
+    shape = _shape(node.tag, node.names, children)
     return Slot(node.tag, node.names, children, shape, [(page, node)] if node.tag == TEXT else [])
 
 
-def _align(wrapper: Slot, layout: Slot, known: dict[tuple[Slot, Slot], int]) -> None:
+def _align(wrapper: Slot, layout: Slot, known: dict[tuple[int, int], int]) -> None:
     """Merge a page's layout into the wrapper. New slots go before their next matched sibling."""
     wrapper.leaves += layout.leaves
     partner = {new: old for old, new in _matched_children(wrapper.children, layout.children, known)}
@@ -125,6 +184,7 @@ def _align(wrapper: Slot, layout: Slot, known: dict[tuple[Slot, Slot], int]) ->
             unmatched.append(child)
     merged = (slot for old in wrapper.children for slot in (*before.get(old, ()), old))
     wrapper.children = [*merged, *unmatched]
+    wrapper.shape = _shape(wrapper.tag, wrapper.names, wrapper.children)
 
 
 def _varying_leaves(wrapper: Slot, originals: set[int]) -> dict[Node, float]:

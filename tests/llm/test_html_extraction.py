@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from offerlens.llm.html_extraction import extract_main_text
 from offerlens.llm.html_tree import parse_page
-from offerlens.llm.wrappers import main_texts
+from offerlens.llm.wrappers import _align, _slots, main_texts, match_size
 from offerlens.session import report_frame
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import bag
@@ -36,6 +36,50 @@ def test_constant_nodes_are_template_and_varying_ones_content():
     assert extract(*map(unmarked_page, range(8))) == [article(number) for number in range(8)]
 
 
+@pytest.mark.parametrize("long_page", [0, 3, 7])
+@pytest.mark.parametrize("signed", [False, True])
+def test_a_closing_notice_is_template_on_long_and_short_pages(long_page, signed):
+    def blocks(number):
+        yield "h1", f"Headline {number}"
+        for k in range(20 if number == long_page else 2):
+            yield from [("h2", f"Section {number}.{k}"), ("p", prose(100 * number + k, 20))]
+        yield "div", "Printed on recycled pixels"
+        if signed:
+            yield ("address", "pre")[number % 2], f"Author {number}"
+
+    pages = ("".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks(n)) for n in range(8))
+    expected = [[text for tag, text in blocks(n) if tag != "div"] for n in range(8)]
+    assert extract(*map("<article>{}</article>".format, pages)) == expected
+
+
+def plain_match_size(first, second):
+    if first.tag != second.tag or (first.names != second.names and not first.names & second.names):
+        return 0
+    row = [0] * (len(second.children) + 1)
+    for left in first.children:
+        above, row = row, [0]
+        for j, right in enumerate(second.children):
+            row.append(max(row[j], above[j + 1], above[j] + plain_match_size(left, right)))
+    return 1 + row[-1]
+
+
+SIBLINGS = [
+    f"<{tag} class='{names}'>{inside}</{tag}>"
+    for tag in ("div", "section")
+    for names in ("", "a", "b", "a b")
+    for inside in ("x", "<p>x</p>", "<h2>x</h2><p>x</p>", "<p>x</p><h2>x</h2>x")
+]
+
+
+@settings(max_examples=60)
+@given(st.lists(st.lists(st.sampled_from(SIBLINGS), min_size=35), min_size=3, max_size=3))
+def test_long_sibling_lists_get_the_best_match(pages):
+    wrapper, *layouts = (_slots(parse_page("".join(page)), n) for n, page in enumerate(pages))
+    for layout in layouts:
+        assert match_size(wrapper, layout, {}) == plain_match_size(wrapper, layout)
+        _align(wrapper, layout, {})
+
+
 def test_many_unmarked_comments_do_not_outweigh_a_short_article():
     comments = "".join(f"<div class=k2><p>{prose(k, 20)}</p></div>" for k in range(9))
     page = f"<div class=k0><h1>Title</h1><p>{prose(99, 40)}</p></div><div class=k1>{comments}</div>"
