@@ -2,7 +2,8 @@
 
 Each page is aligned with the wrapper by simple tree matching (Yang, 1991), and what finds no match
 is added to it, as in partial tree alignment (Zhai and Liu, WWW 2005). Text that a slot shows on
-nearly every page is template. The content is the varying text of the part that has most of it.
+nearly every page is template. The content is the varying text of the part that has most of it, and
+of the running prose beside that part.
 """
 
 from collections import Counter, defaultdict
@@ -248,24 +249,47 @@ def _is_furniture(node: Node, page_size: int, in_article: bool) -> bool:
 
 
 def _content(page: Node, varying: dict[Node, float]) -> Iterator[Node]:
-    """The varying blocks of the page's dominant part, after any headline that stands before it."""
+    """The varying blocks of the page's main parts, after any headline that stands before them."""
     weights: dict[Node, float] = {}
     for node in reversed(list(page.walk())):
         weights[node] = varying.get(node, 0) + sum(weights[child] for child in node.children)
 
     declared = [node for node in weights if node.is_article and weights[node]]
-    region = max(declared, key=weights.get, default=page)
-    while region.tag != "article" and (part := _dominant_part(region, weights)):
-        region = part
+    parts = _main_parts(max(declared, key=weights.get, default=page), weights)
 
-    parts = [region]
-    if all(node.tag != "h1" for node in region.walk()):
+    headline = []
+    if all(node.tag != "h1" for part in parts for node in part.walk()):
         for node in page.walk():
-            if node is region:
+            if node is parts[0]:
                 break
             if node.tag == "h1" and weights[node]:
-                parts = [node, region]
-    return (node for part in parts for node in part.walk() if node in varying)
+                headline = [node]
+    kept = {node for part in headline + parts for node in part.walk()}
+    return (node for node in page.walk() if node in kept and node in varying)
+
+
+def _main_parts(node: Node, weights: dict[Node, float]) -> list[Node]:
+    """Narrow a node down to its dominant part, the running prose beside it and all in between."""
+    if node.tag == "article" or not (best := _dominant_part(node, weights)):
+        return [node]
+    if best.is_article:
+        return _main_parts(best, weights)
+    kept = [k for k, part in enumerate(node.children) if part is best or _is_prose(part, weights)]
+    return node.children[kept[0] : kept[-1] + 1] if len(kept) > 1 else _main_parts(best, weights)
+
+
+def _is_prose(node: Node, weights: dict[Node, float]) -> bool:
+    """Whether a node is or holds varying paragraphs, subheadings, lists or the like.
+
+    Bare text in a box is no running prose, nor is a row of boxes of one class, as comments form.
+    """
+    if not weights[node] or node.tag in ("h1", TEXT):
+        return False
+    if node.tag not in LAYOUT_TAGS:
+        return True
+    boxes = [c for c in node.children if c.names and c.tag in LAYOUT_TAGS and c.tag != "section"]
+    alike = Counter((box.tag, box.names) for box in boxes)
+    return any(alike[c.tag, c.names] < 2 and _is_prose(c, weights) for c in node.children)
 
 
 def _dominant_part(node: Node, weights: dict[Node, float]) -> Node | None:

@@ -86,6 +86,28 @@ def test_many_unmarked_comments_do_not_outweigh_a_short_article():
     assert extract(page) == [["Title", prose(99, 40)]]
 
 
+@pytest.mark.parametrize("first_words", [30, 300])
+@pytest.mark.parametrize("opening", ["<div><h1>Title</h1>", "<h1>Title</h1><div>"])
+@pytest.mark.parametrize(
+    "box", ["<div>{}</div>", "<div class=more>{}</div>", "<div><div>{}</div></div>", "{}"]
+)
+def test_an_article_in_several_containers_is_kept_whole(first_words, opening, box):
+    first, *rest = prose(1, first_words), prose(2, 20), prose(3, 20)
+    page = f"{opening}<p>{first}</p></div>" + "".join(box.format(f"<p>{p}</p>") for p in rest)
+    assert extract(page) == [["Title", first, *rest]]
+
+
+def test_bare_text_after_the_last_container_of_prose_is_left_out():
+    page = f"<div><h1>T</h1><p>{prose(1, 30)}</p></div><div><p>{prose(2, 20)}</p></div>"
+    assert extract(f"{page}<div>Buy this</div>") == [["T", prose(1, 30), prose(2, 20)]]
+
+
+def test_prose_before_the_longest_part_is_kept_with_what_lies_between():
+    lead, body = prose(1, 10), prose(2, 80)
+    page = f"<div><h1>T</h1><p>{lead}</p></div><table><tr><td>7</table><div><p>{body}</p></div>"
+    assert extract(f"<div>Buy this</div>{page}") == [["T", lead, "7", body]]
+
+
 def test_a_headline_above_the_body_is_kept_with_it():
     page = f"<div><h1>Title</h1></div><div><p>{prose(1, 40)}</p></div><div>Buy this</div>"
     assert extract(page) == [["Title", prose(1, 40)]]
