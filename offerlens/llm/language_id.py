@@ -7,13 +7,14 @@ word gets the mean score of its known n-grams, at the greatest length at which i
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.llm.batches import (
@@ -37,6 +38,9 @@ WHOLE_WORD = 0
 # The largest table that is sent to the executors, where an entry takes about 50 bytes.
 MAX_MODEL_ENTRIES = 5_000_000
 
+# Of a large model, words with this share of some language are broadcast, and the rest are joined.
+MIN_SHARE = 2e-6
+
 # What a language lacks counts as this many times rarer than the model's rarest entry.
 UNSEEN_DISCOUNT = 4
 
@@ -48,14 +52,15 @@ class LanguageModel:
     """A table of (lang, length, feature, count, total), which can be saved like any other."""
 
     entries: DataFrame
+    min_share: float = MIN_SHARE
 
     @classmethod
-    def fit(cls, docs: DataFrame, longest_ngram: int = 4, min_share: float = 2e-6) -> Self:
+    def fit(cls, docs: DataFrame, longest_ngram: int = 4, min_share: float = MIN_SHARE) -> Self:
         """Count the words and n-grams of every document that has a `lang`.
 
-        Words are runs of letters and marks, in lower case. A language keeps what makes up at least
-        `min_share` of its words, or of its n-grams of one length, which bounds each such list at
-        1 / `min_share` entries. Rarer words are left to the backoff. Repeated rows count each time.
+        Words are runs of letters and marks, in lower case. Every word and n-gram is kept, however
+        rare, and repeated rows count each time. `min_share` changes no result. It says which words
+        are broadcast, at most 1 / `min_share` for each language.
         """
         prepare_workers(docs.sparkSession)
         labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
@@ -65,12 +70,10 @@ class LanguageModel:
             .groupBy("lang", "word")
             .agg(F.sum("count").alias("count"))
         )
-        # A substring is found by walking from the start, so long words are cut as arrays instead.
-        spaced = F.split(F.concat(F.lit(" "), "word", F.lit(" ")), "")
         length = F.col("length")
         n_features = F.when(length == WHOLE_WORD, 1).otherwise(F.length("word") + 3 - length)
         by_length = (
-            word_counts.withColumn("spaced", spaced)
+            word_counts.withColumn("spaced", _spaced_letters())
             .withColumn("length", F.explode(F.lit(list(range(longest_ngram + 1)))))
             .withColumn("n_features", n_features)
             .where(F.col("n_features") > 0)
@@ -90,24 +93,146 @@ class LanguageModel:
         )
         features = whole.unionByName(ngrams)
         entries = lookup(features, materialize(totals), ["lang", "length"], probe=whole)
-        return cls(materialize(entries.where(F.col("count") >= min_share * F.col("total"))))
+        return cls(materialize(entries), min_share)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred` and its `score` from 0 to 1, in place of any columns of those names.
 
-        Whole texts are read, without a shuffle. A text that is null or has no letter is "und" with
-        score 0, as is every text if nothing was learned. Ties go to the language with the most
+        Whole texts are scored by the whole model. A text that is null or has no letter is "und"
+        with score 0, as is every text if nothing was learned. Ties go to the language with the most
         training words, then to the first by name. Repeated rows stay, and no rows give no rows.
+
+        A model of up to 1 / `min_share` entries is broadcast, and nothing is shuffled. Of a larger
+        one only the frequent words are, and the other words of the texts are joined to the table.
         """
-        if self.entries.count() > MAX_MODEL_ENTRIES:
-            raise ValueError("The language model is too large to broadcast: raise min_share")
+        summary = self.entries.groupBy("lang").agg(
+            F.count("*").alias("entries"),
+            F.min("total").alias("total"),
+            F.min(_share()).alias("rarest"),
+        )
+        sizes = sorted(summary.collect(), key=lambda row: (-row.total, row.lang))
+        languages = [row.lang for row in sizes]
+        unseen = math.log(min((row.rarest for row in sizes), default=1) / UNSEEN_DISCOUNT)
+        n_entries = sum(row.entries for row in sizes)
+        if n_entries * self.min_share > 1 or n_entries > MAX_MODEL_ENTRIES:
+            return self._identify_by_joins(docs, languages, unseen)
         spark = docs.sparkSession
-        scorer = spark.sparkContext.broadcast(_Scorer(self.entries.toArrow()))
+        scorer = spark.sparkContext.broadcast(_Scorer(self.entries.toArrow(), languages, unseen))
         guess = text_function(
             spark, lambda texts: scorer.value.guess(texts), "lang string, score double", CHUNK_BYTES
         )(whole_text())
         return docs.withColumns({"lang_pred": guess["lang"], "score": guess["score"]})
 
+    def _identify_by_joins(self, docs: DataFrame, languages: list[str], unseen: float) -> DataFrame:
+        """Sum the gains of frequent words where the texts lie, and add those of their other words.
+
+        Texts are known by their digests, as ids may be null or shared.
+        """
+        spark = docs.sparkSession
+        scorer = spark.sparkContext.broadcast(_Scorer(self._frequent_words(), languages, unseen))
+        tally = text_function(
+            spark,
+            lambda texts: scorer.value.tally(texts),
+            "n_words long, gains array<double>, others array<string>",
+            CHUNK_BYTES,
+        )(whole_text())
+        digest = F.unhex(F.md5(whole_text()))
+        texts = materialize(
+            docs.select(digest.alias("_digest"), tally.alias("tally"))
+            .select("_digest", "tally.*")
+            .dropDuplicates(["_digest"])
+        )
+        names = _gain_names(languages)
+        others = texts.select("_digest", F.explode("others").alias("word"))
+        word_gains = self._word_gains(others.select("word").distinct(), languages, unseen)
+        mentions = others.select("_digest", F.xxhash64("word").alias("word_id"))
+        rest = lookup(mentions, word_gains, ["word_id"]).groupBy("_digest")
+        rest = rest.agg(*(F.sum(name).alias(name) for name in names))
+
+        totals = (F.col("gains")[k] + F.coalesce(name, F.lit(0.0)) for k, name in enumerate(names))
+        scale = F.sqrt(F.greatest("n_words", F.lit(1)))
+        evidence = F.array(*(total / scale for total in totals))
+        most = F.col("most")
+        best = F.get(F.lit(languages), F.array_position("evidence", most).cast("int") - 1)
+        odds = F.aggregate("evidence", F.lit(0.0), lambda so_far, own: so_far + F.exp(own - most))
+        worded = F.col("n_words") > 0
+        guesses = materialize(
+            texts.join(rest, "_digest", "left")
+            .withColumn("evidence", evidence)
+            .withColumn("most", F.array_max("evidence"))
+            .select(
+                "_digest",
+                F.when(worded, best).otherwise(UNDETERMINED).alias("_lang"),
+                F.when(worded, 1 / odds).otherwise(0.0).alias("_score"),
+            )
+        )
+        return (
+            lookup(docs.withColumn("_digest", digest), guesses, ["_digest"], "left")
+            .withColumns({"lang_pred": F.col("_lang"), "score": F.col("_score")})
+            .drop(*guesses.columns)
+        )
+
+    def _frequent_words(self) -> pa.Table:
+        """The entries, in all languages, of the words that reach `min_share` in any."""
+        words = self.entries.where(F.col("length") == WHOLE_WORD)
+        frequent = materialize(words.where(_share() >= self.min_share).select("feature"))
+        entries = materialize(words.join(frequent, "feature", "left_semi"))
+        if entries.count() > MAX_MODEL_ENTRIES:
+            raise ValueError("The frequent words are too many to broadcast: raise min_share")
+        return entries.toArrow()
+
+    def _word_gains(self, words: DataFrame, languages: list[str], unseen: float) -> DataFrame:
+        """The gains of distinct words, by `word_id`. Words with no known feature get no row."""
+        names = _gain_names(languages)
+        gains = [
+            F.sum(F.when(F.col("lang") == lang, F.log(_share()) - unseen).otherwise(0)).alias(name)
+            for lang, name in zip(languages, names)
+        ]
+        lengths = [row.length for row in self.entries.select("length").distinct().collect()]
+        waiting, levels = words.withColumn("word_id", F.xxhash64("word")), []
+        for length in _backoff_order(lengths):
+            waiting = materialize(waiting)
+            if levels and waiting.isEmpty():
+                break
+            table = self.entries.where(F.col("length") == length)
+            table = table.groupBy(F.xxhash64("feature").alias("key")).agg(*gains)
+            if length == WHOLE_WORD:
+                found = waiting.join(table, F.col("word_id") == F.col("key"))
+            else:
+                found = lookup(_ngram_keys(waiting, length), materialize(table), ["key"])
+                found = found.groupBy("word_id").agg(*(F.avg(name).alias(name) for name in names))
+            levels.append(materialize(found.select("word_id", *names)))
+            waiting = waiting.join(levels[-1], "word_id", "left_anti")
+        return reduce(DataFrame.unionByName, levels)
+
+
+def _share() -> Column:
+    return F.col("count") / F.col("total")
+
+
+def _gain_names(languages: list[str]) -> list[str]:
+    return [f"gain_{place}" for place in range(len(languages))]
+
+
+def _backoff_order(lengths: list[int]) -> list[int]:
+    return sorted(lengths, key=lambda length: (length != WHOLE_WORD, -length))
+
+
+def _spaced_letters() -> Column:
+    # A substring is found by walking from the start, so long words are cut as arrays instead.
+    return F.split(F.concat(F.lit(" "), "word", F.lit(" ")), "")
+
+
+def _ngram_keys(words: DataFrame, length: int) -> DataFrame:
+    n_features = F.length("word") + 3 - length
+    ngram = F.concat_ws("", F.slice("spaced", F.col("start"), length))
+    return (
+        words.where(n_features > 0)
+        .withColumn("spaced", _spaced_letters())
+        .withColumn("start", F.explode(F.sequence(F.lit(1), n_features)))
+        .select("word_id", F.xxhash64(ngram).alias("key"))
+    )
+
 
 def _letter_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """For every word, its text and its place in the list of distinct words, which comes third.
@@ -170,15 +295,12 @@ class _Gains:
 class _Scorer:
     """A model in the form that tasks look features up in."""
 
-    def __init__(self, entries: pa.Table):
-        sizes = entries.group_by("lang").aggregate([("total", "min")])
-        sizes = sizes.sort_by([("total_min", "descending"), ("lang", "ascending")])
-        self.languages = sizes["lang"].combine_chunks()
-        unseen = _log_frequencies(entries).min(initial=0) - math.log(UNSEEN_DISCOUNT)
+    def __init__(self, entries: pa.Table, languages: list[str], unseen: float):
+        self.languages = pa.array(languages, pa.string())
         lengths = entries["length"].unique().to_pylist()
         self.levels = {
             length: _Gains(entries.filter(pc.field("length") == length), self.languages, unseen)
-            for length in sorted(lengths, key=lambda length: (length != WHOLE_WORD, -length))
+            for length in _backoff_order(lengths)
         }
 
     def guess(self, texts: pa.Array) -> pa.Array:
@@ -187,7 +309,7 @@ class _Scorer:
         names = np.full(len(texts), UNDETERMINED, object)
         scores = np.zeros(len(texts))
         if len(self.languages):
-            gains = self._word_gains(vocabulary)
+            gains, _ = self._word_gains(vocabulary)
             totals = np.array([np.bincount(text, gain[word], len(texts)) for gain in gains.T])
             n_words = np.bincount(text, minlength=len(texts))
             worded = n_words > 0
@@ -197,7 +319,22 @@ class _Scorer:
             scores[worded] = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang", "score"])
 
-    def _word_gains(self, vocabulary: pa.Array) -> np.ndarray:
+    def tally(self, texts: pa.Array) -> pa.Array:
+        """Per text, its number of words, the summed gains of those known here, and the others."""
+        text, word, vocabulary = _letter_words(texts)
+        gains, unseen = self._word_gains(vocabulary)
+        totals = np.array([np.bincount(text, gain[word], len(texts)) for gain in gains.T], float)
+        is_other = np.isin(word, unseen)
+        bounds = np.arange(len(texts) + 1)
+        others = vocabulary.take(word[is_other]).cast(pa.string())
+        columns = [
+            np.bincount(text, minlength=len(texts)),
+            pa.ListArray.from_arrays(bounds * len(self.languages), totals.T.ravel()),
+            pa.ListArray.from_arrays(np.searchsorted(text[is_other], bounds), others),
+        ]
+        return pa.StructArray.from_arrays(columns, ["n_words", "gains", "others"])
+
+    def _word_gains(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         gains = np.zeros((len(vocabulary), len(self.languages)))
         unseen = np.arange(len(vocabulary))
         for length, level in self.levels.items():
@@ -209,7 +346,7 @@ class _Scorer:
                 batch = TextBytes(pc.binary_join_element_wise(" ", waiting, " ", ""))
                 gains[unseen], known = level.means(batch, batch.character_ngrams(length))
             unseen = unseen[~known]
-        return gains
+        return gains, unseen
 
 
 def _log_frequencies(entries: pa.Table) -> np.ndarray:

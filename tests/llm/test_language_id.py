@@ -3,7 +3,7 @@ import math
 import pytest
 
 from offerlens.llm.language_id import UNSEEN_DISCOUNT, LanguageModel
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import bag
 
 # Made-up languages. The first two share some syllables.
@@ -45,6 +45,21 @@ def test_known_words_come_first_and_unseen_ones_back_off(spark):
     assert by_letters == ("y", pytest.approx(1 / (1 + odds)))
 
 
+def test_rare_words_count_whether_or_not_they_are_broadcast(spark, either_size):
+    # Both "dcdc" and "cd" are rare in x, and only the second is known to y.
+    training = documents(spark, [(1, "ab " * 50 + "dcdc cd ü", "x"), (2, "cd cdcd " * 9, "y")])
+    texts = ["dcdc", "cd", "ab dcdc dcdc zab cdc", "zcdcz", "züz", "中文", "12", None, "dcdc"]
+    docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
+    whole, joined = (
+        LanguageModel.fit(training, min_share=share).identify(docs) for share in (0, 0.1)
+    )
+    assert joined.dtypes == whole.dtypes
+    whole, joined = (sorted(rows.collect(), key=lambda r: str(r.text)) for rows in (whole, joined))
+    assert [row.lang_pred for row in joined if row.text == "dcdc"] == ["x", "x"]
+    assert [row.lang_pred for row in joined] == [row.lang_pred for row in whole]
+    assert [row.score for row in joined] == pytest.approx([row.score for row in whole])
+
+
 def test_a_tie_goes_to_the_first_name_and_no_letter_to_none(spark):
     model = LanguageModel.fit(documents(spark, [(1, "same", "y"), (2, "same", "x")]))
     found = guesses(spark, model, "same", "中文", "12 ... ́", None)
