@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.llm.mixing import mix_sources
 from offerlens.llm.near_duplicates import drop_near_duplicates
-from offerlens.llm.packing import pack_documents
+from offerlens.llm.packing import pack_texts
 from offerlens.llm.queries import MIN_QUALITY_SCORE, fit_quality_classifier, rotating_weights
 from offerlens.llm.secret_scan import redact_secrets
 from offerlens.llm.texts import use_every_core
@@ -52,11 +52,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the words of every row, repeats included, in sequences of 512 to 4,096 words.
+    """Pack the words of every row, repeats included, in sequences of 512 to 4,096 words.
 
-    The result has one row per piece. A document without words has one row and no sequence.
+    The result has one row per sequence, with its text and the document that each piece is from.
+    A document without words is in no sequence.
     """
-    return pack_documents(docs)
+    return pack_texts(docs)
 
 
 STAGES = [

@@ -144,3 +144,43 @@ def assemble_sequences(
             F.col("pieces.offset").alias("boundaries"),
         )
     )
+
+
+def pack_texts(docs: DataFrame, capacities: Sequence[int] = CAPACITIES) -> DataFrame:
+    """Pack the words of every row, and give one row for each finished sequence.
+
+    It has `sequence_id`, `capacity`, `n_tokens`, its words joined by single spaces as `text`, and
+    for its pieces in order their `doc_ids`, their `starts` in the documents and their `boundaries`
+    in the sequence, both in words. Rows whose id is null or shared each give their own words.
+    Repeated rows are all packed, and a row without words is in no sequence.
+    """
+    keyed = docs.select(F.col("doc_id").cast("long").alias("origin"), whole_text().alias("text"))
+    keyed = keyed.withColumn("doc_id", F.xxhash64("origin", "text"))
+    placements = materialize(pack_documents(keyed, capacities=capacities))
+
+    # Pieces are shuffled as plain text, which takes far less room than an array of its words.
+    longest = max(capacities)
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(longest))
+    cuts = F.transform(starts, lambda start: F.concat_ws(" ", F.slice("words", start + 1, longest)))
+    pieces = (
+        keyed.withColumn("words", words(F.col("text")))
+        .select("doc_id", "origin", F.posexplode(cuts).alias("place", "text"))
+        .withColumn("start", F.col("place").cast("long") * longest)
+        .dropDuplicates(["doc_id", "start"])
+    )
+    piece = F.struct("offset", "origin", "start", "text")
+    return (
+        placements.join(pieces.hint("merge"), ["doc_id", "start"])
+        .where(F.col("n_tokens") > 0)
+        .groupBy("sequence_id", "capacity")
+        .agg(F.sum("n_tokens").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("all"))
+        .select(
+            "sequence_id",
+            "capacity",
+            "n_tokens",
+            F.concat_ws(" ", "all.text").alias("text"),
+            F.col("all.origin").alias("doc_ids"),
+            F.col("all.start").alias("starts"),
+            F.col("all.offset").alias("boundaries"),
+        )
+    )

@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from offerlens.sources.scratch import materialize
 from tests.llm.brute_force import duplicate_groups, generic_secrets, words_of
+from tests.llm.corpus import documents
 from tests.support import bag
 
 
@@ -16,6 +17,21 @@ def stage_by_stage(spark, docs, data_dir):
     return [table.collect() for table in tables]
 
 
+def assert_sequences_hold(sequences, docs):
+    found, expected = Counter(), Counter()
+    for row in sequences:
+        tokens = row.text.split(" ")
+        assert len(tokens) == row.n_tokens <= row.capacity
+        ends = [*row.boundaries[1:], row.n_tokens]
+        for doc_id, start, begin, end in zip(row.doc_ids, row.starts, row.boundaries, ends):
+            found[doc_id, start, *tokens[begin:end]] += 1
+    for row in docs:
+        tokens = words_of(row.text)
+        for start in range(0, len(tokens), 4096):
+            expected[row.doc_id, start, *tokens[start : start + 4096]] += 1
+    assert found == expected
+
+
 def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
     raw, good, unique, masked, mixed, packed = stage_by_stage(spark, docs, medium_dir)
@@ -40,14 +56,26 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, medium_dir):
     assert 1 < max(Counter(mixed).values()) <= 3
     assert words[1] == pytest.approx(words[0], rel=0.02)
     assert sum(row.n_tokens for row in packed) == words[1]
-    assert bag(corpus_pipeline.run(spark, medium_dir)) == bag(packed)
+    assert_sequences_hold(packed, mixed)
+    assert any("[REDACTED]" in row.text for row in packed)
+    assert sorted(corpus_pipeline.run(spark, medium_dir).collect()) == sorted(packed)
+
+
+def test_sequences_hold_the_words_of_rows_with_shared_or_null_ids(spark, small_dir):
+    long = " ".join(map(str, range(9_000)))
+    rows = [(1, long), (1, long), (1, "a b"), (1, "c\n d"), (None, "x"), (None, "y"), (2, None)]
+    docs = documents(spark, rows)
+    sequences = corpus_pipeline.pack_into_sequences(spark, docs, small_dir)
+    assert_sequences_hold(sequences.collect(), docs.collect())
 
 
 def test_odd_rows_and_extra_columns_pass_through_every_stage(spark, odd_docs, tmp_path):
     spark.sql("SELECT 1L doc_id, 1 quality").write.parquet(f"{tmp_path}/labels.parquet")
     *_, mixed, packed = stage_by_stage(spark, odd_docs, str(tmp_path))
     assert {row.score for row in mixed} == {"clash"}
-    assert {None, -8, 4, 5} <= {row.doc_id for row in packed} == {row.doc_id for row in mixed}
+    packed_ids = {doc_id for row in packed for doc_id in row.doc_ids}
+    assert {None, -8, 4, 5} <= packed_ids == {row.doc_id for row in mixed}
+    assert_sequences_hold(packed, mixed)
 
 
 def test_no_documents_pass_through_every_stage(spark, no_docs, small_dir):
