@@ -145,10 +145,11 @@ class Scanner:
             self._automaton.add_word(keyword, (len(keyword), numbers))
         self._automaton.make_automaton()
 
-    def find(self, text: str) -> list[Span]:
+    def find(self, text: str, whole_matches: bool = False) -> list[Span]:
         """The secrets by start, then in the order of the rules.
 
         The matches of one rule are leftmost and do not overlap, whether or not they then count.
+        With `whole_matches`, a span covers all that its rule matched, such as the name of a key.
         """
         free_from = [0] * len(self._rules)
         found = []
@@ -162,6 +163,7 @@ class Scanner:
                 begin, end = match.span(pattern.groupindex.get("secret", 0))
                 if end - begin >= rule.min_length:
                     if rule.checksum is None or rule.checksum(text[begin:end]):
+                        begin, end = match.span() if whole_matches else (begin, end)
                         found.append((begin, number, end))
         return [Span(self._rules[number].kind, begin, end) for begin, number, end in sorted(found)]
 
@@ -175,16 +177,21 @@ class Scanner:
         return "".join([*parts, text[done:]])
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, whole_matches: bool = False
+) -> DataFrame:
     """Add `secrets`, an array of (kind, start, end), in place of any column of that name.
 
     Whole texts are scanned, in time linear in their length and without a shuffle. A null or empty
     text has an empty array. Secrets of different kinds may overlap, and those that start together
     come in the order of the rules. Repeated rows stay, and no rows give no rows.
+
+    A span is the secret itself or, with `whole_matches`, the whole assignment that holds it.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array(map(Scanner(rules).find, texts.to_pylist()), _SPANS)
+        scanner = Scanner(rules)
+        return pa.array([scanner.find(text, whole_matches) for text in texts.to_pylist()], _SPANS)
 
     spans = "array<struct<kind: string, start: long, end: long>>"
     return docs.withColumn("secrets", text_function(docs.sparkSession, scan, spans)(whole_text()))

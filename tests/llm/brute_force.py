@@ -63,7 +63,7 @@ def duplicate_groups(docs: Iterable[Sequence], width: int) -> list[tuple]:
     return [(i, len(own), group[i], group[i] == i) for i, own in sets.items()]
 
 
-def generic_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def generic_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     assignment = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     kinds = [
         ("assign", assignment, 2, 6),
@@ -71,7 +71,7 @@ def generic_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least

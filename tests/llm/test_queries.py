@@ -86,13 +86,23 @@ def test_page_texts_are_the_articles(spark, medium_dir, sql):
 
 def test_secret_digests_equal_those_of_a_full_search(spark, medium_dir, texts):
     for row in queries.secret_findings(spark, medium_dir).collect():
-        spans = generic_secrets(texts[row.doc_id])
+        spans = generic_secrets(texts[row.doc_id], whole_matches=True)
         listed, kinds = [":".join(map(str, span)) for span in spans], [span[0] for span in spans]
         assert row[1:4] == tuple(map(kinds.count, ["assign", "access", "hex"]))
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
 
 
+def test_an_assignment_is_reported_from_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    text = f'\U0001f381 Token = "{"ab" * 12}" passwd=short'
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:35,hex:11:35"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert queries.secret_findings(spark, str(tmp_path)).collect() == [(1, 1, 0, 1, digest, spans)]
+
+
 def test_held_out_languages_are_predicted(spark, medium_dir, sql):
     rows = queries.document_languages(spark, medium_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
