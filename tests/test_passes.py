@@ -43,3 +43,10 @@ def test_rows_of_a_single_file_are_spread_over_the_cores(spark, rows):
     spread = logistic._in_tasks(rows.coalesce(1), most=4)
     assert spread.rdd.getNumPartitions() == min(4, spark.sparkContext.defaultParallelism)
     assert spread.count() == 12_000
+
+
+def test_repeated_feature_values_take_little_room(rows):
+    few_values = rows.selectExpr(
+        "label", "fold", "array_repeat(sin(`values`[1]), 15) `values`", "active"
+    )
+    assert passes.pack(few_values).toArrow().nbytes < 12_000 * 15 * 8 / 4
