@@ -45,3 +45,27 @@ def test_facts_see_exactly_the_history_before_them(spark, as_if_large, monkeypat
         aggregates,
     )
     assert bag(found) == bag(expected(*fact) for fact in facts)
+
+
+@pytest.mark.parametrize("slice_share", [8.0, 0.1], ids=["none hot", "all hot"])
+def test_facts_can_be_their_own_history(spark, as_if_large, monkeypatch, slice_share):
+    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "SLICE_SHARE", slice_share)
+    times = [None, -(2**63), 1 - 2**63, -1, 0, skew.BLOCK_WIDTH, 2**63 - 1]
+    facts = [(key, time) for key in ("a", "b", None) for time in times] * 2
+
+    def expected(key, time):
+        known = [row for row in facts if None not in (*row, key, time)]
+        earlier = [at for of_key, at in known if of_key == key and at < time]
+        return key, time, *(stat(earlier) if earlier else None for stat in (len, min, max))
+
+    rows = report_frame(spark, facts, "key string, time bigint")
+    found = summarize_before(
+        rows,
+        rows.withColumn("latest", F.col("time")),
+        "key",
+        "time",
+        {"seen": F.sum, "earliest": F.min, "latest": F.max},
+        own={"seen": F.lit(1), "earliest": F.col("time")},
+    )
+    assert bag(found) == bag(expected(*fact) for fact in facts)
