@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from offerlens.features.cleaning import clean_events
 from offerlens.features.labels import is_receipt, is_view, logged_receipts
@@ -21,6 +21,7 @@ from offerlens.functions.numeric import floor_divide
 from offerlens.models.serving import ViewPredictor
 from offerlens.plans.incremental import LabelTable
 from offerlens.schemas import CLEAN_EVENTS, RAW_EVENTS
+from offerlens.session import STATE_SETTINGS, fallback_settings
 from offerlens.sources.files import finished_folders, replace_output
 from offerlens.sources.keyed_table import KeyedTable
 from offerlens.sources.scratch import materialize, scratch_scope
@@ -68,13 +69,21 @@ class StreamJob(ABC):
         """The writer that turns cleaned events into the table."""
 
     def writer(self, raw_events: DataFrame) -> DataStreamWriter:
-        """The job's writer, ready to be given a trigger and started."""
+        """The job's writer, ready to be given a trigger and started with the session's settings."""
         writer = self._sink(clean_events(raw_events))
         return writer.option("checkpointLocation", self.checkpoint_path)
 
+    def start(self, raw_events: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        """Start the job with its state on disk, unless the session names a store of its own.
+
+        Spark's default store holds every key on the heap. A checkpoint keeps its first store.
+        """
+        with fallback_settings(raw_events.sparkSession, STATE_SETTINGS):
+            return self.writer(raw_events).trigger(**trigger).start()
+
     def catch_up(self, raw_events: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self.writer(raw_events).trigger(availableNow=True).start().awaitTermination()
+        self.start(raw_events, availableNow=True).awaitTermination()
 
 
 class CleanEventStream(StreamJob):
