@@ -27,7 +27,7 @@ def events(spark, tmp_path):
 
 
 def state_files(job):
-    return {path.suffix for path in Path(job.checkpoint_path, "state").rglob("1.*")}
+    return {path.suffix for path in Path(job.checkpoint_path, "state").rglob("1.*")} - {".crc"}
 
 
 def test_spend_is_kept_on_disk_without_changing_the_session(events, tmp_path):
@@ -43,3 +43,18 @@ def test_a_store_that_the_session_names_is_used(events, tmp_path):
     job.spark.conf.set(f"{STORE}.providerClass", job.spark.conf.get(f"{STORE}.providerClass"))
     job.catch_up(events)
     assert state_files(job) == {".delta"}
+
+
+def test_the_stores_of_seen_rows_share_one_memory_budget(events, tmp_path):
+    bounded = []
+
+    class WatchedStream(jobs.OfferActivityStream):
+        def _publish(self, batch, number):
+            bounded.append(batch.sparkSession.conf.get(f"{STORE}.rocksdb.boundedMemoryUsage", None))
+            super()._publish(batch, number)
+
+    job = WatchedStream(events.sparkSession, str(tmp_path / "job"))
+    job.catch_up(events)
+    assert bounded == ["true"]
+    assert ".changelog" in state_files(job)
+    assert bag(job.read()) == bag([("o", 0, 2, 0)])
